@@ -1,0 +1 @@
+"""Questions about a feed of posts. Each function takes the feed as stored, copies included."""

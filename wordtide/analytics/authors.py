@@ -1,0 +1,33 @@
+"""Both measures, word counts and distinct words per post, seen per author."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import measured, tokens
+from wordtide.operators.histograms import FREQ, histogram, median
+from wordtide.operators.tokens import count_words
+
+
+def author_word_profile(posts: DataFrame, authors: DataFrame) -> DataFrame:
+    """Profile every author known to either table: totals, vocabulary, median and most used word."""
+    posts = posts.where(F.col("user_id").isNotNull())
+    lengths = (
+        histogram(measured(posts, "user_id"), "unique_words", within=["user_id"])
+        .groupBy("user_id")
+        .agg(F.sum(FREQ).alias("posts"), median("unique_words").alias("median_unique_words"))
+    )
+    usage = (
+        count_words(tokens(posts, "user_id"), within=["user_id"])
+        .groupBy("user_id")
+        .agg(
+            F.sum("cnt").alias("words"),
+            F.count("*").alias("vocabulary"),
+            F.min(F.struct(-F.col("cnt"), "word"))["word"].alias("top_word"),
+        )
+    )
+    everyone = posts.select("user_id").distinct().join(authors.select("user_id", "handle"), "user_id", "full")
+    return (
+        everyone.join(lengths.join(usage, "user_id"), "user_id", "left")
+        .fillna(0, ["posts", "words", "vocabulary"])
+        .select("user_id", "handle", "posts", "words", "vocabulary", "median_unique_words", "top_word")
+    )

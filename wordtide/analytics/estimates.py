@@ -1,0 +1,79 @@
+"""Cheaper answers with a stated error, where the exact ones cost too much."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import dated, delays, measured, tokens
+from wordtide.operators import sketches
+from wordtide.operators.ordering import Ordering
+from wordtide.operators.running_totals import running_totals
+from wordtide.operators.wide_medians import approx_running_median
+from wordtide.sources.replay import POST_ARRIVAL
+from wordtide.storage.scratch import checkpoint
+from wordtide.storage.store import Store
+
+DAILY_VOCABULARY = "daily_vocabulary"
+WORD_COUNTERS = "word_counters"
+
+# Ranks are off by at most one part in this many.
+QUANTILE_ACCURACY = 2_000
+
+
+def store_daily_vocabulary(store: Store, posts: DataFrame) -> None:
+    """Store one summary of at most 32 KiB for the words of each UTC date."""
+    summaries = sketches.vocabulary_summaries(tokens(dated(posts), "post_date"), within=["post_date"])
+    with store.commit() as commit:
+        commit.replace(DAILY_VOCABULARY, summaries)
+
+
+def vocabulary_sizes(store: Store) -> DataFrame:
+    """Estimate the distinct words of each date, and up to each date, from the stored summaries alone."""
+    days = store.read(DAILY_VOCABULARY)
+    merged = running_totals(days, Ordering.of(days, by=["post_date"]), {"to_date": F.col("sketch")}, F.hll_union_agg)
+    return merged.select(
+        "post_date",
+        "words",
+        F.hll_sketch_estimate("sketch").alias("day_vocabulary"),
+        F.hll_sketch_estimate("to_date").alias("vocabulary_to_date"),
+    )
+
+
+def store_word_counters(store: Store, posts: DataFrame, shape: sketches.CountMin = sketches.CountMin()) -> None:
+    """Store a summary of fixed size from which any word's count can be estimated later."""
+    with store.commit() as commit:
+        commit.replace(WORD_COUNTERS, shape.summarize(tokens(posts)))
+        commit.notes[WORD_COUNTERS] = {"depth": shape.depth, "width": shape.width}
+
+
+def term_counts(store: Store, terms: DataFrame) -> DataFrame:
+    """Estimate how often each term was posted, from the stored summary alone; never too low."""
+    summary = store.read(WORD_COUNTERS)
+    return sketches.CountMin(**store.notes[WORD_COUNTERS]).estimate(summary, terms.select("term_id", "term"), "term")
+
+
+def frequent_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Find the words that make up at least 1/``one_in`` of all, without counting the whole vocabulary."""
+    return sketches.frequent_words(tokens(posts), one_in)
+
+
+def unique_word_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Estimate percentiles of distinct words per post for each language; estimates are values that occur."""
+    fractions = [percent / 100 for percent in percents]
+    languages = (
+        measured(posts, "lang")
+        .groupBy("lang")
+        .agg(
+            F.count("*").alias("posts"),
+            F.percentile_approx("unique_words", fractions, QUANTILE_ACCURACY).alias("estimate"),
+        )
+    )
+    labelled = F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")
+    return languages.select("lang", "posts", F.inline(labelled)).select("lang", "pct", "posts", "estimate")
+
+
+def running_median_of_delay(posts: DataFrame) -> DataFrame:
+    """Estimate the running median of delivery delay in arrival order, to within 1% in rank."""
+    series = approx_running_median(checkpoint(delays(posts)), "delay_us", POST_ARRIVAL)
+    return series.select("post_id", "delay_us", F.col("running_median").alias("est_median"))

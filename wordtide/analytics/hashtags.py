@@ -1,0 +1,50 @@
+"""Hashtags: how they are used, and which belong together."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.functions.text import hashtags, unique_word_total
+from wordtide.operators.cooccurrence import repeat_links
+from wordtide.operators.forests import connected_components
+from wordtide.operators.histograms import FREQ, median
+from wordtide.operators.lookup import lookup
+from wordtide.storage.scratch import checkpoint
+
+
+def hashtag_uses(posts: DataFrame, *keep: Column | str) -> DataFrame:
+    """Return one row per post and distinct ``hashtag``, with ``cnt`` its occurrences there."""
+    tagged = (
+        posts.where(F.col("post_text").contains("#"))
+        .select("post_id", *keep, hashtags("post_text").alias("hashtag"))
+        .dropDuplicates(["post_id"])
+    )
+    uses = tagged.withColumn("hashtag", F.explode("hashtag"))
+    return uses.groupBy(*uses.columns).agg(F.count("*").alias("cnt"))
+
+
+def median_by_hashtag(posts: DataFrame) -> DataFrame:
+    """Return each hashtag's occurrences, its posts and the median of distinct words over those posts."""
+    lengths = (
+        hashtag_uses(posts, unique_word_total("post_text").alias("unique_words"))
+        .groupBy("hashtag", "unique_words")
+        .agg(F.sum("cnt").alias("cnt"), F.count("*").alias(FREQ))
+    )
+    return lengths.groupBy("hashtag").agg(
+        F.sum("cnt").alias("cnt"), F.sum(FREQ).alias("posts"), median("unique_words").alias("median_unique_words")
+    )
+
+
+def hashtag_groups(posts: DataFrame) -> DataFrame:
+    """Group hashtags that share at least two posts, directly or through others, and total each group.
+
+    A group is named by its first hashtag in byte order. An unlinked hashtag is a group of its own.
+    """
+    uses = checkpoint(hashtag_uses(posts))
+    links = repeat_links(uses.select(F.col("post_id").alias("basket"), F.col("hashtag").alias("item")))
+    components = connected_components(links).renamed(node="hashtag")
+    counts = uses.groupBy("hashtag").agg(F.sum("cnt").alias("cnt"))
+    members = components.attach(counts, ["hashtag"], spread_by=["hashtag"], how="left").select(
+        "hashtag", "cnt", F.coalesce("root", "hashtag").alias("group_tag")
+    )
+    groups = members.groupBy("group_tag").agg(F.count("*").alias("group_size"), F.sum("cnt").alias("group_cnt"))
+    return lookup(members, groups, ["group_tag"], spread_by=["hashtag"])

@@ -1,0 +1,79 @@
+"""The number of distinct words per post, and its exact medians over whole groups of posts."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import measured
+from wordtide.functions.text import word_total
+from wordtide.functions.times import utc_date
+from wordtide.operators.histograms import FREQ, histogram, median
+from wordtide.operators.lookup import lookup
+from wordtide.operators.tokens import tokenize
+from wordtide.storage.scratch import checkpoint
+
+# The grains of a cube over date and language, in the order of Spark's grouping ids.
+GRAINS = ["date_lang", "date", "lang", "all"]
+
+
+def unique_words(posts: DataFrame) -> DataFrame:
+    """Return ``words`` and ``unique_words`` for each post with words."""
+    return measured(posts, word_total("post_text").alias("words"))
+
+
+def unique_word_histogram(posts: DataFrame) -> DataFrame:
+    """Count how many posts have each number of distinct words."""
+    return histogram(measured(posts), "unique_words")
+
+
+def final_median(posts: DataFrame) -> DataFrame:
+    """Return the number of posts with words and their median of distinct words; no row if there are none."""
+    overall = unique_word_histogram(posts).agg(
+        F.sum(FREQ).alias("posts"), median("unique_words").alias("final_median")
+    )
+    return overall.where("posts > 0")
+
+
+def median_rollup(posts: DataFrame) -> DataFrame:
+    """Report volume, vocabulary and the median of distinct words by date and language, with all subtotals.
+
+    Neither medians nor vocabularies add up, so subtotals are built from the finest grain's histograms and
+    distinct words. Both are far smaller than the posts.
+    """
+    group = ["post_date", "lang"]
+    posts = posts.withColumn("post_date", utc_date("posted_at"))
+    lengths = (
+        measured(posts, *group, word_total("post_text").alias("words"))
+        .groupBy(*group, "unique_words")
+        .agg(F.count("*").alias(FREQ), F.sum("words").alias("words"))
+    )
+    grain = F.lit(GRAINS)[F.grouping_id().cast("int")].alias("grain")
+    volumes = lengths.cube(*group).agg(
+        grain,
+        F.sum(FREQ).alias("posts"),
+        F.sum("words").alias("words"),
+        median("unique_words").alias("median_unique_words"),
+    )
+    used = tokenize(posts.select(*group, "post_text"), "post_text", group).distinct()
+    vocabularies = used.cube(*group).agg(grain, F.count_distinct("word").alias("vocabulary"))
+    return (
+        volumes.unionByName(vocabularies, allowMissingColumns=True)
+        .groupBy("grain", *group)
+        .agg(*(F.max(name).alias(name) for name in ("posts", "words", "vocabulary", "median_unique_words")))
+    )
+
+
+def unique_word_outliers(posts: DataFrame, tolerance: float = 5) -> DataFrame:
+    """List posts further from their language's median than ``tolerance`` median absolute deviations.
+
+    A deviation below 1 counts as 1, so that a language of uniform posts does not flag every other length.
+    """
+    lengths = checkpoint(measured(posts, "lang"))
+    distance = F.abs(F.col("unique_words") - F.col("lang_median"))
+    spreads = (
+        histogram(lengths, "unique_words", within=["lang"])
+        .withColumn("lang_median", median("unique_words").over(Window.partitionBy("lang")))
+        .groupBy("lang", "lang_median")
+        .agg(median(distance).alias("lang_mad"))
+    )
+    compared = lookup(lengths, spreads, ["lang"], spread_by=["post_id"])
+    return compared.where(distance > tolerance * F.greatest("lang_mad", F.lit(1.0)))

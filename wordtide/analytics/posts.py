@@ -1,0 +1,44 @@
+"""The shapes in which analyses consume the feed.
+
+The collector may store a post more than once, so every shape here counts a ``post_id`` once. Copies are
+dropped within each task before the shuffle, and texts are shuffled only if their words are needed later.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.functions.text import has_words, unique_word_total
+from wordtide.functions.times import micros_between, utc_date
+from wordtide.operators.tokens import count_words, tokenize
+
+
+def dated(posts: DataFrame) -> DataFrame:
+    """Keep the posts with a posting time, and add ``post_date``, its UTC date."""
+    return posts.where(F.col("posted_at").isNotNull()).withColumn("post_date", utc_date("posted_at"))
+
+
+def measured(posts: DataFrame, *keep: Column | str) -> DataFrame:
+    """Return ``post_id``, the ``keep`` columns and ``unique_words`` once for each post with words."""
+    unique_words = unique_word_total("post_text").alias("unique_words")
+    return posts.where(has_words("post_text")).select("post_id", *keep, unique_words).distinct()
+
+
+def texts(posts: DataFrame, *keep: str) -> DataFrame:
+    """Return ``post_id``, the ``keep`` columns and ``post_text`` once for each post with words."""
+    return posts.where(has_words("post_text")).select("post_id", *keep, "post_text").dropDuplicates(["post_id"])
+
+
+def tokens(posts: DataFrame, *keep: str) -> DataFrame:
+    """Return ``post_id``, the ``keep`` columns and ``word`` for each occurrence of a word."""
+    return tokenize(texts(posts, *keep), "post_text", ["post_id", *keep])
+
+
+def word_uses(posts: DataFrame, *keep: str) -> DataFrame:
+    """Return one row per post and distinct word, with ``cnt`` its occurrences there. No token is shuffled."""
+    return count_words(tokens(posts, *keep), within=["post_id", *keep])
+
+
+def delays(posts: DataFrame) -> DataFrame:
+    """Return ``post_id``, ``received_at`` and ``delay_us`` once for each post with a posting time."""
+    delay = micros_between("posted_at", "received_at").alias("delay_us")
+    return posts.where(F.col("posted_at").isNotNull()).select("post_id", "received_at", delay).distinct()

@@ -1,0 +1,92 @@
+"""Exact medians that are updated record by record. Records without words take no part."""
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import delays, measured
+from wordtide.functions.text import has_words, lines, unique_word_total
+from wordtide.functions.times import microseconds
+from wordtide.operators import running_medians
+from wordtide.operators.block_quantiles import VALUE_COUNT
+from wordtide.operators.histograms import histogram
+from wordtide.operators.ordering import Ordering
+from wordtide.operators.running_totals import with_row_number
+from wordtide.operators.wide_medians import exact_running_median
+from wordtide.sources.replay import POST_ARRIVAL
+from wordtide.storage.scratch import checkpoint
+
+QUARTILES_AND_TAIL = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+
+
+def running_median(posts: DataFrame) -> DataFrame:
+    """Return each post's ``unique_words`` and their ``running_median`` in ``post_id`` order."""
+    ordering = Ordering.of(posts, by=["post_id"])
+    return running_medians.running_median(measured(posts), "unique_words", ordering).drop(VALUE_COUNT)
+
+
+def running_quantiles(posts: DataFrame, quantiles: Mapping[str, float] = QUARTILES_AND_TAIL) -> DataFrame:
+    """Return the named quantiles of distinct words per post so far, in ``post_id`` order."""
+    ordering = Ordering.of(posts, by=["post_id"])
+    series = running_medians.running_quantiles(measured(posts), "unique_words", ordering, quantiles)
+    return series.select("post_id", *quantiles)
+
+
+def running_median_by_lang(posts: DataFrame) -> DataFrame:
+    """Keep a separate running median for each language tag, null included."""
+    ordering = Ordering.of(posts, by=["post_id"], within=["lang"])
+    series = running_medians.running_median(measured(posts, "lang"), "unique_words", ordering)
+    return series.select("post_id", "lang", "running_median")
+
+
+def running_median_by_user(posts: DataFrame) -> DataFrame:
+    """Follow each author's running median in posting order; ``seq_no`` counts the author's posts."""
+    posts = posts.where("user_id IS NOT NULL AND posted_at IS NOT NULL")
+    ordering = Ordering.of(posts, by=["posted_at", "post_id"], within=["user_id"])
+    series = running_medians.running_median(measured(posts, "user_id", "posted_at"), "unique_words", ordering)
+    return series.select("post_id", "user_id", F.col(VALUE_COUNT).alias("seq_no"), "running_median")
+
+
+def running_median_by_conversation(messages: DataFrame) -> DataFrame:
+    """Return one running median per conversation and turn; messages that share a turn enter together."""
+    messages = messages.where(F.col("turn").isNotNull())
+    ordering = Ordering.of(messages, by=["turn"], within=["conv_id"])
+    lengths = messages.where(has_words("text")).withColumn("unique_words", unique_word_total("text"))
+    per_turn = histogram(lengths, "unique_words", within=ordering.keys)
+    series = running_medians.running_median_by_step(per_turn, "unique_words", ordering)
+    return series.withColumnRenamed(VALUE_COUNT, "messages")
+
+
+def running_median_document_lines(documents: DataFrame) -> DataFrame:
+    """Treat each line of each document as a post. ``id`` and ``line_no`` count blank lines too."""
+    split = documents.select("doc_id", F.posexplode(lines(F.col("text"))).alias("place", "line"))
+    line_no = (F.col("place") + 1).cast("long").alias("line_no")
+    lengths = checkpoint(split.select("doc_id", line_no, unique_word_total("line").alias("unique_words")))
+    ordering = Ordering.of(lengths, by=["doc_id", "line_no"])
+    numbered = with_row_number(lengths, ordering, "id").where("unique_words > 0")
+    series = running_medians.running_median(numbered, "unique_words", ordering.renumbered("id"))
+    return series.select("id", "doc_id", "line_no", "running_median")
+
+
+def running_median_of_delay(posts: DataFrame) -> DataFrame:
+    """Return each post's delivery delay in microseconds and its running median in arrival order."""
+    series = exact_running_median(checkpoint(delays(posts)), "delay_us", POST_ARRIVAL)
+    return series.select("post_id", "delay_us", "running_median")
+
+
+def moving_median_last_posts(posts: DataFrame, size: int = 500) -> DataFrame:
+    """Return the median of distinct words over the latest ``size`` posts, in ``post_id`` order."""
+    ordering = Ordering.of(posts, by=["post_id"])
+    series = running_medians.moving_median_over_rows(measured(posts), "unique_words", ordering, size)
+    return series.select("post_id", "moving_median")
+
+
+def moving_median_last_period(posts: DataFrame, period: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Return the number of posts in the ``period`` ending at each post, ties included, and their median."""
+    lengths = checkpoint(measured(posts.where(F.col("posted_at").isNotNull()), "posted_at"))
+    series = running_medians.moving_median_over_range(
+        lengths, "unique_words", "post_id", F.unix_micros("posted_at"), microseconds(period)
+    )
+    return series.select("post_id", F.col(VALUE_COUNT).alias("posts"), "moving_median")

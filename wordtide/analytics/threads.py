@@ -1,0 +1,40 @@
+"""Conversations rebuilt from reply links."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import measured
+from wordtide.operators.forests import find_roots
+from wordtide.operators.lookup import lookup
+from wordtide.operators.ordering import Ordering
+from wordtide.operators.running_medians import running_median
+from wordtide.storage.scratch import checkpoint
+
+
+def reply_links(posts: DataFrame) -> DataFrame:
+    """Return ``(node, parent)`` for each reply to a stored post with a smaller id, which rules out cycles."""
+    replies = posts.where("reply_to_id < post_id").select(
+        F.col("post_id").alias("node"), F.col("reply_to_id").alias("parent")
+    )
+    stored = posts.select(F.col("post_id").alias("parent"), F.lit(True).alias("stored"))
+    mentions = replies.select("parent", F.lit(False).alias("stored")).unionByName(stored)
+    missing = mentions.groupBy("parent").agg(F.max("stored").alias("stored")).where("NOT stored")
+    return lookup(replies.distinct(), missing.select("parent"), ["parent"], spread_by=["node"], how="anti")
+
+
+def running_median_by_reply_thread(posts: DataFrame) -> DataFrame:
+    """Return each post's thread root, its depth and the thread's running median of distinct words.
+
+    Wordless posts hold threads together and may be roots, but give no row and no value.
+    """
+    roots = find_roots(reply_links(posts)).renamed(node="post_id")
+    placed = checkpoint(
+        roots.attach(measured(posts), ["post_id"], spread_by=["post_id"], how="left").select(
+            "post_id",
+            F.coalesce("root", "post_id").alias("root_id"),
+            F.coalesce("depth", F.lit(0)).alias("depth"),
+            "unique_words",
+        )
+    )
+    series = running_median(placed, "unique_words", Ordering.of(placed, by=["post_id"], within=["root_id"]))
+    return series.select("post_id", "root_id", "depth", "running_median")

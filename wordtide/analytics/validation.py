@@ -1,0 +1,31 @@
+"""Finding the posts on which a strict run would fail."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import measured
+from wordtide.functions.rules import MAX_UNIQUE_WORDS, OUT_OF_RANGE_MESSAGE
+from wordtide.functions.text import NON_ASCII, is_ascii
+
+
+def non_ascii_records(posts: DataFrame) -> DataFrame:
+    """List posts with code points above U+007F: how many, and the place and number of the first."""
+    offender = F.lit(NON_ASCII)
+    return (
+        posts.where(~is_ascii("post_text"))
+        .select(
+            "post_id",
+            F.regexp_count("post_text", offender).cast("long").alias("non_ascii_chars"),
+            F.regexp_instr("post_text", offender).cast("long").alias("first_position"),
+            F.ascii(F.regexp_extract("post_text", NON_ASCII, 0)).cast("long").alias("first_code_point"),
+        )
+        .distinct()
+    )
+
+
+def out_of_range_records(posts: DataFrame, limit: int = MAX_UNIQUE_WORDS) -> DataFrame:
+    """List posts with more than ``limit`` distinct words, each with a strict run's complaint about it."""
+    # So many words and the gaps between them take over twice as many bytes; shorter texts are not split.
+    long_enough = posts.where(F.octet_length("post_text") > 2 * limit)
+    message = F.format_string(OUT_OF_RANGE_MESSAGE, "unique_words", F.lit(limit))
+    return measured(long_enough).where(F.col("unique_words") > limit).withColumn("message", message)

@@ -1,0 +1,64 @@
+"""The size and shape of the vocabulary as a whole."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.analytics.word_counts import adjacent_words, word_count
+from wordtide.functions.text import has_words, unique_word_total, word_total
+from wordtide.operators.centrality import page_rank
+from wordtide.operators.ordering import Ordering
+from wordtide.operators.running_totals import running_totals
+from wordtide.operators.tokens import tokenize
+from wordtide.storage.scratch import checkpoint
+
+
+def corpus_summary(posts: DataFrame) -> DataFrame:
+    """Size up a feed in one row, including the column widths and value range that its reports will need."""
+    copies = posts.groupBy("post_id", unique_word_total("post_text").alias("unique_words")).count()
+    of_posts = copies.agg(
+        F.sum("count").alias("input_rows"),
+        F.count("*").alias("posts"),
+        F.count_if(F.col("unique_words") == 0).alias("blank_posts"),
+        F.max("unique_words").alias("max_unique_words"),
+    )
+    of_words = word_count(posts).agg(
+        F.sum("cnt").alias("words"),
+        F.count("*").alias("vocabulary"),
+        F.max(F.length("word")).alias("word_width"),
+        F.length(F.max("cnt").cast("string")).alias("count_width"),
+    )
+    figures = ["input_rows", "posts", "blank_posts", *of_words.columns, "max_unique_words"]
+    return of_posts.unionByName(of_words, allowMissingColumns=True).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures)
+    )
+
+
+def vocabulary_growth(posts: DataFrame) -> DataFrame:
+    """Return each post's ``new_words``, and the ``total_words`` and ``vocabulary`` seen up to it."""
+    # Copies cannot change a word's first post, so no text is shuffled to drop them.
+    debuts = tokenize(posts, "post_text", ["post_id"]).groupBy("word").agg(F.min("post_id").alias("post_id"))
+    lengths = posts.where(has_words("post_text")).select("post_id", word_total("post_text").alias("words"))
+    per_post = checkpoint(
+        lengths.unionByName(debuts, allowMissingColumns=True)
+        .groupBy("post_id")
+        .agg(F.count("word").alias("new_words"), F.max("words").alias("words"))
+    )
+    amounts = {"total_words": F.col("words"), "vocabulary": F.col("new_words")}
+    return running_totals(per_post, Ordering.of(per_post, by=["post_id"]), amounts).drop("words")
+
+
+def word_rank_coverage(posts: DataFrame) -> DataFrame:
+    """Rank all words by count, then byte order, with the share of all text that the ranks so far cover."""
+    counts = checkpoint(word_count(posts)).withColumn("rarity", -F.col("cnt"))
+    amounts = {"word_rank": F.lit(1), "covered": F.col("cnt")}
+    ranked = running_totals(counts, Ordering.of(counts, by=["rarity", "word"]), amounts)
+    coverage = F.col("covered") / counts.agg(F.sum("cnt")).scalar()
+    return ranked.select("word", "cnt", "word_rank", coverage.alias("coverage"))
+
+
+def keyword_rank(posts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Score words by PageRank over the graph of words that stand next to each other in some post."""
+    pair = ("first_word", "second_word")
+    edges = adjacent_words(posts).select(F.least(*pair).alias("low"), F.greatest(*pair).alias("high"))
+    scores = page_rank(edges.where("low != high").distinct(), iterations, damping)
+    return scores.withColumnsRenamed({"node": "word", "degree": "neighbours"})

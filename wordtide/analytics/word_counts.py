@@ -1,0 +1,140 @@
+"""How often words are posted."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wordtide.analytics.posts import dated, texts, tokens, word_uses
+from wordtide.functions.folding import ascii_fold
+from wordtide.functions.text import adjacent_pairs, content_form, has_words, word_kind, words
+from wordtide.operators.lookup import lookup
+from wordtide.operators.ordering import Ordering
+from wordtide.operators.ranking import top_per_group
+from wordtide.operators.running_totals import running_totals
+from wordtide.operators.tokens import add_up_counts, count_words, tokenize
+from wordtide.storage.scratch import checkpoint
+
+
+def word_count(posts: DataFrame) -> DataFrame:
+    """Return ``word`` and ``cnt``, its occurrences, repeats within a post included."""
+    return count_words(tokens(posts))
+
+
+def ascii_folded_word_count(posts: DataFrame) -> DataFrame:
+    """Count words as if the texts were folded to ASCII first, so that variant spellings add up.
+
+    Folding works character by character, so it is applied to the vocabulary instead of the texts. A folded
+    word is split again: it may have vanished, or a no-break space in it may have become a plain one.
+    """
+    return add_up_counts(tokenize(word_count(posts), ascii_fold(F.col("word")), keep=["cnt"]))
+
+
+def content_word_count(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Count words regardless of case and outer punctuation, leaving out stop words.
+
+    A stop word applies to posts of its ``lang``, or to all posts if that is null.
+    """
+    counts = count_words(tokens(posts, "lang"), within=["lang"]).withColumn("word", content_form("word"))
+    stops = stop_words.select(F.lower("word").alias("stop_word"), F.col("lang").alias("stop_lang"))
+    applies = F.col("stop_lang").isNull() | (F.col("stop_lang") == F.col("lang"))
+    stopped = counts.join(stops, (F.col("word") == F.col("stop_word")) & applies, "left")
+    return add_up_counts(stopped.where("stop_word IS NULL AND word != ''").select("word", "cnt"))
+
+
+def adjacent_words(posts: DataFrame) -> DataFrame:
+    """Return ``first_word`` and ``second_word`` for every two consecutive words of a post."""
+    split = texts(posts).select(words("post_text").alias("words"))
+    return split.select(F.inline(adjacent_pairs(F.col("words"), "first_word", "second_word")))
+
+
+def word_pair_count(posts: DataFrame) -> DataFrame:
+    """Count two-word phrases, overlapping ones included."""
+    return adjacent_words(posts).groupBy("first_word", "second_word").agg(F.count("*").alias("cnt"))
+
+
+def word_reach(posts: DataFrame) -> DataFrame:
+    """Tell widespread words from merely repeated ones: occurrences, posts, authors, first and last use."""
+    return (
+        word_uses(posts, "user_id", "posted_at")
+        .groupBy("word")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.count("*").alias("posts"),
+            F.count_distinct("user_id").alias("authors"),
+            F.min("posted_at").alias("first_posted_at"),
+            F.max("posted_at").alias("last_posted_at"),
+        )
+    )
+
+
+def running_word_count(posts: DataFrame) -> DataFrame:
+    """Return each word's ``cnt`` in each post that uses it, and its ``running_cnt`` in ``post_id`` order."""
+    ordering = Ordering.of(tokenize(posts, "post_text", ["post_id"]), by=["post_id"], within=["word"])
+    return running_totals(word_uses(posts), ordering, {"running_cnt": F.col("cnt")})
+
+
+def top_words_by_day(posts: DataFrame, size: int = 20) -> DataFrame:
+    """Rank the ``size`` most posted words of each UTC date and language."""
+    group = ["post_date", "lang"]
+    counts = count_words(tokens(dated(posts), *group), within=group)
+    return top_per_group(counts, group, "cnt", "word", size, "word_rank").select(*group, "word_rank", "word", "cnt")
+
+
+def top_hashtags_mentions_links(posts: DataFrame, size: int = 100) -> DataFrame:
+    """Rank the ``size`` most posted words of each kind, with their share of all words of that kind."""
+    marked = tokens(posts).withColumn("kind", word_kind(F.col("word"))).where(F.col("kind").isNotNull())
+    counts = checkpoint(count_words(marked, within=["kind"]))
+    # One row for each of the three kinds.
+    totals = F.broadcast(counts.groupBy("kind").agg(F.sum("cnt").alias("kind_cnt")))
+    return (
+        top_per_group(counts, ["kind"], "cnt", "word", size, "word_rank")
+        .join(totals, "kind")
+        .select("kind", "word_rank", "word", "cnt", (F.col("cnt") / F.col("kind_cnt")).alias("kind_share"))
+    )
+
+
+def trending_words(posts: DataFrame, size: int = 10, smoothing: int = 10) -> DataFrame:
+    """Rank each date's words by how much the number of posts holding them grew since the day before.
+
+    ``smoothing`` is added to both days' numbers, so that a rare word does not trend on a handful of posts.
+    A date that follows a day without posts has nothing to compare with and gets no rows.
+    """
+    daily = word_uses(dated(posts), "post_date").groupBy("post_date", "word").agg(F.count("*").alias("posts"))
+    day_before = Window.partitionBy("word").orderBy(F.unix_date("post_date")).rangeBetween(-1, -1)
+    rising = (
+        daily.withColumn("previous_posts", F.coalesce(F.sum("posts").over(day_before), F.lit(0)))
+        .withColumn("growth", (F.col("posts") + smoothing) / (F.col("previous_posts") + smoothing))
+        .where("growth > 1")
+    )
+    comparable = dated(posts).where(has_words("post_text")).select(F.date_add("post_date", 1).alias("post_date"))
+    return (
+        top_per_group(rising, ["post_date"], "growth", "word", size, "word_rank")
+        .join(comparable.distinct(), "post_date")
+        .select("post_date", "word_rank", "word", "posts", "previous_posts", "growth")
+    )
+
+
+def tracked_term_counts(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Count each term's occurrences and posts from ``active_from`` up to ``active_until``; null is open."""
+    timed = tokens(posts.where(F.col("posted_at").isNotNull()), "posted_at")
+    periods = terms.select("term_id", F.col("term").alias("word"), "active_from", "active_until")
+    hits = lookup(timed, periods, ["word"], spread_by=["post_id"]).where(
+        "(active_from IS NULL OR active_from <= posted_at) AND (active_until IS NULL OR posted_at < active_until)"
+    )
+    counts = hits.groupBy("term_id").agg(F.count("*").alias("cnt"), F.count_distinct("post_id").alias("posts"))
+    return terms.select("term_id", "term").join(counts, "term_id", "left").fillna(0, ["cnt", "posts"])
+
+
+def compare_word_counts(posts: DataFrame, archive_tokens: DataFrame) -> DataFrame:
+    """Set each word's count in the feed beside that in an archive, with the ratio of its smoothed rates.
+
+    Every word is given one extra occurrence on both sides, so new and vanished words have finite ratios.
+    """
+    in_feed = F.col("in_feed")
+    both = tokens(posts).select("word", F.lit(True).alias("in_feed"))
+    both = both.unionByName(archive_tokens.select("word", F.lit(False).alias("in_feed")))
+    counts = checkpoint(
+        both.groupBy("word").agg(F.count_if(in_feed).alias("feed_cnt"), F.count_if(~in_feed).alias("archive_cnt"))
+    )
+    feed, archive = F.col("feed_cnt") + 1, F.col("archive_cnt") + 1
+    feed_total, archive_total = counts.agg(F.sum(feed), F.sum(archive)).first()
+    return counts.withColumn("rate_ratio", (feed / F.lit(feed_total)) / (archive / F.lit(archive_total)))
