@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import has_words, is_ascii, unique_word_total
+
 # The most distinct words that a strict run accepts in one post, and the complaint about a longer one.
 MAX_UNIQUE_WORDS = 840
 OUT_OF_RANGE_MESSAGE = "Value %d is out of range [0, %d]."
@@ -13,11 +15,19 @@ NON_ASCII = "non_ascii"
 OUT_OF_RANGE = "out_of_range"
 
 
-def status(unique_words: Column, ascii_only: Column, limit: int = MAX_UNIQUE_WORDS) -> Column:
-    """Return the first that applies of 'blank', 'non_ascii', 'out_of_range' and 'ok'."""
+def status(text: Column | str, limit: int = MAX_UNIQUE_WORDS) -> Column:
+    """Return the first that applies to a text of 'blank', 'non_ascii', 'out_of_range' and 'ok'."""
     return (
-        F.when(unique_words == 0, BLANK)
-        .when(~ascii_only, NON_ASCII)
-        .when(unique_words > limit, OUT_OF_RANGE)
+        F.when(F.isnull(text) | ~has_words(text), BLANK)
+        .when(~is_ascii(text), NON_ASCII)
+        .when(is_out_of_range(text, limit), OUT_OF_RANGE)
         .otherwise(OK)
     )
+
+
+def is_out_of_range(text: Column | str, limit: int = MAX_UNIQUE_WORDS) -> Column:
+    """Tell whether a text has more than ``limit`` distinct words.
+
+    So many words and the gaps between them take over twice as many bytes, so shorter texts are not split.
+    """
+    return F.when(F.octet_length(text) > 2 * limit, unique_word_total(text) > limit).otherwise(False)

@@ -12,6 +12,8 @@ WORD = r"\S+"
 LINE_END = r"\r\n|\r|\n"
 NON_ASCII = r"[^\x00-\x7F]"
 
+WORD_KINDS = ("hashtag", "mention", "link")
+
 # ASCII punctuation and symbols, except the # and @ that mark hashtags and mentions.
 OUTER_PUNCTUATION = "!\"$%&'()*+,-./:;<=>?[\\]^_`{|}~"
 
@@ -41,10 +43,15 @@ def hashtags(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"#(?<!\S#)\S+"), 0)
 
 
+def is_hashtag(word: Column) -> Column:
+    """Tell whether a word starts with # and has at least one more character."""
+    return _continues(word, "#")
+
+
 def word_kind(word: Column) -> Column:
-    """Classify a word as 'hashtag', 'mention' or 'link'; null for an ordinary word."""
+    """Classify a word as one of the ``WORD_KINDS``; null for an ordinary word."""
     return (
-        F.when(_continues(word, "#"), "hashtag")
+        F.when(is_hashtag(word), "hashtag")
         .when(_continues(word, "@"), "mention")
         .when(_continues(word, "http://") | _continues(word, "https://"), "link")
     )

@@ -11,6 +11,11 @@ def microseconds(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval(duration: timedelta) -> str:
+    """Spell a duration the way Spark's windows and watermarks take it."""
+    return f"{microseconds(duration)} microseconds"
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Return ``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -5,15 +5,15 @@ the rows are instead cut into consecutive blocks of about equal size, by group a
 groups share a block and a hot group spans many. A block needs nothing from the blocks before it but a
 small summary of the one group that crosses its lower edge, which ``Ordering.carry`` supplies.
 
-The cuts are constants in the plan, so a row's block is a pure function of its key: the summary and the
-main pass agree on it, and so does any retried task. Cuts steer the balance only, never the result.
+``repartitionByRange`` would draw new cuts for every use. These cuts are constants in the plan, so a row's
+block is a pure function of its key: the summary and the main pass agree on it, and so does any retried
+task. Cuts steer the balance only, never the result.
 """
 
 import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from wordtide.settings import ROWS_PER_BLOCK, parallelism
 BLOCK = "_block"
 
 MIN_BLOCK_ROWS = 500
+# Part files have five-digit numbers, so up to this many blocks their names sort in block order.
 MAX_BLOCKS = 100_000
 SAMPLED_KEYS_PER_BLOCK = 400
 MAX_SAMPLED_KEYS = 2_000_000
@@ -31,7 +32,7 @@ MAX_SAMPLED_KEYS = 2_000_000
 
 @dataclass(frozen=True)
 class Ordering:
-    """An ascending order ``by`` some columns ``within`` groups, with the keys at which blocks start."""
+    """An ascending order ``by`` non-null columns ``within`` groups, with the keys at which blocks start."""
 
     by: tuple[str, ...]
     within: tuple[str, ...]
@@ -58,7 +59,8 @@ class Ordering:
         """Return the ordering by a column that numbers the same rows from 1; it needs no sample."""
         step = math.ceil(self.row_count / self.block_count)
         cuts = tuple({row_number: step * block + 1} for block in range(1, self.block_count))
-        return Ordering((row_number,), (), StructType([StructField(row_number, LongType())]), cuts, self.row_count)
+        key_type = StructType([StructField(row_number, LongType())])
+        return Ordering((row_number,), (), key_type, cuts, self.row_count)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -82,10 +84,15 @@ class Ordering:
         return blocked.repartitionById(self.block_count, BLOCK)
 
     def slices(self, rows: DataFrame) -> list[DataFrame]:
-        """Return each block's rows as a DataFrame of its own."""
-        key, cuts = F.struct(*self.keys), _constant_array(self.cuts, self.key_type)
-        reached = [F.lit(True), *(key >= cuts[place] for place in range(len(self.cuts))), F.lit(False)]
-        return [rows.where(start & ~end) for start, end in pairwise(reached)]
+        """Return each block's rows on their own. The bounds on the first key column reach the scan."""
+        key, first = F.struct(*self.keys), self.keys[0]
+        cuts = _constant_array(self.cuts, self.key_type)
+        slices = [rows]
+        for place in range(len(self.cuts)):
+            cut = cuts[place]
+            slices[-1] = slices[-1].where((F.col(first) <= cut[first]) & (key < cut))
+            slices.append(rows.where((F.col(first) >= cut[first]) & (key >= cut)))
+        return slices
 
     def carry(
         self,
@@ -99,30 +106,34 @@ class Ordering:
         Returns the block, the group columns, the ``per`` columns and the totals: at most one row for each
         block and combination of ``per`` values, however many rows and groups there are.
         """
+        if not self.cuts:
+            return blocked.select(BLOCK, *self.within, *per, *amounts).limit(0)
         block = F.col(BLOCK)
-        groups = [tuple(cut[name] for name in self.within) for cut in self.cuts]
-        final_blocks = {group: place + 1 for place, group in enumerate(groups)}
         # Both describe the group that crosses the upper edge of a block, and are null in the last block.
         edge = F.get(_constant_array(self.cuts, self.key_type), block)
-        final_block = F.get(_constant_array([final_blocks[group] for group in groups], IntegerType()), block)
+        final_block = F.get(_constant_array(self._final_blocks(), IntegerType()), block)
 
         crosses = block < len(self.cuts)
         for name in self.within:
             crosses &= F.col(name).eqNullSafe(edge[name])
-        left_behind = (
-            blocked.groupBy(BLOCK, *per)
-            .agg(*(combine(F.when(crosses, F.col(name))).alias(name) for name in amounts), F.max(crosses).alias("_any"))
-            .where("_any")
-        )
+        # Filtering only after the aggregation lets Spark share the shuffles below with the main pass.
+        subtotals = (combine(F.when(crosses, F.col(name))).alias(name) for name in amounts)
+        left_behind = blocked.groupBy(BLOCK, *per).agg(*subtotals, F.max(crosses).alias("_any")).where("_any")
+
         earlier = Window.partitionBy(final_block, *per).orderBy(BLOCK)
         totals = left_behind.select(
-            (block + 1).alias("_from"),
-            F.coalesce(F.lead(BLOCK).over(earlier), final_block).alias("_to"),
+            F.sequence(block + 1, F.coalesce(F.lead(BLOCK).over(earlier), final_block)).alias("_receivers"),
             *(edge[name].alias(name) for name in self.within),
             *per,
             *(combine(F.col(name)).over(earlier).alias(name) for name in amounts),
         )
-        return totals.select(F.explode(F.sequence("_from", "_to")).alias(BLOCK), *self.within, *per, *amounts)
+        return totals.select(F.explode("_receivers").alias(BLOCK), *self.within, *per, *amounts)
+
+    def _final_blocks(self) -> list[int]:
+        """Give, for each cut, the last block that holds rows of the group in which the cut lies."""
+        groups = [tuple(cut[name] for name in self.within) for cut in self.cuts]
+        final_blocks = {group: place + 1 for place, group in enumerate(groups)}
+        return [final_blocks[group] for group in groups]
 
 
 def _block_count(rows: DataFrame, row_count: int) -> int:

@@ -1,7 +1,6 @@
 """Summaries of a token table whose size does not grow with the vocabulary."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,10 @@ HLL_LOG_REGISTERS = 15
 # Per-task summaries are merged in this many groups first, so that no task merges all of them.
 MERGE_GROUPS = 256
 
+# The shape of a count-min sketch. Stored sketches can be read only with the shape that they were made in.
+COUNTER_ROWS = 3
+COUNTERS_PER_ROW = 2**18
+
 
 def vocabulary_summaries(tokens: DataFrame, within: Sequence[str]) -> DataFrame:
     """Return each group's exact ``words`` total and ``sketch``, a mergeable summary of its distinct words."""
@@ -37,33 +40,31 @@ def frequent_words(tokens: DataFrame, one_in: int) -> DataFrame:
     return merged.select(leaders, "total_words").where(F.col("est_cnt") >= 0.75 * F.col("total_words") / one_in)
 
 
-@dataclass(frozen=True)
-class CountMin:
-    """A count-min sketch (Cormode and Muthukrishnan, 2005), kept as a table of ``(cell, cnt)`` rows.
+def word_counters(tokens: DataFrame) -> DataFrame:
+    """Return a count-min sketch (Cormode and Muthukrishnan, 2005) of all words, as ``(cell, cnt)`` rows.
 
-    Estimates are never too low, and exceed the truth by more than a share *e* of all words with a chance
-    below (*e* x ``width``) ** -``depth``. Summaries of equal shape merge by summing ``cnt`` per cell.
+    Sketches of different inputs merge by summing ``cnt`` per cell.
     """
+    cells = tokens.select(F.explode(_cells(F.col("word"))).alias("cell"))
+    return cells.groupBy("cell").agg(F.count("*").alias("cnt"))
+
+
+def estimate_counts(counters: DataFrame, questions: DataFrame, word: str) -> DataFrame:
+    """Add ``est_cnt`` for the column ``word``, and the exact ``total_words``, to distinct ``questions``.
+
+    An estimate is never too low. The chance that it is too high by a ten-thousandth of all words is below
+    one in 18,000.
+    """
+    total = counters.where(F.col("cell") < COUNTERS_PER_ROW).agg(F.coalesce(F.sum("cnt"), F.lit(0)))
+    return (
+        questions.withColumn("cell", F.explode(_cells(F.col(word))))
+        .join(counters, "cell", "left")
+        .groupBy(*questions.columns)
+        .agg(F.min(F.coalesce("cnt", F.lit(0))).alias("est_cnt"))
+        .withColumn("total_words", total.scalar())
+    )
+
 
-    depth: int = 3
-    width: int = 2**18
-
-    def summarize(self, tokens: DataFrame) -> DataFrame:
-        """Return at most ``depth`` x ``width`` counters for all words of ``tokens``."""
-        cells = tokens.select(F.explode(self._cells(F.col("word"))).alias("cell"))
-        return cells.groupBy("cell").agg(F.count("*").alias("cnt"))
-
-    def estimate(self, summary: DataFrame, questions: DataFrame, word: str) -> DataFrame:
-        """Add ``est_cnt`` for the column ``word``, and the exact ``total_words``, to distinct ``questions``."""
-        total = summary.where(F.col("cell") < self.width).agg(F.coalesce(F.sum("cnt"), F.lit(0)))
-        return (
-            questions.withColumn("cell", F.explode(self._cells(F.col(word))))
-            .join(summary, "cell", "left")
-            .groupBy(*questions.columns)
-            .agg(F.min(F.coalesce("cnt", F.lit(0))).alias("est_cnt"))
-            .withColumn("total_words", total.scalar())
-        )
-
-    def _cells(self, word: Column) -> Column:
-        columns = (F.pmod(F.xxhash64(F.lit(row), word), F.lit(self.width)) for row in range(self.depth))
-        return F.array(*(column + row * self.width for row, column in enumerate(columns)))
+def _cells(word: Column) -> Column:
+    places = (F.pmod(F.xxhash64(F.lit(row), word), F.lit(COUNTERS_PER_ROW)) for row in range(COUNTER_ROWS))
+    return F.array(*(place + row * COUNTERS_PER_ROW for row, place in enumerate(places)))

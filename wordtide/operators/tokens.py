@@ -23,6 +23,11 @@ def add_up_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("cnt").columns).agg(F.sum("cnt").alias("cnt"))
 
 
+def highest_counts(counts: DataFrame, count: str = "cnt") -> DataFrame:
+    """Of several readings of a count that only grows, keep the latest: the highest."""
+    return counts.groupBy(*counts.drop(count).columns).agg(F.max(count).alias(count))
+
+
 def count_unique_words(tokens: DataFrame, record_id: str = "id") -> DataFrame:
     """Return ``unique_words`` for each record, wherever in the table its tokens lie."""
     return tokens.groupBy(record_id).agg(F.count_distinct("word").alias("unique_words"))

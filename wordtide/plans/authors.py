@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import measured, tokens
+from wordtide.plans.posts import measured, tokens
 from wordtide.operators.histograms import FREQ, histogram, median
 from wordtide.operators.tokens import count_words
 

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import dated, delays, measured, tokens
+from wordtide.plans.posts import dated, delays, measured, tokens
 from wordtide.operators import sketches
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
 from wordtide.operators.wide_medians import approx_running_median
-from wordtide.sources.replay import POST_ARRIVAL
-from wordtide.storage.scratch import checkpoint
-from wordtide.storage.store import Store
+from wordtide.sources.tables import POST_ARRIVAL
+from wordtide.storage.scratch import materialize
+from wordtide.storage.store import Store, Table
 
-DAILY_VOCABULARY = "daily_vocabulary"
-WORD_COUNTERS = "word_counters"
+DAILY_VOCABULARY = Table("daily_vocabulary", "post_date DATE, words BIGINT, sketch BINARY")
+WORD_COUNTERS = Table("word_counters", "cell BIGINT, cnt BIGINT")
 
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -24,14 +24,14 @@ QUANTILE_ACCURACY = 2_000
 def store_daily_vocabulary(store: Store, posts: DataFrame) -> None:
     """Store one summary of at most 32 KiB for the words of each UTC date."""
     summaries = sketches.vocabulary_summaries(tokens(dated(posts), "post_date"), within=["post_date"])
-    with store.commit() as commit:
-        commit.replace(DAILY_VOCABULARY, summaries)
+    store.commit({DAILY_VOCABULARY: summaries})
 
 
 def vocabulary_sizes(store: Store) -> DataFrame:
     """Estimate the distinct words of each date, and up to each date, from the stored summaries alone."""
     days = store.read(DAILY_VOCABULARY)
-    merged = running_totals(days, Ordering.of(days, by=["post_date"]), {"to_date": F.col("sketch")}, F.hll_union_agg)
+    by_date = Ordering.of(days, by=["post_date"])
+    merged = running_totals(days, by_date, {"to_date": F.col("sketch")}, combine=F.hll_union_agg)
     return merged.select(
         "post_date",
         "words",
@@ -40,17 +40,14 @@ def vocabulary_sizes(store: Store) -> DataFrame:
     )
 
 
-def store_word_counters(store: Store, posts: DataFrame, shape: sketches.CountMin = sketches.CountMin()) -> None:
+def store_word_counters(store: Store, posts: DataFrame) -> None:
     """Store a summary of fixed size from which any word's count can be estimated later."""
-    with store.commit() as commit:
-        commit.replace(WORD_COUNTERS, shape.summarize(tokens(posts)))
-        commit.notes[WORD_COUNTERS] = {"depth": shape.depth, "width": shape.width}
+    store.commit({WORD_COUNTERS: sketches.word_counters(tokens(posts))})
 
 
 def term_counts(store: Store, terms: DataFrame) -> DataFrame:
     """Estimate how often each term was posted, from the stored summary alone; never too low."""
-    summary = store.read(WORD_COUNTERS)
-    return sketches.CountMin(**store.notes[WORD_COUNTERS]).estimate(summary, terms.select("term_id", "term"), "term")
+    return sketches.estimate_counts(store.read(WORD_COUNTERS), terms.select("term_id", "term"), word="term")
 
 
 def frequent_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -75,5 +72,5 @@ def unique_word_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 9
 
 def running_median_of_delay(posts: DataFrame) -> DataFrame:
     """Estimate the running median of delivery delay in arrival order, to within 1% in rank."""
-    series = approx_running_median(checkpoint(delays(posts)), "delay_us", POST_ARRIVAL)
+    series = approx_running_median(materialize(delays(posts)), "delay_us", POST_ARRIVAL)
     return series.select("post_id", "delay_us", F.col("running_median").alias("est_median"))

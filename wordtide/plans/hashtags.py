@@ -8,7 +8,7 @@ from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components
 from wordtide.operators.histograms import FREQ, median
 from wordtide.operators.lookup import lookup
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 
 def hashtag_uses(posts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -39,7 +39,7 @@ def hashtag_groups(posts: DataFrame) -> DataFrame:
 
     A group is named by its first hashtag in byte order. An unlinked hashtag is a group of its own.
     """
-    uses = checkpoint(hashtag_uses(posts))
+    uses = materialize(hashtag_uses(posts))
     links = repeat_links(uses.select(F.col("post_id").alias("basket"), F.col("hashtag").alias("item")))
     components = connected_components(links).renamed(node="hashtag")
     counts = uses.groupBy("hashtag").agg(F.sum("cnt").alias("cnt"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import measured
+from wordtide.plans.posts import measured
 from wordtide.functions.text import word_total
 from wordtide.functions.times import utc_date
 from wordtide.operators.histograms import FREQ, histogram, median
 from wordtide.operators.lookup import lookup
 from wordtide.operators.tokens import tokenize
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 # The grains of a cube over date and language, in the order of Spark's grouping ids.
 GRAINS = ["date_lang", "date", "lang", "all"]
@@ -67,7 +67,7 @@ def unique_word_outliers(posts: DataFrame, tolerance: float = 5) -> DataFrame:
 
     A deviation below 1 counts as 1, so that a language of uniform posts does not flag every other length.
     """
-    lengths = checkpoint(measured(posts, "lang"))
+    lengths = materialize(measured(posts, "lang"))
     distance = F.abs(F.col("unique_words") - F.col("lang_median"))
     spreads = (
         histogram(lengths, "unique_words", within=["lang"])

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import delays, measured
+from wordtide.plans.posts import delays, measured
 from wordtide.functions.text import has_words, lines, unique_word_total
 from wordtide.functions.times import microseconds
 from wordtide.operators import running_medians
@@ -15,8 +15,8 @@ from wordtide.operators.histograms import histogram
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import with_row_number
 from wordtide.operators.wide_medians import exact_running_median
-from wordtide.sources.replay import POST_ARRIVAL
-from wordtide.storage.scratch import checkpoint
+from wordtide.sources.tables import POST_ARRIVAL
+from wordtide.storage.scratch import materialize
 
 QUARTILES_AND_TAIL = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -63,7 +63,7 @@ def running_median_document_lines(documents: DataFrame) -> DataFrame:
     """Treat each line of each document as a post. ``id`` and ``line_no`` count blank lines too."""
     split = documents.select("doc_id", F.posexplode(lines(F.col("text"))).alias("place", "line"))
     line_no = (F.col("place") + 1).cast("long").alias("line_no")
-    lengths = checkpoint(split.select("doc_id", line_no, unique_word_total("line").alias("unique_words")))
+    lengths = materialize(split.select("doc_id", line_no, unique_word_total("line").alias("unique_words")))
     ordering = Ordering.of(lengths, by=["doc_id", "line_no"])
     numbered = with_row_number(lengths, ordering, "id").where("unique_words > 0")
     series = running_medians.running_median(numbered, "unique_words", ordering.renumbered("id"))
@@ -72,7 +72,7 @@ def running_median_document_lines(documents: DataFrame) -> DataFrame:
 
 def running_median_of_delay(posts: DataFrame) -> DataFrame:
     """Return each post's delivery delay in microseconds and its running median in arrival order."""
-    series = exact_running_median(checkpoint(delays(posts)), "delay_us", POST_ARRIVAL)
+    series = exact_running_median(materialize(delays(posts)), "delay_us", POST_ARRIVAL)
     return series.select("post_id", "delay_us", "running_median")
 
 
@@ -85,7 +85,7 @@ def moving_median_last_posts(posts: DataFrame, size: int = 500) -> DataFrame:
 
 def moving_median_last_period(posts: DataFrame, period: timedelta = timedelta(hours=1)) -> DataFrame:
     """Return the number of posts in the ``period`` ending at each post, ties included, and their median."""
-    lengths = checkpoint(measured(posts.where(F.col("posted_at").isNotNull()), "posted_at"))
+    lengths = materialize(measured(posts.where(F.col("posted_at").isNotNull()), "posted_at"))
     series = running_medians.moving_median_over_range(
         lengths, "unique_words", "post_id", F.unix_micros("posted_at"), microseconds(period)
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import measured
+from wordtide.plans.posts import measured
 from wordtide.operators.forests import find_roots
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 
 def reply_links(posts: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def running_median_by_reply_thread(posts: DataFrame) -> DataFrame:
     Wordless posts hold threads together and may be roots, but give no row and no value.
     """
     roots = find_roots(reply_links(posts)).renamed(node="post_id")
-    placed = checkpoint(
+    placed = materialize(
         roots.attach(measured(posts), ["post_id"], spread_by=["post_id"], how="left").select(
             "post_id",
             F.coalesce("root", "post_id").alias("root_id"),

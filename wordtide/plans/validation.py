@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import measured
-from wordtide.functions.rules import MAX_UNIQUE_WORDS, OUT_OF_RANGE_MESSAGE
+from wordtide.plans.posts import measured
+from wordtide.functions.rules import MAX_UNIQUE_WORDS, OUT_OF_RANGE_MESSAGE, is_out_of_range
 from wordtide.functions.text import NON_ASCII, is_ascii
 
 
@@ -25,7 +25,5 @@ def non_ascii_records(posts: DataFrame) -> DataFrame:
 
 def out_of_range_records(posts: DataFrame, limit: int = MAX_UNIQUE_WORDS) -> DataFrame:
     """List posts with more than ``limit`` distinct words, each with a strict run's complaint about it."""
-    # So many words and the gaps between them take over twice as many bytes; shorter texts are not split.
-    long_enough = posts.where(F.octet_length("post_text") > 2 * limit)
     message = F.format_string(OUT_OF_RANGE_MESSAGE, "unique_words", F.lit(limit))
-    return measured(long_enough).where(F.col("unique_words") > limit).withColumn("message", message)
+    return measured(posts.where(is_out_of_range("post_text", limit))).withColumn("message", message)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.analytics.word_counts import adjacent_words, word_count
+from wordtide.plans.word_counts import adjacent_words, word_count
 from wordtide.functions.text import has_words, unique_word_total, word_total
 from wordtide.operators.centrality import page_rank
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
 from wordtide.operators.tokens import tokenize
-from wordtide.storage.scratch import checkpoint
+from wordtide.reports.layout import column_widths
+from wordtide.storage.scratch import materialize
 
 
 def corpus_summary(posts: DataFrame) -> DataFrame:
@@ -33,12 +34,18 @@ def corpus_summary(posts: DataFrame) -> DataFrame:
     )
 
 
+def report_widths(posts: DataFrame) -> DataFrame:
+    """Return ``wl``, the longest word's code points, and ``cl``, the digits of the largest count."""
+    widths = column_widths(word_count(posts))
+    return widths.selectExpr("BIGINT(word_width) AS wl", "BIGINT(count_width) AS cl")
+
+
 def vocabulary_growth(posts: DataFrame) -> DataFrame:
     """Return each post's ``new_words``, and the ``total_words`` and ``vocabulary`` seen up to it."""
     # Copies cannot change a word's first post, so no text is shuffled to drop them.
     debuts = tokenize(posts, "post_text", ["post_id"]).groupBy("word").agg(F.min("post_id").alias("post_id"))
     lengths = posts.where(has_words("post_text")).select("post_id", word_total("post_text").alias("words"))
-    per_post = checkpoint(
+    per_post = materialize(
         lengths.unionByName(debuts, allowMissingColumns=True)
         .groupBy("post_id")
         .agg(F.count("word").alias("new_words"), F.max("words").alias("words"))
@@ -49,7 +56,7 @@ def vocabulary_growth(posts: DataFrame) -> DataFrame:
 
 def word_rank_coverage(posts: DataFrame) -> DataFrame:
     """Rank all words by count, then byte order, with the share of all text that the ranks so far cover."""
-    counts = checkpoint(word_count(posts)).withColumn("rarity", -F.col("cnt"))
+    counts = materialize(word_count(posts)).withColumn("rarity", -F.col("cnt"))
     amounts = {"word_rank": F.lit(1), "covered": F.col("cnt")}
     ranked = running_totals(counts, Ordering.of(counts, by=["rarity", "word"]), amounts)
     coverage = F.col("covered") / counts.agg(F.sum("cnt")).scalar()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.analytics.posts import dated, texts, tokens, word_uses
+from wordtide.plans.posts import dated, texts, tokens, word_uses
 from wordtide.functions.folding import ascii_fold
 from wordtide.functions.text import adjacent_pairs, content_form, has_words, word_kind, words
 from wordtide.operators.lookup import lookup
@@ -11,7 +11,7 @@ from wordtide.operators.ordering import Ordering
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.running_totals import running_totals
 from wordtide.operators.tokens import add_up_counts, count_words, tokenize
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 
 def word_count(posts: DataFrame) -> DataFrame:
@@ -19,6 +19,11 @@ def word_count(posts: DataFrame) -> DataFrame:
     return count_words(tokens(posts))
 
 
+def word_count_with_ascii_spelling(posts: DataFrame) -> DataFrame:
+    """Count words as written, with each one's ``folded`` spelling; words that fold alike stay apart."""
+    return word_count(posts).select("word", ascii_fold(F.col("word")).alias("folded"), "cnt")
+
+
 def ascii_folded_word_count(posts: DataFrame) -> DataFrame:
     """Count words as if the texts were folded to ASCII first, so that variant spellings add up.
 
@@ -68,8 +73,9 @@ def word_reach(posts: DataFrame) -> DataFrame:
 
 def running_word_count(posts: DataFrame) -> DataFrame:
     """Return each word's ``cnt`` in each post that uses it, and its ``running_cnt`` in ``post_id`` order."""
-    ordering = Ordering.of(tokenize(posts, "post_text", ["post_id"]), by=["post_id"], within=["word"])
-    return running_totals(word_uses(posts), ordering, {"running_cnt": F.col("cnt")})
+    uses = materialize(word_uses(posts))
+    ordering = Ordering.of(uses, by=["post_id"], within=["word"])
+    return running_totals(uses, ordering, {"running_cnt": F.col("cnt")})
 
 
 def top_words_by_day(posts: DataFrame, size: int = 20) -> DataFrame:
@@ -82,7 +88,7 @@ def top_words_by_day(posts: DataFrame, size: int = 20) -> DataFrame:
 def top_hashtags_mentions_links(posts: DataFrame, size: int = 100) -> DataFrame:
     """Rank the ``size`` most posted words of each kind, with their share of all words of that kind."""
     marked = tokens(posts).withColumn("kind", word_kind(F.col("word"))).where(F.col("kind").isNotNull())
-    counts = checkpoint(count_words(marked, within=["kind"]))
+    counts = materialize(count_words(marked, within=["kind"]))
     # One row for each of the three kinds.
     totals = F.broadcast(counts.groupBy("kind").agg(F.sum("cnt").alias("kind_cnt")))
     return (
@@ -132,7 +138,7 @@ def compare_word_counts(posts: DataFrame, archive_tokens: DataFrame) -> DataFram
     in_feed = F.col("in_feed")
     both = tokens(posts).select("word", F.lit(True).alias("in_feed"))
     both = both.unionByName(archive_tokens.select("word", F.lit(False).alias("in_feed")))
-    counts = checkpoint(
+    counts = materialize(
         both.groupBy("word").agg(F.count_if(in_feed).alias("feed_cnt"), F.count_if(~in_feed).alias("archive_cnt"))
     )
     feed, archive = F.col("feed_cnt") + 1, F.col("archive_cnt") + 1

@@ -1,13 +1,16 @@
 """The main job: from post text files, or from a token table, to either or both reports.
 
-Each output is a ``Store`` folder. A run replaces the report in it only once the new one is complete.
+Each output is a folder of text part files. A run replaces it only once the new report is complete.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.concurrency import side_by_side
 from wordtide.errors import RuleViolation
-from wordtide.functions.folding import ascii_fold
 from wordtide.functions.rules import MAX_UNIQUE_WORDS, OUT_OF_RANGE_MESSAGE
 from wordtide.functions.text import is_ascii, unique_word_total
 from wordtide.operators.tokens import count_unique_words, count_words, tokenize
@@ -18,8 +21,8 @@ from wordtide.reports.layout import (
     running_median_report,
     word_count_report,
 )
-from wordtide.sources.text_files import SPLIT, number_lines, read_lines
-from wordtide.storage.scratch import checkpoint
+from wordtide.sources.text_files import LINE_ORDER, number_lines, read_lines
+from wordtide.storage.scratch import materialize
 
 TOKEN_TABLE = "tweets"
 
@@ -40,28 +43,28 @@ def write_reports(
     fails on non-ASCII text, and its median report fails on a line with over ``max_unique_words`` distinct
     words. ``fold_to_ascii`` prints each word without its accents and other non-ASCII characters.
     """
-    _require_an_output(word_count_output, median_output)
+    outputs = _named_outputs(word_count_output, median_output)
     lines = read_lines(spark, source)
     if strict:
         _require_ascii(lines)
-    reports = {}
-    if word_count_output:
-        counts = count_words(tokenize(lines, "line"))
-        report = word_count_report(counts, spelling=ascii_fold) if fold_to_ascii else word_count_report(counts)
-        reports[WORD_COUNT] = publish_report(word_count_output, WORD_COUNT, report)
-    if median_output:
-        lengths = number_lines(lines.select(*SPLIT, unique_word_total("line").alias("unique_words")))
+
+    def word_counts() -> DataFrame:
+        return word_count_report(count_words(tokenize(lines, "line")), fold_to_ascii=fold_to_ascii)
+
+    def medians() -> DataFrame:
+        lengths = number_lines(lines.select(*LINE_ORDER, unique_word_total("line").alias("unique_words")))
         if strict:
             _require_range(lengths, max_unique_words)
-        report = running_median_report(lengths.select("id", "unique_words"), order_by=["id"])
-        reports[RUNNING_MEDIAN] = publish_report(median_output, RUNNING_MEDIAN, report)
-    return reports
+        return running_median_report(lengths.select("id", "unique_words"))
+
+    return _publish(spark, outputs, {WORD_COUNT: word_counts, RUNNING_MEDIAN: medians})
 
 
 def load_token_table(spark: SparkSession, source: str, name: str = TOKEN_TABLE) -> DataFrame:
     """Offer the words of text files to SQL as the view ``name``, replacing an earlier one.
 
     The view has a row ``(id, word)`` per occurrence. ``id`` is the line number, so blank lines leave gaps.
+    The files are read now and once; the view does not change when they do.
     """
     tokenize(number_lines(read_lines(spark, source)), "line", keep=["id"]).createOrReplaceTempView(name)
     return spark.table(name)
@@ -71,24 +74,35 @@ def write_reports_from_tokens(
     tokens: DataFrame, word_count_output: str | None = None, median_output: str | None = None
 ) -> dict[str, DataFrame]:
     """Write the reports whose outputs are named from ``(id, word)`` rows, taking the words as stored."""
-    _require_an_output(word_count_output, median_output)
-    reports = {}
-    if word_count_output:
-        reports[WORD_COUNT] = publish_report(word_count_output, WORD_COUNT, word_count_report(count_words(tokens)))
-    if median_output:
-        report = running_median_report(checkpoint(count_unique_words(tokens)), order_by=["id"])
-        reports[RUNNING_MEDIAN] = publish_report(median_output, RUNNING_MEDIAN, report)
-    return reports
-
-
-def _require_an_output(*outputs: str | None) -> None:
-    if not any(outputs):
+    builders = {
+        WORD_COUNT: lambda: word_count_report(count_words(tokens)),
+        RUNNING_MEDIAN: lambda: running_median_report(materialize(count_unique_words(tokens))),
+    }
+    return _publish(tokens.sparkSession, _named_outputs(word_count_output, median_output), builders)
+
+
+def _named_outputs(word_count_output: str | None, median_output: str | None) -> dict[str, str]:
+    if not word_count_output and not median_output:
         raise ValueError("Name an output for the word counts, for the running medians, or for both.")
+    if word_count_output == median_output:
+        raise ValueError("The two reports need different outputs.")
+    outputs = {WORD_COUNT: word_count_output, RUNNING_MEDIAN: median_output}
+    return {name: output for name, output in outputs.items() if output}
+
+
+def _publish(
+    spark: SparkSession, outputs: dict[str, str], builders: dict[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    def build_and_publish(name: str) -> DataFrame:
+        return publish_report(builders[name](), outputs[name])
+
+    reports = side_by_side(spark, (partial(build_and_publish, name) for name in outputs))
+    return dict(zip(outputs, reports, strict=True))
 
 
 def _require_ascii(lines: DataFrame) -> None:
-    if offender := lines.where(~is_ascii("line")).select("file_path").first():
-        raise RuleViolation(f"{offender.file_path} holds text that is not ASCII.")
+    if offender := lines.where(~is_ascii("line")).agg(F.min("file_path")).first()[0]:
+        raise RuleViolation(f"{offender} holds text that is not ASCII.")
 
 
 def _require_range(lengths: DataFrame, limit: int) -> None:

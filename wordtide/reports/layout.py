@@ -4,82 +4,79 @@ A report is a DataFrame with ``line_no`` and ``line`` whose partitions are in li
 the partitions side by side, and the part files, taken in name order, are the report.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.folding import ascii_fold
 from wordtide.operators.block_quantiles import VALUE_COUNT
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
 from wordtide.operators.running_totals import with_row_number
-from wordtide.storage.scratch import checkpoint
-from wordtide.storage.store import Commit, Store
+from wordtide.storage.publishing import publishing
+from wordtide.storage.scratch import checkpoint, materialize
 
 WORD_COUNT = "word_count"
 RUNNING_MEDIAN = "running_median"
 
 # The reports' formats: each column is one wider than its longest entry, four spaces lie between word and
-# count, and a median has two decimals.
+# count, a median has two decimals, and LF ends each line.
 COLUMN_MARGIN = 1
 COLUMN_GAP = "    "
 MEDIAN_TYPE = "decimal(18, 2)"
+LINE_END = "\n"
 
 
-def word_count_report(
-    counts: DataFrame, within: Sequence[str] = (), spelling: Callable[[Column], Column] = lambda word: word
-) -> DataFrame:
+def column_widths(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Return the longest word's code points and the largest count's digits; 0 if there are no words."""
+    widths = {"word_width": F.max(F.length("word")), "count_width": F.length(F.max("cnt").cast("string"))}
+    return counts.groupBy(*within).agg(*(F.coalesce(size, F.lit(0)).alias(name) for name, size in widths.items()))
+
+
+def word_count_report(counts: DataFrame, within: Sequence[str] = (), fold_to_ascii: bool = False) -> DataFrame:
     """Lay out ``word`` and ``cnt`` in aligned columns, in byte order of the words; one report per group.
 
-    ``spelling`` gives the form in which a word is ``printed``. Order and widths follow the original words,
-    and a longer spelling is never cut.
+    With ``fold_to_ascii`` a word is ``printed`` without accents and other non-ASCII characters. Order and
+    widths still follow the original words, and a longer spelling is never cut.
     """
-    counts = checkpoint(counts)
+    counts = materialize(counts)
     numbered = with_row_number(_with_widths(counts, within), Ordering.of(counts, ["word"], within), "line_no")
-    word = F.rpad("printed", F.greatest(F.col("_word_width"), F.length("printed")), " ")
-    count = F.lpad(F.col("cnt").cast("string"), F.col("_count_width"), " ")
+    word = F.rpad("printed", F.greatest(F.col("word_width") + COLUMN_MARGIN, F.length("printed")), " ")
+    count = F.lpad(F.col("cnt").cast("string"), F.col("count_width") + COLUMN_MARGIN, " ")
     return (
         checkpoint(numbered)
-        .withColumn("printed", spelling(F.col("word")))
+        .withColumn("printed", ascii_fold(F.col("word")) if fold_to_ascii else F.col("word"))
         .withColumn("line", F.concat(word, F.lit(COLUMN_GAP), count))
-        .drop("_word_width", "_count_width")
+        .drop("word_width", "count_width")
     )
 
 
-def running_median_report(lengths: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Give one line per stored row with ``unique_words`` above 0: the median so far. One report per group."""
+def running_median_report(lengths: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Give the median so far, in ``id`` order, for each stored row with ``unique_words`` above 0."""
     posts = lengths.where("unique_words > 0")
-    series = checkpoint(running_median(posts, "unique_words", Ordering.of(posts, order_by, within)))
+    series = checkpoint(running_median(posts, "unique_words", Ordering.of(posts, ["id"], within)))
     line = F.col("running_median").cast(MEDIAN_TYPE).cast("string")
     return series.withColumnRenamed(VALUE_COUNT, "line_no").withColumn("line", line)
 
 
-def write_report(commit: Commit, name: str, report: DataFrame) -> None:
-    """Write a report as LF-ended text, to replace the table ``name`` once the commit succeeds."""
-    report.select("line").write.text(commit.folder(name), lineSep="\n")
-    commit.adopt(name, name)
-
-
-def publish_report(output: str, name: str, report: DataFrame) -> DataFrame:
-    """Replace the report ``name`` in the folder ``output`` in one step, and return its rows."""
-    with Store(report.sparkSession, output).commit() as commit:
-        write_report(commit, name, report)
+def publish_report(report: DataFrame, output: str) -> DataFrame:
+    """Make a report the content of the folder ``output``, in one step, and return its rows."""
+    with publishing(report.sparkSession, output) as draft:
+        report.select("line").write.text(draft, lineSep=LINE_END)
     return report
 
 
 def stacked(reports: Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
     """Put the lines of several reports into one table, with each report's name in ``report``."""
-    named = (rows.select(*within, F.lit(name).alias("report"), "line_no", "line") for name, rows in reports.items())
-    return reduce(DataFrame.unionByName, named)
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return reduce(DataFrame.unionByName, (rows.select(*within, "report", "line_no", "line") for rows in named))
 
 
 def _with_widths(counts: DataFrame, within: Sequence[str]) -> DataFrame:
-    widths = counts.groupBy(*within).agg(
-        (F.max(F.length("word")) + COLUMN_MARGIN).alias("_word_width"),
-        (F.length(F.max("cnt").cast("string")) + COLUMN_MARGIN).alias("_count_width"),
-    )
+    widths = column_widths(counts, within)
     if within:
         return lookup(counts, widths, within, spread_by=["word"])
-    return counts.withColumns({name: F.lit(width or 0) for name, width in widths.first().asDict().items()})
+    return counts.withColumns({name: F.lit(width) for name, width in widths.first().asDict().items()})

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import lookup
-from wordtide.reports.layout import WORD_COUNT, publish_report, word_count_report
+from wordtide.reports.layout import publish_report, word_count_report
 from wordtide.sources.text_files import scan_lines, split_source
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 REPORT_LINE = r"\A\S++ ++[0-9]++\z"
@@ -22,7 +22,7 @@ def read_word_count_reports(spark: SparkSession, source: str) -> DataFrame:
     count = F.when(line.rlike(REPORT_LINE), F.substring_index(line, " ", -1).cast("long")).otherwise(
         F.raise_error(F.concat(path, F.lit(" is not a word count report.")))
     )
-    entries = checkpoint(
+    entries = materialize(
         scan_lines(spark, split_source(source)).select(
             F.regexp_replace(path, r"/part-[^/]*$", "").alias("report"),
             F.substring_index(line, " ", 1).alias("word"),
@@ -46,4 +46,4 @@ def merge_word_count_reports(spark: SparkSession, source: str, output: str) -> D
         .groupBy("word")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("reports"))
     )
-    return publish_report(output, WORD_COUNT, word_count_report(totals)).select("word", "cnt", "reports", "line")
+    return publish_report(word_count_report(totals), output).select("word", "cnt", "reports", "line")

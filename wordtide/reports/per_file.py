@@ -1,8 +1,9 @@
-"""Judging every file of a folder on its own under the strict rules, all files in one Spark job."""
+"""Checking every file of a folder on its own under the strict rules, all files in one Spark job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.concurrency import side_by_side
 from wordtide.functions import rules
 from wordtide.functions.text import is_ascii, unique_word_total
 from wordtide.operators.block_quantiles import VALUE_COUNT
@@ -10,12 +11,10 @@ from wordtide.operators.lookup import LookupTable
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
 from wordtide.operators.tokens import count_words, tokenize
-from wordtide.sources.text_files import SPLIT, number_within_files, scan_lines
-from wordtide.storage.store import Store
-
-WORD_COUNTS = "word_counts"
-RUNNING_MEDIANS = "running_medians"
-VERDICTS = "verdicts"
+from wordtide.sources.text_files import LINE_ORDER, number_within_files, scan_lines
+from wordtide.storage.filesystem import escape_glob
+from wordtide.storage.publishing import publishing
+from wordtide.storage.scratch import checkpoint, write_table
 
 EMPTY = "empty"
 
@@ -23,31 +22,33 @@ EMPTY = "empty"
 def run_strictly_per_file(
     listing: DataFrame, folder: str, output: str, max_unique_words: int = rules.MAX_UNIQUE_WORDS
 ) -> DataFrame:
-    """Store word counts and running medians for each passing file, and return a verdict on every file.
+    """Store word counts and running medians for each passing file, and return a summary of every file.
 
     ``listing`` names the files of ``folder`` in ``file_path``, since a text scan yields nothing for an empty
     file. A file fails as 'empty', 'non_ascii' or 'out_of_range', in that order of precedence; ``bad_line`` is
-    its first line with the fault. A failing file gets no output and stops no other.
-    """
-    lines = scan_lines(listing.sparkSession, [folder], relative_to=folder)
-    lengths = number_within_files(
-        lines.select(*SPLIT, unique_word_total("line").alias("unique_words"), is_ascii("line").alias("is_ascii"))
-    )
-    judged = LookupTable.of(_judge_files(lengths, max_unique_words))
-    failed = LookupTable(judged.table.where(F.col("status") != rules.OK), judged.is_small)
+    its first line with the fault. A failing file gets no counts or medians and stops no other.
 
-    posts = lengths.where("unique_words > 0").select("file_path", "line_no", "unique_words")
-    posts = failed.attach(posts, ["file_path"], spread_by=["line_no"], how="anti")
-    medians = running_median(posts, "unique_words", Ordering.of(lengths, by=["line_no"], within=["file_path"]))
-    counts = count_words(tokenize(lines, "line", keep=["file_path"]), within=["file_path"])
-    counts = failed.attach(counts, ["file_path"], spread_by=["word"], how="anti")
-    with Store(listing.sparkSession, output).commit() as commit:
-        counts = commit.replace(WORD_COUNTS, counts)
-        medians = commit.replace(RUNNING_MEDIANS, medians.drop(VALUE_COUNT))
-        return commit.replace(VERDICTS, _verdicts(listing, judged.table, counts, medians))
+    ``output`` gets the Parquet tables ``word_counts``, ``running_medians`` and ``files``, all by path.
+    """
+    spark = listing.sparkSession
+    lines = scan_lines(spark, [escape_glob(folder)], relative_to=folder)
+    measures = (unique_word_total("line").alias("unique_words"), is_ascii("line").alias("is_ascii"))
+    lengths = number_within_files(lines.select(*LINE_ORDER, *measures))
+    statuses = checkpoint(_file_statuses(lengths, max_unique_words))
+    failed = LookupTable.of(statuses.where(F.col("status") != rules.OK).select("file_path"))
+    with publishing(spark, output) as draft:
+        counts, medians = side_by_side(
+            spark,
+            [
+                lambda: write_table(_word_counts(lines, failed), f"{draft}/word_counts"),
+                lambda: write_table(_running_medians(lengths, failed), f"{draft}/running_medians"),
+            ],
+        )
+        summary = write_table(_summary(listing, statuses, counts, medians), f"{draft}/files")
+    return spark.read.schema(summary.schema).parquet(escape_glob(f"{output}/files"))
 
 
-def _judge_files(lengths: DataFrame, max_unique_words: int) -> DataFrame:
+def _file_statuses(lengths: DataFrame, max_unique_words: int) -> DataFrame:
     first_non_ascii = F.min(F.when(~F.col("is_ascii"), F.col("line_no")))
     first_too_long = F.min(F.when(F.col("unique_words") > max_unique_words, F.col("line_no")))
     status = (
@@ -60,21 +61,29 @@ def _judge_files(lengths: DataFrame, max_unique_words: int) -> DataFrame:
     )
 
 
-def _verdicts(listing: DataFrame, judged: DataFrame, counts: DataFrame, medians: DataFrame) -> DataFrame:
+def _word_counts(lines: DataFrame, failed: LookupTable) -> DataFrame:
+    counts = count_words(tokenize(lines, "line", keep=["file_path"]), within=["file_path"])
+    return failed.attach(counts, ["file_path"], spread_by=["word"], how="anti")
+
+
+def _running_medians(lengths: DataFrame, failed: LookupTable) -> DataFrame:
+    posts = lengths.where("unique_words > 0").select("file_path", "line_no", "unique_words")
+    posts = failed.attach(posts, ["file_path"], spread_by=["line_no"], how="anti")
+    ordering = Ordering.of(posts, by=["line_no"], within=["file_path"])
+    return running_median(posts, "unique_words", ordering).drop(VALUE_COUNT)
+
+
+def _summary(listing: DataFrame, statuses: DataFrame, counts: DataFrame, medians: DataFrame) -> DataFrame:
     of_words = counts.groupBy("file_path").agg(F.sum("cnt").alias("words"), F.count("*").alias("vocabulary"))
     of_posts = medians.groupBy("file_path").agg(
         F.count("*").alias("posts"), F.max_by("running_median", "line_no").alias("last_median")
     )
     passed = F.col("status") == rules.OK
+    totals = (F.when(passed, F.coalesce(name, F.lit(0))).alias(name) for name in ("posts", "words", "vocabulary"))
     return (
         listing.select("file_path")
-        .join(judged, "file_path", "full")
+        .join(statuses, "file_path", "full")
         .join(of_words.join(of_posts, "file_path"), "file_path", "left")
-        .select(
-            "file_path",
-            F.coalesce("status", F.lit(EMPTY)).alias("status"),
-            "bad_line",
-            *(F.when(passed, F.coalesce(name, F.lit(0))).alias(name) for name in ("posts", "words", "vocabulary")),
-            "last_median",
-        )
+        .fillna(EMPTY, ["status"])
+        .select("file_path", "status", "bad_line", *totals, "last_median")
     )

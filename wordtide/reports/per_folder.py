@@ -1,81 +1,100 @@
 """Backfilling an archive: both reports for each of its top folders, resumable after a stop."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from itertools import batched
-from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.concurrency import side_by_side
 from wordtide.errors import InputError
 from wordtide.functions.text import unique_word_total
 from wordtide.operators.tokens import count_words, tokenize
-from wordtide.reports.layout import RUNNING_MEDIAN, WORD_COUNT, running_median_report, stacked, word_count_report
-from wordtide.sources.text_files import LINE_ORDER, SPLIT, escape_glob, pin_lines, scan_lines
-from wordtide.storage.filesystem import SharedPath
-from wordtide.storage.store import Commit, Store
+from wordtide.reports.layout import (
+    LINE_END,
+    RUNNING_MEDIAN,
+    WORD_COUNT,
+    running_median_report,
+    stacked,
+    word_count_report,
+)
+from wordtide.sources.text_files import LINE_ORDER, number_lines, scan_lines
+from wordtide.storage.filesystem import SharedPath, escape_glob, is_hidden
 
-# Files that lie directly in the archive belong to the folder with the empty name, which is written as this.
-TOP_LEVEL = "."
-PARTITION_PREFIX = "folder="
+# Files that lie directly in the archive form the folder with the empty name, whose reports are put here.
+TOP_LEVEL = "_top_level"
 
+WRITTEN_LINES = "folder STRING, report STRING, line_no BIGINT, line STRING"
 
-def backfill_reports(spark: SparkSession, archive: str, output: str, folders_per_commit: int = 100) -> DataFrame:
+
+def backfill_reports(spark: SparkSession, archive: str, output: str, folders_at_once: int = 100) -> DataFrame:
     """Write the reports of the top folders that ``output`` still lacks, and return the lines written.
 
-    One Spark job handles many folders, each with its own widths and medians, so that small folders share
-    tasks and large ones are split. A stop loses the work of at most ``folders_per_commit`` folders.
+    Each folder gets ``<output>/<folder>/word_count`` and ``<output>/<folder>/running_median`` in one step,
+    with its own widths and medians. Many folders are computed together, so that small ones share tasks and
+    large ones are split. A stop loses the work on at most ``folders_at_once`` folders.
     """
-    store = Store(spark, output)
     inputs = _inputs_by_folder(spark, archive)
-    pending = [folder for folder in sorted(inputs) if report_table(WORD_COUNT, folder) not in store]
-    written = [spark.createDataFrame([], "folder STRING, report STRING, line_no BIGINT, line STRING").limit(0)]
-    for folders in batched(pending, folders_per_commit):
-        lines = scan_lines(spark, [path for folder in folders for path in inputs[folder]], relative_to=archive)
-        reports = _reports_by_folder(lines)
-        with store.commit() as commit:
-            for name, report in reports.items():
-                _write_by_folder(commit, name, report, folders)
+    finished = SharedPath(spark, output).children()
+    pending = [folder for folder in sorted(inputs) if (folder or TOP_LEVEL) not in finished]
+    written = [spark.createDataFrame([], WRITTEN_LINES).limit(0)]
+    for folders in batched(pending, folders_at_once):
+        paths = [path for folder in folders for path in inputs[folder]]
+        reports = _reports_by_folder(scan_lines(spark, paths, relative_to=archive))
+        _publish_by_folder(spark, reports, folders, output)
         written.append(stacked(reports, within=["folder"]))
     return reduce(DataFrame.unionByName, written)
 
 
-def report_table(report: str, folder: str) -> str:
-    """Return the name under which the output's ``Store`` knows one folder's report."""
-    return f"{report}/{folder}"
-
-
 def _inputs_by_folder(spark: SparkSession, archive: str) -> dict[str, list[str]]:
     root = SharedPath(spark, archive)
     if not root.exists():
         raise InputError(f"The input {archive} cannot be read.")
     inputs = {}
     for name, is_folder in root.children().items():
-        if not name.startswith((".", "_")):
+        if not is_hidden(name):
             inputs.setdefault(name if is_folder else "", []).append(escape_glob(f"{archive}/{name}"))
     return inputs
 
 
 def _reports_by_folder(lines: DataFrame) -> dict[str, DataFrame]:
     lines = lines.withColumn("folder", F.left("file_path", F.instr("file_path", "/") - 1))
-    counts = count_words(tokenize(lines, "line", keep=["folder"]), within=["folder"])
-    lengths = pin_lines(lines.select("folder", *SPLIT, unique_word_total("line").alias("unique_words")))
-    return {
-        WORD_COUNT: word_count_report(counts, within=["folder"]),
-        RUNNING_MEDIAN: running_median_report(lengths, LINE_ORDER, within=["folder"]),
-    }
-
-
-def _write_by_folder(commit: Commit, name: str, report: DataFrame, folders: Sequence[str]) -> None:
-    spark, target = report.sparkSession, commit.folder(name)
-    labelled = report.replace("", TOP_LEVEL, subset=["folder"]).sortWithinPartitions("folder", "line_no")
-    labelled.select("folder", "line").write.partitionBy("folder").text(target, lineSep="\n")
-
-    partitions = {unquote(entry): entry for entry in SharedPath(spark, target).children()}
-    for folder in folders:
-        label = PARTITION_PREFIX + (folder or TOP_LEVEL)
-        if label not in partitions:
-            partitions[label] = quote(label, safe="=")
-            SharedPath(spark, f"{target}/{partitions[label]}/part-00000.txt").create("")
-        commit.adopt(report_table(name, folder), f"{name}/{partitions[label]}")
+
+    def word_counts() -> DataFrame:
+        counts = count_words(tokenize(lines, "line", keep=["folder"]), within=["folder"])
+        return word_count_report(counts, within=["folder"])
+
+    def medians() -> DataFrame:
+        lengths = lines.select("folder", *LINE_ORDER, unique_word_total("line").alias("unique_words"))
+        return running_median_report(number_lines(lengths).drop("file_path", "line_no"), within=["folder"])
+
+    reports = side_by_side(lines.sparkSession, [word_counts, medians])
+    return dict(zip([WORD_COUNT, RUNNING_MEDIAN], reports, strict=True))
+
+
+def _publish_by_folder(
+    spark: SparkSession, reports: Mapping[str, DataFrame], folders: Sequence[str], output: str
+) -> None:
+    """Write each report for all folders in one job, then move each folder's two into place together."""
+    target = SharedPath(spark, output)
+    draft = target / f".draft-{uuid4().hex}"
+    draft.make_temporary_folder()
+    side_by_side(spark, (partial(_write_slots, rows, folders, str(draft / name)) for name, rows in reports.items()))
+    for slot, folder in enumerate(folders, start=1):
+        pair = draft / str(slot)
+        pair.make_folder()
+        for name in reports:
+            written = draft / f"{name}/slot={slot}"
+            if not written.exists():
+                (written / "part-00000.txt").touch()
+            written.rename_to(pair / name)
+        pair.rename_to(target / (folder or TOP_LEVEL))
+
+
+def _write_slots(report: DataFrame, folders: Sequence[str], location: str) -> None:
+    """Partition by a folder's place in ``folders``, since Spark would escape or merge some folder names."""
+    slotted = report.withColumn("slot", F.array_position(F.lit(list(folders)), F.col("folder")))
+    lines = slotted.sortWithinPartitions("slot", "line_no").select("slot", "line")
+    lines.write.partitionBy("slot").text(location, lineSep=LINE_END)

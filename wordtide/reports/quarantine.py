@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.concurrency import side_by_side
 from wordtide.functions import rules
-from wordtide.functions.text import is_ascii, unique_word_total
+from wordtide.functions.text import unique_word_total
 from wordtide.operators.tokens import count_words, tokenize
 from wordtide.reports.layout import (
+    LINE_END,
     RUNNING_MEDIAN,
     WORD_COUNT,
     running_median_report,
     word_count_report,
-    write_report,
 )
 from wordtide.sources.text_files import number_lines, read_lines
-from wordtide.storage.store import Store
+from wordtide.storage.publishing import publishing
 
 QUARANTINE = "quarantine"
 
@@ -22,22 +23,37 @@ QUARANTINE = "quarantine"
 def write_reports_with_quarantine(
     spark: SparkSession, source: str, output: str, max_unique_words: int = rules.MAX_UNIQUE_WORDS
 ) -> DataFrame:
-    """Replace, in one commit, both reports for the accepted lines and a table of the rejected ones.
+    """Replace, in one step, both reports for the accepted lines and a Parquet table of the rejected ones.
 
-    Returns ``id`` and ``status`` for every line with words, and the ``running_median`` of accepted lines.
+    ``output`` gets the subfolders ``word_count``, ``running_median`` and ``quarantine``. Returns ``id`` and
+    ``status`` for every line with words, and the ``running_median`` of accepted lines.
     """
-    measured = read_lines(spark, source).withColumn("unique_words", unique_word_total("line"))
-    status = rules.status(F.col("unique_words"), is_ascii("line"), max_unique_words)
-    lines = number_lines(measured.withColumn("status", status))
-    accepted = lines.where(F.col("status") == rules.OK)
-    rejected = lines.where(F.col("status").isin(rules.NON_ASCII, rules.OUT_OF_RANGE))
-    medians = running_median_report(accepted.select("id", "status", "unique_words"), order_by=["id"])
-    with Store(spark, output).commit() as commit:
-        rejected = commit.replace(
-            QUARANTINE, rejected.select("file_path", "line_no", "id", F.col("status").alias("reason"), "line")
-        )
-        write_report(commit, WORD_COUNT, word_count_report(count_words(tokenize(accepted, "line"))))
-        write_report(commit, RUNNING_MEDIAN, medians)
-    return medians.select("id", "status", "running_median").unionByName(
-        rejected.select("id", F.col("reason").alias("status")), allowMissingColumns=True
+    lines = read_lines(spark, source)
+    accepted = lines.where(rules.status("line", max_unique_words) == rules.OK)
+    checked, counts = side_by_side(
+        spark,
+        [
+            lambda: _check_lines(lines, max_unique_words),
+            lambda: word_count_report(count_words(tokenize(accepted, "line"))),
+        ],
     )
+    is_ok = F.col("status") == rules.OK
+    medians = running_median_report(checked.where(is_ok).select("id", "unique_words"))
+    rejected = checked.where(~is_ok).select("file_path", "line_no", "id", "status", "line")
+    with publishing(spark, output) as draft:
+        rejected.withColumnRenamed("status", "reason").write.parquet(f"{draft}/{QUARANTINE}")
+        for name, report in {WORD_COUNT: counts, RUNNING_MEDIAN: medians}.items():
+            report.select("line").write.text(f"{draft}/{name}", lineSep=LINE_END)
+    return medians.select("id", F.lit(rules.OK).alias("status"), "running_median").unionByName(
+        rejected.select("id", "status"), allowMissingColumns=True
+    )
+
+
+def _check_lines(lines: DataFrame, limit: int) -> DataFrame:
+    """Number all lines and give those with words their ``status``. Only rejected lines keep their text."""
+    checked = (
+        lines.withColumn("unique_words", unique_word_total("line"))
+        .withColumn("status", rules.status("line", limit))
+        .withColumn("line", F.when(F.col("status") != rules.OK, F.col("line")))
+    )
+    return number_lines(checked).where(F.col("status") != rules.BLANK)

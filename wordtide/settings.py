@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+MIB = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -20,7 +22,13 @@ class Setting:
 ROWS_PER_BLOCK = Setting("spark.wordtide.rowsPerBlock", 4_000_000)
 
 # Measured size up to which a lookup table is broadcast; a larger one is joined by a salted shuffle.
-BROADCAST_BYTES = Setting("spark.wordtide.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.wordtide.broadcastBytes", 64 * MIB)
+
+# Size above which the lines of a compressed file, which one task must read, are dealt out to many tasks.
+SPREAD_FILE_BYTES = Setting("spark.wordtide.spreadFileBytes", 32 * MIB)
+
+# Partitions of a stream's state, fixed at its first start; 0 stands for one per core of the cluster.
+STATE_PARTITIONS = Setting("spark.wordtide.statePartitions", 0)
 
 
 def parallelism(spark: SparkSession) -> int:

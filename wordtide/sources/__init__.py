@@ -1 +1 @@
-"""Reading posts: stored tables, text files and replayed feeds."""
+"""Reading posts: stored tables, text files, live feeds and replays of stored ones."""

@@ -1,27 +1,20 @@
-"""Landing folders: writing stored files into one, and reading a chosen set of its files.
+"""Restoring a folder of files from a table that holds their bytes.
 
-Executors open the files through ``pyarrow.fs``, which reaches mounted folders, HDFS, S3, GCS and Azure.
+Executors write the files through ``pyarrow.fs``, which reaches mounted folders, HDFS, S3, GCS and Azure.
 """
 
-import gzip
-import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
 from wordtide.storage.filesystem import SharedPath
 
-PIECE_CHARACTERS = 256 * 1024
-PIECES_PER_BATCH = 64
-
 
 def unpack_files(files: DataFrame, folder: str) -> str:
     """Write each row's ``file_bytes`` to its relative ``file_path`` under ``folder``, and return ``folder``.
@@ -30,64 +23,28 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     """
     root = SharedPath(files.sparkSession, folder)
     root.make_folder()
-    write = partial(_write_files, location=root.qualified())
+    write = partial(_write_files, location=str(root))
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path STRING")
     written.write.format("noop").mode("append").save()
     return folder
 
 
-def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Read just the files that ``listing`` names in ``file_path``, without gathering their names anywhere.
-
-    Returns the columns of ``listing`` and ``text``, a piece of the file made of whole lines.
-    """
-    read = partial(_read_files, location=SharedPath(listing.sparkSession, folder).qualified())
-    return listing.mapInArrow(read, StructType([*listing.schema, StructField("text", StringType())]))
-
-
 def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     filesystem, root = _open_folder(location)
     for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            target = _inside(root, path)
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-            filesystem.create_dir(posixpath.dirname(target))
+        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
+            if ".." in path.split("/"):
+                raise ValueError(f"The file path {path!r} leaves its folder.")
+            folder = posixpath.dirname(f"{root}/{path}")
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            filesystem.create_dir(folder)
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
-            filesystem.move(draft, target)
+            filesystem.move(draft, f"{root}/{path}")
         yield batch.select(["file_path"])
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(location)
-    for batch in batches:
-        pieces = (
-            (row, piece)
-            for row, path in enumerate(batch["file_path"].to_pylist())
-            for piece in _pieces(filesystem, _inside(root, path))
-        )
-        for some in batched(pieces, PIECES_PER_BATCH):
-            rows, texts = zip(*some)
-            yield batch.take(list(rows)).append_column("text", pa.array(texts, pa.string()))
-
-
-def _pieces(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[str]:
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        content = gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(".gz") else stream
-        text = io.TextIOWrapper(content, encoding="utf-8", errors="replace")
-        piece = text.read(PIECE_CHARACTERS).removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-        while piece:
-            yield piece + text.readline()
-            piece = text.read(PIECE_CHARACTERS)
-
-
 def _open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if location.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-
-
-def _inside(root: str, path: str) -> str:
-    if ".." in path.split("/"):
-        raise ValueError(f"The file path {path!r} leaves its folder.")
-    return f"{root}/{path}"

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 
 from wordtide.operators.ordering import Ordering
 
-POST_ARRIVAL = ("received_at", "post_id")
-FILE_ARRIVAL = ("landed_at", "file_path")
-
 
 def in_loads(rows: DataFrame, arrival: Sequence[str], loads: int = 3) -> list[DataFrame]:
     """Cut ``rows`` into consecutive loads of about equal size; fewer only if there are too few rows."""

@@ -23,6 +23,11 @@ SCHEMAS = {
     "conversations": "conv_id BIGINT, turn BIGINT, text STRING",
 }
 
+# The columns that give the order in which posts, files and change notices arrived.
+POST_ARRIVAL = ("received_at", "post_id")
+FILE_ARRIVAL = ("landed_at", "file_path")
+CHANGE_ARRIVAL = ("change_id",)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""

@@ -10,33 +10,31 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.errors import InputError
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
+from wordtide.settings import SPREAD_FILE_BYTES, parallelism
 from wordtide.storage.filesystem import SharedPath
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import checkpoint, materialize
 
-# A split is the piece of a file that one task reads. Sorting by LINE_ORDER puts pinned lines in order.
+# A split is the piece of a file that one task reads. Within it, position rises by one from line to line.
 SPLIT = ("file_path", "split_start")
 LINE_ORDER = (*SPLIT, "position")
 
+UNSPLITTABLE_EXTENSIONS = ("deflate", "gz", "lz4", "snappy", "zst")
+
 
 def split_source(source: str) -> list[str]:
     """Split a list of paths at its commas, except those within a glob's braces."""
     return re.split(r",(?![^{]*\})", source)
 
 
-def escape_glob(path: str) -> str:
-    """Keep Spark from reading a literal path as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def read_lines(spark: SparkSession, source: str, relative_to: str | None = None) -> DataFrame:
-    """Read a file, a folder tree, a glob pattern or a comma-separated list of these.
+    """Read a file, a folder tree, a glob pattern or a comma-separated list of these; see ``scan_lines``.
 
     Raises ``InputError`` if the source cannot be read or has no line at all. Blank lines count as lines.
     """
@@ -51,67 +49,75 @@ def read_lines(spark: SparkSession, source: str, relative_to: str | None = None)
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | None = None) -> DataFrame:
-    """Return ``file_path``, ``split_start`` and ``line`` for each line under ``paths``, if there is any."""
-    return as_lines(spark.read.text(list(paths), recursiveFileLookup=True), relative_to)
+    """Return ``line``, its file's ``modified_at`` and the ``LINE_ORDER`` columns for all lines in ``paths``.
+
+    One task has to unpack a compressed file, but it hands the lines of a large one on to many tasks.
+    """
+    scan = spark.read.text(list(paths), recursiveFileLookup=True)
+    unsplittable = F.substring_index("_metadata.file_name", ".", -1).isin(*UNSPLITTABLE_EXTENSIONS)
+    oversized = (F.col("_metadata.file_size") > SPREAD_FILE_BYTES.get(spark)) & unsplittable
+    if scan.where(oversized).isEmpty():
+        return with_position(as_lines(scan, relative_to))
+    small, large = (with_position(as_lines(scan.where(are), relative_to)) for are in (~oversized, oversized))
+    return small.unionByName(large.repartition(parallelism(spark), "position"))
 
 
 def as_lines(scan: DataFrame, relative_to: str | None) -> DataFrame:
     """Shape a batch or streaming text scan, giving paths relative to a folder if one is named."""
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    if relative_to is not None:
+        prefix = str(SharedPath(scan.sparkSession, relative_to)).rstrip("/") + "/"
+        path = F.substr(path, F.lit(len(prefix) + 1))
     return scan.select(
-        file_path(scan.sparkSession, F.col("_metadata.file_path"), relative_to).alias("file_path"),
+        path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.make_valid_utf8("value").alias("line"),
     )
 
 
-def file_path(spark: SparkSession, uri: Column, relative_to: str | None) -> Column:
-    """Decode a file's URI, and strip the folder ``relative_to`` from it."""
-    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    if relative_to is None:
-        return path
-    prefix = SharedPath(spark, relative_to).absolute().rstrip("/") + "/"
-    return F.substr(F.regexp_replace(path, r"^[^:/]+:(//[^/]*)?", ""), F.lit(len(prefix) + 1))
-
-
-def pin_lines(lines: DataFrame) -> DataFrame:
-    """Add ``position``, which rises by one from line to line within a split, and store the rows.
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``position`` to lines that come straight from the scan, unfiltered and unshuffled.
 
-    ``lines`` must come straight from the scan, without a shuffle. Project away the text first where it is
-    not needed. Storing fixes the splits and positions for all later passes and retries.
+    Another scan may split the files differently, so store the lines before using positions twice.
     """
-    return checkpoint(lines.withColumn("position", F.monotonically_increasing_id()))
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
 def number_within_files(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, counting from 1 in each file, to unfiltered lines straight from the scan."""
-    pinned = pin_lines(lines)
-    return _number(pinned, _split_sizes(pinned), line_no="_lines_in_file")
+    """Replace split and position by ``line_no``, which counts from 1 in each file.
+
+    ``lines`` must be unfiltered. They are stored once, so drop the text first where it is not needed.
+    """
+    lines = materialize(lines)
+    return _number(lines, _split_sizes(lines), line_no="_lines_in_file")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``id``, which counts from 1 over all files without gaps.
+    """Do as ``number_within_files``, and add ``id``, which counts from 1 over all files without gaps.
 
     Only one row per split is sorted. The lines learn their split's offset through a join.
     """
-    pinned = pin_lines(lines)
-    splits = checkpoint(_split_sizes(pinned))
+    lines = materialize(lines)
+    splits = checkpoint(_split_sizes(lines))
     splits = running_totals(splits, Ordering.of(splits, SPLIT), {"_lines_overall": F.col("_lines")})
-    return _number(pinned, splits, id="_lines_overall", line_no="_lines_in_file")
+    return _number(lines, splits, id="_lines_overall", line_no="_lines_in_file")
 
 
-def _split_sizes(pinned: DataFrame) -> DataFrame:
-    splits = pinned.groupBy(*SPLIT).agg(F.count("*").alias("_lines"), F.max("position").alias("_last"))
+def _split_sizes(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("_lines"), F.max("position").alias("_last"))
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     return splits.withColumn("_lines_in_file", F.sum("_lines").over(in_file))
 
 
-def _number(pinned: DataFrame, splits: DataFrame, **last_numbers: str) -> DataFrame:
+def _number(lines: DataFrame, splits: DataFrame, **last_numbers: str) -> DataFrame:
     """Number lines backwards from the named columns, which hold the numbers of each split's last line."""
     offsets = splits.select(
         *SPLIT, *((F.col(last) - F.col("_last")).alias(name) for name, last in last_numbers.items())
     )
     return (
-        lookup(pinned, offsets, SPLIT, spread_by=["position"])
+        lookup(lines, offsets, SPLIT, spread_by=["position"])
         .withColumns({name: F.col(name) + F.col("position") for name in last_numbers})
         .drop("split_start", "position")
     )

@@ -1 +1 @@
-"""Shared storage: scratch space, lineage cuts and all-or-nothing table commits."""
+"""Shared storage: scratch space, lineage cuts, published folders and tables that survive a stop."""

@@ -1,51 +1,73 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+from wordtide.errors import StorageError
+
+
+def escape_glob(path: str) -> str:
+    """Keep Spark from reading a literal path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_hidden(name: str) -> bool:
+    """Tell whether Spark's readers skip a file or folder of this name."""
+    return name.startswith((".", "_"))
+
 
 class SharedPath:
     """A path on a Hadoop-compatible file system, accessed with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(path)
 
-    def qualified(self) -> str:
+    def __str__(self) -> str:
         """Return the absolute location, with its scheme."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._path.toString()
 
-    def absolute(self) -> str:
-        """Return the absolute path, without scheme and host."""
-        return self._fs.makeQualified(self._path).toUri().getPath()
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{str(self).rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self._spark, self._path.getParent().toString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def children(self) -> dict[str, bool]:
-        """Map the name of each entry of this folder to whether it is a folder itself."""
+        """Map the name of each entry of this folder to whether it is a folder itself. A file lists itself."""
         if not self.exists():
             return {}
         return {entry.getPath().getName(): entry.isDirectory() for entry in self._fs.listStatus(self._path)}
 
+    def child_count(self) -> int:
+        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create(self, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def rename_to(self, target: "SharedPath") -> bool:
-        """Give this file a new name, unless that name is taken."""
-        return not target.exists() and self._fs.rename(self._path, target._path)
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the Spark application exits."""
+        if self.exists():
+            raise StorageError(f"{self} exists already.")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def touch(self) -> None:
+        """Create an empty file; an existing one is an error."""
+        self._fs.create(self._path, False).close()
+
+    def rename_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a name that is not yet taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise StorageError(f"{self} cannot be renamed to {target}.")

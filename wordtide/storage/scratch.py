@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.errors import StorageError
-from wordtide.storage.filesystem import SharedPath
+from wordtide.storage.filesystem import SharedPath, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wordtide-")
     if context.getCheckpointDir() is None:
@@ -28,16 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new, empty folder in the shared folder and return its location."""
+    """Create a new, empty folder in the shared folder; it lasts as long as the Spark application."""
     folder = SharedPath(spark, f"{shared_folder(spark)}/wordtide/{purpose}-{uuid.uuid4().hex}")
-    folder.make_folder()
-    return folder.qualified()
+    folder.make_temporary_folder()
+    return str(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
+
+    This suits large tables that several passes read: it is compact, and each pass reads its columns only.
+    """
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+
+def write_table(rows: DataFrame, location: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and return them as stored there."""
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(location))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+    """Compute ``rows`` once into the shared folder, keeping their partitions and the order within them.
 
-    Partitions and the order within them are kept.
+    This starts faster than ``materialize``, so it also suits summaries and the state of iterations.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

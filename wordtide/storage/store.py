@@ -1,138 +1,103 @@
-"""Output folders that change one all-or-nothing commit at a time.
+"""Parquet tables that a job advances together, one all-or-nothing commit at a time.
 
-Spark writes each commit's files into a new subfolder. A small manifest, added last, names the subfolders
-that now make up each table. Readers follow the newest manifest, so a job that stops halfway changes
-nothing, and results and the state behind them always move together. No file is ever overwritten or
-removed; ``Store.superseded`` lists what a retention policy may expire.
+Spark writes a commit's tables into a new subfolder. An empty marker of the same name, created last, makes
+the commit count. A job that stops halfway thus changes nothing, and a result never parts from the state
+behind it. Nothing is overwritten or removed; ``Store.expired`` lists what a retention policy may drop.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wordtide.concurrency import side_by_side
 from wordtide.errors import StorageError
-from wordtide.storage.filesystem import SharedPath
+from wordtide.storage.filesystem import SharedPath, escape_glob, is_hidden
 
-MANIFESTS = "_manifests"
-VERSION_PREFIX = "version-"
+MARKERS = "_committed"
 
-# This many appended parts of like age are merged into one, so a table has O(log commits) parts.
-MERGE_FACTOR = 16
+
+@dataclass(frozen=True)
+class Table:
+    """A table that each commit replaces as a whole."""
+
+    name: str
+    schema: str
+
+    def live_commits(self, version: int) -> range:
+        """Return the numbers of the commits that make up the table once there are ``version`` of them."""
+        return range(max(version - 1, 0), version)
+
+
+@dataclass(frozen=True)
+class AppendedTable(Table):
+    """A table to which each commit adds rows."""
+
+    def live_commits(self, version: int) -> range:
+        return range(version)
+
+
+@dataclass(frozen=True)
+class MergedTable(Table):
+    """A table too large to replace for every small batch.
+
+    A commit writes only its changes, and readers combine them with ``merge``. Every ``rewrite_every``-th
+    commit writes the merged table, which bounds what readers have to combine.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+    rewrite_every: int = 64
+
+    def live_commits(self, version: int) -> range:
+        return range(max(version - 1, 0) // self.rewrite_every * self.rewrite_every, version)
 
 
 class Store:
-    """The tables under ``root`` as of the newest commit. One job writes to a store at a time."""
+    """One job's tables under ``root``, as of the newest commit. One run writes to a store at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        names = SharedPath(spark, f"{self.root}/{MANIFESTS}").children()
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self._manifest = {"tables": {}, "notes": {}}
-        if self.version:
-            self._manifest = json.loads(self._manifest_path(self.version).read_text())
-
-    def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
+        self._markers = SharedPath(spark, f"{self.root}/{MARKERS}")
+        self._commits = sorted(name for name in self._markers.children() if not is_hidden(name))
 
     @property
-    def notes(self) -> dict:
-        """Small values that jobs keep with their tables, such as the last finished batch."""
-        return self._manifest["notes"]
-
-    def read(self, table: str) -> DataFrame:
-        """Return the rows of a Parquet table."""
-        return self._read(self._entry(table))
-
-    def get(self, table: str) -> DataFrame | None:
-        """Return the rows of a Parquet table, or None before its first commit."""
-        return self.read(table) if table in self else None
-
-    def location(self, table: str) -> str:
-        """Return the folder of a table that was written as a whole, such as a text report."""
-        (part,) = self._entry(table)["parts"]
-        return f"{self.root}/{part['path']}"
-
-    def superseded(self) -> list[str]:
-        """List the folders of replaced or abandoned commits, which no current table uses."""
-        tables = self._manifest["tables"].values()
-        in_use = {part["path"].partition("/")[0] for table in tables for part in table["parts"]}
-        unused = SharedPath(self.spark, self.root).children().keys() - in_use
-        return [f"{self.root}/{name}" for name in sorted(unused) if name.startswith(VERSION_PREFIX)]
-
-    @contextmanager
-    def commit(self) -> Iterator["Commit"]:
-        """Collect writes, and publish them together if the block ends without an error."""
-        commit = Commit(self)
-        yield commit
-        manifest = {"tables": commit.tables, "notes": commit.notes}
-        draft = SharedPath(self.spark, f"{self.root}/{MANIFESTS}/{commit.name}.draft")
-        draft.create(json.dumps(manifest, indent=1))
-        if not draft.rename_to(self._manifest_path(self.version + 1)):
-            raise StorageError(f"Another job wrote to {self.root} in the meantime.")
-        self.version += 1
-        self._manifest = manifest
-
-    def _manifest_path(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/{MANIFESTS}/{version:08d}.json")
-
-    def _entry(self, table: str) -> dict:
-        if table not in self:
-            raise StorageError(f"{self.root} has no table {table!r} yet.")
-        return self._manifest["tables"][table]
-
-    def _read(self, entry: dict) -> DataFrame:
-        folders = [f"{self.root}/{part['path']}" for part in entry["parts"]]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
-
-
-class Commit:
-    """Writes that become visible together. Obtain one from ``Store.commit``."""
-
-    def __init__(self, store: Store):
-        self.store = store
-        self.name = f"{VERSION_PREFIX}{store.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        self.tables = dict(store._manifest["tables"])
-        self.notes = dict(store.notes)
-
-    def read(self, table: str) -> DataFrame:
-        """Return a table as it will be after this commit."""
-        return self.store._read(self.tables[table])
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[table] = self._write(table, rows)
-        return self.read(table)
-
-    def append(
-        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Add ``rows`` to a table, and return them as stored.
-
-        ``compact`` may shrink the rows of parts that are being merged, for instance by summing counts.
-        """
-        added = self._write(table, rows)
-        parts = self.tables.get(table, {}).get("parts", []) + added["parts"]
-        while len(parts) >= MERGE_FACTOR and parts[-MERGE_FACTOR]["merges"] == parts[-1]["merges"]:
-            newest = self.store._read({**added, "parts": parts[-MERGE_FACTOR:]})
-            parts[-MERGE_FACTOR:] = self._write(table, compact(newest), parts[-1]["merges"] + 1)["parts"]
-        self.tables[table] = {**added, "parts": parts}
-        return self.store._read(added)
-
-    def folder(self, path: str) -> str:
-        """Return a location inside this commit for files that the caller writes itself."""
-        return f"{self.store.root}/{self.name}/{path}"
-
-    def adopt(self, table: str, path: str) -> None:
-        """Make the files written to ``folder(path)`` the whole table."""
-        self.tables[table] = {"parts": [{"path": f"{self.name}/{path}"}]}
-
-    def _write(self, table: str, rows: DataFrame, merges: int = 0) -> dict:
-        path = f"{table}-merged-{merges}" if merges else table
-        rows.write.parquet(self.folder(path))
-        part = {"path": f"{self.name}/{path}", "merges": merges}
-        return {"schema": rows.schema.jsonValue(), "parts": [part]}
+    def version(self) -> int:
+        """The number of commits so far."""
+        return len(self._commits)
+
+    def read(self, table: Table) -> DataFrame:
+        """Return the rows of a table; none before the first commit."""
+        folders = [escape_glob(folder) for folder in self.folders(table)]
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        rows = self.spark.read.schema(table.schema).parquet(*folders)
+        return table.merge(rows) if isinstance(table, MergedTable) else rows
+
+    def commit(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Write the given rows for every table of the store, and then make them visible together."""
+        name = f"commit-{self.version:09d}-{uuid.uuid4().hex[:8]}"
+        side_by_side(self.spark, (partial(self._write, name, *change) for change in changes.items()))
+        if self._markers.child_count() != self.version:
+            raise StorageError(f"Another run wrote to {self.root} in the meantime.")
+        (self._markers / name).touch()
+        self._commits.append(name)
+
+    def folders(self, table: Table) -> list[str]:
+        """List the Parquet folders that make up a table now."""
+        commits = (self._commits[number] for number in table.live_commits(self.version))
+        return [f"{self.root}/{commit}/{table.name}" for commit in commits]
+
+    def expired(self, table: Table) -> list[str]:
+        """List the folders of a table's replaced versions, which nothing reads any more."""
+        replaced = self._commits[: table.live_commits(self.version).start]
+        return [f"{self.root}/{commit}/{table.name}" for commit in replaced]
+
+    def _write(self, commit: str, table: Table, rows: DataFrame) -> None:
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if isinstance(table, MergedTable) and self.version and self.version % table.rewrite_every == 0:
+            rows = table.merge(rows.unionByName(self.read(table)))
+        rows.write.parquet(f"{self.root}/{commit}/{table.name}")
