@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import hashtags, is_hashtag
 from wordtide.operators.lookup import LookupTable
 from wordtide.operators.tokens import tokenize
-from wordtide.plans.hashtags import hashtag_uses
+from wordtide.plans.hashtags import tagged_posts
 from wordtide.plans.posts import texts, tokens
 
 SUGGESTIONS = "post_id BIGINT, hashtag STRING, log_score DOUBLE"
@@ -40,7 +40,8 @@ def learn_hashtags(posts: DataFrame, classes: int = 20) -> HashtagModel | None:
 
     A post is one example for each class that it holds. Hashtags are not part of the vocabulary.
     """
-    ranking = hashtag_uses(posts).groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag")
+    uses = tagged_posts(posts).select(F.explode(F.array_distinct("hashtags")).alias("hashtag"))
+    ranking = uses.groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag")
     popular = {f"class_{place}": row for place, row in enumerate(ranking.take(classes))}
     if not popular:
         return None

@@ -77,7 +77,7 @@ def similar_words(
 
 def _neighbours(posts: DataFrame, window: int) -> DataFrame:
     """Pair each occurrence of a word with the at most ``window`` words on either side of it."""
-    placed = texts(posts).select(words("post_text").alias("all")).select("all", F.posexplode("all"))
+    placed = texts(posts).select(words("post_text").alias("all")).select("all", F.posexplode_outer("all"))
     offsets = (offset for offset in range(-window, window + 1) if offset)
     nearby = F.array(*(F.get("all", F.col("pos") + offset) for offset in offsets))
     return placed.select(F.col("col").alias("word"), F.explode(nearby).alias("neighbour"))

@@ -1,9 +1,7 @@
 """Topics learned from the word counts of posts, by MLlib's online latent Dirichlet allocation."""
 
-from dataclasses import dataclass
-
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +10,56 @@ from wordtide.functions.text import content_form, words
 from wordtide.plans.posts import texts
 from wordtide.storage.scratch import materialize
 
+# A word tells nothing about topics if it is in fewer posts than this, or in more than this share of them.
+MIN_POSTS = 3
+MAX_SHARE_OF_POSTS = 0.05
+
+# Training takes this many steps, each on a fresh random share of the posts.
+TRAINING_STEPS = 16
+SHARE_PER_STEP = 0.1
+
+
+def post_topics(
+    posts: DataFrame,
+    topics: int = 20,
+    leading: int = 10,
+    vocabulary_size: int = 8192,
+    max_share_of_posts: float = MAX_SHARE_OF_POSTS,
+) -> DataFrame:
+    """Give each post with words its main ``topic``, that topic's share of it and its ``leading_words``.
+
+    Words count regardless of case and outer punctuation. The model is a matrix of ``topics`` by the
+    ``vocabulary_size`` commonest telling words, so its size does not depend on the posts. A post with none
+    of these words has no topic.
+    """
+    content = F.array_remove(F.transform(words("post_text"), content_form), "")
+    bags = materialize(texts(posts).select("post_id", content.alias("words")))
+    max_posts = max(bags.count() * max_share_of_posts, MIN_POSTS)
+    vectorizer = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=MIN_POSTS, maxDF=max_posts
+    ).fit(bags)
+    vocabulary = vectorizer.vocabulary
+    if not vocabulary:
+        return _main_topics(bags.withColumn("shares", F.lit([0.0])), [""])
+
+    vectors = vectorizer.transform(bags)
+    learner = LDA(k=topics, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1, seed=0)
+    model = learner.fit(vectors)
+    mixtures = model.transform(vectors).select("post_id", vector_to_array("topicDistribution").alias("shares"))
+    return _main_topics(mixtures, _leading_words(model, vocabulary, leading))
+
+
+def _leading_words(model: LDAModel, vocabulary: list[str], leading: int) -> list[str]:
+    described = sorted(model.describeTopics(leading).collect())
+    return [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+
 
-def post_topics(posts: DataFrame, topics: int = 20, leading: int = 10, iterations=20) -> DataFrame:
-    bags = materialize(texts(posts).select("post_id", F.array_remove(F.transform(words("post_text"), content_form), "").alias("words")))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=10000, minDF=5, maxDF=0.02).fit(bags)
-    vectors = materialize(vectorizer.transform(bags).drop("words"))
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, seed=0, learningOffset=4).fit(vectors)
-    shares = vector_to_array("topicDistribution")
-    return model.transform(vectors).select("post_id", F.array_position(shares, F.array_max(shares)).alias("topic"))
+def _main_topics(mixtures: DataFrame, leading_words: list[str]) -> DataFrame:
+    share = F.nullif(F.array_max("shares"), F.lit(0.0))
+    topic = F.array_position("shares", share).cast("int")
+    return mixtures.select(
+        "post_id",
+        topic.alias("topic"),
+        share.alias("topic_share"),
+        F.element_at(F.lit(leading_words), topic).alias("leading_words"),
+    )

@@ -4,27 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import lookup
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 
-def repeat_links(members: DataFrame) -> DataFrame:
+def repeat_links(baskets: DataFrame, items: str) -> DataFrame:
     """Return ``(low, high)`` edges that connect exactly the items chained by sharing two or more baskets.
 
-    ``members`` holds distinct ``(basket, item)`` rows and is read twice, so it should be stored.
+    ``baskets`` has one row per basket, with its ``items`` in an array. Equal baskets are merged first: their
+    items are all linked, so one star connects them, however many the copies.
 
-    Two items in two common baskets form a 4-cycle. Following Chiba and Nishizeki (1985), each cycle is
-    sought only from its corner of highest degree, by stepping to lower corners. A membership then costs the
-    lesser of its basket's size and its item's popularity: a basket of thousands of rare items and an item
-    in a third of all baskets are both cheap.
+    Among the rest, two items in two common baskets form a 4-cycle. Following Chiba and Nishizeki (1985),
+    each cycle is sought only from its corner of highest degree, by stepping to lower corners. A membership
+    then costs the lesser of its basket's size and its item's popularity: a basket of thousands of rare items
+    and an item in a third of all baskets are both cheap.
     """
+    contents = baskets.select(F.sort_array(F.array_distinct(items)).alias("items")).where("size(items) > 1")
+    merged = materialize(contents.groupBy("items").count().withColumn("basket", F.monotonically_increasing_id()))
+    stars = merged.where("count > 1").select(F.explode("items").alias("item"), F.col("items")[0].alias("other"))
+
+    weighed = _with_degrees(merged.where("count = 1").select("basket", F.explode("items").alias("item")))
+    ends = stars.unionByName(_cycles_led_by_an_item(weighed)).unionByName(_cycles_led_by_a_basket(weighed))
+    edges = ends.select(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
+    return edges.where("low != high")
+
+
+def _with_degrees(members: DataFrame) -> DataFrame:
+    """Add each item's number of ``baskets`` and each basket's ``size``, keeping what can lie on a cycle."""
     popularity = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets > 1")
-    weighed = checkpoint(
+    return materialize(
         lookup(members, popularity, ["item"], spread_by=["basket"])
         .withColumn("size", F.count("*").over(Window.partitionBy("basket")))
         .where("size > 1")
     )
-    ends = _cycles_led_by_an_item(weighed).unionByName(_cycles_led_by_a_basket(weighed))
-    return ends.select(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
 
 
 def _cycles_led_by_an_item(weighed: DataFrame) -> DataFrame:
@@ -53,6 +64,5 @@ def _cycles_led_by_a_basket(weighed: DataFrame) -> DataFrame:
         leaders.join(others.hint("merge"), "item")
         .where("(other_size, other_basket) < (size, basket)")
         .select("item", F.min("item").over(Window.partitionBy("basket", "other_basket")).alias("other"))
-        .where("item != other")
         .distinct()
     )

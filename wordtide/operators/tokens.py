@@ -13,6 +13,24 @@ def tokenize(rows: DataFrame, text: Column | str, keep: Sequence[Column | str] =
     return rows.select(*keep, F.explode(words(text)).alias("word"))
 
 
+def tally(rows: DataFrame, items: Column | str, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Return the ``keep`` columns, each distinct element of a row's array, and ``cnt``, its repeats there.
+
+    This measures the runs of the sorted array, at half the cost of grouping exploded rows and with no spill.
+    """
+    ordered, run, end = F.col("_ordered"), F.col("_run"), F.col("_end")
+    places = F.sequence(F.lit(0), F.size(ordered))
+    edges = F.filter(places, lambda place: ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1)))
+    length = (end - F.get("_edges", run - 1)).cast("long")
+    return (
+        rows.select(*keep, F.sort_array(items).alias("_ordered"))
+        .withColumn("_edges", edges)
+        .select("*", F.posexplode_outer("_edges").alias("_run", "_end"))
+        .where(run > 0)
+        .select(*keep, F.get(ordered, end - 1).alias(name), length.alias("cnt"))
+    )
+
+
 def count_words(tokens: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Return ``cnt``, each word's occurrences. Tasks count before the shuffle, so common words are cheap."""
     return tokens.groupBy(*within, "word").agg(F.count("*").alias("cnt"))

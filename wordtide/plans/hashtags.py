@@ -8,24 +8,21 @@ from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components
 from wordtide.operators.histograms import FREQ, median
 from wordtide.operators.lookup import lookup
+from wordtide.operators.tokens import tally
 from wordtide.storage.scratch import materialize
 
 
-def hashtag_uses(posts: DataFrame, *keep: Column | str) -> DataFrame:
-    """Return one row per post and distinct ``hashtag``, with ``cnt`` its occurrences there."""
-    tagged = (
-        posts.where(F.col("post_text").contains("#"))
-        .select("post_id", *keep, hashtags("post_text").alias("hashtag"))
-        .dropDuplicates(["post_id"])
-    )
-    uses = tagged.withColumn("hashtag", F.explode("hashtag"))
-    return uses.groupBy(*uses.columns).agg(F.count("*").alias("cnt"))
+def tagged_posts(posts: DataFrame, *keep: Column | str) -> DataFrame:
+    """Return ``post_id``, the ``keep`` columns and ``hashtags`` once for each post that may have any."""
+    tagged = posts.where(F.col("post_text").contains("#"))
+    return tagged.select("post_id", *keep, hashtags("post_text").alias("hashtags")).dropDuplicates(["post_id"])
 
 
 def median_by_hashtag(posts: DataFrame) -> DataFrame:
     """Return each hashtag's occurrences, its posts and the median of distinct words over those posts."""
+    tagged = tagged_posts(posts, unique_word_total("post_text").alias("unique_words"))
     lengths = (
-        hashtag_uses(posts, unique_word_total("post_text").alias("unique_words"))
+        tally(tagged, "hashtags", "hashtag", keep=["unique_words"])
         .groupBy("hashtag", "unique_words")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias(FREQ))
     )
@@ -39,10 +36,9 @@ def hashtag_groups(posts: DataFrame) -> DataFrame:
 
     A group is named by its first hashtag in byte order. An unlinked hashtag is a group of its own.
     """
-    uses = materialize(hashtag_uses(posts))
-    links = repeat_links(uses.select(F.col("post_id").alias("basket"), F.col("hashtag").alias("item")))
-    components = connected_components(links).renamed(node="hashtag")
-    counts = uses.groupBy("hashtag").agg(F.sum("cnt").alias("cnt"))
+    tagged = materialize(tagged_posts(posts).select("hashtags"))
+    components = connected_components(repeat_links(tagged, "hashtags")).renamed(node="hashtag")
+    counts = tagged.select(F.explode("hashtags").alias("hashtag")).groupBy("hashtag").agg(F.count("*").alias("cnt"))
     members = components.attach(counts, ["hashtag"], spread_by=["hashtag"], how="left").select(
         "hashtag", "cnt", F.coalesce("root", "hashtag").alias("group_tag")
     )

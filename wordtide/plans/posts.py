@@ -7,9 +7,9 @@ dropped within each task before the shuffle, and texts are shuffled only if thei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import has_words, unique_word_total
+from wordtide.functions.text import has_words, unique_word_total, words
 from wordtide.functions.times import micros_between, utc_date
-from wordtide.operators.tokens import count_words, tokenize
+from wordtide.operators.tokens import tally, tokenize
 
 
 def dated(posts: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def tokens(posts: DataFrame, *keep: str) -> DataFrame:
 
 
 def word_uses(posts: DataFrame, *keep: str) -> DataFrame:
-    """Return one row per post and distinct word, with ``cnt`` its occurrences there. No token is shuffled."""
-    return count_words(tokens(posts, *keep), within=["post_id", *keep])
+    """Return one row per post and distinct ``word``, with ``cnt`` its occurrences there."""
+    return tally(texts(posts, *keep), words("post_text"), "word", keep=["post_id", *keep])
 
 
 def delays(posts: DataFrame) -> DataFrame:

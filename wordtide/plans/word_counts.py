@@ -39,7 +39,7 @@ def content_word_count(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     A stop word applies to posts of its ``lang``, or to all posts if that is null.
     """
     counts = count_words(tokens(posts, "lang"), within=["lang"]).withColumn("word", content_form("word"))
-    stops = stop_words.select(F.lower("word").alias("stop_word"), F.col("lang").alias("stop_lang"))
+    stops = stop_words.select(F.lower("word").alias("stop_word"), F.col("lang").alias("stop_lang")).distinct()
     applies = F.col("stop_lang").isNull() | (F.col("stop_lang") == F.col("lang"))
     stopped = counts.join(stops, (F.col("word") == F.col("stop_word")) & applies, "left")
     return add_up_counts(stopped.where("stop_word IS NULL AND word != ''").select("word", "cnt"))
@@ -104,7 +104,9 @@ def trending_words(posts: DataFrame, size: int = 10, smoothing: int = 10) -> Dat
     ``smoothing`` is added to both days' numbers, so that a rare word does not trend on a handful of posts.
     A date that follows a day without posts has nothing to compare with and gets no rows.
     """
-    daily = word_uses(dated(posts), "post_date").groupBy("post_date", "word").agg(F.count("*").alias("posts"))
+    word = F.explode(F.array_distinct(words("post_text"))).alias("word")
+    uses = texts(dated(posts), "post_date").select("post_date", word)
+    daily = uses.groupBy("post_date", "word").agg(F.count("*").alias("posts"))
     day_before = Window.partitionBy("word").orderBy(F.unix_date("post_date")).rangeBetween(-1, -1)
     rising = (
         daily.withColumn("previous_posts", F.coalesce(F.sum("posts").over(day_before), F.lit(0)))

@@ -7,6 +7,7 @@ of their files' paths, then their position, whichever way Spark splits and packs
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote, unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,7 +19,7 @@ from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
 from wordtide.settings import SPREAD_FILE_BYTES, parallelism
-from wordtide.storage.filesystem import SharedPath
+from wordtide.storage.filesystem import SharedPath, escape_glob
 from wordtide.storage.scratch import checkpoint, materialize
 
 # A split is the piece of a file that one task reads. Within it, position rises by one from line to line.
@@ -62,6 +63,14 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | Non
     return small.unionByName(large.repartition(parallelism(spark), "position"))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the relative ``file_path`` of each file that a scan of ``folder`` finds, empty ones included."""
+    uris = spark.read.text(escape_glob(folder), recursiveFileLookup=True).inputFiles()
+    prefix = unquote(urlsplit(quote(str(SharedPath(spark, folder)), safe=":/@")).path).rstrip("/") + "/"
+    paths = [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
+    return spark.createDataFrame(paths, "string").toDF("file_path")
+
+
 def as_lines(scan: DataFrame, relative_to: str | None) -> DataFrame:
     """Shape a batch or streaming text scan, giving paths relative to a folder if one is named."""
     uri = F.col("_metadata.file_path")
