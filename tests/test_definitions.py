@@ -1,0 +1,19 @@
+"""Every query that SQL can state returns what its SQL definition says."""
+
+import pytest
+
+from tests.comparing import assert_matches_definition
+from wordtide.cli import named_queries
+from wordtide.definitions import sql_definition
+
+DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(spark, tables, name):
+    assert_matches_definition(spark, DEFINED[name], tables)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition_on_empty_tables(spark, empty_tables, name):
+    assert_matches_definition(spark, DEFINED[name], empty_tables)

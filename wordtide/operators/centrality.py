@@ -1,51 +1,40 @@
-"""PageRank on an undirected graph whose hubs may touch a large share of all edges."""
+"""PageRank on an undirected graph whose hubs may touch a large share of all edges.
+
+The edges are shuffled once, into cached lists of neighbours. An iteration moves only scores, which each task
+sums beforehand. A hub's list is cut into 2 ** *n* shards that lie in different tasks. Nodes are known by
+integer ids that end in their *n*, so a score finds its way to all shards without a lookup.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import LookupTable
-from wordtide.settings import ROWS_PER_BLOCK, parallelism
-from wordtide.storage.scratch import checkpoint
+from wordtide.settings import parallelism
+from wordtide.storage.scratch import checkpoint, materialize
 
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 4
 MAX_LIST_LENGTH = 250_000
+SHARD_EXPONENTS = 32
+SHARD_COUNT = f"shiftleft(1L, int(id % {SHARD_EXPONENTS}))"
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Return ``node``, ``degree`` and ``score`` for the nodes of distinct ``(low, high)`` edges.
 
-    Scores start at 1 and keep adding up to the number of nodes. The edges are shuffled once, into cached
-    neighbour lists of integer ids; an iteration moves only scores, summed within each task beforehand. A
-    hub's list is cut into shards that lie in different tasks.
+    Scores start at 1 and keep adding up to the number of nodes.
     """
-    edges = checkpoint(edges)
-    degrees = edges.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
-    nodes = LookupTable.of(
-        degrees.select("node", F.col("count").alias("degree"), F.monotonically_increasing_id().alias("id"))
-    )
-    arcs, max_degree = (total or 0 for total in nodes.table.agg(F.sum("degree"), F.max("degree")).first())
-    tasks = max(parallelism(edges.sparkSession), arcs // ROWS_PER_BLOCK.get(edges.sparkSession))
-    list_length = min(arcs // tasks // 2 + 1, MAX_LIST_LENGTH)
+    edges = materialize(edges)
+    list_length = min(edges.count() // parallelism(edges.sparkSession) + 1, MAX_LIST_LENGTH)
+    nodes = LookupTable.of(_nodes(edges, list_length))
     # Without hubs, scores are summed right where their lists lie, which saves a shuffle per iteration.
-    keys = ["id", "shard"] if max_degree > list_length else ["id"]
+    has_hubs = not nodes.table.where(F.col("degree") > list_length).isEmpty()
+    keys = ["id", "shard"] if has_hubs else ["id"]
 
-    lists = _neighbour_lists(edges, nodes, list_length, keys, tasks).persist()
-    hubs = nodes.table.where(F.col("degree") > list_length)
-    hubs = hubs.select("id", F.ceil(F.col("degree") / list_length).alias("shards"))
-    hubs = LookupTable.of(hubs) if "shard" in keys else None
+    lists = _neighbour_lists(edges, nodes, keys).persist()
     scores = nodes.table.select("id", F.lit(1.0).alias("score"))
     try:
         for iteration in range(1, iterations + 1):
-            if hubs is not None:
-                scores = _copy_to_shards(scores, hubs)
-            shares = lists.join(scores.hint("shuffle_hash"), keys).select(
-                (F.col("score") / F.col("degree")).alias("share"), "neighbours"
-            )
-            scores = (
-                shares.select(F.explode("neighbours").alias("id"), "share")
-                .groupBy("id")
-                .agg((1 - damping + damping * F.sum("share")).alias("score"))
-            )
+            scores = _pass_on(scores, lists, keys, damping)
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
     finally:
@@ -53,23 +42,33 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return nodes.table.join(scores.hint("shuffle_hash"), "id").drop("id")
 
 
-def _neighbour_lists(
-    edges: DataFrame, nodes: LookupTable, list_length: int, keys: list[str], tasks: int
-) -> DataFrame:
+def _nodes(edges: DataFrame, list_length: int) -> DataFrame:
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
+    exponent = F.ceil(F.log2(F.ceil(F.col("degree") / list_length)))
+    return degrees.withColumn("id", F.monotonically_increasing_id() * SHARD_EXPONENTS + exponent)
+
+
+def _neighbour_lists(edges: DataFrame, nodes: LookupTable, keys: list[str]) -> DataFrame:
     for end in ("low", "high"):
         numbered = nodes.renamed(node=end, id=f"{end}_id", degree=f"{end}_degree")
         edges = numbered.attach(edges, [end], spread_by=["low", "high"])
     both_ways = F.stack(F.lit(2), "low_id", "low_degree", "high_id", "high_id", "high_degree", "low_id")
     return (
         edges.select(both_ways.alias("id", "degree", "neighbour"))
-        .withColumn("shard", F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / list_length)))
+        .withColumn("shard", F.pmod(F.xxhash64("neighbour"), F.expr(SHARD_COUNT)))
         .repartition(*keys)
         .groupBy("id", "shard", "degree")
         .agg(F.collect_list("neighbour").alias("neighbours"))
     )
 
 
-def _copy_to_shards(scores: DataFrame, hubs: LookupTable) -> DataFrame:
-    last_shard = F.coalesce("shards", F.lit(1)) - 1
-    sharded = hubs.attach(scores, ["id"], spread_by=["id"], how="left")
-    return sharded.select("id", "score", F.explode(F.sequence(F.lit(0), last_shard)).alias("shard"))
+def _pass_on(scores: DataFrame, lists: DataFrame, keys: list[str], damping: float) -> DataFrame:
+    if "shard" in keys:
+        scores = scores.selectExpr("*", f"explode(sequence(0, {SHARD_COUNT} - 1)) AS shard")
+    return (
+        lists.join(scores.hint("shuffle_hash"), keys)
+        .selectExpr("explode(neighbours) AS id", "score / degree AS share")
+        .groupBy("id")
+        .agg((1 - damping + damping * F.sum("share")).alias("score"))
+    )

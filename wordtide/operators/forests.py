@@ -1,4 +1,8 @@
-"""Roots of trees and connected components, in a number of passes logarithmic in their depth."""
+"""Roots of trees and connected components, in a number of passes logarithmic in their depth.
+
+Each pass is stored as a table rather than checkpointed. A checkpoint keeps Spark's size estimate, which
+repeated self-joins raise to ever higher powers, until planning alone takes minutes.
+"""
 
 from functools import reduce
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import LookupTable
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import materialize
 
 # A broadcast table can be probed many times within one stage, which saves whole passes.
 HOPS_WHEN_BROADCAST = 7
@@ -33,25 +37,25 @@ def find_roots(links: DataFrame) -> LookupTable:
                 (F.col("depth") + F.coalesce("_steps", F.lit(0))).alias("depth"),
                 F.coalesce("_next_open", F.lit(False)).alias("open"),
             )
-        known = LookupTable(checkpoint(known.table.where("NOT open").unionByName(climbing)), known.is_small)
+        known = LookupTable(materialize(known.table.where("NOT open").unionByName(climbing)), known.is_small)
     return LookupTable(known.table.drop("open"), known.is_small)
 
 
 def connected_components(edges: DataFrame) -> LookupTable:
     """Map the nodes of ``(low, high)`` edges, with ``low < high``, to ``root``, their component's least node.
 
-    Each pass hooks every node to its least neighbour and contracts the resulting trees, so the number of
+    Each pass hooks every node to its least neighbour and collapses the resulting trees, so the number of
     unfinished nodes halves at least every second pass. The least nodes themselves get no row.
     """
-    edges = checkpoint(edges)
-    contractions = [edges.select(F.col("high").alias("node"), F.col("low").alias("parent")).limit(0)]
+    edges = materialize(edges)
+    merges = [edges.select(F.col("high").alias("node"), F.col("low").alias("parent")).limit(0)]
     while not edges.isEmpty():
         roots = find_roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
-        contractions.append(roots.table.select("node", F.col("root").alias("parent")))
+        merges.append(roots.table.select("node", F.col("root").alias("parent")))
         for end in ("low", "high"):
             edges = roots.renamed(node=end).attach(edges, [end], spread_by=["low", "high"], how="left")
             edges = edges.withColumn(end, F.coalesce("root", end)).select("low", "high")
         edges = edges.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
-        edges = checkpoint(edges.where(F.col("low") < F.col("high")).distinct())
-    roots = find_roots(reduce(DataFrame.unionByName, contractions))
+        edges = materialize(edges.where(F.col("low") < F.col("high")).distinct())
+    roots = find_roots(reduce(DataFrame.unionByName, merges))
     return LookupTable(roots.table.drop("depth"), roots.is_small)

@@ -77,7 +77,8 @@ def running_quantiles(
     """
     events = additions(rows, value)
     if history is not None:
-        events = events.unionByName(_histogram_events(history, value), allowMissingColumns=True)
+        past = _events(history, F.col(value), F.col(FREQ), F.lit(False)).drop(value, FREQ)
+        events = events.unionByName(past, allowMissingColumns=True)
     return scan_events(events, ordering, quantiles)
 
 
@@ -88,10 +89,17 @@ def running_median(
     return running_quantiles(rows, value, ordering, RUNNING_MEDIAN, history)
 
 
-def running_median_by_step(histogram: DataFrame, value: str, ordering: Ordering) -> DataFrame:
-    """Return one ``running_median`` per order key of a histogram; values sharing a key enter together."""
-    readings = _events(histogram.select(*ordering.keys).distinct(), F.lit(0), F.lit(0), F.lit(True))
-    events = readings.unionByName(_histogram_events(histogram, value))
+def running_median_by_step(rows: DataFrame, value: str, ordering: Ordering, freq: str | None = None) -> DataFrame:
+    """Return one ``running_median`` per order key; rows that share a key enter together.
+
+    A row counts once, or as often as its column ``freq`` says. Each key's rows are reduced to a histogram
+    before the shuffle, so a key may hold any share of them.
+    """
+    is_reading = F.col(EMIT)
+    steps = rows.withColumn(EMIT, F.explode(F.lit([False, True])))
+    weight = F.when(is_reading, 0).otherwise(F.col(freq) if freq else 1)
+    events = _events(steps, F.when(is_reading, 0).otherwise(F.col(value)), weight, is_reading)
+    events = events.groupBy(*ordering.keys, VALUE, EMIT).agg(F.sum(WEIGHT).alias(WEIGHT))
     return scan_events(events, ordering, RUNNING_MEDIAN)
 
 
@@ -125,9 +133,5 @@ def moving_median_over_range(rows: DataFrame, value: str, row_id: str, position:
     return scan_events(events, ordering, MOVING_MEDIAN).drop("_place", "_reads")
 
 
-def _histogram_events(histogram: DataFrame, value: str) -> DataFrame:
-    return _events(histogram, F.col(value), F.col(FREQ), F.lit(False)).drop(value, FREQ)
-
-
 def _events(rows: DataFrame, value: Column, weight: Column, emit: Column) -> DataFrame:
     return rows.withColumns({VALUE: value.cast("long"), WEIGHT: weight.cast("long"), EMIT: emit})

@@ -33,7 +33,8 @@ def frequent_words(tokens: DataFrame, one_in: int) -> DataFrame:
     partial = tokens.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
         F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no words, where Spark would fail on the empty summary.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("words").alias("total_words"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")).alias("word", "est_cnt")

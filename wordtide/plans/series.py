@@ -6,16 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.plans.posts import delays, measured
 from wordtide.functions.text import has_words, lines, unique_word_total
 from wordtide.functions.times import microseconds
 from wordtide.operators import running_medians
 from wordtide.operators.block_quantiles import VALUE_COUNT
-from wordtide.operators.histograms import histogram
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import with_row_number
 from wordtide.operators.wide_medians import exact_running_median
-from wordtide.sources.tables import POST_ARRIVAL
+from wordtide.plans.posts import delays, measured
+from wordtide.sources.tables import POST_ARRIVAL, spread
 from wordtide.storage.scratch import materialize
 
 QUARTILES_AND_TAIL = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -54,14 +53,13 @@ def running_median_by_conversation(messages: DataFrame) -> DataFrame:
     messages = messages.where(F.col("turn").isNotNull())
     ordering = Ordering.of(messages, by=["turn"], within=["conv_id"])
     lengths = messages.where(has_words("text")).withColumn("unique_words", unique_word_total("text"))
-    per_turn = histogram(lengths, "unique_words", within=ordering.keys)
-    series = running_medians.running_median_by_step(per_turn, "unique_words", ordering)
+    series = running_medians.running_median_by_step(lengths, "unique_words", ordering)
     return series.withColumnRenamed(VALUE_COUNT, "messages")
 
 
 def running_median_document_lines(documents: DataFrame) -> DataFrame:
     """Treat each line of each document as a post. ``id`` and ``line_no`` count blank lines too."""
-    split = documents.select("doc_id", F.posexplode(lines(F.col("text"))).alias("place", "line"))
+    split = spread(documents, "doc_id").select("doc_id", F.posexplode(lines(F.col("text"))).alias("place", "line"))
     line_no = (F.col("place") + 1).cast("long").alias("line_no")
     lengths = materialize(split.select("doc_id", line_no, unique_word_total("line").alias("unique_words")))
     ordering = Ordering.of(lengths, by=["doc_id", "line_no"])

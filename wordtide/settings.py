@@ -1,11 +1,16 @@
 """Tuning knobs, read from the Spark session. They steer how work is split and never change a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
 
+_OVERRIDING = RLock()
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -34,3 +39,25 @@ STATE_PARTITIONS = Setting("spark.wordtide.statePartitions", 0)
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def listing_in_one_wave(spark: SparkSession) -> dict[str, object]:
+    """Return the setting that keeps Spark from starting a task for each of many files that it looks up."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings while a scan or a stream is set up, and restore them afterwards."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, str(value))
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

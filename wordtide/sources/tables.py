@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.settings import parallelism
+
 SCHEMAS = {
     # The live feed. Rows with the same post_id are copies of one post.
     "posts": (
@@ -34,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique key if their files have too few splits to occupy the cluster."""
+    cores = parallelism(rows.sparkSession)
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feed as the collector stored it, copies included."""
     return read_table(spark, data_dir, "posts")

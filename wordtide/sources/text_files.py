@@ -18,7 +18,7 @@ from wordtide.errors import InputError
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
-from wordtide.settings import SPREAD_FILE_BYTES, parallelism
+from wordtide.settings import SPREAD_FILE_BYTES, listing_in_one_wave, overridden, parallelism
 from wordtide.storage.filesystem import SharedPath, escape_glob
 from wordtide.storage.scratch import checkpoint, materialize
 
@@ -54,7 +54,8 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | Non
 
     One task has to unpack a compressed file, but it hands the lines of a large one on to many tasks.
     """
-    scan = spark.read.text(list(paths), recursiveFileLookup=True)
+    with overridden(spark, listing_in_one_wave(spark)):
+        scan = spark.read.text(list(paths), recursiveFileLookup=True)
     unsplittable = F.substring_index("_metadata.file_name", ".", -1).isin(*UNSPLITTABLE_EXTENSIONS)
     oversized = (F.col("_metadata.file_size") > SPREAD_FILE_BYTES.get(spark)) & unsplittable
     if scan.where(oversized).isEmpty():
@@ -109,17 +110,35 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Only one row per split is sorted. The lines learn their split's offset through a join.
     """
     lines = materialize(lines)
-    splits = checkpoint(_split_sizes(lines))
-    splits = running_totals(splits, Ordering.of(splits, SPLIT), {"_lines_overall": F.col("_lines")})
-    return _number(lines, splits, id="_lines_overall", line_no="_lines_in_file")
+    return _number_overall(lines, _split_sizes(lines), order=SPLIT)
+
+
+def number_by_arrival(lines: DataFrame, landing_log: DataFrame | None = None) -> DataFrame:
+    """Do as ``number_lines``, but take the files by landing time first and by path second.
 
+    A file landed when it was last modified, unless ``landing_log`` has its ``file_path`` and ``landed_at``.
+    """
+    lines = materialize(lines)
+    splits = _split_sizes(lines, "modified_at")
+    if landing_log is not None:
+        logged = landing_log.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+        splits = splits.join(logged, "file_path", "left")
+        splits = splits.withColumn("modified_at", F.coalesce("landed_at", "modified_at"))
+    return _number_overall(lines, splits, order=("modified_at", *SPLIT))
 
-def _split_sizes(lines: DataFrame) -> DataFrame:
-    splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("_lines"), F.max("position").alias("_last"))
+
+def _split_sizes(lines: DataFrame, *keep: str) -> DataFrame:
+    splits = lines.groupBy(*SPLIT, *keep).agg(F.count("*").alias("_lines"), F.max("position").alias("_last"))
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     return splits.withColumn("_lines_in_file", F.sum("_lines").over(in_file))
 
 
+def _number_overall(lines: DataFrame, splits: DataFrame, order: Sequence[str]) -> DataFrame:
+    splits = checkpoint(splits)
+    splits = running_totals(splits, Ordering.of(splits, order), {"_lines_overall": F.col("_lines")})
+    return _number(lines, splits, id="_lines_overall", line_no="_lines_in_file")
+
+
 def _number(lines: DataFrame, splits: DataFrame, **last_numbers: str) -> DataFrame:
     """Number lines backwards from the named columns, which hold the numbers of each split's last line."""
     offsets = splits.select(

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wordtide.settings import STATE_PARTITIONS, parallelism
+from wordtide.settings import STATE_PARTITIONS, listing_in_one_wave, overridden, parallelism
 from wordtide.storage.filesystem import escape_glob
 from wordtide.storage.store import Store, Table
 
@@ -46,10 +46,11 @@ class StreamJob:
     @contextmanager
     def running(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
         """Start the queries with the given Spark trigger, and stop them when the block ends."""
-        partitions = STATE_PARTITIONS.get(self._spark) or parallelism(self._spark)
+        spark = self._spark
+        partitions = {"spark.sql.shuffle.partitions": STATE_PARTITIONS.get(spark) or parallelism(spark)}
         queries = []
         try:
-            with _settings(self._spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+            with overridden(spark, STREAM_SETTINGS | partitions | listing_in_one_wave(spark)):
                 queries.extend(writer.trigger(**trigger).start() for writer in self._writers)
             yield queries
         finally:
@@ -82,19 +83,3 @@ def into_parquet(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
 def read_parquet_sink(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
     """Return the rows that ``into_parquet`` has committed."""
     return spark.read.schema(schema).parquet(escape_glob(f"{output}/{name}"))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A streaming query copies them when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

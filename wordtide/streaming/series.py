@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import unique_word_total
 from wordtide.operators.block_quantiles import VALUE_COUNT
 from wordtide.operators.histograms import add_up, histogram
-from wordtide.operators.lookup import lookup, prefilter
+from wordtide.operators.lookup import prefilter
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
-from wordtide.sources.tables import FILE_ARRIVAL, POST_ARRIVAL
-from wordtide.sources.text_files import number_within_files, with_position
+from wordtide.sources.tables import POST_ARRIVAL
+from wordtide.sources.text_files import number_by_arrival, with_position
 from wordtide.storage.scratch import materialize
 from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
 from wordtide.streaming.feed import MAX_DISORDER, once_per_post, post_lengths
@@ -38,11 +38,10 @@ def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame |
 
     def extend(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
         lengths = with_position(batch).withColumn("unique_words", unique_word_total("line")).drop("line")
-        posts = number_within_files(lengths).where("unique_words > 0")
-        landed, history = _with_landing_time(posts, landing_log), store.read(LINE_HISTOGRAM)
-        ordering = Ordering.of(landed, by=[*FILE_ARRIVAL, "line_no"])
+        numbered = number_by_arrival(lengths, landing_log).select("id", "file_path", "line_no", "unique_words")
+        posts, history = numbered.where("unique_words > 0"), store.read(LINE_HISTOGRAM)
         return {
-            LINE_SERIES: running_median(landed, "unique_words", ordering, history),
+            LINE_SERIES: running_median(posts, "unique_words", Ordering.of(posts, by=["id"]), history),
             LINE_HISTOGRAM: add_up(history.unionByName(histogram(posts, "unique_words"))),
         }
 
@@ -55,13 +54,6 @@ def emit_running_medians_by_user(posts: DataFrame, output: str, disorder: timede
     return StreamJob(posts.sparkSession, into_store(once_per_post(lengths, disorder), output, _extend_by_user))
 
 
-def _with_landing_time(lines: DataFrame, landing_log: DataFrame | None) -> DataFrame:
-    if landing_log is None:
-        return lines.withColumnRenamed("modified_at", "landed_at")
-    logged = lookup(lines, landing_log.select(*FILE_ARRIVAL), ["file_path"], spread_by=["line_no"], how="left")
-    return logged.withColumn("landed_at", F.coalesce("landed_at", "modified_at")).drop("modified_at")
-
-
 def _extend_by_user(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
     lengths = materialize(batch)
     history = prefilter(store.read(USER_HISTOGRAMS), lengths, "user_id")
