@@ -1,12 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from wordtide.settings import BROADCAST_BYTES, ROWS_PER_BLOCK
+from wordtide.session import open_session
+from wordtide.settings import BROADCAST_BYTES, ROWS_PER_BLOCK, overridden
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -14,21 +16,21 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.default.parallelism", "4")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # The tests' jobs end before the optimizing compiler pays off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.checkpoint.dir", str(folder / "checkpoints"))
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        # Far from UTC and off the full hour, to show that no result depends on the session's time zone.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    session = open_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            # Far from UTC and off the full hour, to show that no result depends on the session's time zone.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # The tests' jobs are too small for large memory pages or the optimizing compiler to pay off.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.sql.ui.explainMode": "simple",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -37,18 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))
 
 
 @pytest.fixture

@@ -3,8 +3,9 @@
 import pytest
 
 from tests.comparing import assert_rows, written_lines
-from tests.samples import post, write_files, write_tables
+from tests.samples import START, post, write_files, write_tables
 from wordtide.cli import main
+from wordtide.incremental import changes, word_counts
 from wordtide.incremental.medians import SERIES
 from wordtide.storage.store import Store
 from wordtide.streaming.word_counts import WORD_COUNTS
@@ -73,3 +74,17 @@ def test_load_and_query(spark, tmp_path, output):
     assert run("query", "--name", "final_median", tables, output / "median") == 0
     assert_rows(Store(spark, str(output / "store")).read(SERIES), [(1, 1, 2.0), (2, 2, 1.5)])
     assert_rows(spark.read.parquet(str(output / "median")), [(2, 1.5)])
+
+
+def test_load_files(spark, tmp_path, source, output):
+    tables = write_tables(tmp_path, post_files=[{"file_path": "day/posts.txt", "landed_at": START}])
+    assert run("load-files", source, f"{tables}/post_files.parquet", output) == 0
+    assert Store(spark, str(output)).read(word_counts.WORD_COUNTS).count() == 3
+
+
+def test_revise(spark, tmp_path, output):
+    notice = {"change_id": 1, "post_id": 1, "change_kind": "delete", "changed_at": START}
+    tables = write_tables(tmp_path, posts=[post(1, "a b"), post(2, "c")], post_changes=[notice])
+    inputs = (f"{tables}/posts.parquet", f"{tables}/post_changes.parquet")
+    assert run("revise", "--job", "word-count", *inputs, output) == 0
+    assert_rows(Store(spark, str(output)).read(changes.WORD_COUNTS), [("c", 1)])

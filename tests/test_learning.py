@@ -105,7 +105,7 @@ def test_without_labels_every_author_gets_an_even_chance(spark, odd_tables):
 def test_topics_recover_the_themes(themed_posts):
     rows = post_topics(themed_posts, topics=6, leading=5, max_share_of_posts=0.5).orderBy("post_id").collect()
     assert [row.post_id for row in rows] == list(range(601))
-    assert rows.pop().topic is None
+    assert rows.pop() == (600, None, None, None)
     fitting = [all(word.startswith(THEMES[row.post_id % 3]) for word in row.leading_words.split()) for row in rows]
     assert np.mean(fitting) > 0.95
 

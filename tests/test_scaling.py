@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import final_plan
+from wordtide.operators.histograms import add_up
+from wordtide.operators.lookup import prefilter
 from wordtide.plans import queries, series, threads, word_counts
 from wordtide.sources.replay import in_loads
 from wordtide.sources.tables import POST_ARRIVAL, read_posts
@@ -81,6 +83,18 @@ def test_measuring_posts_reads_two_columns_and_shuffles_no_text(spark, small_tab
     assert "post_text" not in plan[: plan.rindex("Exchange")]
 
 
+def test_a_feed_bucketed_by_post_id_is_counted_without_shuffling_texts(spark, small_tables):
+    read_posts(spark, small_tables).write.bucketBy(4, "post_id").saveAsTable("bucketed_posts")
+    plan = final_plan(word_counts.word_count(spark.table("bucketed_posts")))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["word"]
+
+
+def test_a_prefilter_thins_stored_state_before_it_is_merged(spark):
+    state = spark.range(1000).selectExpr("id % 100 AS user_id", "id % 7 AS unique_words", "1 AS freq")
+    plan = final_plan(prefilter(add_up(state), spark.range(5).toDF("user_id"), "user_id"))
+    assert plan.index("Exchange hashpartitioning(user_id") < plan.index("BroadcastHashJoin")
+
+
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, small_tables):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(queries.top_words_by_day(spark, small_tables)))
 

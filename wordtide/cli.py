@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.errors import WordtideError
 from wordtide.functions.rules import MAX_UNIQUE_WORDS
+from wordtide.incremental import changes
 from wordtide.incremental.medians import append_running_medians, upsert_daily_medians
+from wordtide.incremental.word_counts import load_new_files
 from wordtide.reports.job import load_token_table, write_reports
 from wordtide.reports.merge import merge_word_count_reports
 from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.per_folder import backfill_reports
 from wordtide.reports.quarantine import write_reports_with_quarantine
+from wordtide.session import open_session
 from wordtide.sources.live import watch_lines, watch_posts
-from wordtide.sources.tables import SCHEMAS
+from wordtide.sources.tables import read_as
 from wordtide.sources.text_files import list_files
 from wordtide.storage.publishing import publishing
 from wordtide.storage.store import Store
@@ -49,8 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.run is _report and not (args.word_counts or args.medians):
         parser.error("name an output with --word-counts, --medians or both")
-    settings = {"spark.ui.enabled": "false"} | dict(setting.split("=", 1) for setting in args.conf)
-    spark = SparkSession.builder.appName("wordtide").config(map=settings).getOrCreate()
+    spark = open_session(dict(setting.split("=", 1) for setting in args.conf))
     try:
         args.run(spark, args)
     except WordtideError as error:
@@ -99,6 +101,12 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, posts="Parquet files with the new posts", store="the job's folder")
     load.add_argument("--job", required=True, choices=LOAD_JOBS)
 
+    listing = "Parquet files with the file_path and landed_at of each file"
+    command("load-files", _load_files, folder="a folder of text files", listing=listing, store="the job's folder")
+
+    revise = command("revise", _revise, posts="the feed", notices="edits and deletions", store="the job's folder")
+    revise.add_argument("--job", required=True, choices=["word-count", "running-median"])
+
     watch = command("watch", _watch, folder="the folder in which files land", output="the job's folder")
     watch.add_argument("--job", required=True, choices=STREAM_JOBS)
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
@@ -149,7 +157,24 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add a load of posts to stored medians."""
-    LOAD_JOBS[args.job](Store(spark, args.store), spark.read.schema(SCHEMAS["posts"]).parquet(args.posts))
+    LOAD_JOBS[args.job](Store(spark, args.store), read_as(spark, "posts", args.posts))
+
+
+def _load_files(spark: SparkSession, args: Namespace) -> None:
+    """Add the listed files that are not loaded yet to stored word counts."""
+    load_new_files(Store(spark, args.store), args.folder, read_as(spark, "post_files", args.listing))
+
+
+def _revise(spark: SparkSession, args: Namespace) -> None:
+    """Apply edits and deletions to stored word counts or running medians, storing them first if need be."""
+    store = Store(spark, args.store)
+    posts, notices = read_as(spark, "posts", args.posts), read_as(spark, "post_changes", args.notices)
+    if args.job == "word-count":
+        changes.store_word_counts(store, posts)
+        changes.revise_word_counts(store, posts, notices)
+    else:
+        changes.store_running_medians(store, posts)
+        changes.restate_running_medians(store, notices)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:

@@ -8,6 +8,7 @@ outcome does not depend on the order in which notices arrive, nor on how often.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.errors import StorageError
 from wordtide.functions.text import unique_word_total
 from wordtide.operators.lookup import prefilter
 from wordtide.operators.ordering import Ordering
@@ -38,6 +39,7 @@ def revise_word_counts(store: Store, posts: DataFrame, notices: DataFrame) -> No
 
     ``posts`` supplies the original texts. Only those of changed posts are shuffled and split.
     """
+    _require_started(store)
     incoming = materialize(_deciding(_revisions(notices)))
     applied = _deciding(prefilter(store.read(REVISIONS), incoming, "post_id"))
     originals = prefilter(posts, incoming, "post_id").select("post_id", "post_text").dropDuplicates(["post_id"])
@@ -71,6 +73,7 @@ def restate_running_medians(store: Store, notices: DataFrame) -> DataFrame:
 
     A median is null where the post has no words, or is gone, in that version.
     """
+    _require_started(store)
     incoming = _deciding(_revisions(notices)).select(
         "post_id", F.col("precedence").alias("incoming"), unique_word_total("text").alias("new_unique_words")
     )
@@ -89,6 +92,11 @@ def restate_running_medians(store: Store, notices: DataFrame) -> DataFrame:
     return before.join(store.read(SERIES).withColumnRenamed("running_median", "new_median"), "post_id", "full")
 
 
+def _require_started(store: Store) -> None:
+    if not store.version:
+        raise StorageError(f"{store.root} holds no results yet to apply notices to.")
+
+
 def _commit_series(store: Store, lengths: DataFrame) -> None:
     ordering = Ordering.of(lengths, by=["post_id"])
     series = running_median(lengths.where("unique_words > 0"), "unique_words", ordering)

@@ -42,7 +42,8 @@ def describe_words(posts: DataFrame, contexts: int, window: int, min_sightings:
     shares = {"neighbour": commonest["word"], "context": np.arange(len(smoothed)), "share": smoothed / smoothed.sum()}
     context_words = F.broadcast(posts.sparkSession.createDataFrame(pa.table(shares)))
 
-    sightings = _neighbours(posts, window).join(context_words, "neighbour").groupBy("word", "context", "share").count()
+    sightings = _neighbours(posts, window).join(context_words, "neighbour").groupBy("word", "context").count()
+    sightings = sightings.join(context_words.select("context", "share"), "context")
     profiles = sightings.groupBy("word").agg(
         F.sum("count").alias("sightings"), F.collect_list(F.struct("context", "share", "count")).alias("seen")
     )

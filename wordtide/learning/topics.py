@@ -1,8 +1,17 @@
-"""Topics learned from the word counts of posts, by MLlib's online latent Dirichlet allocation."""
+"""Topics learned from the word counts of posts.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+A post is too short to mix topics, so the model is a mixture of multinomials (Nigam et al., 2000): each post
+draws all its words from one topic. It is fitted by expectation maximization over all posts. Tasks weigh
+their posts, Spark sums the weights per word, and only that matrix of topics by words is gathered.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,52 +23,105 @@ from wordtide.storage.scratch import materialize
 MIN_POSTS = 3
 MAX_SHARE_OF_POSTS = 0.05
 
-# Training takes this many steps, each on a fresh random share of the posts.
-TRAINING_STEPS = 16
-SHARE_PER_STEP = 0.1
+# Every word is credited to every topic this often, so that no single word rules a topic out.
+SMOOTHING = 0.05
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """The expected number of posts of each topic, and of occurrences of each word in each topic."""
+
+    post_counts: np.ndarray
+    word_counts: np.ndarray
+
+    def probabilities(self, bags: pa.ListArray) -> np.ndarray:
+        """Return, with one row per topic, how likely it is the topic of each bag of word numbers."""
+        smoothed = self.word_counts + SMOOTHING
+        log_likelihoods = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        owners, numbers = _occurrences(bags)
+        scores = np.stack([np.bincount(owners, topic[numbers], len(bags)) for topic in log_likelihoods])
+        scores = scores + np.log(self.post_counts + 1)[:, np.newaxis]
+        odds = np.exp(scores - scores.max(axis=0))
+        return odds / odds.sum(axis=0)
 
 
 def post_topics(
     posts: DataFrame,
     topics: int = 20,
     leading: int = 10,
+    iterations: int = 10,
     vocabulary_size: int = 8192,
     max_share_of_posts: float = MAX_SHARE_OF_POSTS,
 ) -> DataFrame:
-    """Give each post with words its main ``topic``, that topic's share of it and its ``leading_words``.
+    """Give each post with words its likeliest ``topic``, that ``probability`` and the topic's ``leading_words``.
 
-    Words count regardless of case and outer punctuation. The model is a matrix of ``topics`` by the
-    ``vocabulary_size`` commonest telling words, so its size does not depend on the posts. A post with none
-    of these words has no topic.
+    Words count regardless of case and outer punctuation. The model knows the ``vocabulary_size`` commonest
+    telling words, so its size does not depend on the posts. A post with none of them has a null topic.
     """
     content = F.array_remove(F.transform(words("post_text"), content_form), "")
-    bags = materialize(texts(posts).select("post_id", content.alias("words")))
-    max_posts = max(bags.count() * max_share_of_posts, MIN_POSTS)
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=MIN_POSTS, maxDF=max_posts
-    ).fit(bags)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return _main_topics(bags.withColumn("shares", F.lit([0.0])), [""])
-
-    vectors = vectorizer.transform(bags)
-    learner = LDA(k=topics, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1, seed=0)
-    model = learner.fit(vectors)
-    mixtures = model.transform(vectors).select("post_id", vector_to_array("topicDistribution").alias("shares"))
-    return _main_topics(mixtures, _leading_words(model, vocabulary, leading))
-
-
-def _leading_words(model: LDAModel, vocabulary: list[str], leading: int) -> list[str]:
-    described = sorted(model.describeTopics(leading).collect())
-    return [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-
-
-def _main_topics(mixtures: DataFrame, leading_words: list[str]) -> DataFrame:
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", share).cast("int")
-    return mixtures.select(
-        "post_id",
-        topic.alias("topic"),
-        share.alias("topic_share"),
-        F.element_at(F.lit(leading_words), topic).alias("leading_words"),
-    )
+    split = materialize(texts(posts).select("post_id", content.alias("words")))
+    vocabulary = _telling_words(split, vocabulary_size, max_share_of_posts)
+    bags = materialize(split.mapInArrow(partial(_as_bags, vocabulary=vocabulary), "post_id BIGINT, bag ARRAY<INT>"))
+
+    # Topics start as the overall word counts, each disturbed a little differently.
+    noise = np.random.default_rng(0).gamma(shape=10, scale=0.1, size=(topics, vocabulary.num_rows))
+    model = TopicModel(np.zeros(topics), noise * vocabulary["count"].to_numpy() / topics)
+    for _ in range(iterations if vocabulary.num_rows else 0):
+        model = _refit(model, bags)
+
+    assigned = bags.mapInArrow(partial(_assign, model=model), "post_id BIGINT, topic BIGINT, probability DOUBLE")
+    labels = [" ".join(vocabulary["word"].take(np.argsort(-row)[:leading]).to_pylist()) for row in model.word_counts]
+    return assigned.withColumn("leading_words", F.get(F.lit(labels), F.col("topic").cast("int") - 1))
+
+
+def _telling_words(split: DataFrame, size: int, max_share_of_posts: float) -> pa.Table:
+    max_posts = max(split.count() * max_share_of_posts, MIN_POSTS)
+    reach = split.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    telling = reach.where(F.col("count").between(MIN_POSTS, max_posts))
+    return telling.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
+def _refit(model: TopicModel, bags: DataFrame) -> TopicModel:
+    columns = [f"topic_{topic}" for topic in range(len(model.post_counts))]
+    schema = ", ".join(["number BIGINT", *(f"{column} DOUBLE" for column in columns)])
+    weighed = bags.select("bag").mapInArrow(partial(_expected_counts, model=model, columns=columns), schema)
+    totals = weighed.groupBy("number").sum(*columns).toArrow().sort_by("number")
+    counts = np.stack([column.to_numpy() for column in totals.columns[1:]])
+    return TopicModel(post_counts=counts[:, -1], word_counts=counts[:, :-1])
+
+
+def _as_bags(batches: Iterator[pa.RecordBatch], vocabulary: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Replace each post's words by their numbers in the vocabulary, leaving out unknown ones."""
+    for batch in batches:
+        numbers = pc.index_in(batch["words"].flatten(), vocabulary["word"])
+        owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
+        offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
+        bags = pa.ListArray.from_arrays(offsets, numbers.drop_null())
+        yield pa.record_batch({"post_id": batch["post_id"], "bag": bags})
+
+
+def _expected_counts(
+    batches: Iterator[pa.RecordBatch], model: TopicModel, columns: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Yield one row per word with a task's expected counts by topic, and a last row with those of its posts."""
+    topics, size = model.word_counts.shape
+    counts = np.zeros((topics, size + 1))
+    for batch in batches:
+        owners, numbers = _occurrences(batch["bag"])
+        for topic, weights in enumerate(model.probabilities(batch["bag"])):
+            counts[topic] += np.append(np.bincount(numbers, weights[owners], size), weights.sum())
+    yield pa.record_batch([np.arange(size + 1), *counts], names=["number", *columns])
+
+
+def _assign(batches: Iterator[pa.RecordBatch], model: TopicModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        probabilities = model.probabilities(batch["bag"])
+        is_empty = batch["bag"].value_lengths().to_numpy() == 0
+        topic = pa.array(probabilities.argmax(axis=0) + 1, mask=is_empty)
+        probability = pa.array(probabilities.max(axis=0), mask=is_empty)
+        yield pa.record_batch({"post_id": batch["post_id"], "topic": topic, "probability": probability})
+
+
+def _occurrences(bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bag and the word number of each occurrence."""
+    return pc.list_parent_indices(bags).to_numpy(), bags.flatten().to_numpy().astype(np.intp)

@@ -3,14 +3,11 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import RLock
 
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
 
-_OVERRIDING = RLock()
-
 
 @dataclass(frozen=True)
 class Setting:
@@ -48,16 +45,15 @@ def listing_in_one_wave(spark: SparkSession) -> dict[str, object]:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings while a scan or a stream is set up, and restore them afterwards."""
-    with _OVERRIDING:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    """Change session settings for the length of a block, and restore them afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -31,9 +31,14 @@ FILE_ARRIVAL = ("landed_at", "file_path")
 CHANGE_ARRIVAL = ("change_id",)
 
 
+def read_as(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Read Parquet files with the declared schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the table ``<data_dir>/<name>.parquet``."""
+    return read_as(spark, name, f"{data_dir}/{name}.parquet")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

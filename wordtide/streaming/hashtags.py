@@ -11,7 +11,7 @@ from wordtide.operators.tokens import highest_counts
 from wordtide.plans.posts import dated
 from wordtide.storage.store import Store, Table
 from wordtide.streaming.feed import MAX_DISORDER, once_per_post
-from wordtide.streaming.job import StreamJob, into_store
+from wordtide.streaming.job import StreamJob
 
 BOARD = Table("board", "post_date DATE, tag_rank BIGINT, hashtag STRING, posts BIGINT")
 
@@ -34,4 +34,4 @@ def rank_hashtags_live(
         contenders = highest_counts(changed.unionByName(store.read(BOARD).drop("tag_rank")), count="posts")
         return {BOARD: top_per_group(contenders, ["post_date"], "posts", "hashtag", size, "tag_rank")}
 
-    return StreamJob(posts.sparkSession, into_store(counts, output, refresh, mode="update"))
+    return StreamJob(posts.sparkSession, output).into_store(counts, refresh, mode="update")

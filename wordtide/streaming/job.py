@@ -1,35 +1,69 @@
 """Starting streaming jobs, and the two kinds of sink that they write to exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordtide.settings import STATE_PARTITIONS, listing_in_one_wave, overridden, parallelism
-from wordtide.storage.filesystem import escape_glob
+from wordtide.storage.filesystem import SharedPath, escape_glob
 from wordtide.storage.store import Store, Table
 
+SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 STREAM_SETTINGS = {
     # State such as a vocabulary outgrows the heap, so it is kept on disk and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No output waits for the watermark, so a batch without input would only add an empty commit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# In a mounted folder a plain rename is atomic, and Spark's default starts shell commands for each one.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_STARTING = Lock()
+
 # Given the store as of the last batch and a new batch, return the rows to commit for each table.
 BatchStep = Callable[[Store, DataFrame], Mapping[Table, DataFrame]]
 
 
 class StreamJob:
-    """One or more streaming queries that start and stop together."""
+    """Streaming queries that start and stop together, with their tables and checkpoints under ``output``."""
 
-    def __init__(self, spark: SparkSession, *writers: DataStreamWriter):
+    def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._writers = writers
+        self._output = str(SharedPath(spark, output))
+        self._writers: list[DataStreamWriter] = []
+
+    def into_store(self, rows: DataFrame, step: BatchStep, mode: str = "append") -> Self:
+        """Make batch *n* of a stream commit *n* of the output's ``Store``, so that a replay adds nothing."""
+        store = Store(self._spark, self._output)
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            if batch_id < store.version:
+                # Spark saves its own state for a batch only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store.commit(step(store, batch))
+
+        return self._add("store", rows.writeStream.outputMode(mode).foreachBatch(commit))
+
+    def updates_into(self, rows: DataFrame, table: Table) -> Self:
+        """Commit to ``table`` the rows of a streaming aggregate that each batch changes."""
+        return self.into_store(rows, lambda _, changed: {table: changed}, mode="update")
+
+    def into_parquet(self, rows: DataFrame, name: str) -> Self:
+        """Append a stream to the Parquet table ``<output>/<name>`` through Spark's file sink."""
+        return self._add(name, rows.writeStream.format("parquet").option("path", f"{self._output}/{name}"))
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -46,40 +80,24 @@ class StreamJob:
     @contextmanager
     def running(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
         """Start the queries with the given Spark trigger, and stop them when the block ends."""
-        spark = self._spark
-        partitions = {"spark.sql.shuffle.partitions": STATE_PARTITIONS.get(spark) or parallelism(spark)}
         queries = []
-        try:
-            with overridden(spark, STREAM_SETTINGS | partitions | listing_in_one_wave(spark)):
-                queries.extend(writer.trigger(**trigger).start() for writer in self._writers)
+        with overridden(self._spark, listing_in_one_wave(self._spark)), ExitStack() as stops:
+            with _STARTING, overridden(self._spark, self._settings()):
+                for writer in self._writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    stops.callback(queries[-1].stop)
             yield queries
-        finally:
-            for query in queries:
-                query.stop()
-
 
-def into_store(rows: DataFrame, output: str, step: BatchStep, mode: str = "append") -> DataStreamWriter:
-    """Make batch *n* of a stream commit *n* of the ``Store`` at ``output``, so a replayed batch adds nothing."""
-    store = Store(rows.sparkSession, output)
+    def _add(self, name: str, writer: DataStreamWriter) -> Self:
+        self._writers.append(writer.option("checkpointLocation", f"{self._output}/_checkpoints/{name}"))
+        return self
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < store.version:
-            # Spark saves its own state for a batch only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store.commit(step(store, batch))
-
-    writer = rows.writeStream.outputMode(mode).foreachBatch(commit)
-    return writer.option("checkpointLocation", f"{output}/_checkpoints/store")
-
-
-def into_parquet(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
-    """Append a stream to the Parquet table ``<output>/<name>`` through Spark's file sink."""
-    return rows.writeStream.format("parquet").options(
-        path=f"{output}/{name}", checkpointLocation=f"{output}/_checkpoints/{name}"
-    )
+    def _settings(self) -> dict[str, object]:
+        partitions = STATE_PARTITIONS.get(self._spark) or parallelism(self._spark)
+        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
+        return settings | MOUNTED_FOLDER_SETTINGS if self._output.startswith("file:") else settings
 
 
 def read_parquet_sink(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
-    """Return the rows that ``into_parquet`` has committed."""
+    """Return the rows that ``StreamJob.into_parquet`` has committed."""
     return spark.read.schema(schema).parquet(escape_glob(f"{output}/{name}"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import interval
 from wordtide.operators.histograms import FREQ, histogram, median
-from wordtide.storage.store import MergedTable, Table
+from wordtide.storage.store import MergedTable, Store, Table
 from wordtide.streaming.feed import MAX_DISORDER, is_timely, once_per_post, post_lengths, posting_time_disorder
-from wordtide.streaming.job import StreamJob, into_store
+from wordtide.streaming.job import StreamJob
 
 
 def _fullest_per_window(updates: DataFrame) -> DataFrame:
@@ -28,8 +28,7 @@ def publish_medians_live(posts: DataFrame, output: str, disorder: timedelta = MA
     """Keep ``MEDIANS`` over all posts so far, per language and overall. The state is one histogram each."""
     lengths = once_per_post(post_lengths(posts, "received_at", "lang"), disorder)
     histograms = histogram(lengths, "unique_words", within=["lang"])
-    writer = into_store(histograms, output, lambda _, state: {MEDIANS: _medians(state)}, mode="complete")
-    return StreamJob(posts.sparkSession, writer)
+    return StreamJob(posts.sparkSession, output).into_store(histograms, _publish_medians, mode="complete")
 
 
 def track_sliding_medians(
@@ -52,13 +51,13 @@ def track_sliding_medians(
         .agg(F.count("*").alias("posts"), F.median("unique_words").alias("median_unique_words"))
         .withColumn("window_start", F.col("window.start"))
     )
-    writer = into_store(windows, output, lambda _, changed: {WINDOWS: changed}, mode="update")
-    return StreamJob(posts.sparkSession, writer)
+    return StreamJob(posts.sparkSession, output).updates_into(windows, WINDOWS)
 
 
-def _medians(histograms: DataFrame) -> DataFrame:
-    return histograms.rollup("lang").agg(
+def _publish_medians(_: Store, histograms: DataFrame) -> dict[Table, DataFrame]:
+    medians = histograms.rollup("lang").agg(
         F.when(F.grouping("lang") == 1, "all").otherwise("lang").alias("grain"),
         F.sum(FREQ).alias("posts"),
         median("unique_words").alias("median_unique_words"),
     )
+    return {MEDIANS: medians}

@@ -20,7 +20,7 @@ from wordtide.sources.text_files import number_by_arrival, with_position
 from wordtide.storage.scratch import materialize
 from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
 from wordtide.streaming.feed import MAX_DISORDER, once_per_post, post_lengths
-from wordtide.streaming.job import StreamJob, into_store
+from wordtide.streaming.job import StreamJob
 
 LINE_SERIES = AppendedTable("series", "file_path STRING, line_no BIGINT, running_median DOUBLE")
 LINE_HISTOGRAM = Table("histogram", "unique_words BIGINT, freq BIGINT")
@@ -45,13 +45,13 @@ def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame |
             LINE_HISTOGRAM: add_up(history.unionByName(histogram(posts, "unique_words"))),
         }
 
-    return StreamJob(lines.sparkSession, into_store(lines, output, extend))
+    return StreamJob(lines.sparkSession, output).into_store(lines, extend)
 
 
 def emit_running_medians_by_user(posts: DataFrame, output: str, disorder: timedelta = MAX_DISORDER) -> StreamJob:
     """Append to ``USER_SERIES`` each author's running median, in arrival order. Histories never expire."""
     lengths = post_lengths(posts.where(F.col("user_id").isNotNull()), "user_id", "received_at")
-    return StreamJob(posts.sparkSession, into_store(once_per_post(lengths, disorder), output, _extend_by_user))
+    return StreamJob(posts.sparkSession, output).into_store(once_per_post(lengths, disorder), _extend_by_user)
 
 
 def _extend_by_user(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:

@@ -9,7 +9,7 @@ from wordtide.functions import rules
 from wordtide.functions.text import unique_word_total
 from wordtide.sources.tables import SCHEMAS
 from wordtide.streaming.feed import MAX_DISORDER, once_per_post
-from wordtide.streaming.job import StreamJob, into_parquet, read_parquet_sink
+from wordtide.streaming.job import StreamJob, read_parquet_sink
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -24,10 +24,10 @@ def route_posts(
     """Append each post once: unchanged to the Parquet table ``CLEAN``, or with its status to ``QUARANTINE``."""
     checked = posts.withColumn("status", rules.status("post_text", max_unique_words))
     is_ok = F.col("status") == rules.OK
-    return StreamJob(
-        posts.sparkSession,
-        into_parquet(once_per_post(checked.where(is_ok).drop("status"), disorder), output, CLEAN),
-        into_parquet(once_per_post(checked.where(~is_ok), disorder), output, QUARANTINE),
+    return (
+        StreamJob(posts.sparkSession, output)
+        .into_parquet(once_per_post(checked.where(is_ok).drop("status"), disorder), CLEAN)
+        .into_parquet(once_per_post(checked.where(~is_ok), disorder), QUARANTINE)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.tokens import count_words, highest_counts, tokenize
 from wordtide.storage.store import AppendedTable, MergedTable
 from wordtide.streaming.feed import MAX_DISORDER, is_timely, once_per_post, posting_time_disorder
-from wordtide.streaming.job import StreamJob, into_parquet, into_store
+from wordtide.streaming.job import StreamJob
 
 WORD_COUNTS = MergedTable("word_counts", "word STRING, cnt BIGINT", highest_counts)
 # A past hour gets no more updates, so rewriting this table gains little and is done seldom.
@@ -25,9 +25,7 @@ SET_ASIDE = "set_aside"
 
 def count_words_live(lines: DataFrame, output: str) -> StreamJob:
     """Keep ``WORD_COUNTS`` current with a stream of text lines."""
-    counts = count_words(tokenize(lines, "line"))
-    writer = into_store(counts, output, lambda _, changed: {WORD_COUNTS: changed}, mode="update")
-    return StreamJob(lines.sparkSession, writer)
+    return StreamJob(lines.sparkSession, output).updates_into(count_words(tokenize(lines, "line")), WORD_COUNTS)
 
 
 def count_words_hourly(
@@ -42,11 +40,8 @@ def count_words_hourly(
     timely = once_per_post(timely, posting_time_disorder(tolerance, disorder), clock="posted_at")
     tokens = tokenize(timely.withColumn("hour", F.window("posted_at", "1 hour")), "post_text", keep=["hour"])
     counts = count_words(tokens, within=["hour"]).withColumn("hour_start", F.col("hour.start"))
-    return StreamJob(
-        posts.sparkSession,
-        into_store(counts, output, lambda _, changed: {HOURLY_COUNTS: changed}, mode="update"),
-        into_parquet(once_per_post(posts.where(~is_timely(tolerance)), disorder), output, SET_ASIDE),
-    )
+    untimely = once_per_post(posts.where(~is_timely(tolerance)), disorder)
+    return StreamJob(posts.sparkSession, output).updates_into(counts, HOURLY_COUNTS).into_parquet(untimely, SET_ASIDE)
 
 
 def announce_new_words(posts: DataFrame, output: str) -> StreamJob:
@@ -59,5 +54,4 @@ def announce_new_words(posts: DataFrame, output: str) -> StreamJob:
     tokens = tokenize(posts, "post_text", keep=[this_batch.alias("batch"), "received_at", "post_id"])
     touched = tokens.groupBy("word").agg(F.min(F.struct("batch", "received_at", "post_id")).alias("first_use"))
     new = touched.where(F.col("first_use.batch") == this_batch).select("word", "first_use.*")
-    writer = into_store(new, output, lambda _, words: {NEW_WORDS: words}, mode="update")
-    return StreamJob(posts.sparkSession, writer)
+    return StreamJob(posts.sparkSession, output).updates_into(new, NEW_WORDS)
