@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from wordtide.session import open_session
-from wordtide.settings import BROADCAST_BYTES, ROWS_PER_BLOCK, overridden
+from wordtide.settings import overridden
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -44,11 +44,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make a small input take the paths of a huge one: many blocks, and no table small enough to broadcast."""
-    configure(ROWS_PER_BLOCK.key, 150)
-    configure(BROADCAST_BYTES.key, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with overridden(spark, samples.AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

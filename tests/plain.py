@@ -4,8 +4,9 @@ import gzip
 import re
 import statistics
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping
+from itertools import combinations
 from typing import NamedTuple
 
 from tests.samples import read_rows
@@ -69,6 +70,10 @@ def lines_of(files: Mapping[str, bytes]) -> list[Line]:
     return lines
 
 
+def texts(lines: Iterable[Line]) -> list[str]:
+    return [line.text for line in lines]
+
+
 def stored_files(data_dir: str) -> dict[str, bytes]:
     return {row["file_path"]: row["file_bytes"] for row in read_rows(data_dir, "post_files")}
 
@@ -90,3 +95,21 @@ def components[Node: Hashable](edges: Iterable[tuple[Node, Node]]) -> dict[Node,
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def repeated_pairs[Item: Hashable](baskets: Iterable[Iterable[Item]]) -> list[tuple[Item, Item]]:
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
+    return [pair for pair, count in pairs.items() if count > 1]
+
+
+def page_rank[Node: Hashable](edges: Iterable[tuple[Node, Node]], iterations: int) -> list[tuple[Node, int, float]]:
+    neighbours = defaultdict(set)
+    for one, other in edges:
+        if one != other:
+            neighbours[one].add(other)
+            neighbours[other].add(one)
+    scores = dict.fromkeys(neighbours, 1.0)
+    for _ in range(iterations):
+        shares = {node: score / len(neighbours[node]) for node, score in scores.items()}
+        scores = {node: 0.15 + 0.85 * sum(shares[other] for other in neighbours[node]) for node in scores}
+    return [(node, len(neighbours[node]), score) for node, score in scores.items()]

@@ -10,8 +10,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wordtide.settings import BROADCAST_BYTES, ROWS_PER_BLOCK
 from wordtide.sources.tables import SCHEMAS
 
+# These make a small input take the paths of a huge one: many blocks, and no table small enough to broadcast.
+AS_IF_LARGE = {ROWS_PER_BLOCK.key: 150, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 START = datetime(2024, 2, 27, 22, tzinfo=UTC)
 MICROSECOND, MINUTE, HOUR, DAY = (timedelta(**{unit: 1}) for unit in ("microseconds", "minutes", "hours", "days"))
 

@@ -6,10 +6,9 @@ from unittest.mock import patch
 
 import pytest
 
-from tests import plain
 from tests.comparing import assert_rows
-from tests.samples import DAY, MINUTE, START, arrow_table, distinct_words, post, read_rows, write_files
-from wordtide.incremental import changes, medians, queries, word_counts
+from tests.samples import DAY, MINUTE, START, arrow_table, distinct_words, post, write_files
+from wordtide.incremental import changes, medians, word_counts
 from wordtide.storage.filesystem import SharedPath
 from wordtide.storage.store import Store
 
@@ -36,16 +35,6 @@ def notices_frame(spark, *notices):
     return spark.createDataFrame(arrow_table("post_changes", rows))
 
 
-def test_word_count_upsert_equals_a_count_of_all_files(spark, tables):
-    expected = {}
-    for file in sorted(read_rows(tables, "post_files"), key=lambda file: file["landed_at"]):
-        lines = plain.lines_of({file["file_path"]: file["file_bytes"]})
-        for word, count in plain.word_counts(line.text for line in lines).items():
-            _, total, files, _ = expected.get(word, (word, 0, 0, None))
-            expected[word] = (word, total + count, files + 1, file["landed_at"])
-    assert_rows(queries.word_count_upsert(spark, tables), expected.values())
-
-
 def test_a_loaded_file_is_not_read_again(spark, tmp_path, store):
     def offer(*paths, **options):
         listing = spark.createDataFrame([(path, START) for path in paths], "file_path STRING, landed_at TIMESTAMP")

@@ -1,8 +1,7 @@
 """Skew-proof joins, and the graph computations that are built on them."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import pytest
 
@@ -12,28 +11,9 @@ from wordtide.operators.centrality import page_rank
 from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components, find_roots
 from wordtide.operators.lookup import lookup, prefilter
-from wordtide.plans import queries
 from wordtide.settings import BROADCAST_BYTES
 
 
-def repeated_pairs(baskets):
-    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
-    return [pair for pair, count in pairs.items() if count > 1]
-
-
-def plain_page_rank(edges, iterations):
-    neighbours = defaultdict(set)
-    for one, other in edges:
-        if one != other:
-            neighbours[one].add(other)
-            neighbours[other].add(one)
-    scores = dict.fromkeys(neighbours, 1.0)
-    for _ in range(iterations):
-        shares = {node: score / len(neighbours[node]) for node, score in scores.items()}
-        scores = {node: 0.15 + 0.85 * sum(shares[other] for other in neighbours[node]) for node in scores}
-    return [(node, len(neighbours[node]), score) for node, score in scores.items()]
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_broadcasts_only_below_the_size_limit(spark, configure, how, limit, join):
@@ -72,25 +52,10 @@ def test_repeat_links_connect_what_all_repeated_pairs_would(spark, seed):
     baskets = [rng.sample(range(1, 400), rng.choice([1, 2, 3, 3, 40])) + [0] * rng.randrange(2) for _ in range(40)]
     baskets += [[500, 501, 502]] * 3 + [[600, 601], [600, 601, 602], []]
     links = repeat_links(spark.createDataFrame([(basket,) for basket in baskets], "items ARRAY<INT>"), "items")
-    assert plain.components(tuples(links)) == plain.components(repeated_pairs(baskets))
+    assert plain.components(tuples(links)) == plain.components(plain.repeated_pairs(baskets))
 
 
 def test_page_rank_with_a_hub_that_touches_most_edges(spark):
     edges = [(0, node) for node in range(1, 300)] + list(pairwise(range(290, 320)))
     scores = page_rank(spark.createDataFrame(edges, "low BIGINT, high BIGINT"), iterations=6, damping=0.85)
-    assert_rows(scores, plain_page_rank(edges, iterations=6))
-
-
-def test_keyword_rank(spark, tables):
-    edges = [pair for text in plain.stored_texts(tables) for pair in pairwise(plain.words(text))]
-    assert_rows(queries.keyword_rank(spark, tables), plain_page_rank(edges, iterations=20))
-
-
-def test_hashtag_groups(spark, tables):
-    baskets = list(map(plain.hashtags, plain.stored_texts(tables)))
-    counts, roots = Counter(tag for basket in baskets for tag in basket), plain.components(repeated_pairs(baskets))
-    groups = defaultdict(Counter)
-    for tag, count in counts.items():
-        groups[roots.get(tag, tag)][tag] = count
-    expected = [(*tag, root, len(group), group.total()) for root, group in groups.items() for tag in group.items()]
-    assert_rows(queries.hashtag_groups(spark, tables), expected)
+    assert_rows(scores, plain.page_rank(edges, iterations=6))

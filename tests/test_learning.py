@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,22 +50,6 @@ def naive_bayes_scores(posts):
     }
 
 
-def plain_descriptions(texts, contexts, window, min_sightings):
-    counts = plain.word_counts(texts)
-    weights = {word: counts[word] ** 0.75 for word in sorted(counts, key=lambda w: (-counts[w], w))[:contexts]}
-    seen = defaultdict(Counter)
-    for words in map(plain.words, texts):
-        for place, word in enumerate(words):
-            nearby = words[max(0, place - window) : place] + words[place + 1 : place + 1 + window]
-            seen[word].update(other for other in nearby if other in weights)
-    shares = np.array(list(weights.values())) / sum(weights.values())
-    return {
-        word: np.log(np.maximum(np.array([near[other] for other in weights]) / near.total() / shares, 1))
-        for word, near in seen.items()
-        if near.total() >= min_sightings
-    }
-
-
 def test_suggested_hashtags_are_the_likeliest(spark, tables):
     expected = naive_bayes_scores(plain.stored_posts(tables))
     found = tuples(queries.suggest_hashtags(spark, tables))
@@ -124,21 +108,6 @@ def test_similar_words_share_the_terms_theme_and_are_not_yet_tracked(spark, them
     assert all(row.word[:3] == row.term[:3] and row.word not in tracked for row in rows)
 
 
-def test_similar_words_equal_a_comparison_of_all_pairs(spark, tables):
-    described = plain_descriptions(plain.stored_texts(tables), contexts=2048, window=2, min_sightings=20)
-    unit = {word: vector / np.linalg.norm(vector) for word, vector in described.items()}
-    terms = {row["term_id"]: row["term"] for row in read_rows(tables, "tracked_terms")}
-    candidates = unit.keys() - terms.values()
-    expected = []
-    for term_id, term in terms.items():
-        cosines = {word: float(unit[word] @ unit[term]) for word in candidates if term in unit}
-        closest = sorted(filter(cosines.get, cosines), key=lambda word: (-cosines[word], word))[:10]
-        expected += [(term_id, term, rank, word, cosines[word]) for rank, word in enumerate(closest, start=1)]
-    assert_rows(queries.similar_words(spark, tables), expected)
-
-
-@pytest.mark.parametrize(
-    "query", [queries.suggest_hashtags, queries.automated_author_score, queries.post_topics, queries.similar_words]
-)
+@pytest.mark.parametrize("query", [queries.suggest_hashtags, queries.automated_author_score, queries.post_topics])
 def test_nothing_is_learned_from_nothing(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []

@@ -1,8 +1,6 @@
 """The report jobs: what they return, what they write, and how they fail and recover."""
 
 import re
-import statistics
-from itertools import groupby
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +9,7 @@ from tests import plain
 from tests.comparing import assert_rows, tuples, written_lines
 from tests.samples import ODD_FILES, ODD_TEXTS, distinct_words, write_files
 from wordtide.errors import InputError, RuleViolation
-from wordtide.reports import per_folder, queries
+from wordtide.reports import per_folder
 from wordtide.reports.job import load_token_table, write_reports, write_reports_from_tokens
 from wordtide.reports.merge import merge_word_count_reports
 from wordtide.reports.per_file import run_strictly_per_file
@@ -26,90 +24,11 @@ cold water is not just for cold people. on how #openwater is being taught for fr
 """
 
 
-def texts(lines):
-    return [line.text for line in lines]
-
-
-def both_reports(lines):
-    reports = {"word_count": plain.word_count_report, "running_median": plain.median_report}
-    return [(name, *line) for name, report in reports.items() for line in enumerate(report(texts(lines)), start=1)]
-
-
-def medians_by_id(lines):
-    posts = [line for line in lines if plain.words(line.text)]
-    medians = plain.running_medians(plain.unique_words(line.text) for line in posts)
-    return {line.id: median for line, median in zip(posts, medians, strict=True)}
-
-
-def strict_summary(path, content):
-    lines = plain.lines_of({path: content})
-    if not lines:
-        return (path, "empty", None, None, None, None, None)
-    for fault in ("non_ascii", "out_of_range"):
-        if offenders := [line.line_no for line in lines if plain.status(line.text) == fault]:
-            return (path, fault, offenders[0], None, None, None, None)
-    counts, lengths = plain.word_counts(texts(lines)), list(filter(None, map(plain.unique_words, texts(lines))))
-    median = float(statistics.median(lengths)) if lengths else None
-    return (path, "ok", None, len(lengths), counts.total(), len(counts), median)
-
-
-@pytest.fixture
-def lines(tables):
-    return plain.lines_of(plain.stored_files(tables))
-
-
 @pytest.fixture
 def outputs(tmp_path):
     return tmp_path / "counts", tmp_path / "medians"
 
 
-class TestQueriesAgainstBruteForce:
-    def test_post_file_reports(self, spark, tables, lines):
-        assert_rows(queries.post_file_reports(spark, tables), both_reports(lines))
-
-    def test_word_count_report(self, spark, tables, lines):
-        counts = sorted(plain.word_counts(texts(lines)).items())
-        report = enumerate(plain.word_count_report(texts(lines)), start=1)
-        expected = [(*count, *line) for count, line in zip(counts, report, strict=True)]
-        assert_rows(queries.word_count_report(spark, tables), expected)
-
-    def test_word_count_report_ascii_folded(self, spark, tables, lines):
-        counts = sorted(plain.word_counts(texts(lines)).items())
-        report = enumerate(plain.word_count_report(texts(lines), plain.fold), start=1)
-        expected = [(word, plain.fold(word), cnt, *line) for (word, cnt), line in zip(counts, report, strict=True)]
-        assert_rows(queries.word_count_report_ascii_folded(spark, tables), expected)
-
-    def test_running_median_report(self, spark, tables, lines):
-        report = enumerate(plain.median_report(texts(lines)), start=1)
-        expected = [(line_id, *line) for line_id, line in zip(medians_by_id(lines), report, strict=True)]
-        assert_rows(queries.running_median_report(spark, tables), expected)
-
-    def test_number_lines(self, spark, tables, lines):
-        assert_rows(queries.number_lines(spark, tables), lines)
-
-    def test_load_token_table(self, spark, tables, lines):
-        expected = [(line.id, word) for line in lines for word in plain.words(line.text)]
-        assert_rows(queries.load_token_table(spark, tables), expected)
-
-    def test_strict_run_per_file(self, spark, tables):
-        expected = [strict_summary(*file) for file in plain.stored_files(tables).items()]
-        assert_rows(queries.strict_run_per_file(spark, tables), expected)
-
-    def test_reports_with_quarantine(self, spark, tables, lines):
-        medians = medians_by_id(line for line in lines if plain.status(line.text) == "ok")
-        posts = [line for line in lines if plain.words(line.text)]
-        expected = [(line.id, plain.status(line.text), medians.get(line.id)) for line in posts]
-        assert_rows(queries.reports_with_quarantine(spark, tables), expected)
-
-    def test_reports_per_folder(self, spark, tables, lines):
-        def top_folder(line):
-            return line.file_path.partition("/")[0] if "/" in line.file_path else ""
-
-        folders = groupby(sorted(lines, key=top_folder), key=top_folder)
-        expected = [(folder, *row) for folder, members in folders for row in both_reports(list(members))]
-        assert_rows(queries.reports_per_folder(spark, tables), expected)
-
-
 class TestMainJob:
     def test_the_layout_of_both_reports(self, spark, tmp_path, outputs):
         write_reports(spark, write_files(tmp_path / "in", {"posts.txt": EXAMPLE}), *map(str, outputs))
@@ -131,8 +50,8 @@ class TestMainJob:
         files = plain.stored_files(odd_tables)
         write_reports(spark, write_files(tmp_path / "in", files), *map(str, outputs))
         assert all(len(list(output.glob("part-*"))) > 3 for output in outputs)
-        assert written_lines(outputs[0]) == plain.word_count_report(texts(plain.lines_of(files)))
-        assert written_lines(outputs[1]) == plain.median_report(texts(plain.lines_of(files)))
+        assert written_lines(outputs[0]) == plain.word_count_report(plain.texts(plain.lines_of(files)))
+        assert written_lines(outputs[1]) == plain.median_report(plain.texts(plain.lines_of(files)))
 
     def test_a_rerun_on_blank_lines_leaves_two_empty_reports(self, spark, tmp_path, outputs):
         for content in (EXAMPLE, b"\n \n"):
@@ -180,8 +99,8 @@ def test_rejected_lines_go_to_the_quarantine_and_not_into_the_reports(spark, tmp
     write_reports_with_quarantine(spark, source, str(output))
     lines = plain.lines_of(ODD_FILES)
     accepted = [line for line in lines if plain.status(line.text) == "ok"]
-    assert written_lines(output / "word_count") == plain.word_count_report(texts(accepted))
-    assert written_lines(output / "running_median") == plain.median_report(texts(accepted))
+    assert written_lines(output / "word_count") == plain.word_count_report(plain.texts(accepted))
+    assert written_lines(output / "running_median") == plain.median_report(plain.texts(accepted))
     expected = [
         (f"file:{source}/{line.file_path}", line.line_no, line.id, plain.status(line.text), line.text)
         for line in lines

@@ -9,6 +9,7 @@ from tests.comparing import final_plan
 from wordtide.operators.histograms import add_up
 from wordtide.operators.lookup import prefilter
 from wordtide.plans import queries, series, threads, word_counts
+from wordtide.settings import ROWS_PER_BLOCK
 from wordtide.sources.replay import in_loads
 from wordtide.sources.tables import POST_ARRIVAL, read_posts
 from wordtide.storage.scratch import materialize
@@ -47,7 +48,7 @@ def lopsided_posts(spark):
     ],
 )
 def test_a_hot_key_is_spread_over_many_tasks(lopsided_posts, configure, plan):
-    configure("spark.wordtide.rowsPerBlock", 1500)
+    configure(ROWS_PER_BLOCK.key, 1500)
     result = plan(lopsided_posts).withColumn("task", F.spark_partition_id()).toArrow()
     assert result.num_rows == 12_000
     assert max(result["task"].value_counts().field("counts").to_pylist()) < 2000
@@ -64,7 +65,8 @@ def test_a_hot_key_is_spread_over_many_tasks(lopsided_posts, configure, plan):
         queries.moving_median_last_posts,
     ],
 )
-def test_texts_are_read_and_split_once_and_never_gathered(spark, medium_tables, query):
+def test_texts_are_read_and_split_once_and_never_gathered(spark, configure, medium_tables, query):
+    configure(ROWS_PER_BLOCK.key, 500)
     plan = final_plan(query(spark, medium_tables))
     assert plan.count("FileScan") == 1
     assert plan.count("regexp_extract_all") == 1

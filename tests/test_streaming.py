@@ -1,4 +1,4 @@
-"""Streams equal their batch counterparts, and survive stops at the worst moments."""
+"""Streams survive stops at the worst moments, and copies that span batches."""
 
 import os
 from datetime import date
@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import plain
 from tests.comparing import assert_rows
-from tests.samples import DAY, HOUR, MICROSECOND, START, arrow_table, post, read_rows, write_files
+from tests.samples import DAY, HOUR, MICROSECOND, START, arrow_table, post, write_files
 from wordtide.sources.live import watch_lines, watch_posts
 from wordtide.storage.store import Store
-from wordtide.streaming import hashtags, medians, queries, series, validation, word_counts
+from wordtide.streaming import hashtags, medians, series, validation, word_counts
 
 
 class Feed:
@@ -50,20 +49,6 @@ def crash(job, moment):
         job.catch_up()
 
 
-def test_streamed_word_counts_equal_a_count_of_all_files(spark, tables):
-    expected = plain.word_counts(line.text for line in plain.lines_of(plain.stored_files(tables)))
-    assert_rows(queries.stream_word_count(spark, tables), expected.items())
-
-
-def test_streamed_running_medians_follow_the_landing_order(spark, tables):
-    landed = {file["file_path"]: file["landed_at"] for file in read_rows(tables, "post_files")}
-    lines = [line for line in plain.lines_of(plain.stored_files(tables)) if plain.words(line.text)]
-    lines.sort(key=lambda line: landed[line.file_path])
-    running = plain.running_medians(plain.unique_words(line.text) for line in lines)
-    expected = [(line.file_path, line.line_no, median) for line, median in zip(lines, running, strict=True)]
-    assert_rows(queries.stream_running_median(spark, tables), expected)
-
-
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_a_replayed_batch_of_files_counts_once(spark, tmp_path, moment):
     def job():

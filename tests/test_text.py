@@ -10,8 +10,8 @@ from tests import plain
 from tests.comparing import assert_rows
 from tests.samples import ODD_TEXTS, distinct_words
 from wordtide.functions import rules, text
+from wordtide.functions.folding import ascii_fold
 from wordtide.operators.tokens import tally
-from wordtide.plans import queries
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,11 @@ def test_splitting_agrees_with_brute_force(spark, texts, expression, brute_force
     assert [found or [] for found in evaluate(spark, expression, texts)] == list(map(brute_force, texts))
 
 
+def test_marked_words_need_a_character_after_their_mark(spark):
+    cases = ["# ## @ @a a#b \xa0#c http:// https:// xhttp://y\x0bhttps://z http://#"]
+    assert evaluate(spark, text.marked_words, cases) == [["##", "@a", "https://z", "http://#"]]
+
+
 def test_unique_word_total(spark, texts):
     assert evaluate(spark, text.unique_word_total, texts) == list(map(plain.unique_words, texts))
 
@@ -74,12 +79,6 @@ def test_the_shortest_text_over_a_limit_is_caught(spark):
     assert evaluate(spark, lambda value: rules.is_out_of_range(value, 2), ["a b c", "a b a"]) == [True, False]
 
 
-def test_folding_the_vocabulary_equals_folding_the_texts(spark, tables):
-    expected = plain.word_counts(plain.fold(value or "") for value in plain.stored_texts(tables))
-    assert_rows(queries.word_count_after_ascii_fold(spark, tables), expected.items())
-
-
-def test_words_that_fold_alike_can_stay_apart(spark, tables):
-    counts = plain.word_counts(plain.stored_texts(tables))
-    expected = [(word, plain.fold(word), count) for word, count in counts.items()]
-    assert_rows(queries.word_count_ascii_folded(spark, tables), expected)
+def test_folding_drops_what_has_no_ascii_form(spark):
+    cases = {"caf\xe9 \ufb01n": "cafe fin", "cafe\u0301": "cafe", "a\xa0b": "a b", "\u4e2d": "", "A.": "A.", None: None}
+    assert evaluate(spark, ascii_fold, cases) == list(cases.values())

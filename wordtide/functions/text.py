@@ -43,6 +43,11 @@ def hashtags(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"#(?<!\S#)\S+"), 0)
 
 
+def marked_words(text: Column | str) -> Column:
+    """Return the hashtags, mentions and links of a text, without splitting the rest of it."""
+    return F.regexp_extract_all(text, F.lit(r"(?<!\S)(?:[#@]|https?://)\S+"), 0)
+
+
 def is_hashtag(word: Column) -> Column:
     """Tell whether a word starts with # and has at least one more character."""
     return _continues(word, "#")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.concurrency import side_by_side
-from wordtide.functions.text import WORD_KINDS, has_words, word_kind, words
+from wordtide.functions.text import WORD_KINDS, has_words, marked_words, word_kind, words
 from wordtide.storage.scratch import materialize
 
 REGULARIZATION = 0.02
@@ -21,10 +21,16 @@ def author_statistics(posts: DataFrame) -> DataFrame:
     The features are the usual length of a post and its spread, the share of repeated words, and for links,
     hashtags and mentions their share of all words and the share of posts that have one.
     """
-    split = posts.where(F.col("user_id").isNotNull() & has_words("post_text")).withColumn("all", words("post_text"))
-    split = split.withColumn("kinds", F.transform("all", word_kind))
-    of_kinds = ((F.size("kinds") - F.size(F.array_remove("kinds", kind))).alias(kind) for kind in WORD_KINDS)
-    measures = (F.size("all").alias("words"), F.size(F.array_distinct("all")).alias("unique_words"), *of_kinds)
+    split = posts.where(F.col("user_id").isNotNull() & has_words("post_text")).withColumns(
+        {"word_list": words("post_text"), "kinds": F.transform(marked_words("post_text"), word_kind)}
+    )
+    per_post = split.select(
+        "post_id",
+        "user_id",
+        F.size("word_list").alias("words"),
+        F.size(F.array_distinct("word_list")).alias("unique_words"),
+        *((F.size("kinds") - F.size(F.array_remove("kinds", kind))).alias(kind) for kind in WORD_KINDS),
+    )
     features = F.array(
         F.avg(F.log("unique_words")),
         F.stddev_pop(F.log("unique_words")),
@@ -32,8 +38,7 @@ def author_statistics(posts: DataFrame) -> DataFrame:
         *(F.sum(kind) / F.sum("words") for kind in WORD_KINDS),
         *(F.avg(F.signum(kind)) for kind in WORD_KINDS),
     )
-    per_post = split.select("post_id", "user_id", *measures).dropDuplicates(["post_id"])
-    return per_post.groupBy("user_id").agg(F.count("*").alias("posts"), features.alias("features"))
+    return per_post.distinct().groupBy("user_id").agg(F.count("*").alias("posts"), features.alias("features"))
 
 
 def score_authors(posts: DataFrame, authors: DataFrame, folds: int = 4) -> DataFrame:

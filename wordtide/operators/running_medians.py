@@ -95,8 +95,8 @@ def running_median_by_step(rows: DataFrame, value: str, ordering: Ordering, freq
     A row counts once, or as often as its column ``freq`` says. Each key's rows are reduced to a histogram
     before the shuffle, so a key may hold any share of them.
     """
-    is_reading = F.col(EMIT)
-    steps = rows.withColumn(EMIT, F.explode(F.lit([False, True])))
+    is_reading = F.col("_reads")
+    steps = rows.withColumn("_reads", F.explode(F.lit([False, True])))
     weight = F.when(is_reading, 0).otherwise(F.col(freq) if freq else 1)
     events = _events(steps, F.when(is_reading, 0).otherwise(F.col(value)), weight, is_reading)
     events = events.groupBy(*ordering.keys, VALUE, EMIT).agg(F.sum(WEIGHT).alias(WEIGHT))

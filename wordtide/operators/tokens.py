@@ -46,6 +46,14 @@ def highest_counts(counts: DataFrame, count: str = "cnt") -> DataFrame:
     return counts.groupBy(*counts.drop(count).columns).agg(F.max(count).alias(count))
 
 
+def column_widths() -> list[Column]:
+    """Aggregate word counts to the longest word's code points and the largest count's digits, or to zeros."""
+    return [
+        F.zeroifnull(F.max(F.length("word"))).cast("long").alias("word_width"),
+        F.zeroifnull(F.length(F.max("cnt").cast("string"))).cast("long").alias("count_width"),
+    ]
+
+
 def count_unique_words(tokens: DataFrame, record_id: str = "id") -> DataFrame:
     """Return ``unique_words`` for each record, wherever in the table its tokens lie."""
     return tokens.groupBy(record_id).agg(F.count_distinct("word").alias("unique_words"))

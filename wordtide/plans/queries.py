@@ -15,7 +15,7 @@ from wordtide.plans import (
     vocabulary,
     word_counts,
 )
-from wordtide.sources.tables import read_posts, read_table
+from wordtide.sources.tables import read_posts, read_table, spread
 from wordtide.storage.scratch import scratch_folder
 from wordtide.storage.store import Store
 
@@ -151,7 +151,7 @@ def running_median_by_reply_thread(spark: SparkSession, data_dir: str) -> DataFr
 
 def running_median_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the running median over the lines of stored documents."""
-    return series.running_median_document_lines(read_table(spark, data_dir, "documents"))
+    return series.running_median_document_lines(spread(read_table(spark, data_dir, "documents"), "doc_id"))
 
 
 def running_median_of_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,41 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import has_words, unique_word_total, word_total
+from wordtide.functions.text import has_words, word_total, words
 from wordtide.operators.centrality import page_rank
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
-from wordtide.operators.tokens import tokenize
+from wordtide.operators.tokens import column_widths, tokenize
 from wordtide.plans.word_counts import adjacent_words, word_count
-from wordtide.reports.layout import column_widths
 from wordtide.storage.scratch import materialize
 
 
 def corpus_summary(posts: DataFrame) -> DataFrame:
-    """Size up a feed in one row, including the column widths and value range that its reports will need."""
-    copies = posts.groupBy("post_id", unique_word_total("post_text").alias("unique_words")).count()
-    of_posts = copies.agg(
-        F.sum("count").alias("input_rows"),
-        F.count("*").alias("posts"),
-        F.count_if(F.col("unique_words") == 0).alias("blank_posts"),
-        F.max("unique_words").alias("max_unique_words"),
-    )
-    of_words = word_count(posts).agg(
-        F.sum("cnt").alias("words"),
-        F.count("*").alias("vocabulary"),
-        F.max(F.length("word")).alias("word_width"),
-        F.length(F.max("cnt").cast("string")).alias("count_width"),
+    """Size up a feed in one row, including the column widths and value range that its reports will need.
+
+    One pass serves both posts and words: a post is counted along with its first word, or with a null word.
+    """
+    split = posts.groupBy("post_id").agg(F.count("*").alias("copies"), words(F.first("post_text")).alias("words"))
+    split = split.withColumn("unique_words", F.array_size(F.array_distinct("words")))
+    opens_post = F.zeroifnull("place") == 0
+    per_word = (
+        split.select("copies", "unique_words", F.posexplode_outer("words").alias("place", "word"))
+        .groupBy("word")
+        .agg(
+            F.count("word").alias("cnt"),
+            F.count_if(opens_post).alias("posts"),
+            F.sum(F.when(opens_post, F.col("copies"))).alias("input_rows"),
+            F.max("unique_words").cast("long").alias("unique_words"),
+        )
     )
-    figures = ["input_rows", "posts", "blank_posts", *of_words.columns, "max_unique_words"]
-    return of_posts.unionByName(of_words, allowMissingColumns=True).agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures)
+    return per_word.agg(
+        F.zeroifnull(F.sum("input_rows")).alias("input_rows"),
+        F.zeroifnull(F.sum("posts")).alias("posts"),
+        F.zeroifnull(F.sum(F.when(F.isnull("word"), F.col("posts")))).alias("blank_posts"),
+        F.zeroifnull(F.sum("cnt")).alias("words"),
+        F.count("word").alias("vocabulary"),
+        *column_widths(),
+        F.zeroifnull(F.max("unique_words")).alias("max_unique_words"),
     )
 
 
 def report_widths(posts: DataFrame) -> DataFrame:
     """Return ``wl``, the longest word's code points, and ``cl``, the digits of the largest count."""
-    widths = column_widths(word_count(posts))
-    return widths.selectExpr("BIGINT(word_width) AS wl", "BIGINT(count_width) AS cl")
+    return word_count(posts).agg(*column_widths()).toDF("wl", "cl")
 
 
 def vocabulary_growth(posts: DataFrame) -> DataFrame:

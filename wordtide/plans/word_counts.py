@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.folding import ascii_fold
-from wordtide.functions.text import adjacent_pairs, content_form, has_words, word_kind, words
+from wordtide.functions.text import adjacent_pairs, content_form, marked_words, word_kind, words
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.running_totals import running_totals
-from wordtide.operators.tokens import add_up_counts, count_words, tokenize
+from wordtide.operators.tokens import add_up_counts, count_words, tally, tokenize
 from wordtide.plans.posts import dated, texts, tokens, word_uses
-from wordtide.storage.scratch import materialize
+from wordtide.storage.scratch import checkpoint, materialize
 
 
 def word_count(posts: DataFrame) -> DataFrame:
@@ -87,8 +87,9 @@ def top_words_by_day(posts: DataFrame, size: int = 20) -> DataFrame:
 
 def top_hashtags_mentions_links(posts: DataFrame, size: int = 100) -> DataFrame:
     """Rank the ``size`` most posted words of each kind, with their share of all words of that kind."""
-    marked = tokens(posts).withColumn("kind", word_kind(F.col("word"))).where(F.col("kind").isNotNull())
-    counts = materialize(count_words(marked, within=["kind"]))
+    marked = posts.select("post_id", marked_words("post_text").alias("words")).dropDuplicates(["post_id"])
+    counts = count_words(marked.select(F.explode("words").alias("word")))
+    counts = materialize(counts.withColumn("kind", word_kind(F.col("word"))))
     # One row for each of the three kinds.
     totals = F.broadcast(counts.groupBy("kind").agg(F.sum("cnt").alias("kind_cnt")))
     return (
@@ -108,27 +109,32 @@ def trending_words(posts: DataFrame, size: int = 10, smoothing: int = 10) -> Dat
     uses = texts(dated(posts), "post_date").select("post_date", word)
     daily = uses.groupBy("post_date", "word").agg(F.count("*").alias("posts"))
     day_before = Window.partitionBy("word").orderBy(F.unix_date("post_date")).rangeBetween(-1, -1)
-    rising = (
-        daily.withColumn("previous_posts", F.coalesce(F.sum("posts").over(day_before), F.lit(0)))
-        .withColumn("growth", (F.col("posts") + smoothing) / (F.col("previous_posts") + smoothing))
-        .where("growth > 1")
-    )
-    comparable = dated(posts).where(has_words("post_text")).select(F.date_add("post_date", 1).alias("post_date"))
+    compared = daily.withColumn("previous_posts", F.zeroifnull(F.sum("posts").over(day_before)))
+    compared = compared.withColumn("growth", (F.col("posts") + smoothing) / (F.col("previous_posts") + smoothing))
+    leaders = checkpoint(top_per_group(compared, ["post_date"], "growth", "word", size, "word_rank"))
+    days_after_posts = leaders.select(F.date_add("post_date", 1).alias("post_date"))
     return (
-        top_per_group(rising, ["post_date"], "growth", "word", size, "word_rank")
-        .join(comparable.distinct(), "post_date")
+        leaders.where("growth > 1")
+        .join(days_after_posts, "post_date", "semi")
         .select("post_date", "word_rank", "word", "posts", "previous_posts", "growth")
     )
 
 
 def tracked_term_counts(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Count each term's occurrences and posts from ``active_from`` up to ``active_until``; null is open."""
-    timed = tokens(posts.where(F.col("posted_at").isNotNull()), "posted_at")
-    periods = terms.select("term_id", F.col("term").alias("word"), "active_from", "active_until")
-    hits = lookup(timed, periods, ["word"], spread_by=["post_id"]).where(
-        "(active_from IS NULL OR active_from <= posted_at) AND (active_until IS NULL OR posted_at < active_until)"
+    """Count each term's occurrences and posts from ``active_from`` up to ``active_until``; null is open.
+
+    Copies of a post are dropped among the hits, so no text is shuffled.
+    """
+    timed = posts.where(F.col("posted_at").isNotNull())
+    uses = tally(timed, words("post_text"), "term", keep=["post_id", "posted_at"])
+    hits = (
+        lookup(uses, terms, ["term"], spread_by=["post_id"])
+        .where("active_from IS NULL OR active_from <= posted_at")
+        .where("active_until IS NULL OR posted_at < active_until")
+        .select("term_id", "post_id", "cnt")
+        .distinct()
     )
-    counts = hits.groupBy("term_id").agg(F.count("*").alias("cnt"), F.count_distinct("post_id").alias("posts"))
+    counts = hits.groupBy("term_id").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("posts"))
     return terms.select("term_id", "term").join(counts, "term_id", "left").fillna(0, ["cnt", "posts"])
 
 

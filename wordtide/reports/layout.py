@@ -16,6 +16,7 @@ from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
 from wordtide.operators.running_totals import with_row_number
+from wordtide.operators.tokens import column_widths
 from wordtide.storage.publishing import publishing
 from wordtide.storage.scratch import checkpoint, materialize
 
@@ -30,12 +31,6 @@ MEDIAN_TYPE = "decimal(18, 2)"
 LINE_END = "\n"
 
 
-def column_widths(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Return the longest word's code points and the largest count's digits; 0 if there are no words."""
-    widths = {"word_width": F.max(F.length("word")), "count_width": F.length(F.max("cnt").cast("string"))}
-    return counts.groupBy(*within).agg(*(F.coalesce(size, F.lit(0)).alias(name) for name, size in widths.items()))
-
-
 def word_count_report(counts: DataFrame, within: Sequence[str] = (), fold_to_ascii: bool = False) -> DataFrame:
     """Lay out ``word`` and ``cnt`` in aligned columns, in byte order of the words; one report per group.
 
@@ -76,7 +71,7 @@ def stacked(reports: Mapping[str, DataFrame], within: Sequence[str] = ()) -> Dat
 
 
 def _with_widths(counts: DataFrame, within: Sequence[str]) -> DataFrame:
-    widths = column_widths(counts, within)
+    widths = counts.groupBy(*within).agg(*column_widths())
     if within:
         return lookup(counts, widths, within, spread_by=["word"])
     return counts.withColumns({name: F.lit(width) for name, width in widths.first().asDict().items()})

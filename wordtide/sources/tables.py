@@ -41,12 +41,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, name, f"{data_dir}/{name}.parquet")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by a unique key if their files have too few splits to occupy the cluster."""
-    cores = parallelism(rows.sparkSession)
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feed as the collector stored it, copies included."""
     return read_table(spark, data_dir, "posts")
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a table scan out by a unique key, if it has too few splits to occupy the cluster."""
+    cores = parallelism(scan.sparkSession)
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

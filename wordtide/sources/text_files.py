@@ -26,6 +26,10 @@ from wordtide.storage.scratch import checkpoint, materialize
 SPLIT = ("file_path", "split_start")
 LINE_ORDER = (*SPLIT, "position")
 
+# A position is unique within a scan. Its bits above these number the task that read the line.
+POSITION_BITS_IN_TASK = 33
+SECOND_SCAN_START = 2**62
+
 UNSPLITTABLE_EXTENSIONS = ("deflate", "gz", "lz4", "snappy", "zst")
 
 
@@ -60,7 +64,8 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | Non
     oversized = (F.col("_metadata.file_size") > SPREAD_FILE_BYTES.get(spark)) & unsplittable
     if scan.where(oversized).isEmpty():
         return with_position(as_lines(scan, relative_to))
-    small, large = (with_position(as_lines(scan.where(are), relative_to)) for are in (~oversized, oversized))
+    small = with_position(as_lines(scan.where(~oversized), relative_to))
+    large = with_position(as_lines(scan.where(oversized), relative_to), start=SECOND_SCAN_START)
     return small.unionByName(large.repartition(parallelism(spark), "position"))
 
 
@@ -87,12 +92,12 @@ def as_lines(scan: DataFrame, relative_to: str | None) -> DataFrame:
     )
 
 
-def with_position(lines: DataFrame) -> DataFrame:
+def with_position(lines: DataFrame, start: int = 0) -> DataFrame:
     """Add ``position`` to lines that come straight from the scan, unfiltered and unshuffled.
 
     Another scan may split the files differently, so store the lines before using positions twice.
     """
-    return lines.withColumn("position", F.monotonically_increasing_id())
+    return lines.withColumn("position", F.monotonically_increasing_id() + start)
 
 
 def number_within_files(lines: DataFrame) -> DataFrame:
@@ -140,12 +145,21 @@ def _number_overall(lines: DataFrame, splits: DataFrame, order: Sequence[str]) -
 
 
 def _number(lines: DataFrame, splits: DataFrame, **last_numbers: str) -> DataFrame:
-    """Number lines backwards from the named columns, which hold the numbers of each split's last line."""
+    """Number lines backwards from the named columns, which hold the numbers of each split's last line.
+
+    A line finds its split by position among the few that its task read. Without their paths, a million
+    splits are still small enough to broadcast.
+    """
     offsets = splits.select(
-        *SPLIT, *((F.col(last) - F.col("_last")).alias(name) for name, last in last_numbers.items())
+        F.shiftright("_last", POSITION_BITS_IN_TASK).alias("_task"),
+        (F.col("_last") - F.col("_lines") + 1).alias("_first"),
+        "_last",
+        *((F.col(last) - F.col("_last")).alias(name) for name, last in last_numbers.items()),
     )
+    lines = lines.withColumn("_task", F.shiftright("position", POSITION_BITS_IN_TASK))
     return (
-        lookup(lines, offsets, SPLIT, spread_by=["position"])
+        lookup(lines, offsets, ["_task"], spread_by=["file_path"])
+        .where("position BETWEEN _first AND _last")
         .withColumns({name: F.col(name) + F.col("position") for name in last_numbers})
-        .drop("split_start", "position")
+        .drop("split_start", "position", "_task", "_first", "_last")
     )
