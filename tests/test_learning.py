@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.comparing import assert_rows, tuples
 from tests.samples import arrow_table, post, read_rows
-from wordtide.learning import queries, similarity
+from wordtide.learning import hashtag_suggestions, queries, similarity
 from wordtide.learning.automation import score_authors
 from wordtide.learning.topics import post_topics
 from wordtide.sources.tables import read_posts, read_table
@@ -50,7 +50,8 @@ def naive_bayes_scores(posts):
     }
 
 
-def test_suggested_hashtags_are_the_likeliest(spark, tables):
+def test_suggested_hashtags_are_the_likeliest(spark, tables, monkeypatch):
+    monkeypatch.setattr(hashtag_suggestions, "COMMON_WORDS", 12)
     expected = naive_bayes_scores(plain.stored_posts(tables))
     found = tuples(queries.suggest_hashtags(spark, tables))
     assert sorted(post_id for post_id, _, _ in found) == sorted(expected)

@@ -17,6 +17,8 @@ from wordtide.settings import SPREAD_FILE_BYTES
 from wordtide.sources.landing import unpack_files
 from wordtide.sources.text_files import list_files, number_lines, read_lines
 
+FILES = "file_path STRING, file_bytes BINARY"
+
 
 def numbered(spark, folder):
     return number_lines(read_lines(spark, folder, relative_to=folder)).select("id", "file_path", "line_no", "line")
@@ -83,13 +85,21 @@ def test_unreadable_or_empty_input_fails_naming_the_path(spark, tmp_path, name):
 
 
 def test_unpacking_restores_every_byte(spark, tmp_path):
-    unpack_files(spark.createDataFrame(list(ODD_FILES.items()), "file_path STRING, file_bytes BINARY"), str(tmp_path))
+    unpack_files(spark.createDataFrame(list(ODD_FILES.items()), FILES), str(tmp_path))
     restored = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert restored == ODD_FILES
 
 
+def test_unpacking_can_be_repeated_but_replaces_no_other_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": b"mine"})
+    unpack_files(spark.createDataFrame([("a", b"mine")], FILES), folder)
+    with pytest.raises(PythonException, match="Another file"):
+        unpack_files(spark.createDataFrame([("a", b"theirs")], FILES), folder)
+    assert (tmp_path / "a").read_bytes() == b"mine"
+
+
 def test_unpacking_stays_inside_its_folder(spark, tmp_path):
-    files = spark.createDataFrame([("../outside", b"x")], "file_path STRING, file_bytes BINARY")
+    files = spark.createDataFrame([("../outside", b"x")], FILES)
     with pytest.raises(PythonException, match="leaves its folder"):
         unpack_files(files, str(tmp_path / "inside"))
     assert not (tmp_path / "outside").exists()

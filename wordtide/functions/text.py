@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # On the JVM, \S is anything but space, tab, LF, VT, FF and CR.
 WORD = r"\S+"
+# A # that opens a word, and the rest of that word. Looking behind only after a # keeps the search fast.
+HASHTAG = r"#(?<!\S#)\S+"
+MARKED_WORD = r"(?<!\S)(?:[#@]|https?://)\S+"
 LINE_END = r"\r\n|\r|\n"
 NON_ASCII = r"[^\x00-\x7F]"
 
@@ -40,12 +43,17 @@ def unique_word_total(text: Column | str) -> Column:
 
 def hashtags(text: Column | str) -> Column:
     """Return the words of a text that start with # and have at least one more character."""
-    return F.regexp_extract_all(text, F.lit(r"#(?<!\S#)\S+"), 0)
+    return F.regexp_extract_all(text, F.lit(HASHTAG), 0)
+
+
+def has_hashtags(text: Column | str) -> Column:
+    """Tell whether a text holds a hashtag."""
+    return F.contains(text, F.lit("#")) & F.rlike(text, F.lit(HASHTAG))
 
 
 def marked_words(text: Column | str) -> Column:
     """Return the hashtags, mentions and links of a text, without splitting the rest of it."""
-    return F.regexp_extract_all(text, F.lit(r"(?<!\S)(?:[#@]|https?://)\S+"), 0)
+    return F.regexp_extract_all(text, F.lit(MARKED_WORD), 0)
 
 
 def is_hashtag(word: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Suggesting a popular hashtag for untagged posts, by multinomial naive Bayes.
+"""Suggesting a popular hashtag for untagged posts, by multinomial naive Bayes with add-one smoothing.
 
 The model is a table with a row per word. Unlike MLlib's, it need not fit on one machine, so the whole
 vocabulary takes part.
@@ -6,11 +6,12 @@ vocabulary takes part.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import hashtags, is_hashtag
+from wordtide.functions.text import has_hashtags, hashtags, is_hashtag
 from wordtide.operators.lookup import LookupTable
 from wordtide.operators.tokens import tokenize
 from wordtide.plans.hashtags import tagged_posts
@@ -18,63 +19,75 @@ from wordtide.plans.posts import texts, tokens
 
 SUGGESTIONS = "post_id BIGINT, hashtag STRING, log_score DOUBLE"
 
+# Of a vocabulary too large to broadcast, this many of the commonest words get a table of their own.
+COMMON_WORDS = 200_000
+
 
 @dataclass(frozen=True)
 class HashtagClass:
-    """A hashtag that can be suggested, and the model's ``column`` with each word's ln(count + 1) under it."""
+    """A hashtag that can be suggested, and the ``column`` of the model that holds its words' counts."""
 
     hashtag: str
     column: str
     log_prior: float
-    log_smoothed_words: float
 
 
 @dataclass(frozen=True)
 class HashtagModel:
-    classes: tuple[HashtagClass, ...]
-    words: LookupTable
+    """Each word's smoothed count in every class, and the totals of those counts by column."""
+
+    classes: list[HashtagClass]
+    counts: LookupTable
+    totals: dict[str, int]
 
 
-def learn_hashtags(posts: DataFrame, classes: int = 20) -> HashtagModel | None:
-    """Learn which words go with the ``classes`` hashtags in most posts; None if no word goes with any.
+def learn_hashtags(posts: DataFrame, class_count: int = 20) -> HashtagModel | None:
+    """Learn which words go with the ``class_count`` hashtags in most posts; None if no word goes with any.
 
     A post is one example for each class that it holds. Hashtags are not part of the vocabulary.
     """
-    uses = tagged_posts(posts).select(F.explode(F.array_distinct("hashtags")).alias("hashtag"))
-    ranking = uses.groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag")
-    popular = {f"class_{place}": row for place, row in enumerate(ranking.take(classes))}
-    if not popular:
+    classes = _popular_classes(posts, class_count)
+    if not classes:
         return None
-    tags = F.array_intersect(hashtags("post_text"), F.lit([row.hashtag for row in popular.values()]))
-    examples = texts(posts.where(F.col("post_text").contains("#") & (F.size(tags) > 0))).withColumn("tags", tags)
-    occurrences = tokenize(examples, "post_text", keep=["tags"]).where(~is_hashtag(F.col("word")))
-    smoothed = {name: F.count_if(F.array_contains("tags", row.hashtag)) + 1 for name, row in popular.items()}
-    words = LookupTable.of(occurrences.groupBy("word").agg(*(cnt.alias(name) for name, cnt in smoothed.items())))
-
-    totals = words.table.agg(*(F.sum(name).alias(name) for name in popular)).first()
-    if totals[0] is None:
-        return None
-    example_count = sum(row["count"] for row in popular.values())
-    learned = (
-        HashtagClass(row.hashtag, name, math.log(row["count"] / example_count), math.log(totals[name]))
-        for name, row in popular.items()
-    )
-    logarithms = words.table.withColumns({name: F.log(name) for name in popular})
-    return HashtagModel(tuple(learned), LookupTable(logarithms, words.is_small))
+    held = F.array_intersect(hashtags("post_text"), F.lit([each.hashtag for each in classes]))
+    examples = texts(posts.where(F.size(held) > 0)).withColumn("held", held)
+    occurrences = tokenize(examples, "post_text", keep=["held"]).where(~is_hashtag(F.col("word")))
+    smoothed = ((F.count_if(F.array_contains("held", each.hashtag)) + 1).alias(each.column) for each in classes)
+    counts = LookupTable.of(occurrences.groupBy("word").agg(*smoothed))
+    totals = counts.table.agg(*(F.sum(each.column).alias(each.column) for each in classes)).first()
+    return HashtagModel(classes, counts, totals.asDict()) if all(totals) else None
 
 
 def suggest_hashtags(posts: DataFrame, model: HashtagModel | None) -> DataFrame:
     """Give each post without hashtags its likeliest class, if the model knows at least one of its words."""
     if model is None:
         return posts.sparkSession.createDataFrame([], SUGGESTIONS)
-    untagged = tokens(posts.where(F.size(hashtags("post_text")) == 0))
+    untagged = tokens(posts.where(~has_hashtags("post_text")))
+    log_likelihoods = [F.sum(F.log(F.col(column) / total)).alias(column) for column, total in model.totals.items()]
+    parts = (known.groupBy("post_id").agg(*log_likelihoods) for known in _with_counts(untagged, model))
     scores = (
-        F.struct(
-            (tag.log_prior + F.sum(F.col(tag.column) - tag.log_smoothed_words)).alias("log_score"),
-            F.lit(tag.hashtag).alias("hashtag"),
-        )
-        for tag in model.classes
+        F.struct((each.log_prior + F.sum(each.column)).alias("log_score"), F.lit(each.hashtag).alias("hashtag"))
+        for each in model.classes
     )
-    known = model.words.attach(untagged, ["word"], spread_by=["post_id"])
-    best = known.groupBy("post_id").agg(F.array_max(F.array(*scores)).alias("best"))
+    best = reduce(DataFrame.unionByName, parts).groupBy("post_id").agg(F.array_max(F.array(*scores)).alias("best"))
     return best.select("post_id", "best.hashtag", "best.log_score")
+
+
+def _popular_classes(posts: DataFrame, count: int) -> list[HashtagClass]:
+    uses = tagged_posts(posts).select(F.explode(F.array_distinct("hashtags")).alias("hashtag"))
+    popular = uses.groupBy("hashtag").agg(F.count("*").alias("posts")).orderBy(F.desc("posts"), "hashtag").take(count)
+    examples = sum(row.posts for row in popular)
+    return [HashtagClass(row.hashtag, f"class_{n}", math.log(row.posts / examples)) for n, row in enumerate(popular)]
+
+
+def _with_counts(occurrences: DataFrame, model: HashtagModel) -> list[DataFrame]:
+    """Join word occurrences to the model, in parts, so that only those of rare words are ever shuffled."""
+
+    def attach(table: LookupTable, rows: DataFrame, how: str = "inner") -> DataFrame:
+        return table.attach(rows, ["word"], spread_by=["post_id"], how=how)
+
+    if model.counts.is_small:
+        return [attach(model.counts, occurrences)]
+    by_frequency = model.counts.table.orderBy(sum(map(F.col, model.totals)).desc())
+    common = LookupTable.of(by_frequency.limit(COMMON_WORDS))
+    return [attach(common, occurrences), attach(model.counts, attach(common, occurrences, how="anti"))]

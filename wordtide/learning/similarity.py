@@ -4,15 +4,13 @@ A word is described by its positive pointwise mutual information with each of th
 (Levy, Goldberg and Dagan, 2015). Two words are alike as far as the cosine of their descriptions is high.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
@@ -21,75 +19,86 @@ from wordtide.plans.posts import texts
 from wordtide.plans.word_counts import word_count
 from wordtide.storage.scratch import materialize
 
+# The number of commonest words that serve as contexts, which is the length of a description.
+CONTEXTS = 2048
 # Raising context counts to this power keeps rare contexts from dominating a description.
 CONTEXT_SMOOTHING = 0.75
 
-# Terms are compared with the vocabulary this many at a time, which bounds what is broadcast.
+# Terms and words are compared this many at a time, which bounds the broadcast to 16 MiB and a task's memory.
 TERMS_PER_PASS = 1024
 WORDS_PER_PRODUCT = 2048
+# Cosines are cut to this many decimals, so that ties do not depend on the order of additions.
+DECIMALS = 12
 
 NEIGHBOURS = "term STRING, word STRING, similarity DOUBLE"
 
 
-def describe_words(posts: DataFrame, contexts: int, window: int, min_sightings: int) -> DataFrame:
-    """Return each ``word`` with a sparse ``description`` of ``(context, weight)`` entries.
-
-    The contexts are the ``contexts`` commonest words, which bounds a description and the broadcast of their
-    list. A word seen fewer than ``min_sightings`` times within ``window`` places of one has no description.
-    """
-    commonest = word_count(posts).orderBy(F.desc("cnt"), "word").limit(contexts).toArrow()
-    smoothed = commonest["cnt"].to_numpy() ** CONTEXT_SMOOTHING
-    shares = {"neighbour": commonest["word"], "context": np.arange(len(smoothed)), "share": smoothed / smoothed.sum()}
-    context_words = F.broadcast(posts.sparkSession.createDataFrame(pa.table(shares)))
-
-    sightings = _neighbours(posts, window).join(context_words, "neighbour").groupBy("word", "context").count()
-    sightings = sightings.join(context_words.select("context", "share"), "context")
-    profiles = sightings.groupBy("word").agg(
-        F.sum("count").alias("sightings"), F.collect_list(F.struct("context", "share", "count")).alias("seen")
-    )
-    information = F.transform(
-        "seen",
-        lambda seen: F.struct(
-            seen["context"].alias("context"), F.log(seen["count"] / F.col("sightings") / seen["share"]).alias("weight")
-        ),
-    )
-    description = F.filter(information, lambda entry: entry["weight"] > 0).alias("description")
-    return profiles.where(F.col("sightings") >= min_sightings).select("word", description)
-
-
 def similar_words(
-    posts: DataFrame, terms: DataFrame, size: int = 10, contexts: int = 2048, window: int = 2, min_sightings: int = 20
+    posts: DataFrame, terms: DataFrame, size: int = 10, window: int = 2, min_sightings: int = 20
 ) -> DataFrame:
     """Rank, for each tracked term, the ``size`` untracked words that are used most like it.
 
-    Every described word is compared with every described term. A term too rare to be described gets no rows.
+    No described word is passed over. A term too rare to be described gets no rows; see ``describe_words``.
     """
     spark = posts.sparkSession
-    described = materialize(describe_words(posts, contexts, window, min_sightings))
+    described = materialize(describe_words(posts, window, min_sightings))
     tracked = terms.select(F.col("term").alias("word"))
     candidates = described.join(tracked, "word", "anti")
     passes = [spark.createDataFrame([], NEIGHBOURS).limit(0)]
-    for some in batched(described.join(tracked, "word", "semi").toLocalIterator(True), TERMS_PER_PASS):
-        targets = spark.sparkContext.broadcast(_as_targets(some, contexts))
+    for page in _pages(described.join(tracked, "word", "semi")):
+        targets = spark.sparkContext.broadcast((page["word"], _unit_vectors(page["description"])))
         passes.append(candidates.mapInArrow(partial(_closest, targets=targets, size=size), NEIGHBOURS))
     ranked = top_per_group(reduce(DataFrame.unionByName, passes), ["term"], "similarity", "word", size, "word_rank")
     return terms.join(ranked, "term").select("term_id", "term", "word_rank", "word", "similarity")
 
 
+def describe_words(posts: DataFrame, window: int, min_sightings: int) -> DataFrame:
+    """Return each ``word`` with a sparse ``description`` of at most ``CONTEXTS`` ``(context, weight)`` entries.
+
+    A word seen fewer than ``min_sightings`` times within ``window`` places of a context has no description.
+    """
+    contexts = F.broadcast(_contexts(posts))
+    sightings = _neighbours(posts, window).join(contexts, "neighbour").groupBy("word", "context").count()
+    profiles = (
+        sightings.join(contexts, "context")
+        .groupBy("word")
+        .agg(F.sum("count").alias("sightings"), F.collect_list(F.struct("context", "share", "count")).alias("seen"))
+        .where(F.col("sightings") >= min_sightings)
+    )
+
+    def weighed(seen: Column) -> Column:
+        information = F.log(seen["count"] / F.col("sightings") / seen["share"])
+        return F.struct(seen["context"].alias("context"), information.alias("weight"))
+
+    description = F.filter(F.transform("seen", weighed), lambda entry: entry["weight"] > 0)
+    return profiles.select("word", description.alias("description"))
+
+
+def _contexts(posts: DataFrame) -> DataFrame:
+    """Number the commonest words as contexts, each with its smoothed share of their occurrences."""
+    commonest = word_count(posts).orderBy(F.desc("cnt"), "word").limit(CONTEXTS).toArrow()
+    smoothed = commonest["cnt"].to_numpy() ** CONTEXT_SMOOTHING
+    columns = {"neighbour": commonest["word"], "context": np.arange(len(smoothed)), "share": smoothed / smoothed.sum()}
+    return posts.sparkSession.createDataFrame(pa.table(columns))
+
+
 def _neighbours(posts: DataFrame, window: int) -> DataFrame:
     """Pair each occurrence of a word with the at most ``window`` words on either side of it."""
-    placed = texts(posts).select(words("post_text").alias("all")).select("all", F.posexplode_outer("all"))
-    offsets = (offset for offset in range(-window, window + 1) if offset)
-    nearby = F.array(*(F.get("all", F.col("pos") + offset) for offset in offsets))
-    return placed.select(F.col("col").alias("word"), F.explode(nearby).alias("neighbour"))
+    split = texts(posts).select(words("post_text").alias("words"))
+    placed = split.select("words", F.posexplode_outer("words").alias("place", "word"))
+    nearby = (F.get("words", F.col("place") + offset) for offset in range(-window, window + 1) if offset)
+    return placed.select("word", F.explode(F.array(*nearby)).alias("neighbour"))
 
 
-def _as_targets(described: Sequence[Row], contexts: int) -> tuple[pa.Array, np.ndarray]:
-    matrix = np.zeros((len(described), contexts))
-    for place, row in enumerate(described):
-        for context, weight in row.description:
-            matrix[place, context] = weight
-    return pa.array([row.word for row in described]), _unit_rows(matrix)
+def _pages(described: DataFrame) -> Iterator[pa.RecordBatch]:
+    remaining = described
+    while True:
+        page = remaining.orderBy("word").limit(TERMS_PER_PASS).toArrow()
+        if page.num_rows:
+            yield pa.concat_batches(page.to_batches())
+        if page.num_rows < TERMS_PER_PASS:
+            return
+        remaining = described.where(F.col("word") > page["word"][-1].as_py())
 
 
 def _closest(batches: Iterator[pa.RecordBatch], targets: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
@@ -98,21 +107,17 @@ def _closest(batches: Iterator[pa.RecordBatch], targets: Broadcast, size: int) -
     for batch in batches:
         for start in range(0, batch.num_rows, WORDS_PER_PRODUCT):
             described = batch.slice(start, WORDS_PER_PRODUCT)
-            cosines = (_vectors(described["description"], term_vectors.shape[1]) @ term_vectors.T).round(12)
+            cosines = np.around(_unit_vectors(described["description"]) @ term_vectors.T, DECIMALS)
             bar = np.sort(cosines, axis=0)[-min(size, len(cosines))]
             rows, columns = np.nonzero((cosines >= bar) & (cosines > 0))
             found = [terms.take(columns), described["word"].take(rows), cosines[rows, columns]]
             yield pa.record_batch(found, names=["term", "word", "similarity"])
 
 
-def _vectors(descriptions: pa.ListArray, contexts: int) -> np.ndarray:
+def _unit_vectors(descriptions: pa.ListArray) -> np.ndarray:
     entries = descriptions.flatten()
-    matrix = np.zeros((len(descriptions), contexts))
-    rows = np.repeat(np.arange(len(descriptions)), pc.list_value_length(descriptions).to_numpy())
+    rows = np.repeat(np.arange(len(descriptions)), descriptions.value_lengths().to_numpy())
+    matrix = np.zeros((len(descriptions), CONTEXTS))
     matrix[rows, entries.field("context").to_numpy()] = entries.field("weight").to_numpy()
-    return _unit_rows(matrix)
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import LookupTable
-from wordtide.settings import parallelism
+from wordtide.settings import ROWS_PER_BLOCK, SHUFFLE_PARTITIONS, overridden, parallelism
 from wordtide.storage.scratch import checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
@@ -23,15 +23,23 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Scores start at 1 and keep adding up to the number of nodes.
     """
-    edges = materialize(edges)
-    list_length = min(edges.count() // parallelism(edges.sparkSession) + 1, MAX_LIST_LENGTH)
+    spark, edges = edges.sparkSession, materialize(edges)
+    edge_count = edges.count()
+    tasks = max(parallelism(spark), edge_count // ROWS_PER_BLOCK.get(spark))
+    list_length = min(edge_count // tasks + 1, MAX_LIST_LENGTH)
     nodes = LookupTable.of(_nodes(edges, list_length))
     # Without hubs, scores are summed right where their lists lie, which saves a shuffle per iteration.
     has_hubs = not nodes.table.where(F.col("degree") > list_length).isEmpty()
     keys = ["id", "shard"] if has_hubs else ["id"]
+    # Spark does not adapt the partitions of a cached table to its size.
+    with overridden(spark, {SHUFFLE_PARTITIONS: tasks}):
+        scores = _iterate(nodes.table, _neighbour_lists(edges, nodes, keys), keys, iterations, damping)
+    return nodes.table.join(scores.hint("shuffle_hash"), "id").drop("id")
+
 
-    lists = _neighbour_lists(edges, nodes, keys).persist()
-    scores = nodes.table.select("id", F.lit(1.0).alias("score"))
+def _iterate(nodes: DataFrame, lists: DataFrame, keys: list[str], iterations: int, damping: float) -> DataFrame:
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    lists.persist()
     try:
         for iteration in range(1, iterations + 1):
             scores = _pass_on(scores, lists, keys, damping)
@@ -39,7 +47,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 scores = checkpoint(scores)
     finally:
         lists.unpersist()
-    return nodes.table.join(scores.hint("shuffle_hash"), "id").drop("id")
+    return scores
 
 
 def _nodes(edges: DataFrame, list_length: int) -> DataFrame:

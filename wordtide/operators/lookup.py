@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from wordtide.settings import BROADCAST_BYTES, parallelism
 from wordtide.storage.scratch import checkpoint
@@ -29,7 +29,7 @@ class LookupTable:
     def of(cls, table: DataFrame) -> "LookupTable":
         """Compute ``table`` now and measure it."""
         stored = checkpoint(table)
-        row_bytes = sum(_byte_size(stored[field.name], field.dataType) for field in stored.schema)
+        row_bytes = sum(map(_byte_size, stored.schema))
         size = stored.agg(F.sum(row_bytes)).first()[0] or 0
         return cls(stored, size <= BROADCAST_BYTES.get(table.sparkSession))
 
@@ -38,7 +38,9 @@ class LookupTable:
         columns = (F.col(name).alias(names.get(name, name)) for name in self.table.columns)
         return LookupTable(self.table.select(*columns), self.is_small)
 
-    def attach(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+    ) -> DataFrame:
         """Join ``rows`` to the table, as an inner, left, semi or anti join in which null matches null.
 
         A small table is broadcast. Otherwise each key's rows are salted by the ``spread_by`` columns, and a
@@ -53,7 +55,7 @@ class LookupTable:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """Measure ``table`` and join ``rows`` to it once; see ``LookupTable.attach``."""
     return LookupTable.of(table).attach(rows, on, spread_by, how)
@@ -78,14 +80,10 @@ def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> Dat
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def _byte_size(value: Column, data_type: DataType) -> Column:
-    """Return about how many bytes a value takes in a Spark row."""
-    if isinstance(data_type, StringType | BinaryType):
-        content = F.octet_length(value) + FIELD_BYTES
-    elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda size, item: size + _byte_size(item, data_type.elementType))
-    elif isinstance(data_type, StructType):
-        content = sum(_byte_size(value[field.name], field.dataType) for field in data_type)
-    else:
+def _byte_size(field: StructField) -> Column:
+    """Return about how many bytes a column's value takes in a Spark row."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(field.name)) + 2 * FIELD_BYTES
+    if isinstance(field.dataType, AtomicType):
         return F.lit(FIELD_BYTES)
-    return F.coalesce(content, F.lit(0)) + FIELD_BYTES
+    raise TypeError(f"The size of the nested lookup column {field.name} cannot be measured.")

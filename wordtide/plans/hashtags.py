@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import hashtags, unique_word_total
+from wordtide.functions.text import has_hashtags, hashtags, unique_word_total
 from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components
 from wordtide.operators.histograms import FREQ, median
@@ -13,8 +13,8 @@ from wordtide.storage.scratch import materialize
 
 
 def tagged_posts(posts: DataFrame, *keep: Column | str) -> DataFrame:
-    """Return ``post_id``, the ``keep`` columns and ``hashtags`` once for each post that may have any."""
-    tagged = posts.where(F.col("post_text").contains("#"))
+    """Return ``post_id``, the ``keep`` columns and ``hashtags`` once for each post that has any."""
+    tagged = posts.where(has_hashtags("post_text"))
     return tagged.select("post_id", *keep, hashtags("post_text").alias("hashtags")).dropDuplicates(["post_id"])
 
 

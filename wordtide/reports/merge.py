@@ -31,8 +31,8 @@ def read_word_count_reports(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     # The text reader takes a word's leading U+FEFF for a byte order mark if it opens a part file. That
-    # line then falls one short of its report's other lines.
-    widths = entries.groupBy("report").agg(F.max("width").alias("report_width"))
+    # line then falls one short of its report's usual width.
+    widths = entries.groupBy("report").agg(F.ceil(F.median("width")).alias("report_width"))
     word = F.when(F.col("width") == F.col("report_width") - 1, F.concat(F.lit(BYTE_ORDER_MARK), "word"))
     return lookup(entries, widths, ["report"], spread_by=["word"]).select(
         "report", F.coalesce(word, "word").alias("word"), "cnt"

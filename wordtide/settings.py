@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,16 @@ BROADCAST_BYTES = Setting("spark.wordtide.broadcastBytes", 64 * MIB)
 # Size above which the lines of a compressed file, which one task must read, are dealt out to many tasks.
 SPREAD_FILE_BYTES = Setting("spark.wordtide.spreadFileBytes", 32 * MIB)
 
-# Partitions of a stream's state, fixed at its first start; 0 stands for one per core of the cluster.
-STATE_PARTITIONS = Setting("spark.wordtide.statePartitions", 0)
-
 
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def listing_in_one_wave(spark: SparkSession) -> dict[str, object]:
     """Return the setting that keeps Spark from starting a task for each of many files that it looks up."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}

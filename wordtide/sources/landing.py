@@ -19,7 +19,8 @@ from wordtide.storage.filesystem import SharedPath
 def unpack_files(files: DataFrame, folder: str) -> str:
     """Write each row's ``file_bytes`` to its relative ``file_path`` under ``folder``, and return ``folder``.
 
-    A file gets its name only once it is whole, so readers and retried tasks never meet half a file.
+    A file gets its name only once it is whole, so readers and retried tasks never meet half a file. One
+    that is there already is left alone, and is an error if its size differs.
     """
     root = SharedPath(files.sparkSession, folder)
     root.make_folder()
@@ -35,15 +36,24 @@ def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[p
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
             if ".." in path.split("/"):
                 raise ValueError(f"The file path {path!r} leaves its folder.")
-            folder = posixpath.dirname(f"{root}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            filesystem.create_dir(folder)
-            with filesystem.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            filesystem.move(draft, f"{root}/{path}")
+            _write_new_file(filesystem, f"{root}/{path}", content.as_buffer())
         yield batch.select(["file_path"])
 
 
+def _write_new_file(filesystem: pyarrow.fs.FileSystem, path: str, content: pa.Buffer) -> None:
+    existing = filesystem.get_file_info(path)
+    if existing.is_file:
+        if existing.size != content.size:
+            raise FileExistsError(f"Another file lies at {path}.")
+        return
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    filesystem.move(draft, path)
+
+
 def _open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if location.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")

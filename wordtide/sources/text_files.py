@@ -7,7 +7,7 @@ of their files' paths, then their position, whichever way Spark splits and packs
 
 import re
 from collections.abc import Sequence
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,6 +29,8 @@ LINE_ORDER = (*SPLIT, "position")
 # A position is unique within a scan. Its bits above these number the task that read the line.
 POSITION_BITS_IN_TASK = 33
 SECOND_SCAN_START = 2**62
+# Where a task's lines have to be shuffled, they are dealt out in runs that differ only in these bits.
+POSITION_BITS_IN_RUN = 16
 
 UNSPLITTABLE_EXTENSIONS = ("deflate", "gz", "lz4", "snappy", "zst")
 
@@ -72,8 +74,8 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | Non
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return the relative ``file_path`` of each file that a scan of ``folder`` finds, empty ones included."""
     uris = spark.read.text(escape_glob(folder), recursiveFileLookup=True).inputFiles()
-    prefix = unquote(urlsplit(quote(str(SharedPath(spark, folder)), safe=":/@")).path).rstrip("/") + "/"
-    paths = [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
+    prefix = _prefix(spark, folder)
+    paths = [unquote(uri).replace(":///", ":/", 1).removeprefix(prefix) for uri in uris]
     return spark.createDataFrame(paths, "string").toDF("file_path")
 
 
@@ -82,8 +84,7 @@ def as_lines(scan: DataFrame, relative_to: str | None) -> DataFrame:
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     if relative_to is not None:
-        prefix = str(SharedPath(scan.sparkSession, relative_to)).rstrip("/") + "/"
-        path = F.substr(path, F.lit(len(prefix) + 1))
+        path = F.substr(path, F.lit(len(_prefix(scan.sparkSession, relative_to)) + 1))
     return scan.select(
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -132,6 +133,10 @@ def number_by_arrival(lines: DataFrame, landing_log: DataFrame | None = None) ->
     return _number_overall(lines, splits, order=("modified_at", *SPLIT))
 
 
+def _prefix(spark: SparkSession, folder: str) -> str:
+    return str(SharedPath(spark, folder)).rstrip("/") + "/"
+
+
 def _split_sizes(lines: DataFrame, *keep: str) -> DataFrame:
     splits = lines.groupBy(*SPLIT, *keep).agg(F.count("*").alias("_lines"), F.max("position").alias("_last"))
     in_file = Window.partitionBy("file_path").orderBy("split_start")
@@ -158,7 +163,7 @@ def _number(lines: DataFrame, splits: DataFrame, **last_numbers: str) -> DataFra
     )
     lines = lines.withColumn("_task", F.shiftright("position", POSITION_BITS_IN_TASK))
     return (
-        lookup(lines, offsets, ["_task"], spread_by=["file_path"])
+        lookup(lines, offsets, ["_task"], spread_by=[F.shiftright("position", POSITION_BITS_IN_RUN)])
         .where("position BETWEEN _first AND _last")
         .withColumns({name: F.col(name) + F.col("position") for name in last_numbers})
         .drop("split_start", "position", "_task", "_first", "_last")

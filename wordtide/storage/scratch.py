@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.errors import StorageError
+from wordtide.settings import is_single_machine
 from wordtide.storage.filesystem import SharedPath, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wordtide-")
     if context.getCheckpointDir() is None:

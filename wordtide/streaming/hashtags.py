@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import hashtags
+from wordtide.functions.text import has_hashtags, hashtags
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.tokens import highest_counts
 from wordtide.plans.posts import dated
@@ -24,7 +24,7 @@ def rank_hashtags_live(
     Counts only grow, so a hashtag can enter the board only in a batch that changes its count. Each batch
     therefore ranks just the old board and the changed counts.
     """
-    tagged = dated(posts.where(F.col("post_text").contains("#"))).select(
+    tagged = dated(posts.where(has_hashtags("post_text"))).select(
         "post_id", "received_at", "post_date", F.array_distinct(hashtags("post_text")).alias("hashtags")
     )
     uses = once_per_post(tagged, disorder).select("post_date", F.explode("hashtags").alias("hashtag"))

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wordtide.settings import STATE_PARTITIONS, listing_in_one_wave, overridden, parallelism
+from wordtide.settings import SHUFFLE_PARTITIONS, is_single_machine, listing_in_one_wave, overridden, parallelism
 from wordtide.storage.filesystem import SharedPath, escape_glob
 from wordtide.storage.store import Store, Table
 
@@ -93,9 +93,13 @@ class StreamJob:
         return self
 
     def _settings(self) -> dict[str, object]:
-        partitions = STATE_PARTITIONS.get(self._spark) or parallelism(self._spark)
-        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
-        return settings | MOUNTED_FOLDER_SETTINGS if self._output.startswith("file:") else settings
+        settings = dict(STREAM_SETTINGS)
+        if self._output.startswith("file:"):
+            settings |= MOUNTED_FOLDER_SETTINGS
+        if is_single_machine(self._spark):
+            # Every partition has a state store to open and commit, and Spark cannot merge small ones.
+            settings[SHUFFLE_PARTITIONS] = parallelism(self._spark)
+        return settings
 
 
 def read_parquet_sink(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
