@@ -159,7 +159,9 @@ def _odd_posts(rng: random.Random) -> list[dict]:
             "posted_at": rng.choice([received - delay] * 20 + [None, datetime(1969, 12, 31, 23, tzinfo=UTC)]),
         }
         posts.append(post(post_id, text, received_at=received, **columns))
-    return posts
+    lone_languages = [post(1, "alone", lang="xx"), post(2, "all count once", lang="yy")]
+    wild_clocks = [post(year, "a", posted_at=datetime(year, 1, 2, tzinfo=UTC)) for year in (1601, 9999)]
+    return posts + lone_languages + wild_clocks
 
 
 def _odd_changes(rng: random.Random, post_ids: list[int]) -> list[dict]:

@@ -1,4 +1,4 @@
-"""Running sums and row numbers without a single-task window."""
+"""Running sums, row numbers and predecessors without a single-task window."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,6 +9,8 @@ from wordtide.operators.ordering import BLOCK, Ordering
 
 _OWN_ROW = "_own_row"
 
+ROWS_PER_STRETCH = 256
+
 
 def running_totals(
     rows: DataFrame,
@@ -40,3 +42,17 @@ def running_totals(
 def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Number the rows of each group from 1, without gaps."""
     return running_totals(rows, ordering, {name: F.lit(1).cast("long")})
+
+
+def with_previous(rows: DataFrame, row_number: str, value: str, name: str) -> DataFrame:
+    """Add the ``value`` of the row before, given a ``row_number`` that counts all rows from 1 without gaps.
+
+    The rows are cut into short stretches, and each stretch borrows the last row of the one before it.
+    """
+    own, following = (F.expr(f"(`{row_number}` - {back}) DIV {ROWS_PER_STRETCH}") for back in (1, 0))
+    return (
+        rows.withColumn("_stretch", F.explode(F.sequence(own, following)))
+        .withColumn(name, F.lag(value).over(Window.partitionBy("_stretch").orderBy(row_number)))
+        .where(F.col("_stretch") == own)
+        .drop("_stretch")
+    )

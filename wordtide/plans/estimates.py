@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.operators import sketches
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
-from wordtide.operators.wide_medians import approx_running_median
-from wordtide.plans.posts import dated, delays, measured, tokens
-from wordtide.sources.tables import POST_ARRIVAL
-from wordtide.storage.scratch import materialize
+from wordtide.plans.posts import dated, measured, tokens
 from wordtide.storage.store import Store, Table
 
 DAILY_VOCABULARY = Table("daily_vocabulary", "post_date DATE, words BIGINT, sketch BINARY")
@@ -68,9 +65,3 @@ def unique_word_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 9
     )
     labelled = F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")
     return languages.select("lang", "posts", F.inline(labelled)).select("lang", "pct", "posts", "estimate")
-
-
-def running_median_of_delay(posts: DataFrame) -> DataFrame:
-    """Estimate the running median of delivery delay in arrival order, to within 1% in rank."""
-    series = approx_running_median(materialize(delays(posts)), "delay_us", POST_ARRIVAL)
-    return series.select("post_id", "delay_us", F.col("running_median").alias("est_median"))

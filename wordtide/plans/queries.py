@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators.tokens import count_unique_words
 from wordtide.plans import (
     authors,
+    delivery,
     estimates,
     hashtags,
     medians,
@@ -51,6 +52,11 @@ def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts.word_pair_count(read_posts(spark, data_dir))
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the recurring two-word phrases by how much more often they occur than by chance."""
+    return word_counts.word_collocations(read_posts(spark, data_dir))
+
+
 def word_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each word's occurrences, posts and authors, and its first and last use."""
     return word_counts.word_reach(read_posts(spark, data_dir))
@@ -124,6 +130,11 @@ def running_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.running_median(read_posts(spark, data_dir))
 
 
+def running_median_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the posts at which the running median moves."""
+    return series.running_median_changes(read_posts(spark, data_dir))
+
+
 def running_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the quartiles and the 99th percentile of distinct words per post so far, after each post."""
     return series.running_quantiles(read_posts(spark, data_dir))
@@ -156,7 +167,12 @@ def running_median_document_lines(spark: SparkSession, data_dir: str) -> DataFra
 
 def running_median_of_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact running median of delivery delay, in arrival order."""
-    return series.running_median_of_delay(read_posts(spark, data_dir))
+    return delivery.running_median_of_delay(read_posts(spark, data_dir))
+
+
+def delay_percentiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact percentiles of delivery delay for each date of arrival."""
+    return delivery.delay_percentiles_by_day(read_posts(spark, data_dir))
 
 
 def moving_median_last_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,4 +262,4 @@ def approx_unique_word_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_running_median_of_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the running median of delivery delay, to within 1% in rank."""
-    return estimates.running_median_of_delay(read_posts(spark, data_dir))
+    return delivery.estimated_running_median_of_delay(read_posts(spark, data_dir))

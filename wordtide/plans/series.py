@@ -11,10 +11,8 @@ from wordtide.functions.times import microseconds
 from wordtide.operators import running_medians
 from wordtide.operators.block_quantiles import VALUE_COUNT
 from wordtide.operators.ordering import Ordering
-from wordtide.operators.running_totals import with_row_number
-from wordtide.operators.wide_medians import exact_running_median
-from wordtide.plans.posts import delays, measured
-from wordtide.sources.tables import POST_ARRIVAL
+from wordtide.operators.running_totals import with_previous, with_row_number
+from wordtide.plans.posts import measured
 from wordtide.storage.scratch import materialize
 
 QUARTILES_AND_TAIL = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -26,6 +24,17 @@ def running_median(posts: DataFrame) -> DataFrame:
     return running_medians.running_median(measured(posts), "unique_words", ordering).drop(VALUE_COUNT)
 
 
+def running_median_changes(posts: DataFrame) -> DataFrame:
+    """Return only the posts at which the running median moves; it holds until the next of them.
+
+    A long series hardly moves, so these few rows stand for all of it. ``seq_no`` counts the posts with words.
+    """
+    series = running_medians.running_median(measured(posts), "unique_words", Ordering.of(posts, by=["post_id"]))
+    steps = with_previous(series, VALUE_COUNT, "running_median", "previous_median")
+    changes = steps.where("running_median IS DISTINCT FROM previous_median")
+    return changes.select("post_id", F.col(VALUE_COUNT).alias("seq_no"), "previous_median", "running_median")
+
+
 def running_quantiles(posts: DataFrame, quantiles: Mapping[str, float] = QUARTILES_AND_TAIL) -> DataFrame:
     """Return the named quantiles of distinct words per post so far, in ``post_id`` order."""
     ordering = Ordering.of(posts, by=["post_id"])
@@ -68,12 +77,6 @@ def running_median_document_lines(documents: DataFrame) -> DataFrame:
     return series.select("id", "doc_id", "line_no", "running_median")
 
 
-def running_median_of_delay(posts: DataFrame) -> DataFrame:
-    """Return each post's delivery delay in microseconds and its running median in arrival order."""
-    series = exact_running_median(materialize(delays(posts)), "delay_us", POST_ARRIVAL)
-    return series.select("post_id", "delay_us", "running_median")
-
-
 def moving_median_last_posts(posts: DataFrame, size: int = 500) -> DataFrame:
     """Return the median of distinct words over the latest ``size`` posts, in ``post_id`` order."""
     ordering = Ordering.of(posts, by=["post_id"])

@@ -56,6 +56,21 @@ def word_pair_count(posts: DataFrame) -> DataFrame:
     return adjacent_words(posts).groupBy("first_word", "second_word").agg(F.count("*").alias("cnt"))
 
 
+def word_collocations(posts: DataFrame, min_count: int = 5) -> DataFrame:
+    """Tell set phrases from pairs of merely common words, among those posted at least ``min_count`` times.
+
+    ``pmi``, the pointwise mutual information, is the logarithm of how many times more often a pair occurs
+    than it would if first and second words met by chance.
+    """
+    pairs = materialize(word_pair_count(posts))
+    phrases = pairs.where(F.col("cnt") >= min_count)
+    for side in ("first_word", "second_word"):
+        totals = pairs.groupBy(side).agg(F.sum("cnt").alias(f"{side}_cnt")).where(F.col(f"{side}_cnt") >= min_count)
+        phrases = lookup(phrases, totals, [side], spread_by=["first_word", "second_word"])
+    by_chance = F.col("first_word_cnt") * (F.col("second_word_cnt") / pairs.agg(F.sum("cnt")).scalar())
+    return phrases.select("first_word", "second_word", "cnt", F.log(F.col("cnt") / by_chance).alias("pmi"))
+
+
 def word_reach(posts: DataFrame) -> DataFrame:
     """Tell widespread words from merely repeated ones: occurrences, posts, authors, first and last use."""
     return (

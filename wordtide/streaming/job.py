@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordtide.errors import StorageError
 from wordtide.settings import SHUFFLE_PARTITIONS, is_single_machine, listing_in_one_wave, overridden, parallelism
 from wordtide.storage.filesystem import SharedPath, escape_glob
 from wordtide.storage.store import Store, Table
@@ -52,8 +53,10 @@ class StreamJob:
             if batch_id < store.version:
                 # Spark saves its own state for a batch only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-            else:
+            elif batch_id == store.version:
                 store.commit(step(store, batch))
+            else:
+                raise StorageError(f"{store.root} lacks batches that its checkpoint counts as done.")
 
         return self._add("store", rows.writeStream.outputMode(mode).foreachBatch(commit))
 
