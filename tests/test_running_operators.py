@@ -140,5 +140,7 @@ def test_senseless_parameters_are_refused(spark):
     ordering = Ordering.of(rows, ["id"])
     with pytest.raises(ValueError, match="between 0 and 1"):
         running_quantiles(rows, "value", ordering, {"p50": 50})
+    with pytest.raises(TypeError, match="whole numbers"):
+        running_median(rows.withColumn("value", F.lit(0.5)), "value", ordering)
     with pytest.raises(ValueError, match="positive size"):
         moving_median_over_rows(rows, "value", ordering, size=0)

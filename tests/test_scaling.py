@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import final_plan
 from wordtide.operators.histograms import add_up
 from wordtide.operators.lookup import prefilter
-from wordtide.plans import queries, series, threads, word_counts
+from wordtide.plans import delivery, queries, series, threads, word_counts
 from wordtide.settings import ROWS_PER_BLOCK
 from wordtide.sources.replay import in_loads
 from wordtide.sources.tables import POST_ARRIVAL, read_posts
@@ -40,7 +40,7 @@ def lopsided_posts(spark):
         series.running_median,
         series.running_median_by_lang,
         series.running_median_by_user,
-        series.running_median_of_delay,
+        delivery.running_median_of_delay,
         series.moving_median_last_posts,
         series.moving_median_last_period,
         threads.running_median_by_reply_thread,

@@ -142,6 +142,22 @@ def test_clean_posts_pass_unchanged_and_once(spark, tmp_path):
     assert_rows(quarantine, [(2, "blank"), (3, "out_of_range"), (4, "non_ascii")])
 
 
+def test_a_batch_leaves_no_scratch_tables_behind(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure("spark.checkpoint.dir", tmp_path / "shared")
+    Feed(spark, tmp_path, series.emit_running_medians_by_user).deliver(post(1, "a"))
+    assert os.listdir(tmp_path / "shared/wordtide") == []
+
+
+def test_a_store_that_is_behind_its_checkpoint_stops_the_stream(spark, tmp_path):
+    feed = Feed(spark, tmp_path, medians.publish_medians_live)
+    opened_too_early = feed.job()
+    feed.deliver(post(1, "a"))
+    feed.land(post(2, "b"))
+    with pytest.raises(StreamingQueryException, match="lacks batches"):
+        opened_too_early.follow("0 seconds")
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     Feed(spark, tmp_path, medians.publish_medians_live).job().catch_up()

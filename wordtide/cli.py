@@ -157,7 +157,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add a load of posts to stored medians."""
-    LOAD_JOBS[args.job](Store(spark, args.store), read_as(spark, "posts", args.posts))
+    new_posts = LOAD_JOBS[args.job](Store(spark, args.store), read_as(spark, "posts", args.posts))
+    print(f"Added {new_posts} new posts.")
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:

@@ -20,40 +20,40 @@ DAILY_MEDIANS = Table("daily_medians", "post_date DATE, posts BIGINT, day_median
 DAILY_HISTOGRAMS = Table("daily_histograms", "post_date DATE, unique_words BIGINT, freq BIGINT")
 
 
-def append_running_medians(store: Store, load: DataFrame) -> None:
-    """Extend the stored series, in arrival order, by the posts of ``load`` that it does not hold yet."""
+def append_running_medians(store: Store, load: DataFrame) -> int:
+    """Extend the stored series, in arrival order, by the new posts of ``load``, and return their number."""
     lengths = materialize(unseen(store, measured(load, "received_at")))
     ordering = Ordering.of(lengths, POST_ARRIVAL)
-    if not ordering.row_count:
-        return
-    history = store.read(HISTOGRAM)
-    series = running_median(lengths, "unique_words", ordering, history)
-    store.commit(
-        {
-            SERIES: series.withColumnRenamed(VALUE_COUNT, "seq_no"),
-            HISTOGRAM: add_up(history.unionByName(histogram(lengths, "unique_words"))),
-            FRONTIER: frontier_after(store, lengths),
-        }
-    )
+    if ordering.row_count:
+        history = store.read(HISTOGRAM)
+        series = running_median(lengths, "unique_words", ordering, history)
+        store.commit(
+            {
+                SERIES: series.withColumnRenamed(VALUE_COUNT, "seq_no"),
+                HISTOGRAM: add_up(history.unionByName(histogram(lengths, "unique_words"))),
+                FRONTIER: frontier_after(store, lengths),
+            }
+        )
+    return ordering.row_count
 
 
-def upsert_daily_medians(store: Store, load: DataFrame) -> None:
-    """Count the new posts of ``load`` for the UTC dates on which they were posted, however long ago.
+def upsert_daily_medians(store: Store, load: DataFrame) -> int:
+    """Count the new posts of ``load`` for the UTC dates on which they were posted, and return their number.
 
-    A late post corrects its own date's median, and the median to date of that and every later date.
+    However late a post is, it corrects its own date's median, and the median to date from that date on.
     """
     lengths = materialize(unseen(store, measured(dated(load), "received_at", "post_date")))
-    if lengths.isEmpty():
-        return
-    added = histogram(lengths, "unique_words", within=["post_date"])
-    histograms = checkpoint(add_up(store.read(DAILY_HISTOGRAMS).unionByName(added)))
-    store.commit(
-        {
-            DAILY_MEDIANS: _daily_medians(histograms),
-            DAILY_HISTOGRAMS: histograms,
-            FRONTIER: frontier_after(store, lengths),
-        }
-    )
+    if new_posts := lengths.count():
+        added = histogram(lengths, "unique_words", within=["post_date"])
+        histograms = checkpoint(add_up(store.read(DAILY_HISTOGRAMS).unionByName(added)))
+        store.commit(
+            {
+                DAILY_MEDIANS: _daily_medians(histograms),
+                DAILY_HISTOGRAMS: histograms,
+                FRONTIER: frontier_after(store, lengths),
+            }
+        )
+    return new_posts
 
 
 def _daily_medians(histograms: DataFrame) -> DataFrame:

@@ -22,19 +22,22 @@ def load_new_files(store: Store, folder: str, listing: DataFrame, files_per_comm
     offered = listing.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
     while True:
         pending = offered.join(store.read(LOADED_FILES), "file_path", "anti")
-        files = checkpoint(pending.limit(files_per_commit).withColumn("file", F.monotonically_increasing_id()))
-        paths = [escape_glob(f"{folder}/{row.file_path}") for row in files.select("file_path").collect()]
-        if paths:
-            added = _count_by_file(scan_lines(store.spark, paths, relative_to=folder), files)
-            store.commit({WORD_COUNTS: _merge(store.read(WORD_COUNTS).unionByName(added)), LOADED_FILES: files})
-        if len(paths) < files_per_commit:
+        if _load(store, folder, pending.limit(files_per_commit)) < files_per_commit:
             return
 
 
-def _count_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
-    tokens = tokenize(lines.join(F.broadcast(files), "file_path"), "line", keep=["file", "landed_at"])
-    counts = count_words(tokens, within=["file", "landed_at"])
-    return counts.select("word", "cnt", F.lit(1).alias("files"), F.col("landed_at").alias("last_landed_at"))
+def _load(store: Store, folder: str, files: DataFrame) -> int:
+    """Commit the counts of a bounded list of files, which is gathered and broadcast, and return its length."""
+    files = checkpoint(files.withColumn("file_number", F.monotonically_increasing_id()))
+    paths = [escape_glob(f"{folder}/{row.file_path}") for row in files.select("file_path").collect()]
+    if paths:
+        lines = scan_lines(store.spark, paths, relative_to=folder).join(F.broadcast(files), "file_path")
+        per_file = ["file_number", "landed_at"]
+        added = count_words(tokenize(lines, "line", keep=per_file), within=per_file).selectExpr(
+            "word", "cnt", "1 AS files", "landed_at AS last_landed_at"
+        )
+        store.commit({WORD_COUNTS: _merge(store.read(WORD_COUNTS).unionByName(added)), LOADED_FILES: files})
+    return len(paths)
 
 
 def _merge(counts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
 
 from wordtide.operators.block_quantiles import EMIT, VALUE, VALUE_COUNT, WEIGHT, scan_block
 from wordtide.operators.histograms import FREQ
@@ -82,9 +82,7 @@ def running_quantiles(
     return scan_events(events, ordering, quantiles)
 
 
-def running_median(
-    rows: DataFrame, value: str, ordering: Ordering, history: DataFrame | None = None
-) -> DataFrame:
+def running_median(rows: DataFrame, value: str, ordering: Ordering, history: DataFrame | None = None) -> DataFrame:
     """Add ``running_median``, the median of ``value`` over each row and all before it in its group."""
     return running_quantiles(rows, value, ordering, RUNNING_MEDIAN, history)
 
@@ -134,4 +132,6 @@ def moving_median_over_range(rows: DataFrame, value: str, row_id: str, position:
 
 
 def _events(rows: DataFrame, value: Column, weight: Column, emit: Column) -> DataFrame:
+    if not isinstance(rows.select(value).schema[0].dataType, IntegralType):
+        raise TypeError("Medians are taken of whole numbers; scale other values to a whole unit first.")
     return rows.withColumns({VALUE: value.cast("long"), WEIGHT: weight.cast("long"), EMIT: emit})

@@ -1,6 +1,6 @@
 """The shapes in which analyses consume the feed.
 
-The collector may store a post more than once, so every shape here counts a ``post_id`` once. Copies are
+The collector may store a post more than once, but an analysis counts each ``post_id`` once. Copies are
 dropped within each task before the shuffle, and texts are shuffled only if their words are needed later.
 """
 
@@ -17,10 +17,15 @@ def dated(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("posted_at").isNotNull()).withColumn("post_date", utc_date("posted_at"))
 
 
+def measured_rows(posts: DataFrame, *keep: Column | str) -> DataFrame:
+    """Return ``post_id``, the ``keep`` columns and ``unique_words`` for each row with words, even a copy."""
+    unique_words = unique_word_total("post_text").alias("unique_words")
+    return posts.where(has_words("post_text")).select("post_id", *keep, unique_words)
+
+
 def measured(posts: DataFrame, *keep: Column | str) -> DataFrame:
     """Return ``post_id``, the ``keep`` columns and ``unique_words`` once for each post with words."""
-    unique_words = unique_word_total("post_text").alias("unique_words")
-    return posts.where(has_words("post_text")).select("post_id", *keep, unique_words).distinct()
+    return measured_rows(posts, *keep).distinct()
 
 
 def texts(posts: DataFrame, *keep: str) -> DataFrame:

@@ -41,6 +41,7 @@ def content_word_count(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     counts = count_words(tokens(posts, "lang"), within=["lang"]).withColumn("word", content_form("word"))
     stops = stop_words.select(F.lower("word").alias("stop_word"), F.col("lang").alias("stop_lang")).distinct()
     applies = F.col("stop_lang").isNull() | (F.col("stop_lang") == F.col("lang"))
+    # Spark would push an anti join below the count, and so clean every occurrence instead of every word.
     stopped = counts.join(stops, (F.col("word") == F.col("stop_word")) & applies, "left")
     return add_up_counts(stopped.where("stop_word IS NULL AND word != ''").select("word", "cnt"))
 

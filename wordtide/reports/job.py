@@ -14,14 +14,9 @@ from wordtide.errors import RuleViolation
 from wordtide.functions.rules import MAX_UNIQUE_WORDS, OUT_OF_RANGE_MESSAGE
 from wordtide.functions.text import is_ascii, unique_word_total
 from wordtide.operators.tokens import count_unique_words, count_words, tokenize
-from wordtide.reports.layout import (
-    RUNNING_MEDIAN,
-    WORD_COUNT,
-    publish_report,
-    running_median_report,
-    word_count_report,
-)
+from wordtide.reports.layout import RUNNING_MEDIAN, WORD_COUNT, running_median_report, word_count_report, write_report
 from wordtide.sources.text_files import LINE_ORDER, number_lines, read_lines
+from wordtide.storage.publishing import publishing
 from wordtide.storage.scratch import materialize
 
 TOKEN_TABLE = "tweets"
@@ -94,7 +89,8 @@ def _publish(
     spark: SparkSession, outputs: dict[str, str], builders: dict[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
     def build_and_publish(name: str) -> DataFrame:
-        return publish_report(builders[name](), outputs[name])
+        with publishing(spark, outputs[name]) as draft:
+            return write_report(builders[name](), draft)
 
     reports = side_by_side(spark, (partial(build_and_publish, name) for name in outputs))
     return dict(zip(outputs, reports, strict=True))

@@ -17,7 +17,6 @@ from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
 from wordtide.operators.running_totals import with_row_number
 from wordtide.operators.tokens import column_widths
-from wordtide.storage.publishing import publishing
 from wordtide.storage.scratch import checkpoint, materialize
 
 WORD_COUNT = "word_count"
@@ -57,10 +56,9 @@ def running_median_report(lengths: DataFrame, within: Sequence[str] = ()) -> Dat
     return series.withColumnRenamed(VALUE_COUNT, "line_no").withColumn("line", line)
 
 
-def publish_report(report: DataFrame, output: str) -> DataFrame:
-    """Make a report the content of the folder ``output``, in one step, and return its rows."""
-    with publishing(report.sparkSession, output) as draft:
-        report.select("line").write.text(draft, lineSep=LINE_END)
+def write_report(report: DataFrame, location: str) -> DataFrame:
+    """Write the lines of a report to a new folder as text, and return its rows."""
+    report.select("line").write.text(location, lineSep=LINE_END)
     return report
 
 

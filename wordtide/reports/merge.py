@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import lookup
-from wordtide.reports.layout import publish_report, word_count_report
+from wordtide.reports.layout import word_count_report, write_report
 from wordtide.sources.text_files import scan_lines, split_source
+from wordtide.storage.publishing import publishing
 from wordtide.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -41,9 +42,7 @@ def read_word_count_reports(spark: SparkSession, source: str) -> DataFrame:
 
 def merge_word_count_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write one report that sums those under ``source``; ``reports`` tells how many listed each word."""
-    totals = (
-        read_word_count_reports(spark, source)
-        .groupBy("word")
-        .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("reports"))
-    )
-    return publish_report(word_count_report(totals), output).select("word", "cnt", "reports", "line")
+    with publishing(spark, output) as draft:
+        entries = read_word_count_reports(spark, source)
+        totals = entries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("reports"))
+        return write_report(word_count_report(totals), draft).select("word", "cnt", "reports", "line")

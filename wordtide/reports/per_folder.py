@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from wordtide.reports.layout import (
     word_count_report,
 )
 from wordtide.sources.text_files import LINE_ORDER, number_lines, scan_lines
-from wordtide.storage.filesystem import SharedPath, escape_glob, is_hidden
+from wordtide.storage.filesystem import SharedPath, TemporaryFolder, escape_glob, is_hidden
 
 # Files that lie directly in the archive form the folder with the empty name, whose reports are put here.
 TOP_LEVEL = "_top_level"
@@ -79,8 +78,7 @@ def _publish_by_folder(
 ) -> None:
     """Write each report for all folders in one job, then move each folder's two into place together."""
     target = SharedPath(spark, output)
-    draft = target / f".draft-{uuid4().hex}"
-    draft.make_temporary_folder()
+    draft = TemporaryFolder(target, ".draft")
     side_by_side(spark, (partial(_write_slots, rows, folders, str(draft / name)) for name, rows in reports.items()))
     for slot, folder in enumerate(folders, start=1):
         pair = draft / str(slot)
@@ -91,6 +89,7 @@ def _publish_by_folder(
                 (written / "part-00000.txt").touch()
             written.rename_to(pair / name)
         pair.rename_to(target / (folder or TOP_LEVEL))
+    draft.remove()
 
 
 def _write_slots(report: DataFrame, folders: Sequence[str], location: str) -> None:

@@ -7,13 +7,7 @@ from wordtide.concurrency import side_by_side
 from wordtide.functions import rules
 from wordtide.functions.text import unique_word_total
 from wordtide.operators.tokens import count_words, tokenize
-from wordtide.reports.layout import (
-    LINE_END,
-    RUNNING_MEDIAN,
-    WORD_COUNT,
-    running_median_report,
-    word_count_report,
-)
+from wordtide.reports.layout import RUNNING_MEDIAN, WORD_COUNT, running_median_report, word_count_report, write_report
 from wordtide.sources.text_files import number_lines, read_lines
 from wordtide.storage.publishing import publishing
 
@@ -28,32 +22,29 @@ def write_reports_with_quarantine(
     ``output`` gets the subfolders ``word_count``, ``running_median`` and ``quarantine``. Returns ``id`` and
     ``status`` for every line with words, and the ``running_median`` of accepted lines.
     """
-    lines = read_lines(spark, source)
-    accepted = lines.where(rules.status("line", max_unique_words) == rules.OK)
-    checked, counts = side_by_side(
-        spark,
-        [
-            lambda: _check_lines(lines, max_unique_words),
-            lambda: word_count_report(count_words(tokenize(accepted, "line"))),
-        ],
-    )
-    is_ok = F.col("status") == rules.OK
-    medians = running_median_report(checked.where(is_ok).select("id", "unique_words"))
-    rejected = checked.where(~is_ok).select("file_path", "line_no", "id", "status", "line")
+    lines = read_lines(spark, source).withColumn("status", rules.status("line", max_unique_words))
     with publishing(spark, output) as draft:
-        rejected.withColumnRenamed("status", "reason").write.parquet(f"{draft}/{QUARANTINE}")
-        for name, report in {WORD_COUNT: counts, RUNNING_MEDIAN: medians}.items():
-            report.select("line").write.text(f"{draft}/{name}", lineSep=LINE_END)
-    return medians.select("id", F.lit(rules.OK).alias("status"), "running_median").unionByName(
-        rejected.select("id", "status"), allowMissingColumns=True
-    )
-
-
-def _check_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """Number all lines and give those with words their ``status``. Only rejected lines keep their text."""
-    checked = (
-        lines.withColumn("unique_words", unique_word_total("line"))
-        .withColumn("status", rules.status("line", limit))
-        .withColumn("line", F.when(F.col("status") != rules.OK, F.col("line")))
-    )
-    return number_lines(checked).where(F.col("status") != rules.BLANK)
+        _, outcomes = side_by_side(
+            spark, [lambda: _write_word_counts(lines, draft), lambda: _write_medians_and_quarantine(lines, draft)]
+        )
+    return outcomes
+
+
+def _write_word_counts(lines: DataFrame, folder: str) -> None:
+    accepted = lines.where(F.col("status") == rules.OK)
+    write_report(word_count_report(count_words(tokenize(accepted, "line"))), f"{folder}/{WORD_COUNT}")
+
+
+def _write_medians_and_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    is_ok = F.col("status") == rules.OK
+    # Numbering stores the lines, so only the rejected ones keep their text.
+    measured = lines.withColumns({"unique_words": unique_word_total("line"), "line": F.when(~is_ok, F.col("line"))})
+    posts = number_lines(measured).where(F.col("status") != rules.BLANK)
+
+    rejected = posts.where(~is_ok).select("file_path", "line_no", "id", "status", "line")
+    rejected.withColumnRenamed("status", "reason").write.parquet(f"{folder}/{QUARANTINE}")
+    medians = running_median_report(posts.where(is_ok).select("id", "unique_words"))
+    write_report(medians, f"{folder}/{RUNNING_MEDIAN}")
+
+    accepted = medians.select("id", F.lit(rules.OK).alias("status"), "running_median")
+    return accepted.unionByName(rejected.select("id", "status"), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,13 +57,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the Spark application exits."""
-        if self.exists():
-            raise StorageError(f"{self} exists already.")
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def touch(self) -> None:
         """Create an empty file; an existing one is an error."""
         self._fs.create(self._path, False).close()
@@ -71,3 +65,19 @@ class SharedPath:
         """Give this file or folder a name that is not yet taken."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise StorageError(f"{self} cannot be renamed to {target}.")
+
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a random name, the only kind of path that this library ever removes.
+
+    It lasts until ``remove`` is called or the Spark application exits.
+    """
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent._spark, str(parent / f"{prefix}-{uuid.uuid4().hex}"))
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -1,13 +1,13 @@
 """Output folders that show either the earlier result or the new one, never half of one."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from wordtide.errors import StorageError
-from wordtide.storage.filesystem import SharedPath
+from wordtide.storage.filesystem import SharedPath, TemporaryFolder
 
 PUBLISHED = "_PUBLISHED"
 
@@ -16,16 +16,19 @@ PUBLISHED = "_PUBLISHED"
 def publishing(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield an unused location beside ``output``, which takes its place if the block ends without an error.
 
-    Nothing is deleted: an earlier output is kept beside the new one, as ``.<name>.earlier-<id>``. A path
+    An earlier output is not deleted but kept beside the new one, as ``.<name>.earlier-<time>``. A path
     that holds anything but an earlier output is refused, so a mistyped argument does no harm.
     """
     target = SharedPath(spark, output)
     if not (target / PUBLISHED).exists() and target.child_count():
         raise StorageError(f"{output} holds files that are not an earlier output.")
-    run = uuid.uuid4().hex[:12]
-    draft = target.parent / f".{target.name}.draft-{run}"
-    yield str(draft)
-    (draft / PUBLISHED).touch()
-    if target.exists():
-        target.rename_to(target.parent / f".{target.name}.earlier-{run}")
-    draft.rename_to(target)
+    workspace = TemporaryFolder(target.parent, f".{target.name}.draft")
+    try:
+        draft = workspace / "output"
+        yield str(draft)
+        (draft / PUBLISHED).touch()
+        if target.exists():
+            target.rename_to(target.parent / f".{target.name}.earlier-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        draft.rename_to(target)
+    finally:
+        workspace.remove()

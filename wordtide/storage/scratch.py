@@ -1,16 +1,20 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.errors import StorageError
 from wordtide.settings import is_single_machine
-from wordtide.storage.filesystem import SharedPath, escape_glob
+from wordtide.storage.filesystem import SharedPath, TemporaryFolder, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -30,11 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty folder in the shared folder; it lasts as long as the Spark application."""
-    folder = SharedPath(spark, f"{shared_folder(spark)}/wordtide/{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    folder = TemporaryFolder(SharedPath(spark, f"{shared_folder(spark)}/wordtide"), purpose)
+    if removals := _REMOVALS.get():
+        removals.callback(folder.remove)
     return str(folder)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, for applications that never exit."""
+    with ExitStack() as removals:
+        removals.callback(_REMOVALS.reset, _REMOVALS.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
 

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import has_words, unique_word_total
 from wordtide.functions.times import interval, micros_between, microseconds
 
 # How far out of ``received_at`` order the collector may deliver a post. Ids are remembered for this long,
@@ -25,12 +24,6 @@ def once_per_post(rows: DataFrame, memory: timedelta, clock: str = "received_at"
     return thinned.withWatermark(clock, interval(memory)).dropDuplicates(["post_id", clock])
 
 
-def post_lengths(posts: DataFrame, *keep: str) -> DataFrame:
-    """Return ``post_id``, the ``keep`` columns and ``unique_words`` for each row with words."""
-    unique_words = unique_word_total("post_text").alias("unique_words")
-    return posts.where(has_words("post_text")).select("post_id", *keep, unique_words)
-
-
 def is_timely(tolerance: timedelta) -> Column:
     """Tell whether a post has a posting time that lies within ``tolerance`` of its arrival."""
     gap = F.abs(micros_between("posted_at", "received_at"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wordtide.errors import StorageError
 from wordtide.settings import SHUFFLE_PARTITIONS, is_single_machine, listing_in_one_wave, overridden, parallelism
 from wordtide.storage.filesystem import SharedPath, escape_glob
+from wordtide.storage.scratch import short_lived_scratch
 from wordtide.storage.store import Store, Table
 
 SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -54,7 +55,8 @@ class StreamJob:
                 # Spark saves its own state for a batch only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             elif batch_id == store.version:
-                store.commit(step(store, batch))
+                with short_lived_scratch():
+                    store.commit(step(store, batch))
             else:
                 raise StorageError(f"{store.root} lacks batches that its checkpoint counts as done.")
 

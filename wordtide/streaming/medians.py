@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import interval
 from wordtide.operators.histograms import FREQ, histogram, median
+from wordtide.plans.posts import measured_rows
 from wordtide.storage.store import MergedTable, Store, Table
-from wordtide.streaming.feed import MAX_DISORDER, is_timely, once_per_post, post_lengths, posting_time_disorder
+from wordtide.streaming.feed import MAX_DISORDER, is_timely, once_per_post, posting_time_disorder
 from wordtide.streaming.job import StreamJob
 
 
@@ -26,7 +27,7 @@ WINDOWS = MergedTable(
 
 def publish_medians_live(posts: DataFrame, output: str, disorder: timedelta = MAX_DISORDER) -> StreamJob:
     """Keep ``MEDIANS`` over all posts so far, per language and overall. The state is one histogram each."""
-    lengths = once_per_post(post_lengths(posts, "received_at", "lang"), disorder)
+    lengths = once_per_post(measured_rows(posts, "received_at", "lang"), disorder)
     histograms = histogram(lengths, "unique_words", within=["lang"])
     return StreamJob(posts.sparkSession, output).into_store(histograms, _publish_medians, mode="complete")
 
@@ -44,7 +45,7 @@ def track_sliding_medians(
     Posts whose posting time lies more than ``tolerance`` from their arrival are ignored, which lets Spark
     forget old windows. Spark holds a window's values as a histogram, so a busy window is no larger.
     """
-    lengths = post_lengths(posts.where(is_timely(tolerance)), "posted_at")
+    lengths = measured_rows(posts.where(is_timely(tolerance)), "posted_at")
     windows = (
         once_per_post(lengths, posting_time_disorder(tolerance, disorder), clock="posted_at")
         .groupBy(F.window("posted_at", interval(length), interval(step)))

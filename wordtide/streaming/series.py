@@ -15,11 +15,12 @@ from wordtide.operators.histograms import add_up, histogram
 from wordtide.operators.lookup import prefilter
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
+from wordtide.plans.posts import measured_rows
 from wordtide.sources.tables import POST_ARRIVAL
 from wordtide.sources.text_files import number_by_arrival, with_position
 from wordtide.storage.scratch import materialize
 from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
-from wordtide.streaming.feed import MAX_DISORDER, once_per_post, post_lengths
+from wordtide.streaming.feed import MAX_DISORDER, once_per_post
 from wordtide.streaming.job import StreamJob
 
 LINE_SERIES = AppendedTable("series", "file_path STRING, line_no BIGINT, running_median DOUBLE")
@@ -50,7 +51,7 @@ def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame |
 
 def emit_running_medians_by_user(posts: DataFrame, output: str, disorder: timedelta = MAX_DISORDER) -> StreamJob:
     """Append to ``USER_SERIES`` each author's running median, in arrival order. Histories never expire."""
-    lengths = post_lengths(posts.where(F.col("user_id").isNotNull()), "user_id", "received_at")
+    lengths = measured_rows(posts.where(F.col("user_id").isNotNull()), "user_id", "received_at")
     return StreamJob(posts.sparkSession, output).into_store(once_per_post(lengths, disorder), _extend_by_user)
 
 
