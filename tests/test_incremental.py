@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.samples import DAY, MINUTE, START, arrow_table, distinct_words, post, write_files
+from wordtide.errors import StorageError
 from wordtide.incremental import changes, medians, word_counts
 from wordtide.storage.filesystem import SharedPath
 from wordtide.storage.store import Store
@@ -109,3 +110,10 @@ def test_applying_notices_again_restates_nothing(spark, store, edited_feed):
     again = changes.restate_running_medians(store(), first.union(second))
     assert_rows(again, [(2, 3.0, 3.0), (3, 2.0, 2.0), (4, 2.0, 2.0)])
     assert_rows(store().read(changes.SERIES), [(2, 3.0), (3, 2.0), (4, 2.0)])
+    assert store().version == 3
+
+
+def test_notices_need_stored_results_to_apply_to(store, edited_feed):
+    posts, notices, _ = edited_feed
+    with pytest.raises(StorageError, match="no results yet"):
+        changes.revise_word_counts(store(), posts, notices)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordtide.errors import StorageError
 from wordtide.functions.text import unique_word_total
+from wordtide.operators.histograms import histogram
 from wordtide.operators.lookup import prefilter
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median
@@ -64,43 +65,55 @@ def store_running_medians(store: Store, posts: DataFrame) -> None:
     Every post's length is kept as well, so that a restatement needs no texts but the notices' own.
     """
     if not store.version:
-        lengths = posts.select("post_id", unique_word_total("post_text").alias("unique_words")).distinct()
-        _commit_series(store, materialize(lengths).withColumn("precedence", F.lit(None).cast(PRECEDENCE)))
+        lengths = materialize(posts.select("post_id", unique_word_total("post_text").alias("unique_words")).distinct())
+        unchanged = lengths.withColumn("precedence", F.lit(None).cast(PRECEDENCE))
+        store.commit({LENGTHS: unchanged, SERIES: _series(lengths)})
 
 
 def restate_running_medians(store: Store, notices: DataFrame) -> DataFrame:
     """Apply notices to the stored series, and return each post's ``old_median`` and ``new_median``.
 
-    A median is null where the post has no words, or is gone, in that version.
+    A median is null where the post has no words, or is gone, in that version. The series is computed anew
+    only from the first changed post on.
     """
     _require_started(store)
+    before, lengths = store.read(SERIES), _revised_lengths(store, notices)
+    first_change = lengths.where("is_changed").agg(F.min("post_id")).first()[0]
+    if first_change is not None:
+        is_earlier = F.col("post_id") < first_change
+        history = histogram(lengths.where(is_earlier).where("unique_words > 0"), "unique_words")
+        series = before.where(is_earlier).unionByName(_series(lengths.where(~is_earlier), history))
+        store.commit({LENGTHS: lengths, SERIES: series})
+    after = store.read(SERIES).withColumnRenamed("running_median", "new_median")
+    return before.withColumnRenamed("running_median", "old_median").join(after, "post_id", "full")
+
+
+def _require_started(store: Store) -> None:
+    if not store.version:
+        raise StorageError(f"{store.root} holds no results yet to apply notices to.")
+
+
+def _series(lengths: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    posts = lengths.where("unique_words > 0").select("post_id", "unique_words")
+    series = running_median(posts, "unique_words", Ordering.of(lengths, by=["post_id"]), history)
+    return series.select("post_id", "running_median")
+
+
+def _revised_lengths(store: Store, notices: DataFrame) -> DataFrame:
     incoming = _deciding(_revisions(notices)).select(
         "post_id", F.col("precedence").alias("incoming"), unique_word_total("text").alias("new_unique_words")
     )
     is_changed = _overrules(F.col("incoming"), F.col("precedence"))
-    lengths = (
+    return materialize(
         store.read(LENGTHS)
-        .join(materialize(incoming), "post_id", "left")
+        .join(incoming, "post_id", "left")
         .select(
             "post_id",
+            is_changed.alias("is_changed"),
             F.greatest("incoming", "precedence").alias("precedence"),
             F.when(is_changed, F.col("new_unique_words")).otherwise(F.col("unique_words")).alias("unique_words"),
         )
     )
-    before = store.read(SERIES).withColumnRenamed("running_median", "old_median")
-    _commit_series(store, lengths)
-    return before.join(store.read(SERIES).withColumnRenamed("running_median", "new_median"), "post_id", "full")
-
-
-def _require_started(store: Store) -> None:
-    if not store.version:
-        raise StorageError(f"{store.root} holds no results yet to apply notices to.")
-
-
-def _commit_series(store: Store, lengths: DataFrame) -> None:
-    ordering = Ordering.of(lengths, by=["post_id"])
-    series = running_median(lengths.where("unique_words > 0"), "unique_words", ordering)
-    store.commit({LENGTHS: lengths, SERIES: series})
 
 
 def _revisions(notices: DataFrame) -> DataFrame:
