@@ -16,11 +16,13 @@ from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.quarantine import write_reports_with_quarantine
 from wordtide.sources.text_files import list_files
 
-# Three posts, made up for the tests, with 11, 14 and 17 distinct words.
+# Four posts, made up for the tests, with 4, 1, 3 and 2 distinct words.
 EXAMPLE = b"""\
-is #openwater really the way to beat winter? @lakeside http://t.example/a1 #swimming
-report: ten clubs, coaches on #openwater and the joy of cold mornings #lido http://t.example/b2
-cold water is not just for cold people. on how #openwater is being taught for free: http://t.example/c3 @pools now #dip
+Ferry delayed, ask @harbour
+ha ha ha ha ha ha ha ha ha ha
+
+#fog again ha
+ask again
 """
 
 
@@ -33,17 +35,16 @@ class TestMainJob:
     def test_the_layout_of_both_reports(self, spark, tmp_path, outputs):
         write_reports(spark, write_files(tmp_path / "in", {"posts.txt": EXAMPLE}), *map(str, outputs))
         counts, medians = map(written_lines, outputs)
-        assert counts[:7] == [
-            "#dip                     1",
-            "#lido                    1",
-            "#openwater               3",
-            "#swimming                1",
-            "@lakeside                1",
-            "@pools                   1",
-            "and                      1",
+        assert counts == [
+            "#fog           1",
+            "@harbour       1",
+            "Ferry          1",
+            "again          2",
+            "ask            2",
+            "delayed,       1",
+            "ha            11",
         ]
-        assert "http://t.example/a1      1" in counts
-        assert medians == ["11.00", "12.50", "14.00"]
+        assert medians == ["4.00", "2.50", "3.00", "2.50"]
 
     @pytest.mark.usefixtures("as_if_large")
     def test_part_files_in_name_order_are_the_reports(self, spark, tmp_path, outputs, odd_tables):

@@ -2,10 +2,11 @@
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.errors import WordtideError
@@ -50,12 +51,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _report and not (args.word_counts or args.medians):
-        parser.error("name an output with --word-counts, --medians or both")
-    spark = open_session(dict(setting.split("=", 1) for setting in args.conf))
+    if args.run is _report and args.word_counts == args.medians:
+        parser.error("name an output with --word-counts or --medians, or a different one with each")
+    spark = open_session(dict(args.conf))
     try:
         args.run(spark, args)
-    except WordtideError as error:
+    except (WordtideError, AnalysisException) as error:
         print(f"wordtide: {error}", file=sys.stderr)
         return 1
     return 0
@@ -74,7 +75,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wordtide", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None], **paths: str) -> ArgumentParser:
@@ -116,6 +117,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _setting(argument: str) -> tuple[str, str]:
+    key, separator, value = argument.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{argument!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the word count report, the running median report or both."""
     write_reports(

@@ -3,31 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import words
 from wordtide.operators.histograms import FREQ, histogram, median
-from wordtide.operators.tokens import count_words
-from wordtide.plans.posts import measured, tokens
 
 
 def author_word_profile(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """Profile every author known to either table: totals, vocabulary, median and most used word."""
-    posts = posts.where(F.col("user_id").isNotNull())
-    lengths = (
-        histogram(measured(posts, "user_id"), "unique_words", within=["user_id"])
-        .groupBy("user_id")
-        .agg(F.sum(FREQ).alias("posts"), median("unique_words").alias("median_unique_words"))
-    )
-    usage = (
-        count_words(tokens(posts, "user_id"), within=["user_id"])
+    freq, is_word = F.col(FREQ), F.col("word").isNotNull()
+    profiles = (
+        histogram(_words_and_lengths(posts), "unique_words", within=["user_id", "word"])
         .groupBy("user_id")
         .agg(
-            F.sum("cnt").alias("words"),
-            F.count("*").alias("vocabulary"),
-            F.min(F.struct(-F.col("cnt"), "word"))["word"].alias("top_word"),
+            F.sum(F.when(F.col("unique_words") > 0, freq)).alias("posts"),
+            F.sum(F.when(is_word, freq)).alias("words"),
+            F.count("word").alias("vocabulary"),
+            median(F.nullifzero("unique_words")).alias("median_unique_words"),
+            F.min(F.when(is_word, F.struct(-freq, "word")))["word"].alias("top_word"),
         )
     )
-    everyone = posts.select("user_id").distinct().join(authors.select("user_id", "handle"), "user_id", "full")
-    return (
-        everyone.join(lengths.join(usage, "user_id"), "user_id", "left")
-        .fillna(0, ["posts", "words", "vocabulary"])
-        .select("user_id", "handle", "posts", "words", "vocabulary", "median_unique_words", "top_word")
+    everyone = authors.select("user_id", "handle").join(profiles, "user_id", "full")
+    return everyone.fillna(0, ["posts", "words", "vocabulary"])
+
+
+def _words_and_lengths(posts: DataFrame) -> DataFrame:
+    """Return a row for each ``word`` of a post, and one without a word that gives its ``unique_words``."""
+    signed = posts.where(F.col("user_id").isNotNull()).dropDuplicates(["post_id"])
+    split = signed.select("user_id", words("post_text").alias("words"))
+    entries = split.withColumn("length", F.array_size(F.array_distinct("words"))).select(
+        "user_id", "length", F.explode_outer(F.array_append("words", None)).alias("word")
     )
+    return entries.select("user_id", "word", F.when(F.isnull("word"), F.col("length")).alias("unique_words"))

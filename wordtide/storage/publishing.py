@@ -21,7 +21,7 @@ def publishing(spark: SparkSession, output: str) -> Iterator[str]:
     """
     target = SharedPath(spark, output)
     if not (target / PUBLISHED).exists() and target.child_count():
-        raise StorageError(f"{output} holds files that are not an earlier output.")
+        raise StorageError(f"{output} is taken by something that is not an earlier output.")
     workspace = TemporaryFolder(target.parent, f".{target.name}.draft")
     try:
         draft = workspace / "output"
