@@ -10,7 +10,9 @@ from tests.comparing import assert_rows, final_plan, tuples
 from wordtide.operators.centrality import page_rank
 from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components, find_roots
-from wordtide.operators.lookup import lookup, prefilter
+from wordtide.operators.lookup import lookup
+from wordtide.operators.prefilter import prefilter, upsert
+from wordtide.operators.tokens import add_up_counts
 from wordtide.settings import BROADCAST_BYTES
 
 
@@ -31,6 +33,14 @@ def test_a_prefilter_keeps_every_match_and_little_else(spark):
     assert len(passed) < 2100
 
 
+@pytest.mark.parametrize("slots", [4, 2**21])
+def test_an_upsert_is_exact_even_when_its_filter_is_crowded(spark, monkeypatch, slots):
+    monkeypatch.setattr("wordtide.operators.prefilter.SLOTS", slots)
+    stored, changes = (spark.range(*ids).selectExpr("string(id) AS word", "1L AS cnt") for ids in [(500,), (450, 550)])
+    expected = [(str(word), 1 + (450 <= word < 500)) for word in range(550)]
+    assert_rows(upsert(stored, changes, "word", add_up_counts), expected)
+
+
 @pytest.mark.parametrize("limit", [-1, 2**20])
 def test_roots_of_a_deep_chain_and_a_wide_star(spark, configure, limit):
     configure(BROADCAST_BYTES.key, limit)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import final_plan
 from wordtide.operators.histograms import add_up
-from wordtide.operators.lookup import prefilter
+from wordtide.operators.prefilter import prefilter
 from wordtide.plans import delivery, queries, series, threads, word_counts
 from wordtide.settings import ROWS_PER_BLOCK
 from wordtide.sources.replay import in_loads

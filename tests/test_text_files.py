@@ -15,7 +15,7 @@ from tests.samples import ODD_FILES, write_files
 from wordtide.errors import InputError
 from wordtide.settings import SPREAD_FILE_BYTES
 from wordtide.sources.landing import unpack_files
-from wordtide.sources.text_files import list_files, number_lines, read_lines
+from wordtide.sources.text_files import LINE_ORDER, list_files, number_lines, read_lines
 
 FILES = "file_path STRING, file_bytes BINARY"
 
@@ -36,6 +36,13 @@ def test_ids_follow_path_then_position_however_files_are_split(spark, configure,
     assert_rows(numbered(spark, write_files(tmp_path, files)), plain.lines_of(files))
 
 
+def test_line_ends_that_straddle_splits_close_one_line(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 5)
+    files = {"ends": b"\xef\xbb\xbf" + bytes(random.Random(3).choices(b"a\r\n", k=500))}
+    lines = sorted(tuples(read_lines(spark, write_files(tmp_path, files)).select(*LINE_ORDER, "line")))
+    assert [line for *_, line in lines] == plain.texts(plain.lines_of(files))
+
+
 def test_a_large_compressed_file_is_dealt_out_to_many_tasks(spark, configure, tmp_path):
     configure(SPREAD_FILE_BYTES.key, 1000)
     files = {"a": b"x\n", "b.gz": gzip.compress(counted_lines("b", 4000)), "c.gz": gzip.compress(b"y")}

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wordtide.errors import StorageError
 from wordtide.functions.text import unique_word_total
 from wordtide.operators.histograms import histogram
-from wordtide.operators.lookup import prefilter
 from wordtide.operators.ordering import Ordering
+from wordtide.operators.prefilter import prefilter, upsert
 from wordtide.operators.running_medians import running_median
 from wordtide.operators.tokens import add_up_counts, tokenize
 from wordtide.plans.word_counts import word_count
@@ -55,7 +55,8 @@ def revise_word_counts(store: Store, posts: DataFrame, notices: DataFrame) -> No
         return
     gained = tokenize(changed, "text", keep=[F.lit(1).alias("cnt")])
     lost = tokenize(changed, "former_text", keep=[F.lit(-1).alias("cnt")])
-    counts = add_up_counts(store.read(WORD_COUNTS).unionByName(gained).unionByName(lost))
+    differences = materialize(add_up_counts(gained.unionByName(lost)).where("cnt != 0"))
+    counts = upsert(store.read(WORD_COUNTS), differences, "word", add_up_counts)
     store.commit({WORD_COUNTS: counts.where("cnt > 0"), REVISIONS: changed})
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.prefilter import upsert
 from wordtide.operators.tokens import count_words, tokenize
 from wordtide.sources.text_files import scan_lines
 from wordtide.storage.filesystem import escape_glob
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import checkpoint, materialize
 from wordtide.storage.store import AppendedTable, Store, Table
 
 WORD_COUNTS = Table("word_counts", "word STRING, cnt BIGINT, files BIGINT, last_landed_at TIMESTAMP")
@@ -36,7 +37,8 @@ def _load(store: Store, folder: str, files: DataFrame) -> int:
         added = count_words(tokenize(lines, "line", keep=per_file), within=per_file).selectExpr(
             "word", "cnt", "1 AS files", "landed_at AS last_landed_at"
         )
-        store.commit({WORD_COUNTS: _merge(store.read(WORD_COUNTS).unionByName(added)), LOADED_FILES: files})
+        counts = upsert(store.read(WORD_COUNTS), materialize(_merge(added)), "word", _merge)
+        store.commit({WORD_COUNTS: counts, LOADED_FILES: files})
     return len(paths)
 
 

@@ -14,9 +14,6 @@ _SALT = "_salt"
 SALTS_PER_CORE = 4
 FIELD_BYTES = 8
 
-# A prefilter has at most this many rows of two numbers, about 50 MB when broadcast.
-PREFILTER_SLOTS = 2**21
-
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -61,19 +58,6 @@ def lookup(
     return LookupTable.of(table).attach(rows, on, spread_by, how)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Drop most of the rows whose ``on`` value is not among ``keys``, without shuffling any of them.
-
-    This is a blocked Bloom filter, so its size is bounded however many keys there are. All matching rows
-    pass. With ten million keys, so does one in seventy of the others.
-    """
-    slot = F.pmod(F.hash(on), F.lit(PREFILTER_SLOTS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{on}`) >> {shift} & 63))" for shift in (0, 6, 12)))
-    taken = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(taken), passes, "semi")
-
-
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_key_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]

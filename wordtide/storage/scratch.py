@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new, empty folder in the shared folder; it lasts as long as the Spark application."""
+    """Create a new, empty folder in the shared folder; it lasts until the Spark application exits, at most."""
     folder = TemporaryFolder(SharedPath(spark, f"{shared_folder(spark)}/wordtide"), purpose)
     if removals := _REMOVALS.get():
         removals.callback(folder.remove)
@@ -44,8 +44,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def short_lived_scratch() -> Iterator[None]:
     """Remove the scratch folders made in a block when it ends, for applications that never exit."""
     with ExitStack() as removals:
-        removals.callback(_REMOVALS.reset, _REMOVALS.set(removals))
-        yield
+        token = _REMOVALS.set(removals)
+        try:
+            yield
+        finally:
+            _REMOVALS.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

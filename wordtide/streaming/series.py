@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import unique_word_total
 from wordtide.operators.block_quantiles import VALUE_COUNT
 from wordtide.operators.histograms import add_up, histogram
-from wordtide.operators.lookup import prefilter
 from wordtide.operators.ordering import Ordering
+from wordtide.operators.prefilter import prefilter
 from wordtide.operators.running_medians import running_median
 from wordtide.plans.posts import measured_rows
 from wordtide.sources.tables import POST_ARRIVAL
