@@ -35,9 +35,7 @@ def test_only_ascii_white_space_separates_words(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    ("expression", "brute_force"), [(text.words, plain.words), (text.hashtags, plain.hashtags)]
-)
+@pytest.mark.parametrize(("expression", "brute_force"), [(text.words, plain.words), (text.hashtags, plain.hashtags)])
 def test_splitting_agrees_with_brute_force(spark, texts, expression, brute_force):
     assert [found or [] for found in evaluate(spark, expression, texts)] == list(map(brute_force, texts))
 

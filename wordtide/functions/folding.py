@@ -21,6 +21,4 @@ def ascii_fold(text: Column) -> Column:
 
 
 def _fold(texts: pd.Series) -> pd.Series:
-    return texts.map(
-        lambda text: "".join(filter(str.isascii, unicodedata.normalize("NFKD", text))), na_action="ignore"
-    )
+    return texts.map(lambda text: "".join(filter(str.isascii, unicodedata.normalize("NFKD", text))), na_action="ignore")

@@ -78,9 +78,7 @@ def content_form(word: Column | str) -> Column:
 def adjacent_pairs(items: Column, first: str, second: str) -> Column:
     """Pair each element of a nonempty array with its successor, as structs with the given field names."""
     pair_count = F.size(items) - 1
-    return F.arrays_zip(
-        F.slice(items, 1, pair_count).alias(first), F.slice(items, 2, pair_count).alias(second)
-    )
+    return F.arrays_zip(F.slice(items, 1, pair_count).alias(first), F.slice(items, 2, pair_count).alias(second))
 
 
 def lines(text: Column) -> Column:

@@ -57,8 +57,6 @@ def upsert_daily_medians(store: Store, load: DataFrame) -> int:
 
 
 def _daily_medians(histograms: DataFrame) -> DataFrame:
-    days = histograms.groupBy("post_date").agg(
-        F.sum(FREQ).alias("posts"), median("unique_words").alias("day_median")
-    )
+    days = histograms.groupBy("post_date").agg(F.sum(FREQ).alias("posts"), median("unique_words").alias("day_median"))
     to_date = running_median_by_step(histograms, "unique_words", Ordering.of(histograms, by=["post_date"]), FREQ)
     return days.join(to_date.withColumnRenamed("running_median", "median_to_date"), "post_date")

@@ -11,6 +11,10 @@ from wordtide.concurrency import side_by_side
 from wordtide.functions.text import WORD_KINDS, has_words, marked_words, word_kind, words
 from wordtide.storage.scratch import materialize
 
+# The usual standard deviation of the logarithm of an author's post lengths. It makes up for what few posts
+# cannot show, so that an author with a single post does not look perfectly regular.
+USUAL_SPREAD = 0.5
+
 REGULARIZATION = 0.02
 MAX_ITERATIONS = 20
 
@@ -33,7 +37,7 @@ def author_statistics(posts: DataFrame) -> DataFrame:
     )
     features = F.array(
         F.avg(F.log("unique_words")),
-        F.stddev_pop(F.log("unique_words")),
+        F.sqrt(F.var_pop(F.log("unique_words")) + USUAL_SPREAD**2 / F.count("*")),
         1 - F.sum("unique_words") / F.sum("words"),
         *(F.sum(kind) / F.sum("words") for kind in WORD_KINDS),
         *(F.avg(F.signum(kind)) for kind in WORD_KINDS),

@@ -27,9 +27,7 @@ def unique_word_histogram(posts: DataFrame) -> DataFrame:
 
 def final_median(posts: DataFrame) -> DataFrame:
     """Return the number of posts with words and their median of distinct words; no row if there are none."""
-    overall = unique_word_histogram(posts).agg(
-        F.sum(FREQ).alias("posts"), median("unique_words").alias("final_median")
-    )
+    overall = unique_word_histogram(posts).agg(F.sum(FREQ).alias("posts"), median("unique_words").alias("final_median"))
     return overall.where("posts > 0")
 
 

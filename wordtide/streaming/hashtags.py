@@ -16,9 +16,7 @@ from wordtide.streaming.job import StreamJob
 BOARD = Table("board", "post_date DATE, tag_rank BIGINT, hashtag STRING, posts BIGINT")
 
 
-def rank_hashtags_live(
-    posts: DataFrame, output: str, size: int = 10, disorder: timedelta = MAX_DISORDER
-) -> StreamJob:
+def rank_hashtags_live(posts: DataFrame, output: str, size: int = 10, disorder: timedelta = MAX_DISORDER) -> StreamJob:
     """Keep the ``BOARD`` of the ``size`` hashtags in most posts of each UTC date, however late posts come.
 
     Counts only grow, so a hashtag can enter the board only in a batch that changes its count. Each batch
