@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from wordtide.settings import BROADCAST_BYTES, parallelism
 from wordtide.storage.scratch import checkpoint
@@ -25,10 +25,12 @@ class LookupTable:
     @classmethod
     def of(cls, table: DataFrame) -> "LookupTable":
         """Compute ``table`` now and measure it."""
-        stored = checkpoint(table)
-        row_bytes = sum(map(_byte_size, stored.schema))
-        size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(stored, size <= BROADCAST_BYTES.get(table.sparkSession))
+        return cls.of_stored(checkpoint(table))
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame) -> "LookupTable":
+        """Measure a table that is cheap to read again."""
+        return cls(stored, byte_size(stored) <= BROADCAST_BYTES.get(stored.sparkSession))
 
     def renamed(self, **names: str) -> "LookupTable":
         """Return the same table with columns renamed from ``old="new"``."""
@@ -58,16 +60,27 @@ def lookup(
     return LookupTable.of(table).attach(rows, on, spread_by, how)
 
 
+def byte_size(table: DataFrame) -> int:
+    """Return about how many bytes a table takes in memory."""
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_key_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def _byte_size(field: StructField) -> Column:
-    """Return about how many bytes a column's value takes in a Spark row."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(field.name)) + 2 * FIELD_BYTES
-    if isinstance(field.dataType, AtomicType):
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Return about how many bytes a value takes in a Spark row."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + 2 * FIELD_BYTES
+    if isinstance(kind, AtomicType):
         return F.lit(FIELD_BYTES)
-    raise TypeError(f"The size of the nested lookup column {field.name} cannot be measured.")
+    if isinstance(kind, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind) + 2 * FIELD_BYTES
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.zeroifnull(items) + 2 * FIELD_BYTES
+    raise TypeError(f"The size of a column of type {kind.simpleString()} cannot be measured.")
