@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this size, which keeps temporary arrays small and in the CPU's cache.
-SLICE_BYTES = 2**18
+SLICE_BYTES = 2**16
 
 # The multipliers of the SplitMix64 generator. The first is odd, so it has an inverse modulo 2**64.
 BASE, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
