@@ -22,8 +22,8 @@ MIN_TEXTS = 2
 STEPS, BATCH_SIZE = 500, 32
 LEARNING_RATE, EMBEDDING_RATE, MOMENTUM, WEIGHT_DECAY = 0.05, 0.05, 0.9, 1e-4
 
-# The starting guess: about so many words mark a text as positive, each with this reliability.
-_MARKER_WORDS, _MARKER_PRECISION = 50, 0.97
+# For the starting guess, every word counts as seen in so many more negative texts, which holds rare words back.
+_DOUBT, _CREDIT_PASSES = 3, 60
 _WIDEST = max(FILTER_WIDTHS)
 _WINDOWS_PER_BLOCK = 2**13
 
@@ -64,7 +64,7 @@ class ConvNet:
 
     @classmethod
     def _untrained(cls, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> "ConvNet":
-        """Start one dimension of each embedding at the chance that its word marks positive texts.
+        """Start one dimension of each embedding at a guess of how surely its word marks a positive text.
 
         Max pooling passes gradients to one window per filter. From random weights it would seldom come upon the few
         telling words of a long text, and would memorise rare ones instead.
@@ -72,16 +72,11 @@ class ConvNet:
         distinct = [np.unique(text) for text in texts]
         buckets, seen = np.unique(np.concatenate([np.empty(0, np.uint32), *distinct]), return_counts=True)
         buckets, seen = pd.Index(buckets[seen >= MIN_TEXTS]), seen[seen >= MIN_TEXTS]
-        positive = np.zeros(len(buckets) + 1)
-        for text in np.flatnonzero(labels):
-            positive[buckets.get_indexer(distinct[text]) + 1] += 1
-
-        rate = (labels.sum() + 0.5) / (len(labels) + 2)
-        log_odds = positive[1:] * math.log(_MARKER_PRECISION / rate) - math.log(1 + len(buckets) / _MARKER_WORDS)
-        log_odds += (seen - positive[1:]) * math.log((1 - _MARKER_PRECISION) / (1 - rate))
+        positives = [buckets.get_indexer(distinct[text]) for text in np.flatnonzero(labels)]
         embeddings = random.normal(0, 0.02, (len(buckets) + 1, DIMENSIONS))
-        embeddings[0], embeddings[1:, 0] = 0, _sigmoid(log_odds)
+        embeddings[0], embeddings[1:, 0] = 0, _telling_words([words[words >= 0] for words in positives], seen)
 
+        rate = (labels.sum() + 0.5) / (len(labels) + 2)
         mask = _width_mask()
         filters = random.normal(0, 0.2, (*mask.shape[:2], DIMENSIONS))
         filters[:, :, 0] = np.abs(filters[:, :, 0]) + 0.3
@@ -128,6 +123,23 @@ class ConvNet:
         return dense, (spread * self.filters).astype(self.embeddings.dtype)
 
 
+def _telling_words(positives: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
+    """Rate from 0 to 1 how surely each word marks a positive text, given those texts and each word's number of texts.
+
+    A telling word is seldom seen elsewhere, and earns credit in a noisy OR fitted by expectation maximization. There
+    the words of a positive text compete to explain it, so one that merely stands beside a telling word fades.
+    """
+    words = np.concatenate([np.empty(0, np.int64), *positives])
+    owners = np.repeat(np.arange(len(positives)), [len(text) for text in positives])
+    chances = np.full(len(seen), 0.01)
+    for _ in range(_CREDIT_PASSES):
+        explained = -np.expm1(np.bincount(owners, np.log1p(-chances[words])))
+        credit = np.bincount(words, chances[words] / explained[owners], len(seen))
+        chances = credit / (seen + _DOUBT)
+    precision = np.bincount(words, minlength=len(seen)) / (seen + 1)
+    return precision**3 * credit / (credit + 1)
+
+
 def _width_mask() -> np.ndarray:
     """All filters are stored at the widest width; this is 1 at the places that each one really has."""
     return (np.arange(_WIDEST) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
