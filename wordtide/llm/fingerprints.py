@@ -5,7 +5,7 @@ text. Everything here works row by row without a shuffle, so ids and repeated ro
 as empty, and the fingerprint of an empty text is the empty string.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -75,3 +75,7 @@ def compare_texts(rows: DataFrame, others: Mapping[str, str], scheme: ClosedSync
 
     compared = rows.withColumn("fingerprint", comparisons("text", *others.values()))
     return compared.withColumns({name: F.col("fingerprint")[name] for name in types})
+
+
+def _anchors(fingerprints: pa.Array) -> Iterator[Anchors]:
+    return (Anchors.decode(stored.as_py()) for stored in fingerprints)
