@@ -59,7 +59,7 @@ def test_the_variants_of_the_main_job(source, output, command, written):
 
 
 def test_sql(spark, source, output):
-    assert run("sql", source, "SELECT max(id), count(*) FROM tweets", output) == 0
+    assert run("sql", source, "SELECT max(id), count(*) FROM post_tokens", output) == 0
     assert_rows(spark.read.parquet(str(output)), [(2, 4)])
 
 

@@ -89,9 +89,9 @@ class TestMainJob:
     def test_the_token_table_serves_sql_and_both_reports(self, spark, tmp_path, outputs):
         load_token_table(spark, write_files(tmp_path / "old", {"posts.txt": EXAMPLE}))
         load_token_table(spark, write_files(tmp_path / "new", {"posts.txt": b"a b a\n\n  \nc"}))
-        assert spark.table("tweets").dtypes == [("id", "bigint"), ("word", "string")]
-        assert_rows(spark.sql("SELECT * FROM tweets"), [(1, "a"), (1, "a"), (1, "b"), (4, "c")])
-        write_reports_from_tokens(spark.table("tweets"), *map(str, outputs))
+        assert spark.table("post_tokens").dtypes == [("id", "bigint"), ("word", "string")]
+        assert_rows(spark.sql("SELECT * FROM post_tokens"), [(1, "a"), (1, "a"), (1, "b"), (4, "c")])
+        write_reports_from_tokens(spark.table("post_tokens"), *map(str, outputs))
         assert list(map(written_lines, outputs)) == [["a      2", "b      1", "c      1"], ["2.00", "1.50"]]
 
 

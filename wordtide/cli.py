@@ -158,7 +158,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Query the words of text files as the table tweets(id, word), and store the result as Parquet."""
+    """Query the words of text files as the table post_tokens(id, word), and store the result as Parquet."""
     load_token_table(spark, args.source)
     _publish_table(spark.sql(args.statement), args.output)
 

@@ -20,7 +20,7 @@ from wordtide.storage.publishing import publishing
 from wordtide.storage.scratch import materialize
 
 # The name under which SQL finds the (id, word) rows.
-TOKEN_TABLE = "tweets"
+TOKEN_TABLE = "post_tokens"
 
 
 def write_reports(
