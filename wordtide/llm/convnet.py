@@ -5,6 +5,7 @@ each keeps its highest response, and a logistic output weighs those. A few telli
 text as in a short one.
 """
 
+import io
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -83,6 +84,17 @@ class ConvNet:
         dense = filters * mask, np.zeros(len(mask)), np.full(len(mask), 0.2), np.array([math.log(rate / (1 - rate))])
         return cls(buckets, *(weights.astype(np.float32) for weights in (embeddings, *dense)))
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "ConvNet":
+        arrays = dict(np.load(io.BytesIO(stored)))
+        return cls(pd.Index(arrays.pop("buckets")), **arrays)
+
+    def to_bytes(self) -> bytes:
+        """Return the weights in NumPy's ``.npz`` format."""
+        stored = io.BytesIO()
+        np.savez(stored, **vars(self))
+        return stored.getvalue()
+
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """Look up the embedding row of each bucket."""
         return self.buckets.get_indexer(buckets) + 1

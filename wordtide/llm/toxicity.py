@@ -4,6 +4,8 @@ The network is fitted on a bounded sample of the labelled documents and sees not
 is then scored where it lies, and the thresholds are calibrated on all labelled documents.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,7 +57,8 @@ def fit_toxicity(
 ) -> ConvNet:
     """Fit the network on a random sample of whole labelled texts: at most ``max_rows``, of ``max_bytes`` together.
 
-    Copies of a text count once. The same ``seed`` gives the same network under any partitioning.
+    One task trains on it, and copies of a text count once. The same ``seed`` gives the same network under any
+    partitioning.
     """
     sizes = docs.select("doc_id", doc_key(), F.octet_length(text_or_empty()).alias("bytes"))
     drawn = (
@@ -69,12 +72,19 @@ def fit_toxicity(
         .where(F.col("bytes") <= max_bytes)
     )
     texts = join_decisions(docs.select("doc_id", "text"), drawn, "inner").select("draw", "toxic", f"{ROW}.text")
-    sample, split = texts.distinct().toArrow(), LooseWords()
-    buckets = []
-    for words in (split(chunk[part]) for chunk in sample["text"].chunks for part in slices(chunk)):
-        buckets += np.split(buckets_of(words.hashes), words.bounds[1:-1])
-    order = np.argsort(sample["draw"].to_numpy())
-    return ConvNet.fit([buckets[place] for place in order], sample["toxic"].to_numpy()[order], seed)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, examples = LooseWords(), {}
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            words = split(rows["text"])
+            buckets = np.split(buckets_of(words.hashes), words.bounds[1:-1])
+            examples |= zip(rows["draw"].to_pylist(), zip(buckets, rows["toxic"].to_pylist(), strict=True), strict=True)
+        ordered = [examples[draw] for draw in sorted(examples)]
+        network = ConvNet.fit([text for text, _ in ordered], np.array([label for _, label in ordered]), seed)
+        yield pa.record_batch({"weights": [network.to_bytes()]})
+
+    trained = texts.distinct().repartition(1).mapInArrow(train, "weights BINARY").first()
+    return ConvNet.from_bytes(trained.weights) if trained else ConvNet.fit([], np.empty(0), seed)
 
 
 def toxicity_score(spark: SparkSession, model: ConvNet, text: Column | str) -> Column:
