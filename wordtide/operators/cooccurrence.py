@@ -11,23 +11,29 @@ def repeat_links(baskets: DataFrame, items: str) -> DataFrame:
     """Return ``(low, high)`` edges that connect exactly the items chained by sharing two or more baskets.
 
     ``baskets`` has one row per basket, with its ``items`` in an array. Equal baskets are merged first: their
-    items are all linked, so one star connects them, however many the copies.
+    items are all linked, so one star connects them, however many the copies. So are baskets that are equal but
+    for items that no other basket has.
 
     Among the rest, two items in two common baskets form a 4-cycle. Following Chiba and Nishizeki (1985),
     each cycle is sought only from its corner of highest degree, by stepping to lower corners. A membership
     then costs the lesser of its basket's size and its item's popularity: a basket of thousands of rare items
     and an item in a third of all baskets are both cheap.
     """
-    contents = baskets.select(F.sort_array(F.array_distinct(items)).alias("items")).where("size(items) > 1")
-    merged = materialize(contents.groupBy("items").count().withColumn("basket", F.monotonically_increasing_id()))
-    stars = merged.where("count > 1").select(F.explode("items").alias("item"), F.col("items")[0].alias("other"))
-
-    weighed = _with_degrees(merged.where("count = 1").select("basket", F.explode("items").alias("item")))
-    ends = stars.unionByName(_cycles_led_by_an_item(weighed)).unionByName(_cycles_led_by_a_basket(weighed))
+    copies, unique = _merge_equal(baskets.select(F.array_distinct(items).alias("items")))
+    near_copies, weighed = _merge_equal(unique.groupBy("basket").agg(F.collect_list("item").alias("items")))
+    ends = copies.union(near_copies).union(_cycles_led_by_an_item(weighed)).union(_cycles_led_by_a_basket(weighed))
     edges = ends.select(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
     return edges.where("low != high")
 
 
+def _merge_equal(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return a star for each basket that repeats, and the members of the other baskets ``_with_degrees``."""
+    contents = baskets.select(F.sort_array("items").alias("items")).where("size(items) > 1")
+    merged = materialize(contents.groupBy("items").count().withColumn("basket", F.monotonically_increasing_id()))
+    stars = merged.where("count > 1").select(F.explode("items").alias("item"), F.col("items")[0].alias("other"))
+    return stars, _with_degrees(merged.where("count = 1").select("basket", F.explode("items").alias("item")))
+
+
 def _with_degrees(members: DataFrame) -> DataFrame:
     """Add each item's number of ``baskets`` and each basket's ``size``, keeping what can lie on a cycle."""
     popularity = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets > 1")

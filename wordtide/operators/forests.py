@@ -37,7 +37,7 @@ def find_roots(links: DataFrame) -> LookupTable:
                 (F.col("depth") + F.coalesce("_steps", F.lit(0))).alias("depth"),
                 F.coalesce("_next_open", F.lit(False)).alias("open"),
             )
-        known = LookupTable(materialize(known.table.where("NOT open").unionByName(climbing)), known.is_small)
+        known = LookupTable.of_stored(materialize(known.table.where("NOT open").unionByName(climbing)))
     return LookupTable(known.table.drop("open"), known.is_small)
 
 
