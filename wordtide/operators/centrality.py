@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import LookupTable
-from wordtide.settings import ROWS_PER_BLOCK, SHUFFLE_PARTITIONS, overridden, parallelism
+from wordtide.settings import ROWS_PER_BLOCK, parallelism
 from wordtide.storage.scratch import checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
 MAX_LIST_LENGTH = 250_000
+SHARD = ["id", "shard"]
 SHARD_EXPONENTS = 32
 SHARD_COUNT = f"shiftleft(1L, int(id % {SHARD_EXPONENTS}))"
 
@@ -28,21 +29,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     tasks = max(parallelism(spark), edge_count // ROWS_PER_BLOCK.get(spark))
     list_length = min(edge_count // tasks + 1, MAX_LIST_LENGTH)
     nodes = LookupTable.of(_nodes(edges, list_length))
-    # Without hubs, scores are summed right where their lists lie, which saves a shuffle per iteration.
-    has_hubs = not nodes.table.where(F.col("degree") > list_length).isEmpty()
-    keys = ["id", "shard"] if has_hubs else ["id"]
-    # Spark does not adapt the partitions of a cached table to its size.
-    with overridden(spark, {SHUFFLE_PARTITIONS: tasks}):
-        scores = _iterate(nodes.table, _neighbour_lists(edges, nodes, keys), keys, iterations, damping)
+    scores = _iterate(nodes.table, _neighbour_lists(edges, nodes, tasks), tasks, iterations, damping)
     return nodes.table.join(scores.hint("shuffle_hash"), "id").drop("id")
 
 
-def _iterate(nodes: DataFrame, lists: DataFrame, keys: list[str], iterations: int, damping: float) -> DataFrame:
+def _iterate(nodes: DataFrame, lists: DataFrame, tasks: int, iterations: int, damping: float) -> DataFrame:
     scores = nodes.select("id", F.lit(1.0).alias("score"))
     lists.persist()
     try:
         for iteration in range(1, iterations + 1):
-            scores = _pass_on(scores, lists, keys, damping)
+            scores = _pass_on(scores, lists, tasks, damping)
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
     finally:
@@ -57,7 +53,7 @@ def _nodes(edges: DataFrame, list_length: int) -> DataFrame:
     return degrees.withColumn("id", F.monotonically_increasing_id() * SHARD_EXPONENTS + exponent)
 
 
-def _neighbour_lists(edges: DataFrame, nodes: LookupTable, keys: list[str]) -> DataFrame:
+def _neighbour_lists(edges: DataFrame, nodes: LookupTable, tasks: int) -> DataFrame:
     for end in ("low", "high"):
         numbered = nodes.renamed(node=end, id=f"{end}_id", degree=f"{end}_degree")
         edges = numbered.attach(edges, [end], spread_by=["low", "high"])
@@ -65,17 +61,17 @@ def _neighbour_lists(edges: DataFrame, nodes: LookupTable, keys: list[str]) -> D
     return (
         edges.select(both_ways.alias("id", "degree", "neighbour"))
         .withColumn("shard", F.pmod(F.xxhash64("neighbour"), F.expr(SHARD_COUNT)))
-        .repartition(*keys)
+        .repartition(tasks, *SHARD)
         .groupBy("id", "shard", "degree")
         .agg(F.collect_list("neighbour").alias("neighbours"))
     )
 
 
-def _pass_on(scores: DataFrame, lists: DataFrame, keys: list[str], damping: float) -> DataFrame:
-    if "shard" in keys:
-        scores = scores.selectExpr("*", f"explode(sequence(0, {SHARD_COUNT} - 1)) AS shard")
+def _pass_on(scores: DataFrame, lists: DataFrame, tasks: int, damping: float) -> DataFrame:
+    """Deal the scores out exactly as the lists lie, so that the lists stay where they are."""
+    sharded = scores.selectExpr("*", f"explode(sequence(0, {SHARD_COUNT} - 1)) AS shard").repartition(tasks, *SHARD)
     return (
-        lists.join(scores.hint("shuffle_hash"), keys)
+        lists.join(sharded.hint("shuffle_hash"), SHARD)
         .selectExpr("explode(neighbours) AS id", "score / degree AS share")
         .groupBy("id")
         .agg((1 - damping + damping * F.sum("share")).alias("score"))
