@@ -1,10 +1,9 @@
 """The rows of the queries that have no SQL definition, by brute force. Each function bears its query's name."""
 
+import math
 import statistics
 from collections import Counter, defaultdict
-from itertools import groupby, pairwise
-
-import numpy as np
+from itertools import filterfalse, groupby, pairwise
 
 from tests import plain
 from tests.samples import read_rows
@@ -41,6 +40,17 @@ def strict_run_per_file(data_dir):
     return [_strict_summary(*file) for file in plain.stored_files(data_dir).items()]
 
 
+def strict_failure_words(data_dir):
+    uses = defaultdict(list)
+    for line in number_lines(data_dir):
+        for word in filterfalse(str.isascii, plain.words(line.text)):
+            uses[word].append((line.file_path, line.line_no))
+    return [
+        (word, len(places), *places[0], f"word = {plain.fold(word)}, count = {len(places)}", rank == 0)
+        for rank, (word, places) in enumerate(sorted(uses.items()))
+    ]
+
+
 def reports_with_quarantine(data_dir):
     statuses = {line: plain.status(line.text) for line in number_lines(data_dir) if plain.words(line.text)}
     medians = _medians(line for line, status in statuses.items() if status == "ok")
@@ -98,12 +108,14 @@ def hashtag_groups(data_dir):
 
 
 def similar_words(data_dir):
-    described = _descriptions(plain.stored_texts(data_dir), contexts=2048, window=2, min_sightings=20)
-    unit = {word: vector / np.linalg.norm(vector) for word, vector in described.items()}
+    def cosine(one, other):
+        return round(sum(one[context] * other[context] for context in one.keys() & other.keys()), 10)
+
+    unit = _descriptions(plain.stored_texts(data_dir), window=2)
     terms = {row["term_id"]: row["term"] for row in read_rows(data_dir, "tracked_terms")}
     candidates, rows = unit.keys() - terms.values(), []
     for term_id, term in terms.items():
-        cosines = {word: float(unit[word] @ unit[term]) for word in candidates if term in unit}
+        cosines = {word: cosine(unit[word], unit[term]) for word in candidates if term in unit}
         closest = sorted(filter(cosines.get, cosines), key=lambda word: (-cosines[word], word))[:10]
         rows += [(term_id, term, rank, word, cosines[word]) for rank, word in enumerate(closest, start=1)]
     return rows
@@ -132,17 +144,17 @@ def _strict_summary(path, content):
     return (path, "ok", None, len(lengths), counts.total(), len(counts), median)
 
 
-def _descriptions(texts, contexts, window, min_sightings):
-    counts = plain.word_counts(texts)
-    weights = {word: counts[word] ** 0.75 for word in sorted(counts, key=lambda w: (-counts[w], w))[:contexts]}
+def _descriptions(texts, window):
     seen = defaultdict(Counter)
     for words in map(plain.words, texts):
         for place, word in enumerate(words):
-            nearby = words[max(0, place - window) : place] + words[place + 1 : place + 1 + window]
-            seen[word].update(other for other in nearby if other in weights)
-    shares = np.array(list(weights.values())) / sum(weights.values())
-    return {
-        word: np.log(np.maximum(np.array([near[other] for other in weights]) / near.total() / shares, 1))
-        for word, near in seen.items()
-        if near.total() >= min_sightings
-    }
+            seen[word].update(words[max(0, place - window) : place] + words[place + 1 : place + 1 + window])
+    smoothed = {word: near.total() ** 0.75 for word, near in seen.items()}
+    total, described = sum(smoothed.values()), {}
+    for word, near in seen.items():
+        scale = total / max(near.total(), 1)
+        weights = {other: math.log(count * scale / smoothed[other]) * math.log1p(count) for other, count in near.items()}
+        positive = {other: weight for other, weight in weights.items() if weight > 0}
+        length = math.hypot(*positive.values())
+        described[word] = {other: weight / length for other, weight in positive.items()}
+    return described

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.comparing import assert_rows, tuples
-from tests.samples import arrow_table, post, read_rows
+from tests.samples import arrow_table, distinct_words, post, read_rows
 from wordtide.learning import hashtag_suggestions, queries, similarity
 from wordtide.learning.automation import score_authors
 from wordtide.learning.topics import post_topics
@@ -88,20 +88,28 @@ def test_without_labels_every_author_gets_an_even_chance(spark, odd_tables):
 
 
 def test_topics_recover_the_themes(themed_posts):
-    rows = post_topics(themed_posts, topics=6, leading=5, max_share_of_posts=0.5).orderBy("post_id").collect()
+    rows = post_topics(themed_posts, topics=6, leading=5, common_share=0.1).orderBy("post_id").collect()
     assert [row.post_id for row in rows] == list(range(601))
-    assert rows.pop() == (600, None, None, None)
+    assert None not in rows.pop()
     fitting = [all(word.startswith(THEMES[row.post_id % 3]) for word in row.leading_words.split()) for row in rows]
     assert np.mean(fitting) > 0.95
 
 
-def test_every_post_with_words_is_listed_with_a_topic_or_none(spark, odd_tables):
+def test_a_theme_of_words_rarer_than_thousands_of_others_is_recovered(spark):
+    rng, rare_words = random.Random(1), [f"rare{number}" for number in range(30)]
+    texts = [" ".join(rng.sample(rare_words, 8)) for _ in range(40)] + [distinct_words(9000)] * 25
+    posts = spark.createDataFrame(arrow_table("posts", [post(*numbered) for numbered in enumerate(texts)]))
+    rows = post_topics(posts, topics=3, leading=5, iterations=4, common_share=1).where("post_id < 40").collect()
+    assert {word for row in rows for word in row.leading_words.split()} <= set(rare_words)
+
+
+def test_every_post_with_words_gets_a_topic(spark, odd_tables, as_if_large):
     expected = [(row["post_id"],) for row in plain.stored_posts(odd_tables) if plain.words(row["post_text"])]
-    assert_rows(queries.post_topics(spark, odd_tables).toArrow().select(["post_id"]), expected)
+    assigned = post_topics(read_posts(spark, odd_tables), iterations=1).where("topic BETWEEN 1 AND 20")
+    assert_rows(assigned.where("probability BETWEEN 0.05 AND 1").select("post_id"), expected)
 
 
-def test_similar_words_share_the_terms_theme_and_are_not_yet_tracked(spark, themed_posts, monkeypatch):
-    monkeypatch.setattr(similarity, "TERMS_PER_PASS", 2)
+def test_similar_words_share_the_terms_theme_and_are_not_yet_tracked(spark, themed_posts):
     tracked = ["sea0", "sea1", "oven0", "oven0", "piano3", "unheard-of"]
     terms = spark.createDataFrame(list(enumerate(tracked)), "term_id BIGINT, term STRING")
     rows = similarity.similar_words(themed_posts, terms, size=5).collect()
@@ -109,6 +117,13 @@ def test_similar_words_share_the_terms_theme_and_are_not_yet_tracked(spark, them
     assert all(row.word[:3] == row.term[:3] and row.word not in tracked for row in rows)
 
 
+def test_words_seen_once_are_alike_through_contexts_rarer_than_thousands_of_others(spark):
+    texts = ["odd skiff tale", "odd dinghy tale", *[distinct_words(3000)] * 3]
+    posts = spark.createDataFrame(arrow_table("posts", [post(*numbered) for numbered in enumerate(texts)]))
+    terms = spark.createDataFrame([(1, "skiff")], "term_id BIGINT, term STRING")
+    assert_rows(similarity.similar_words(posts, terms, size=1), [(1, "skiff", 1, "dinghy", 1.0)])
+
+
 @pytest.mark.parametrize("query", [queries.suggest_hashtags, queries.automated_author_score, queries.post_topics])
 def test_nothing_is_learned_from_nothing(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []

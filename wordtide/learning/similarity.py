@@ -1,85 +1,59 @@
 """Words that are used alike, found by comparing the words around them.
 
-A word is described by its positive pointwise mutual information with each of the commonest words nearby
-(Levy, Goldberg and Dagan, 2015). Two words are alike as far as the cosine of their descriptions is high.
+A word is described by its positive pointwise mutual information with every word seen nearby (Levy, Goldberg and
+Dagan, 2015). Two words are alike as far as the cosine of their descriptions is high. Descriptions are sparse rows,
+so a term meets only the words with which it shares a context.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
+from wordtide.operators.lookup import LookupTable, lookup
 from wordtide.operators.ranking import top_per_group
 from wordtide.plans.posts import texts
-from wordtide.plans.word_counts import word_count
 from wordtide.storage.scratch import materialize
 
-# The number of commonest words that serve as contexts, which is the length of a description.
-CONTEXTS = 2048
 # Raising context counts to this power keeps rare contexts from dominating a description.
 CONTEXT_SMOOTHING = 0.75
-
-# Terms and words are compared this many at a time, which bounds the broadcast to 16 MiB and a task's memory.
-TERMS_PER_PASS = 1024
-WORDS_PER_PRODUCT = 2048
 # Cosines are cut to this many decimals, so that ties do not depend on the order of additions.
-DECIMALS = 12
-
-NEIGHBOURS = "term STRING, word STRING, similarity DOUBLE"
+DECIMALS = 10
 
 
-def similar_words(
-    posts: DataFrame, terms: DataFrame, size: int = 10, window: int = 2, min_sightings: int = 20
-) -> DataFrame:
+def similar_words(posts: DataFrame, terms: DataFrame, size: int = 10, window: int = 2) -> DataFrame:
     """Rank, for each tracked term, the ``size`` untracked words that are used most like it.
 
-    No described word is passed over. A term too rare to be described gets no rows; see ``describe_words``.
+    No word and no context is passed over. Only a term that shares no context with any such word gets no rows.
     """
-    spark = posts.sparkSession
-    described = materialize(describe_words(posts, window, min_sightings))
-    tracked = terms.select(F.col("term").alias("word"))
-    candidates = described.join(tracked, "word", "anti")
-    passes = [spark.createDataFrame([], NEIGHBOURS).limit(0)]
-    for page in _pages(described.join(tracked, "word", "semi")):
-        targets = spark.sparkContext.broadcast((page["word"], _unit_vectors(page["description"])))
-        passes.append(candidates.mapInArrow(partial(_closest, targets=targets, size=size), NEIGHBOURS))
-    ranked = top_per_group(reduce(DataFrame.unionByName, passes), ["term"], "similarity", "word", size, "word_rank")
+    described = describe_words(posts, window)
+    tracked = LookupTable.of(terms.select(F.col("term").alias("word")).distinct())
+    of_terms, of_others = (tracked.attach(described, ["word"], ["context"], how) for how in ("semi", "anti"))
+    targets = of_terms.withColumnsRenamed({"word": "term", "weight": "term_weight"})
+    cosine = F.rint(F.sum(F.col("weight") * F.col("term_weight")) * 10**DECIMALS) / 10**DECIMALS
+    shared = lookup(of_others, targets, ["context"], spread_by=["word"])
+    cosines = shared.groupBy("term", "word").agg(cosine.alias("similarity"))
+    ranked = top_per_group(cosines, ["term"], "similarity", "word", size, "word_rank")
     return terms.join(ranked, "term").select("term_id", "term", "word_rank", "word", "similarity")
 
 
-def describe_words(posts: DataFrame, window: int, min_sightings: int) -> DataFrame:
-    """Return each ``word`` with a sparse ``description`` of at most ``CONTEXTS`` ``(context, weight)`` entries.
+def describe_words(posts: DataFrame, window: int) -> DataFrame:
+    """Return ``(word, context, weight)`` rows that give each word a vector of length 1.
 
-    A word seen fewer than ``min_sightings`` times within ``window`` places of a context has no description.
+    A context is a word at most ``window`` places away. Its mutual information counts the more, the more often the
+    two were seen together, since a single meeting says little.
     """
-    contexts = F.broadcast(_contexts(posts))
-    sightings = _neighbours(posts, window).join(contexts, "neighbour").groupBy("word", "context").count()
-    profiles = (
-        sightings.join(contexts, "context")
-        .groupBy("word")
-        .agg(F.sum("count").alias("sightings"), F.collect_list(F.struct("context", "share", "count")).alias("seen"))
-        .where(F.col("sightings") >= min_sightings)
-    )
-
-    def weighed(seen: Column) -> Column:
-        information = F.log(seen["count"] / F.col("sightings") / seen["share"])
-        return F.struct(seen["context"].alias("context"), information.alias("weight"))
-
-    description = F.filter(F.transform("seen", weighed), lambda entry: entry["weight"] > 0)
-    return profiles.select("word", description.alias("description"))
-
+    meetings = materialize(_neighbours(posts, window).groupBy("word", "context").count())
+    # Being neighbours is mutual, so a word is seen as often as it is a context.
+    seen = LookupTable.of(meetings.groupBy("word").agg(F.sum("count").alias("sightings")))
+    smoothed_total = seen.table.agg(F.sum(F.pow("sightings", CONTEXT_SMOOTHING))).first()[0]
+    as_contexts = seen.renamed(word="context", sightings="context_sightings")
+    counted = as_contexts.attach(seen.attach(meetings, ["word"], spread_by=["context"]), ["context"], spread_by=["word"])
 
-def _contexts(posts: DataFrame) -> DataFrame:
-    """Number the commonest words as contexts, each with its smoothed share of their occurrences."""
-    commonest = word_count(posts).orderBy(F.desc("cnt"), "word").limit(CONTEXTS).toArrow()
-    smoothed = commonest["cnt"].to_numpy() ** CONTEXT_SMOOTHING
-    columns = {"neighbour": commonest["word"], "context": np.arange(len(smoothed)), "share": smoothed / smoothed.sum()}
-    return posts.sparkSession.createDataFrame(pa.table(columns))
+    context_share = F.pow("context_sightings", CONTEXT_SMOOTHING) / F.lit(smoothed_total)
+    weight = F.log(F.col("count") / F.col("sightings") / context_share) * F.log1p("count")
+    weights = materialize(counted.select("word", "context", weight.alias("weight")).where("weight > 0"))
+    lengths = weights.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return lookup(weights, lengths, ["word"], spread_by=["context"]).selectExpr("word", "context", "weight / length AS weight")
 
 
 def _neighbours(posts: DataFrame, window: int) -> DataFrame:
@@ -87,37 +61,4 @@ def _neighbours(posts: DataFrame, window: int) -> DataFrame:
     split = texts(posts).select(words("post_text").alias("words"))
     placed = split.select("words", F.posexplode_outer("words").alias("place", "word"))
     nearby = (F.get("words", F.col("place") + offset) for offset in range(-window, window + 1) if offset)
-    return placed.select("word", F.explode(F.array(*nearby)).alias("neighbour"))
-
-
-def _pages(described: DataFrame) -> Iterator[pa.RecordBatch]:
-    remaining = described
-    while True:
-        page = remaining.orderBy("word").limit(TERMS_PER_PASS).toArrow()
-        if page.num_rows:
-            yield pa.concat_batches(page.to_batches())
-        if page.num_rows < TERMS_PER_PASS:
-            return
-        remaining = described.where(F.col("word") > page["word"][-1].as_py())
-
-
-def _closest(batches: Iterator[pa.RecordBatch], targets: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
-    """Yield, for each slice of described words and each term, the ``size`` closest words and their ties."""
-    terms, term_vectors = targets.value
-    for batch in batches:
-        for start in range(0, batch.num_rows, WORDS_PER_PRODUCT):
-            described = batch.slice(start, WORDS_PER_PRODUCT)
-            cosines = np.around(_unit_vectors(described["description"]) @ term_vectors.T, DECIMALS)
-            bar = np.sort(cosines, axis=0)[-min(size, len(cosines))]
-            rows, columns = np.nonzero((cosines >= bar) & (cosines > 0))
-            found = [terms.take(columns), described["word"].take(rows), cosines[rows, columns]]
-            yield pa.record_batch(found, names=["term", "word", "similarity"])
-
-
-def _unit_vectors(descriptions: pa.ListArray) -> np.ndarray:
-    entries = descriptions.flatten()
-    rows = np.repeat(np.arange(len(descriptions)), descriptions.value_lengths().to_numpy())
-    matrix = np.zeros((len(descriptions), CONTEXTS))
-    matrix[rows, entries.field("context").to_numpy()] = entries.field("weight").to_numpy()
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    return placed.select("word", F.explode(F.array(*nearby)).alias("context")).dropna()

@@ -1,127 +1,104 @@
 """Topics learned from the word counts of posts.
 
 A post is too short to mix topics, so the model is a mixture of multinomials (Nigam et al., 2000): each post
-draws all its words from one topic. It is fitted by expectation maximization over all posts. Tasks weigh
-their posts, Spark sums the weights per word, and only that matrix of topics by words is gathered.
+draws all its words from one topic. It is fitted by expectation maximization over all posts and all words. The
+model is a table with a row per word and a column per topic, which is joined to the posts; only its totals are
+gathered.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import content_form, words
+from wordtide.operators.lookup import LookupTable
+from wordtide.operators.ranking import top_per_group
 from wordtide.plans.posts import texts
 from wordtide.storage.scratch import materialize
 
-# A word tells nothing about topics if it is in fewer posts than this, or in more than this share of them.
-MIN_POSTS = 3
-MAX_SHARE_OF_POSTS = 0.05
+# A word counts half if it occurs this seldom, or this often per post. The rarest words would tie a post to the topic
+# that it started in, and the commonest tell nothing about topics.
+FEW_USES = 10
+COMMON_SHARE = 0.05
 
 # Every word is credited to every topic this often, so that no single word rules a topic out.
 SMOOTHING = 0.05
 
+ASSIGNMENTS = "post_id BIGINT, topic BIGINT, probability DOUBLE, leading_words STRING"
+
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The expected number of posts of each topic, and of occurrences of each word in each topic."""
-
-    post_counts: np.ndarray
-    word_counts: np.ndarray
-
-    def probabilities(self, bags: pa.ListArray) -> np.ndarray:
-        """Return, with one row per topic, how likely it is the topic of each bag of word numbers."""
-        smoothed = self.word_counts + SMOOTHING
-        log_likelihoods = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-        owners, numbers = _occurrences(bags)
-        scores = np.stack([np.bincount(owners, topic[numbers], len(bags)) for topic in log_likelihoods])
-        scores = scores + np.log(self.post_counts + 1)[:, np.newaxis]
-        odds = np.exp(scores - scores.max(axis=0))
-        return odds / odds.sum(axis=0)
+    """Each ``word`` with its ``weight`` and its expected occurrences per topic, and each topic's weighted total."""
+
+    counts: LookupTable
+    totals: dict[str, float]
+
+    @classmethod
+    def of(cls, posts: DataFrame, weight: Column, counts: Mapping[str, str]) -> "TopicModel":
+        """Aggregate the occurrences of each word of the posts to its weight, and by SQL to its count per topic."""
+        by_word = posts.withColumn("word", F.explode("words")).groupBy("word")
+        columns = (F.expr(f"{count} AS {topic}") for topic, count in counts.items())
+        stored = materialize(by_word.agg(weight.alias("weight"), *columns))
+        totals = stored.selectExpr(*(f"sum(weight * {topic}) AS {topic}" for topic in counts)).first()
+        return cls(LookupTable.of_stored(stored), totals.asDict())
+
+    def probabilities(self, posts: DataFrame) -> DataFrame:
+        """Return ``post_id`` and the ``chances`` of all topics to be the topic of the post's ``words``."""
+        uses = self.counts.attach(posts.select("post_id", F.explode("words").alias("word")), ["word"], ["post_id"])
+        evidence = ", ".join(f"sum(weight * ln({topic}))" for topic in self.totals)
+        log_totals = F.lit([math.log(total) for total in self.totals.values()])
+        scores = F.zip_with("evidence", log_totals, lambda own, log_total: own - F.col("weight") * log_total)
+        return (
+            uses.groupBy("post_id")
+            .agg(F.expr(f"array({evidence}) AS evidence"), F.sum("weight").alias("weight"))
+            .select("post_id", scores.alias("scores"))
+            .selectExpr("post_id", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
+            .selectExpr("*", "array_repeat(aggregate(odds, 0D, (sum, own) -> sum + own), size(odds)) AS sums")
+            .selectExpr("post_id", "zip_with(odds, sums, (own, sum) -> own / sum) AS chances")
+        )
+
+    def refitted(self, posts: DataFrame, weight: Column) -> "TopicModel":
+        """Credit the words of each post to the topics, in the shares that this model gives the post."""
+        shared_out = posts.join(self.probabilities(posts).hint("shuffle_hash"), "post_id")
+        credits = {topic: f"sum(chances[{place}]) + {SMOOTHING}D" for place, topic in enumerate(self.totals)}
+        return TopicModel.of(shared_out, weight, credits)
+
+    def leading_words(self, size: int) -> list[str]:
+        """Give each topic's ``size`` weightiest words, joined by spaces."""
+        masses = F.array(*(F.col("weight") * F.col(topic) for topic in self.totals))
+        by_topic = self.counts.table.select("word", F.posexplode(masses).alias("topic", "mass"))
+        leaders = top_per_group(by_topic, ["topic"], "mass", "word", size, "place").collect()
+        leaders.sort(key=lambda row: row.place)
+        return [" ".join(row.word for row in leaders if row.topic == topic) for topic in range(len(self.totals))]
 
 
 def post_topics(
-    posts: DataFrame,
-    topics: int = 20,
-    leading: int = 10,
-    iterations: int = 10,
-    vocabulary_size: int = 8192,
-    max_share_of_posts: float = MAX_SHARE_OF_POSTS,
+    posts: DataFrame, topics: int = 20, leading: int = 10, iterations: int = 10, common_share: float = COMMON_SHARE
 ) -> DataFrame:
     """Give each post with words its likeliest ``topic``, that ``probability`` and the topic's ``leading_words``.
 
-    Words count regardless of case and outer punctuation. The model knows the ``vocabulary_size`` commonest
-    telling words, so its size does not depend on the posts. A post with none of them has a null topic.
+    Words count regardless of case and outer punctuation. Every word takes part, but very rare ones weigh less, as
+    do those that occur more than ``common_share`` times per post.
     """
-    content = F.array_remove(F.transform(words("post_text"), content_form), "")
+    content = F.transform(words("post_text"), lambda word: F.coalesce(F.nullif(content_form(word), F.lit("")), word))
     split = materialize(texts(posts).select("post_id", content.alias("words")))
-    vocabulary = _telling_words(split, vocabulary_size, max_share_of_posts)
-    bags = materialize(split.mapInArrow(partial(_as_bags, vocabulary=vocabulary), "post_id BIGINT, bag ARRAY<INT>"))
+    if not (post_count := split.count()):
+        return posts.sparkSession.createDataFrame([], ASSIGNMENTS)
 
+    uses, many_uses = F.count("*"), max(post_count * common_share, FEW_USES)
+    weight = uses / (uses + FEW_USES) / (1 + (uses / many_uses) ** 2)
     # Topics start as the overall word counts, each disturbed a little differently.
-    noise = np.random.default_rng(0).gamma(shape=10, scale=0.1, size=(topics, vocabulary.num_rows))
-    model = TopicModel(np.zeros(topics), noise * vocabulary["count"].to_numpy() / topics)
-    for _ in range(iterations if vocabulary.num_rows else 0):
-        model = _refit(model, bags)
-
-    assigned = bags.mapInArrow(partial(_assign, model=model), "post_id BIGINT, topic BIGINT, probability DOUBLE")
-    labels = [" ".join(vocabulary["word"].take(np.argsort(-row)[:leading]).to_pylist()) for row in model.word_counts]
-    return assigned.withColumn("leading_words", F.get(F.lit(labels), F.col("topic").cast("int") - 1))
-
-
-def _telling_words(split: DataFrame, size: int, max_share_of_posts: float) -> pa.Table:
-    max_posts = max(split.count() * max_share_of_posts, MIN_POSTS)
-    reach = split.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = reach.where(F.col("count").between(MIN_POSTS, max_posts))
-    return telling.orderBy(F.desc("count"), "word").limit(size).toArrow()
-
-
-def _refit(model: TopicModel, bags: DataFrame) -> TopicModel:
-    columns = [f"topic_{topic}" for topic in range(len(model.post_counts))]
-    schema = ", ".join(["number BIGINT", *(f"{column} DOUBLE" for column in columns)])
-    weighed = bags.select("bag").mapInArrow(partial(_expected_counts, model=model, columns=columns), schema)
-    totals = weighed.groupBy("number").sum(*columns).toArrow().sort_by("number")
-    counts = np.stack([column.to_numpy() for column in totals.columns[1:]])
-    return TopicModel(post_counts=counts[:, -1], word_counts=counts[:, :-1])
-
-
-def _as_bags(batches: Iterator[pa.RecordBatch], vocabulary: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Replace each post's words by their numbers in the vocabulary, leaving out unknown ones."""
-    for batch in batches:
-        numbers = pc.index_in(batch["words"].flatten(), vocabulary["word"])
-        owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
-        offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
-        bags = pa.ListArray.from_arrays(offsets, numbers.drop_null())
-        yield pa.record_batch({"post_id": batch["post_id"], "bag": bags})
-
-
-def _expected_counts(
-    batches: Iterator[pa.RecordBatch], model: TopicModel, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
-    """Yield one row per word with a task's expected counts by topic, and a last row with those of its posts."""
-    topics, size = model.word_counts.shape
-    counts = np.zeros((topics, size + 1))
-    for batch in batches:
-        owners, numbers = _occurrences(batch["bag"])
-        for topic, weights in enumerate(model.probabilities(batch["bag"])):
-            counts[topic] += np.append(np.bincount(numbers, weights[owners], size), weights.sum())
-    yield pa.record_batch([np.arange(size + 1), *counts], names=["number", *columns])
-
-
-def _assign(batches: Iterator[pa.RecordBatch], model: TopicModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        probabilities = model.probabilities(batch["bag"])
-        is_empty = batch["bag"].value_lengths().to_numpy() == 0
-        topic = pa.array(probabilities.argmax(axis=0) + 1, mask=is_empty)
-        probability = pa.array(probabilities.max(axis=0), mask=is_empty)
-        yield pa.record_batch({"post_id": batch["post_id"], "topic": topic, "probability": probability})
-
-
-def _occurrences(bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the bag and the word number of each occurrence."""
-    return pc.list_parent_indices(bags).to_numpy(), bags.flatten().to_numpy().astype(np.intp)
+    guesses = {f"topic_{n}": f"count(*) / {topics} * (1 + xxhash64(word, {n}) / pow(2, 64))" for n in range(topics)}
+    model = TopicModel.of(split, weight, guesses)
+    for _ in range(iterations):
+        model = model.refitted(split, weight)
+
+    topic = F.array_position("chances", F.array_max("chances"))
+    label = F.get(F.lit(model.leading_words(leading)), topic.cast("int") - 1)
+    return model.probabilities(split).select(
+        "post_id", topic.alias("topic"), F.array_max("chances").alias("probability"), label.alias("leading_words")
+    )
