@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tests.sessions import overridden
 from wordtide.session import open_session
-from wordtide.settings import overridden
 
 pytest.register_assert_rewrite("tests.comparing")
 

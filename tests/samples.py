@@ -66,6 +66,11 @@ ODD_FILES = {
     "limits/long.txt": f"short\n\n{distinct_words(841)}\n".encode(),
     "limits/long-then-accent.txt": f"{distinct_words(900)}\n\xe9\n".encode(),
     "nothing/empty.txt": b"",
+    "plain/b.bz2": b"not packed\nat all",
+    "plain/b.bz2.txt": b"sorts after its neighbour",
+    "plain/b.deflate": b"nor this",
+    "plain/b.gzip": b"nor that",
+    "plain/b.zst": b"plain too\n",
 }
 
 

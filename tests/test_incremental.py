@@ -6,10 +6,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 from tests.samples import DAY, MINUTE, START, arrow_table, distinct_words, post, write_files
-from wordtide.errors import StorageError
-from wordtide.incremental import changes, medians, word_counts
+from wordtide.errors import OutOfOrder, StorageError
+from wordtide.incremental import arrivals, changes, medians, word_counts
 from wordtide.storage.filesystem import SharedPath
 from wordtide.storage.store import Store
 
@@ -22,7 +22,7 @@ def store(spark, tmp_path):
 
 @contextmanager
 def stopped_just_before_the_commit():
-    with patch.object(SharedPath, "touch", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+    with patch.object(SharedPath, "create", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
         yield
 
 
@@ -30,6 +30,11 @@ def posts_frame(spark, *posts):
     return spark.createDataFrame(arrow_table("posts", list(posts)))
 
 
+def last_written(store, table):
+    """Return the rows that the latest commit wrote for a table."""
+    return store.spark.read.parquet(store.folders(table)[-1])
+
+
 def notices_frame(spark, *notices):
     names = ("change_id", "post_id", "change_kind", "changed_at", "new_text")
     rows = [dict(zip(names, notice, strict=True)) for notice in notices]
@@ -52,6 +57,15 @@ def test_a_loaded_file_is_not_read_again(spark, tmp_path, store):
     assert_rows(store().read(word_counts.WORD_COUNTS), [("a", 4, 3, START), ("b", 2, 2, START), ("c", 1, 1, START)])
 
 
+def test_a_load_of_one_file_writes_only_its_own_words(spark, tmp_path, store):
+    folder = write_files(tmp_path / "in", {"old": distinct_words(500).encode(), "new": b"w1 fresh"})
+    for path in ("old", "new"):
+        listing = spark.createDataFrame([(path, START)], "file_path STRING, landed_at TIMESTAMP")
+        word_counts.load_new_files(store(), folder, listing)
+    assert_rows(last_written(store(), word_counts.WORD_COUNTS).select("word"), [("w1",), ("fresh",)])
+    assert store().read(word_counts.WORD_COUNTS).count() == 501
+
+
 def test_the_series_grows_without_gaps_or_revisions(spark, store):
     first, second, third = (post(number, distinct_words(2 * number), received_at=START) for number in (1, 2, 3))
     medians.append_running_medians(store(), posts_frame(spark, first, second))
@@ -65,6 +79,23 @@ def test_the_series_grows_without_gaps_or_revisions(spark, store):
     assert store().version == 3
 
 
+def test_a_new_post_from_before_the_end_of_the_series_fails_its_load(spark, store):
+    medians.append_running_medians(store(), posts_frame(spark, post(2, "a")))
+    with pytest.raises(OutOfOrder, match="Post 1 is new"):
+        medians.append_running_medians(store(), posts_frame(spark, post(1, "b"), post(3, "c")))
+    assert store().version == 1
+
+
+def test_daily_medians_take_loads_in_any_order_and_read_the_ids_of_their_own_days(spark, store):
+    recent, old = post(9, "a", received_at=START + 9 * DAY), post(1, "a b c")
+    added = [medians.upsert_daily_medians(store(), posts_frame(spark, *load)) for load in ([recent], [old], [old, recent])]
+    assert added == [1, 1, 0]
+    assert_rows(store().read(medians.DAILY_MEDIANS), [(date(2024, 2, 27), 2, 2.0, 2.0)])
+    with patch.object(Store, "read", autospec=True, side_effect=Store.read) as read:
+        arrivals.unseen(store(), posts_frame(spark, old))
+    assert read.call_args.args[1:] == (arrivals.SEEN_POSTS, {(START.date() - date(1970, 1, 1)).days})
+
+
 def test_a_late_post_corrects_its_date_and_all_later_ones(spark, store):
     now = START + 2 * DAY
     on_time = [post(5, "a", posted_at=START), post(9, "a b c", posted_at=now, received_at=now)]
@@ -113,6 +144,19 @@ def test_applying_notices_again_restates_nothing(spark, store, edited_feed):
     assert store().version == 3
 
 
+def test_one_notice_writes_only_what_it_changes(spark, tmp_path):
+    posts = posts_frame(spark, *(post(number, distinct_words(number)) for number in range(1, 51)))
+    notice = notices_frame(spark, (1, 49, "edit", START, distinct_words(47)))
+    counts, series = Store(spark, str(tmp_path / "counts")), Store(spark, str(tmp_path / "series"))
+    changes.store_word_counts(counts, posts)
+    changes.revise_word_counts(counts, posts, notice)
+    assert_rows(last_written(counts, changes.WORD_COUNTS), [("w47", -1), ("w48", -1)])
+    changes.store_running_medians(series, posts)
+    changes.restate_running_medians(series, notices_frame(spark, (1, 49, "delete", START, None)))
+    assert_rows(last_written(series, changes.LENGTHS).select("post_id"), [(49,)])
+    assert sorted(tuples(last_written(series, changes.SERIES).drop("version"))) == [(49, None), (50, 25.0)]
+
+
 def test_notices_need_stored_results_to_apply_to(store, edited_feed):
     posts, notices, _ = edited_feed
     with pytest.raises(StorageError, match="no results yet"):

@@ -10,9 +10,8 @@ from tests.comparing import assert_rows, final_plan, tuples
 from wordtide.operators.centrality import page_rank
 from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components, find_roots
-from wordtide.operators.lookup import lookup
-from wordtide.operators.prefilter import prefilter, upsert
-from wordtide.operators.tokens import add_up_counts
+from wordtide.operators.lookup import byte_size, lookup
+from wordtide.operators.prefilter import prefilter
 from wordtide.settings import BROADCAST_BYTES
 
 
@@ -33,12 +32,20 @@ def test_a_prefilter_keeps_every_match_and_little_else(spark):
     assert len(passed) < 2100
 
 
-@pytest.mark.parametrize("slots", [4, 2**21])
-def test_an_upsert_is_exact_even_when_its_filter_is_crowded(spark, monkeypatch, slots):
-    monkeypatch.setattr("wordtide.operators.prefilter.SLOTS", slots)
-    stored, changes = (spark.range(*ids).selectExpr("string(id) AS word", "1L AS cnt") for ids in [(500,), (450, 550)])
-    expected = [(str(word), 1 + (450 <= word < 500)) for word in range(550)]
-    assert_rows(upsert(stored, changes, "word", add_up_counts), expected)
+def test_a_crowded_prefilter_still_keeps_every_match(spark, monkeypatch):
+    monkeypatch.setattr("wordtide.operators.prefilter.SLOTS", 4)
+    assert {row.id for row in prefilter(spark.range(500), spark.range(450, 550), "id").collect()} >= set(range(450, 500))
+
+
+def test_nested_columns_are_measured(spark):
+    table = spark.range(10).selectExpr("array_repeat(named_struct('text', repeat('x', 1000)), 5) AS nested")
+    assert byte_size(table) == pytest.approx(50_000, rel=0.1)
+
+
+def test_a_table_of_roots_is_measured_again_as_it_grows(spark, configure):
+    configure(BROADCAST_BYTES.key, 10_000)
+    links = spark.range(1, 40).selectExpr("string(id) AS node", "if(id = 1, repeat('0', 1000), '1') AS parent")
+    assert not find_roots(links).is_small
 
 
 @pytest.mark.parametrize("limit", [-1, 2**20])
@@ -65,6 +72,11 @@ def test_repeat_links_connect_what_all_repeated_pairs_would(spark, seed):
     assert plain.components(tuples(links)) == plain.components(plain.repeated_pairs(baskets))
 
 
+def test_baskets_that_differ_in_one_unique_item_give_one_star(spark):
+    baskets = spark.range(300).selectExpr("array_append(sequence(-40L, -1L), id) AS items")
+    assert_rows(repeat_links(baskets, "items"), [(-40, item) for item in range(-39, 0)])
+
+
 def test_page_rank_with_a_hub_that_touches_most_edges(spark):
     edges = [(0, node) for node in range(1, 300)] + list(pairwise(range(290, 320)))
     scores = page_rank(spark.createDataFrame(edges, "low BIGINT, high BIGINT"), iterations=6, damping=0.85)

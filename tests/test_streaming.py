@@ -1,7 +1,8 @@
 """Streams survive stops at the worst moments, and copies that span batches."""
 
+import json
 import os
-from datetime import date
+from datetime import UTC, date, datetime
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -14,6 +15,8 @@ from wordtide.sources.live import watch_lines, watch_posts
 from wordtide.storage.store import Store
 from wordtide.streaming import hashtags, medians, series, validation, word_counts
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 class Feed:
     """A watched folder of posts, and a job that is started anew for every run."""
@@ -83,6 +86,14 @@ def test_an_authors_history_outlasts_stops_copies_and_long_silence(spark, tmp_pa
     assert_rows(feed.read(series.USER_SERIES), [(1, 1, 1, 1.0), (2, 1, 2, 2.5), (3, 2, 1, 1.0), (4, 1, 3, 2.0)])
 
 
+def test_a_post_from_before_the_end_of_its_authors_series_is_set_aside(spark, tmp_path):
+    feed = Feed(spark, tmp_path, series.emit_running_medians_by_user)
+    feed.deliver(post(5, "a", received_at=START + DAY))
+    feed.deliver(post(1, "a b"), post(2, "a b c", user_id=2, received_at=EPOCH))
+    assert_rows(feed.read(series.USER_SERIES), [(5, 1, 1, 1.0), (2, 2, 1, 3.0)])
+    assert_rows(feed.read(series.OUT_OF_ORDER).select("post_id"), [(1,)])
+
+
 def test_medians_are_published_after_every_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, medians.publish_medians_live)
     feed.deliver(post(1, "a"))
@@ -100,6 +111,21 @@ def test_a_word_is_announced_once(spark, tmp_path, moment):
     assert_rows(feed.read(word_counts.NEW_WORDS).drop("received_at"), [("a", 1), ("b", 2), ("c", 3)])
 
 
+def test_a_clock_that_goes_back_announces_no_word_again(spark, tmp_path):
+    feed = Feed(spark, tmp_path, word_counts.announce_new_words)
+    feed.land(post(1, "a"))
+    crash(feed.job(), "before")
+    (logged,) = tmp_path.glob("out/**/offsets/0")
+    version, metadata, offset = logged.read_text().split("\n")
+    ahead = json.loads(metadata)
+    ahead["batchTimestampMs"] += 300_000
+    logged.write_text("\n".join([version, json.dumps(ahead), offset]))
+    logged.with_name(".0.crc").unlink()
+    feed.job().catch_up()
+    feed.deliver(post(2, "a b"))
+    assert_rows(feed.read(word_counts.NEW_WORDS).drop("received_at"), [("a", 1), ("b", 2)])
+
+
 def test_late_posts_displace_a_hashtag_from_the_board(spark, tmp_path):
     feed = Feed(spark, tmp_path, hashtags.rank_hashtags_live, size=1)
     feed.deliver(post(1, "#a #b #b"), post(2, "#a"))
@@ -108,7 +134,7 @@ def test_late_posts_displace_a_hashtag_from_the_board(spark, tmp_path):
     assert_rows(feed.read(hashtags.BOARD), [(date(2024, 2, 27), 1, "#b", 3)])
 
 
-def test_the_watermark_drops_no_timely_post_and_untimely_ones_are_set_aside(spark, tmp_path):
+def test_timely_posts_are_counted_by_the_hour_and_untimely_ones_are_set_aside(spark, tmp_path):
     def arriving(number, posted_at):
         return post(number, "a", posted_at=posted_at, received_at=START)
 
@@ -117,19 +143,35 @@ def test_the_watermark_drops_no_timely_post_and_untimely_ones_are_set_aside(spar
     feed.deliver(arriving(1, START + HOUR), arriving(2, None), arriving(3, START - HOUR))
     feed.deliver(arriving(4, START - HOUR), arriving(5, START - HOUR - MICROSECOND))
     assert_rows(feed.read(word_counts.HOURLY_COUNTS), [(START + HOUR, "a", 1), (START - HOUR, "a", 2)])
-    assert_rows(spark.read.parquet(f"{feed.output}/set_aside").select("post_id"), [(2,), (5,)])
-
-
-@pytest.mark.parametrize("connect", [word_counts.count_words_hourly, medians.track_sliding_medians])
-def test_the_state_of_old_windows_is_dropped(spark, tmp_path, connect):
-    feed, state_sizes = Feed(spark, tmp_path, connect), []
-    with feed.job().running(processingTime="0 seconds") as (query, *_):
-        for week in range(4):
-            moment = START + 7 * week * DAY
-            feed.land(post(week, "a", posted_at=moment, received_at=moment))
-            query.processAllAvailable()
-            state_sizes.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
-    assert state_sizes[3] == state_sizes[1] > 0
+    assert_rows(feed.read(word_counts.SET_ASIDE).select("post_id"), [(2,), (5,)])
+
+
+@pytest.mark.parametrize(
+    ("connect", "table", "posts_counted"),
+    [
+        (medians.publish_medians_live, medians.MEDIANS, "max(posts)"),
+        (medians.track_sliding_medians, medians.WINDOWS, "sum(posts) / 4"),
+        (word_counts.count_words_hourly, word_counts.HOURLY_COUNTS, "sum(cnt)"),
+        (hashtags.rank_hashtags_live, hashtags.BOARD, "sum(posts)"),
+        (validation.route_posts, validation.CLEAN, "count(*)"),
+    ],
+)
+def test_a_new_post_counts_once_however_far_behind_it_is(spark, tmp_path, connect, table, posts_counted):
+    moments = [EPOCH, START, EPOCH, START - 3 * HOUR, EPOCH - DAY]
+    posts = [post(number, "#a", posted_at=moment, received_at=moment) for number, moment in enumerate(moments)]
+    feed = Feed(spark, tmp_path, connect)
+    feed.deliver(*posts[:2])
+    feed.deliver(*posts)
+    assert feed.read(table).selectExpr(posts_counted).first()[0] == 5
+
+
+@pytest.mark.parametrize("connect", [word_counts.count_words_hourly, validation.route_posts])
+def test_a_job_with_two_outputs_reads_the_feed_once(spark, tmp_path, connect):
+    feed = Feed(spark, tmp_path, connect)
+    feed.land(post(1, "a"), post(2, None, posted_at=None))
+    with feed.job().running(availableNow=True) as query:
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2
 
 
 def test_clean_posts_pass_unchanged_and_once(spark, tmp_path):
@@ -137,15 +179,18 @@ def test_clean_posts_pass_unchanged_and_once(spark, tmp_path):
     clean = post(1, " a\tb a ", lang=None, reply_to_id=7)
     feed.deliver(clean, post(2, None))
     feed.deliver(clean, post(2, None), post(3, "a b c"), post(4, "\xe9"))
-    assert spark.read.parquet(f"{feed.output}/clean").toArrow().to_pylist() == [clean]
-    quarantine = spark.read.parquet(f"{feed.output}/quarantine").select("post_id", "status")
+    assert feed.read(validation.CLEAN).toArrow().to_pylist() == [clean]
+    quarantine = feed.read(validation.QUARANTINE).select("post_id", "status")
     assert_rows(quarantine, [(2, "blank"), (3, "out_of_range"), (4, "non_ascii")])
 
 
 def test_a_batch_leaves_no_scratch_tables_behind(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure("spark.checkpoint.dir", tmp_path / "shared")
-    Feed(spark, tmp_path, series.emit_running_medians_by_user).deliver(post(1, "a"))
+    with patch.object(type(spark.range(0)), "checkpoint", side_effect=AssertionError):
+        Feed(spark, tmp_path, series.emit_running_medians_by_user).deliver(post(1, "a"))
+        lines = watch_lines(spark, write_files(tmp_path / "files", {"a": b"a"}))
+        series.emit_running_medians(lines, str(tmp_path / "series")).catch_up()
     assert os.listdir(tmp_path / "shared/wordtide") == []
 
 
@@ -158,7 +203,7 @@ def test_a_store_that_is_behind_its_checkpoint_stops_the_stream(spark, tmp_path)
         opened_too_early.follow("0 seconds")
 
 
-def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
+def test_a_running_job_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
-    Feed(spark, tmp_path, medians.publish_medians_live).job().catch_up()
-    assert spark.conf.getAll == before
+    with Feed(spark, tmp_path, medians.publish_medians_live).job().running(processingTime="1 hour"):
+        assert spark.conf.getAll == before

@@ -14,6 +14,7 @@ from tests.comparing import assert_rows, tuples
 from tests.samples import ODD_FILES, write_files
 from wordtide.errors import InputError
 from wordtide.settings import SPREAD_FILE_BYTES
+from wordtide.sources.file_names import neutral_name
 from wordtide.sources.landing import unpack_files
 from wordtide.sources.text_files import LINE_ORDER, list_files, number_lines, read_lines
 
@@ -36,6 +37,16 @@ def test_ids_follow_path_then_position_however_files_are_split(spark, configure,
     assert_rows(numbered(spark, write_files(tmp_path, files)), plain.lines_of(files))
 
 
+def test_a_minimum_of_partitions_holds_for_one_read_alone(spark, tmp_path):
+    files = {"a": counted_lines("a", 500)}
+    folder, before = write_files(tmp_path, files), spark.conf.getAll
+    lines = read_lines(spark, folder, relative_to=folder, min_partitions=7)
+    assert lines.sparkSession is spark
+    assert lines.rdd.getNumPartitions() >= 7
+    assert (read_lines(spark, folder).rdd.getNumPartitions(), spark.conf.getAll) == (1, before)
+    assert_rows(number_lines(lines).select("id", "file_path", "line_no", "line"), plain.lines_of(files))
+
+
 def test_line_ends_that_straddle_splits_close_one_line(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 5)
     files = {"ends": b"\xef\xbb\xbf" + bytes(random.Random(3).choices(b"a\r\n", k=500))}
@@ -94,7 +105,15 @@ def test_unreadable_or_empty_input_fails_naming_the_path(spark, tmp_path, name):
 def test_unpacking_restores_every_byte(spark, tmp_path):
     unpack_files(spark.createDataFrame(list(ODD_FILES.items()), FILES), str(tmp_path))
     restored = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
-    assert restored == ODD_FILES
+    assert restored == {neutral_name(path): content for path, content in ODD_FILES.items()}
+
+
+def test_of_unpacked_files_only_those_named_gz_are_taken_for_compressed(spark, tmp_path):
+    names = ["b.bz2", "b.bz2-", "b.bz2~plain", "b.deflate", "b.zst", "b.ZSTD", "b.lz4", "b.snappy", "b.GZ"]
+    files = {name: counted_lines(name, 2) for name in names} | {"b.gz": gzip.compress(b"packed")}
+    folder = unpack_files(spark.createDataFrame(list(files.items()), FILES), str(tmp_path))
+    assert_rows(numbered(spark, folder), plain.lines_of(files))
+    assert_rows(list_files(spark, folder), [(name,) for name in files])
 
 
 def test_unpacking_can_be_repeated_but_replaces_no_other_file(spark, tmp_path):

@@ -9,6 +9,10 @@ class InputError(WordtideError):
     """The input cannot be read or holds no line."""
 
 
+class OutOfOrder(WordtideError):
+    """A load brings a new post that belongs before the end of a series that is only ever extended."""
+
+
 class RuleViolation(WordtideError):
     """A strict run met a post that breaks the input rules."""
 

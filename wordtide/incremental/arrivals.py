@@ -1,28 +1,42 @@
-"""Telling new posts from those that earlier loads brought, without remembering every id.
+"""Telling new posts from those that earlier loads or batches brought, by identity and however late they come.
 
-Loads come in ``received_at`` order, and copies of a post share that time. So everything before the latest
-time loaded is known, and only the ids at that very instant, the frontier, have to be kept.
+The ids of all counted posts are stored by their day of arrival. Copies of a post share its ``received_at``, so a
+load reads only the ids of its own days, however old the store is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.storage.store import Store, Table
+from wordtide.functions.times import utc_date
+from wordtide.sources.tables import POST_ARRIVAL
+from wordtide.storage.scratch import materialize
+from wordtide.storage.store import AppendedTable, Store
 
-FRONTIER = Table("frontier", "received_at TIMESTAMP, post_id BIGINT")
+SEEN_POSTS = AppendedTable(
+    "seen_posts", "post_id BIGINT, received_micros BIGINT, received_day INT", sectioned_by="received_day"
+)
+
+# The type of ``arrival()``.
+ARRIVAL = "STRUCT<received_at: TIMESTAMP, post_id: BIGINT>"
+
+
+def arrival() -> Column:
+    """Return a post's place in arrival order, as one comparable value."""
+    return F.struct(*POST_ARRIVAL)
 
 
 def unseen(store: Store, rows: DataFrame) -> DataFrame:
-    """Keep the rows, one per post, that no committed load has counted."""
-    frontier = store.read(FRONTIER)
-    latest = frontier.select(F.unix_micros("received_at").alias("micros")).first()
-    if latest is None:
-        return rows
-    recent = rows.where(F.col("received_at") >= F.timestamp_micros(F.lit(latest.micros)))
-    return recent.join(frontier, "post_id", "anti")
-
-
-def frontier_after(store: Store, new_rows: DataFrame) -> DataFrame:
-    """Return the frontier to commit along with ``new_rows``."""
-    arrivals = store.read(FRONTIER).unionByName(new_rows.select("received_at", "post_id"))
-    return arrivals.where(F.col("received_at") == arrivals.agg(F.max("received_at")).scalar())
+    """Read ``rows`` once, and return as a stored table one row for each post that no commit has counted."""
+    posts = materialize(rows.distinct())
+    spans = sightings(posts).groupBy("received_day").agg(F.min("received_micros"), F.max("received_micros")).collect()
+    days = {day for day, _, _ in spans}
+    if not store.folders(SEEN_POSTS, days):
+        return posts
+    during_load = F.col("received_micros").between(min(span[1] for span in spans), max(span[2] for span in spans))
+    return materialize(posts.join(store.read(SEEN_POSTS, days).where(during_load), "post_id", "anti"))
+
+
+def sightings(posts: DataFrame) -> DataFrame:
+    """Return the rows to commit to ``SEEN_POSTS`` along with what was made of ``posts``."""
+    day = F.unix_date(utc_date("received_at"))
+    return posts.select("post_id", F.unix_micros("received_at").alias("received_micros"), day.alias("received_day"))

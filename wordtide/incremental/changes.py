@@ -2,7 +2,8 @@
 
 A delete removes its post for good. Otherwise the edit with the greatest ``changed_at``, then ``change_id``,
 gives the text, even a null one. Other kinds of notice, and notices about unknown posts, are ignored. The
-outcome does not depend on the order in which notices arrive, nor on how often.
+outcome does not depend on the order in which notices arrive, nor on how often. A load of notices writes only the
+counts, lengths and medians that it changes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,29 +11,47 @@ from pyspark.sql import functions as F
 
 from wordtide.errors import StorageError
 from wordtide.functions.text import unique_word_total
-from wordtide.operators.histograms import histogram
+from wordtide.operators.histograms import FREQ, add_up, histogram
 from wordtide.operators.ordering import Ordering
-from wordtide.operators.prefilter import prefilter, upsert
+from wordtide.operators.prefilter import prefilter
 from wordtide.operators.running_medians import running_median
 from wordtide.operators.tokens import add_up_counts, tokenize
 from wordtide.plans.word_counts import word_count
 from wordtide.storage.scratch import materialize
-from wordtide.storage.store import AppendedTable, Store, Table
+from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
 
 # Of two notices about a post, the one with the greater precedence decides. The original text has none.
 PRECEDENCE = "STRUCT<deleted: BOOLEAN, changed_at: TIMESTAMP, change_id: BIGINT>"
 
-WORD_COUNTS = Table("word_counts", "word STRING, cnt BIGINT")
+
+def _net_counts(changes: DataFrame) -> DataFrame:
+    return add_up_counts(changes).where("cnt != 0")
+
+
+def _latest_version(rows: DataFrame) -> DataFrame:
+    values = rows.drop("post_id", "version").columns
+    latest = (F.max_by(name, "version").alias(name) for name in values)
+    return rows.groupBy("post_id").agg(F.max("version").alias("version"), *latest)
+
+
+def _surviving_medians(series: DataFrame) -> DataFrame:
+    return series.where("running_median IS NOT NULL").drop("version")
+
+
+WORD_COUNTS = MergedTable("word_counts", "word STRING, cnt BIGINT", _net_counts)
 REVISIONS = AppendedTable("revisions", f"post_id BIGINT, precedence {PRECEDENCE}, text STRING")
 
-SERIES = Table("series", "post_id BIGINT, running_median DOUBLE")
-LENGTHS = Table("lengths", f"post_id BIGINT, precedence {PRECEDENCE}, unique_words BIGINT")
+# A row replaces those of its post from earlier versions of the store, and a null median takes the post out.
+_VERSIONED = "post_id BIGINT, version INT"
+SERIES = MergedTable("series", f"{_VERSIONED}, running_median DOUBLE", _latest_version, _surviving_medians)
+LENGTHS = MergedTable("lengths", f"{_VERSIONED}, precedence {PRECEDENCE}, unique_words BIGINT", _latest_version)
+HISTOGRAM = Table("histogram", "unique_words BIGINT, freq BIGINT")
 
 
 def store_word_counts(store: Store, posts: DataFrame) -> None:
     """Store the word counts of the unchanged posts, unless the store has been started already."""
     if not store.version:
-        store.commit({WORD_COUNTS: word_count(posts), REVISIONS: store.read(REVISIONS)})
+        store.commit({WORD_COUNTS: word_count(posts)})
 
 
 def revise_word_counts(store: Store, posts: DataFrame, notices: DataFrame) -> None:
@@ -55,9 +74,7 @@ def revise_word_counts(store: Store, posts: DataFrame, notices: DataFrame) -> No
         return
     gained = tokenize(changed, "text", keep=[F.lit(1).alias("cnt")])
     lost = tokenize(changed, "former_text", keep=[F.lit(-1).alias("cnt")])
-    differences = materialize(add_up_counts(gained.unionByName(lost)).where("cnt != 0"))
-    counts = upsert(store.read(WORD_COUNTS), differences, "word", add_up_counts)
-    store.commit({WORD_COUNTS: counts.where("cnt > 0"), REVISIONS: changed})
+    store.commit({WORD_COUNTS: _net_counts(gained.unionByName(lost)), REVISIONS: changed})
 
 
 def store_running_medians(store: Store, posts: DataFrame) -> None:
@@ -68,25 +85,46 @@ def store_running_medians(store: Store, posts: DataFrame) -> None:
     if not store.version:
         lengths = materialize(posts.select("post_id", unique_word_total("post_text").alias("unique_words")).distinct())
         unchanged = lengths.withColumn("precedence", F.lit(None).cast(PRECEDENCE))
-        store.commit({LENGTHS: unchanged, SERIES: _series(lengths)})
+        _commit_series(store, unchanged, _series(lengths), _length_histogram(lengths))
 
 
 def restate_running_medians(store: Store, notices: DataFrame) -> DataFrame:
     """Apply notices to the stored series, and return each post's ``old_median`` and ``new_median``.
 
-    A median is null where the post has no words, or is gone, in that version. The series is computed anew
-    only from the first changed post on.
+    A median is null where the post has no words, or is gone, in that version. The stored tables are read
+    only from the first post with a notice on, and the series is computed anew from the first changed post.
     """
     _require_started(store)
-    before, lengths = store.read(SERIES), _revised_lengths(store, notices)
-    first_change = lengths.where("is_changed").agg(F.min("post_id")).first()[0]
-    if first_change is not None:
-        is_earlier = F.col("post_id") < first_change
-        history = histogram(lengths.where(is_earlier).where("unique_words > 0"), "unique_words")
-        series = before.where(is_earlier).unionByName(_series(lengths.where(~is_earlier), history))
-        store.commit({LENGTHS: lengths, SERIES: series})
-    after = store.read(SERIES).withColumnRenamed("running_median", "new_median")
-    return before.withColumnRenamed("running_median", "old_median").join(after, "post_id", "full")
+    before, incoming = store.read(SERIES), materialize(_new_lengths(notices))
+    if (first_notice := incoming.agg(F.min("post_id")).first()[0]) is not None:
+        lengths = _revised_lengths(store.read(LENGTHS).where(F.col("post_id") >= first_notice), incoming)
+        if (first_change := lengths.where("is_changed").agg(F.min("post_id")).first()[0]) is not None:
+            in_tail = F.col("post_id") >= first_change
+            _restate_tail(store, lengths.where(in_tail), before.where(in_tail))
+    return _old_and_new(before, store.read(SERIES))
+
+
+def _restate_tail(store: Store, lengths: DataFrame, old_series: DataFrame) -> None:
+    """Recompute the series over its last posts. The whole histogram less theirs stands in for all before them."""
+    former = _length_histogram(lengths.select(F.col("former_unique_words").alias("unique_words")))
+    history = materialize(add_up(store.read(HISTOGRAM).unionByName(former.withColumn(FREQ, -F.col(FREQ)))))
+    compared = _old_and_new(old_series, _series(lengths, history.where(F.col(FREQ) > 0)))
+    moved = compared.where("NOT old_median <=> new_median").withColumnRenamed("new_median", "running_median")
+    _commit_series(store, lengths.where("is_changed"), moved, add_up(history.unionByName(_length_histogram(lengths))))
+
+
+def _commit_series(store: Store, lengths: DataFrame, series: DataFrame, whole_histogram: DataFrame) -> None:
+    lengths, series = (rows.withColumn("version", F.lit(store.version)) for rows in (lengths, series))
+    store.commit({LENGTHS: lengths, SERIES: series, HISTOGRAM: whole_histogram})
+
+
+def _old_and_new(before: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.withColumnRenamed("running_median", "old_median")
+    return old.join(after.withColumnRenamed("running_median", "new_median"), "post_id", "full")
+
+
+def _length_histogram(lengths: DataFrame) -> DataFrame:
+    return histogram(lengths.where("unique_words > 0"), "unique_words")
 
 
 def _require_started(store: Store) -> None:
@@ -100,18 +138,20 @@ def _series(lengths: DataFrame, history: DataFrame | None = None) -> DataFrame:
     return series.select("post_id", "running_median")
 
 
-def _revised_lengths(store: Store, notices: DataFrame) -> DataFrame:
-    incoming = _deciding(_revisions(notices)).select(
+def _new_lengths(notices: DataFrame) -> DataFrame:
+    return _deciding(_revisions(notices)).select(
         "post_id", F.col("precedence").alias("incoming"), unique_word_total("text").alias("new_unique_words")
     )
+
+
+def _revised_lengths(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     is_changed = _overrules(F.col("incoming"), F.col("precedence"))
     return materialize(
-        store.read(LENGTHS)
-        .join(incoming, "post_id", "left")
-        .select(
+        stored.join(incoming, "post_id", "left").select(
             "post_id",
             is_changed.alias("is_changed"),
             F.greatest("incoming", "precedence").alias("precedence"),
+            F.col("unique_words").alias("former_unique_words"),
             F.when(is_changed, F.col("new_unique_words")).otherwise(F.col("unique_words")).alias("unique_words"),
         )
     )

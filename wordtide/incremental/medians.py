@@ -3,26 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.incremental.arrivals import FRONTIER, frontier_after, unseen
+from wordtide.errors import OutOfOrder
+from wordtide.incremental.arrivals import ARRIVAL, SEEN_POSTS, arrival, sightings, unseen
 from wordtide.operators.block_quantiles import VALUE_COUNT
 from wordtide.operators.histograms import FREQ, add_up, histogram, median
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_medians import running_median, running_median_by_step
 from wordtide.plans.posts import dated, measured
 from wordtide.sources.tables import POST_ARRIVAL
-from wordtide.storage.scratch import checkpoint, materialize
+from wordtide.storage.scratch import checkpoint
 from wordtide.storage.store import AppendedTable, Store, Table
 
 SERIES = AppendedTable("series", "post_id BIGINT, seq_no BIGINT, running_median DOUBLE")
 HISTOGRAM = Table("histogram", "unique_words BIGINT, freq BIGINT")
+SERIES_END = Table("series_end", f"latest {ARRIVAL}")
 
 DAILY_MEDIANS = Table("daily_medians", "post_date DATE, posts BIGINT, day_median DOUBLE, median_to_date DOUBLE")
 DAILY_HISTOGRAMS = Table("daily_histograms", "post_date DATE, unique_words BIGINT, freq BIGINT")
 
 
 def append_running_medians(store: Store, load: DataFrame) -> int:
-    """Extend the stored series, in arrival order, by the new posts of ``load``, and return their number."""
-    lengths = materialize(unseen(store, measured(load, "received_at")))
+    """Extend the stored series, in arrival order, by the new posts of ``load``, and return their number.
+
+    Earlier rows are never revised. If a new post belongs before them, this raises ``OutOfOrder`` and adds nothing.
+    """
+    lengths = unseen(store, measured(load, "received_at"))
+    if store.version and (straggler := lengths.where(arrival() < store.read(SERIES_END).scalar()).first()):
+        raise OutOfOrder(f"Post {straggler.post_id} is new, but arrived before the end of the series in {store.root}.")
     ordering = Ordering.of(lengths, POST_ARRIVAL)
     if ordering.row_count:
         history = store.read(HISTOGRAM)
@@ -31,7 +38,8 @@ def append_running_medians(store: Store, load: DataFrame) -> int:
             {
                 SERIES: series.withColumnRenamed(VALUE_COUNT, "seq_no"),
                 HISTOGRAM: add_up(history.unionByName(histogram(lengths, "unique_words"))),
-                FRONTIER: frontier_after(store, lengths),
+                SERIES_END: lengths.agg(F.max(arrival()).alias("latest")),
+                SEEN_POSTS: sightings(lengths),
             }
         )
     return ordering.row_count
@@ -40,9 +48,9 @@ def append_running_medians(store: Store, load: DataFrame) -> int:
 def upsert_daily_medians(store: Store, load: DataFrame) -> int:
     """Count the new posts of ``load`` for the UTC dates on which they were posted, and return their number.
 
-    However late a post is, it corrects its own date's median, and the median to date from that date on.
+    Loads may come in any order. A late post corrects its own date's median, and the median to date from that date on.
     """
-    lengths = materialize(unseen(store, measured(dated(load), "received_at", "post_date")))
+    lengths = unseen(store, measured(dated(load), "received_at", "post_date"))
     if new_posts := lengths.count():
         added = histogram(lengths, "unique_words", within=["post_date"])
         histograms = checkpoint(add_up(store.read(DAILY_HISTOGRAMS).unionByName(added)))
@@ -50,7 +58,7 @@ def upsert_daily_medians(store: Store, load: DataFrame) -> int:
             {
                 DAILY_MEDIANS: _daily_medians(histograms),
                 DAILY_HISTOGRAMS: histograms,
-                FRONTIER: frontier_after(store, lengths),
+                SEEN_POSTS: sightings(lengths),
             }
         )
     return new_posts

@@ -1,16 +1,22 @@
-"""A stored word count table that takes in newly landed files."""
+"""A stored word count table that takes in newly landed files. A load writes the counts of its own words only."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.prefilter import upsert
 from wordtide.operators.tokens import count_words, tokenize
+from wordtide.sources.file_names import either_name
 from wordtide.sources.text_files import scan_lines
-from wordtide.storage.filesystem import escape_glob
-from wordtide.storage.scratch import checkpoint, materialize
-from wordtide.storage.store import AppendedTable, Store, Table
+from wordtide.storage.scratch import checkpoint
+from wordtide.storage.store import AppendedTable, MergedTable, Store
 
-WORD_COUNTS = Table("word_counts", "word STRING, cnt BIGINT, files BIGINT, last_landed_at TIMESTAMP")
+
+def _merge(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(
+        F.sum("cnt").alias("cnt"), F.sum("files").alias("files"), F.max("last_landed_at").alias("last_landed_at")
+    )
+
+
+WORD_COUNTS = MergedTable("word_counts", "word STRING, cnt BIGINT, files BIGINT, last_landed_at TIMESTAMP", _merge)
 LOADED_FILES = AppendedTable("loaded_files", "file_path STRING, landed_at TIMESTAMP")
 
 
@@ -30,19 +36,12 @@ def load_new_files(store: Store, folder: str, listing: DataFrame, files_per_comm
 def _load(store: Store, folder: str, files: DataFrame) -> int:
     """Commit the counts of a bounded list of files, which is gathered and broadcast, and return its length."""
     files = checkpoint(files.withColumn("file_number", F.monotonically_increasing_id()))
-    paths = [escape_glob(f"{folder}/{row.file_path}") for row in files.select("file_path").collect()]
+    paths = [either_name(f"{folder}/{row.file_path}") for row in files.select("file_path").collect()]
     if paths:
         lines = scan_lines(store.spark, paths, relative_to=folder).join(F.broadcast(files), "file_path")
         per_file = ["file_number", "landed_at"]
         added = count_words(tokenize(lines, "line", keep=per_file), within=per_file).selectExpr(
             "word", "cnt", "1 AS files", "landed_at AS last_landed_at"
         )
-        counts = upsert(store.read(WORD_COUNTS), materialize(_merge(added)), "word", _merge)
-        store.commit({WORD_COUNTS: counts, LOADED_FILES: files})
+        store.commit({WORD_COUNTS: _merge(added), LOADED_FILES: files})
     return len(paths)
-
-
-def _merge(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("word").agg(
-        F.sum("cnt").alias("cnt"), F.sum("files").alias("files"), F.max("last_landed_at").alias("last_landed_at")
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from wordtide.settings import BROADCAST_BYTES, parallelism
-from wordtide.storage.scratch import checkpoint
+from wordtide.storage.scratch import store_summary
 
 _SALT = "_salt"
 SALTS_PER_CORE = 4
@@ -25,7 +25,7 @@ class LookupTable:
     @classmethod
     def of(cls, table: DataFrame) -> "LookupTable":
         """Compute ``table`` now and measure it."""
-        return cls.of_stored(checkpoint(table))
+        return cls.of_stored(store_summary(table))
 
     @classmethod
     def of_stored(cls, stored: DataFrame) -> "LookupTable":

@@ -1,7 +1,5 @@
 """Finding the few rows of a huge table that a batch concerns, without shuffling the table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +12,11 @@ def prefilter(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Drop most of the rows whose ``on`` value is not among ``keys``.
 
     This is a blocked Bloom filter, so its size is bounded however many keys there are. All matching rows
-    pass. With ten million keys, so does about one in seventy of the others.
+    pass. With ten million keys, so does about one in seventy of the others. A key picks a slot of 64 bits by one
+    hash, and sets some of those bits by pieces of another.
     """
-    return _probe(rows, keys, on, "semi")
-
-
-def upsert(stored: DataFrame, changes: DataFrame, on: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Return ``stored`` with ``changes`` worked in; ``merge`` combines the rows that agree in ``on``.
-
-    Stored rows that no change can concern are passed on as they are. ``changes`` is read twice.
-    """
-    concerned = prefilter(stored, changes, on)
-    return _probe(stored, changes, on, "anti").unionByName(merge(concerned.unionByName(changes)))
-
-
-def _probe(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
-    """A key picks a slot of 64 bits by one hash, and sets some of those bits by pieces of another."""
     slot = F.pmod(F.hash(on), F.lit(SLOTS))
     places = (f"int(xxhash64(`{on}`) >> {6 * piece} & 63)" for piece in range(BITS_PER_KEY))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     taken = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(taken), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+    return rows.join(F.broadcast(taken), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")

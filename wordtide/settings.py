@@ -1,13 +1,11 @@
 """Tuning knobs, read from the Spark session. They steer how work is split and never change a result."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -37,25 +35,13 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def listing_in_one_wave(spark: SparkSession) -> dict[str, object]:
-    """Return the setting that keeps Spark from starting a task for each of many files that it looks up."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block, and restore them afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """Return a new session that differs in the given settings, so that the caller's own is never changed."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(key, None) != str(value):
+            session.conf.set(key, str(value))
+    return session

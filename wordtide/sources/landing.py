@@ -1,10 +1,7 @@
-"""Restoring a folder of files from a table that holds their bytes.
-
-Executors write the files through ``pyarrow.fs``, which reaches mounted folders, HDFS, S3, GCS and Azure.
-"""
+"""Restoring a folder of files from a table that holds their bytes."""
 
+import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -13,14 +10,16 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 
-from wordtide.storage.filesystem import SharedPath
+from wordtide.sources.file_names import neutral_name
+from wordtide.storage.filesystem import SharedPath, open_in_task
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
     """Write each row's ``file_bytes`` to its relative ``file_path`` under ``folder``, and return ``folder``.
 
     A file gets its name only once it is whole, so readers and retried tasks never meet half a file. One
-    that is there already is left alone, and is an error if its size differs.
+    that is there already is left alone, and is an error if its size differs. Only files named ``.gz`` count as
+    compressed; see ``file_names``.
     """
     root = SharedPath(files.sparkSession, folder)
     root.make_folder()
@@ -31,12 +30,14 @@ def unpack_files(files: DataFrame, folder: str) -> str:
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(location)
+    filesystem, root = open_in_task(location)
+    if isinstance(filesystem, pyarrow.fs.LocalFileSystem) and not os.path.isdir(root):
+        raise FileNotFoundError(f"The folder {location} is not shared with this executor.")
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
             if ".." in path.split("/"):
                 raise ValueError(f"The file path {path!r} leaves its folder.")
-            _write_new_file(filesystem, f"{root}/{path}", content.as_buffer())
+            _write_new_file(filesystem, f"{root}/{neutral_name(path)}", content.as_buffer())
         yield batch.select(["file_path"])
 
 
@@ -52,9 +53,3 @@ def _write_new_file(filesystem: pyarrow.fs.FileSystem, path: str, content: pa.Bu
     with filesystem.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     filesystem.move(draft, path)
-
-
-def _open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))

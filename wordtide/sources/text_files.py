@@ -18,9 +18,10 @@ from wordtide.errors import InputError
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
-from wordtide.settings import SPREAD_FILE_BYTES, listing_in_one_wave, overridden, parallelism
+from wordtide.settings import SPREAD_FILE_BYTES, parallelism, session_with
+from wordtide.sources.file_names import PLAIN_SUFFIX, original_name
 from wordtide.storage.filesystem import SharedPath, escape_glob
-from wordtide.storage.scratch import checkpoint, materialize
+from wordtide.storage.scratch import materialize, store_summary
 
 # A split is the piece of a file that one task reads. Within it, position rises by one from line to line.
 SPLIT = ("file_path", "split_start")
@@ -40,19 +41,25 @@ def split_source(source: str) -> list[str]:
     return re.split(r",(?![^{]*\})", source)
 
 
-def read_lines(spark: SparkSession, source: str, relative_to: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: str, relative_to: str | None = None, min_partitions: int | None = None
+) -> DataFrame:
     """Read a file, a folder tree, a glob pattern or a comma-separated list of these; see ``scan_lines``.
 
     Raises ``InputError`` if the source cannot be read or has no line at all. Blank lines count as lines.
+    ``min_partitions`` asks for at least so many tasks in this read alone, as far as the files can be split.
     """
+    splitting = {"spark.sql.files.minPartitionNum": min_partitions, "spark.sql.files.openCostInBytes": 1}
+    reader = session_with(spark, splitting) if min_partitions else spark
     try:
-        lines = scan_lines(spark, split_source(source), relative_to)
+        lines = scan_lines(reader, split_source(source), relative_to)
         is_empty = lines.isEmpty()
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"The input {source} cannot be read.") from error
     if is_empty:
         raise InputError(f"The input {source} has no lines.")
-    return lines
+    # A union belongs to the session of its left side, while the scan keeps the settings of the one that made it.
+    return lines if reader is spark else spark.createDataFrame([], lines.schema).limit(0).union(lines)
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | None = None) -> DataFrame:
@@ -60,8 +67,7 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | Non
 
     One task has to unpack a compressed file, but it hands the lines of a large one on to many tasks.
     """
-    with overridden(spark, listing_in_one_wave(spark)):
-        scan = spark.read.text(list(paths), recursiveFileLookup=True)
+    scan = spark.read.text(list(paths), recursiveFileLookup=True)
     unsplittable = F.substring_index("_metadata.file_name", ".", -1).isin(*UNSPLITTABLE_EXTENSIONS)
     oversized = (F.col("_metadata.file_size") > SPREAD_FILE_BYTES.get(spark)) & unsplittable
     if scan.where(oversized).isEmpty():
@@ -75,7 +81,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return the relative ``file_path`` of each file that a scan of ``folder`` finds, empty ones included."""
     uris = spark.read.text(escape_glob(folder), recursiveFileLookup=True).inputFiles()
     prefix = _prefix(spark, folder)
-    paths = [unquote(uri).replace(":///", ":/", 1).removeprefix(prefix) for uri in uris]
+    paths = [unquote(uri).replace(":///", ":/", 1).removeprefix(prefix).removesuffix(PLAIN_SUFFIX) for uri in uris]
     return spark.createDataFrame(paths, "string").toDF("file_path")
 
 
@@ -86,7 +92,7 @@ def as_lines(scan: DataFrame, relative_to: str | None) -> DataFrame:
     if relative_to is not None:
         path = F.substr(path, F.lit(len(_prefix(scan.sparkSession, relative_to)) + 1))
     return scan.select(
-        path.alias("file_path"),
+        original_name(path).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.make_valid_utf8("value").alias("line"),
@@ -144,7 +150,7 @@ def _split_sizes(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def _number_overall(lines: DataFrame, splits: DataFrame, order: Sequence[str]) -> DataFrame:
-    splits = checkpoint(splits)
+    splits = store_summary(splits)
     splits = running_totals(splits, Ordering.of(splits, order), {"_lines_overall": F.col("_lines")})
     return _number(lines, splits, id="_lines_overall", line_no="_lines_in_file")
 

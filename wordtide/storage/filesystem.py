@@ -2,7 +2,10 @@
 
 import re
 import uuid
+from contextlib import closing
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 from wordtide.errors import StorageError
@@ -18,6 +21,13 @@ def is_hidden(name: str) -> bool:
     return name.startswith((".", "_"))
 
 
+def open_in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return the file system and path by which a Python task reaches a mounted folder, HDFS, S3, GCS or Azure."""
+    if location.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+
+
 class SharedPath:
     """A path on a Hadoop-compatible file system, accessed with the session's own credentials."""
 
@@ -61,6 +71,17 @@ class SharedPath:
         """Create an empty file; an existing one is an error."""
         self._fs.create(self._path, False).close()
 
+    def create(self, text: str) -> None:
+        """Write a small text file, which gets its name only once it is whole; an existing one is an error."""
+        draft = self.parent / f".{uuid.uuid4().hex}"
+        with closing(self._fs.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        draft.rename_to(self)
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename_to(self, target: "SharedPath") -> None:
         """Give this file or folder a name that is not yet taken."""
         if target.exists() or not self._fs.rename(self._path, target._path):

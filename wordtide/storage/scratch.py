@@ -19,14 +19,14 @@ _REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    Only a single-machine session that names none is given a temporary folder.
+    Only a single-machine session that names none is given a temporary folder, which goes when it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="wordtide-")
+        folder = str(TemporaryFolder(SharedPath(spark, f"file:{tempfile.gettempdir()}"), "wordtide"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -68,7 +68,15 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and the order within them.
 
-    This starts faster than ``materialize``, so it also suits summaries and the state of iterations.
+    This starts faster than ``materialize``, so it also suits the state of iterations.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store_summary(rows: DataFrame) -> DataFrame:
+    """Compute a table that is likely to be small, and whose order does not matter, once into the shared folder.
+
+    Only Spark can remove a checkpoint, so within ``short_lived_scratch`` this writes a table instead.
+    """
+    return materialize(rows) if _REMOVALS.get() else checkpoint(rows)

@@ -1,58 +1,72 @@
 """Parquet tables that a job advances together, one all-or-nothing commit at a time.
 
-Spark writes a commit's tables into a new subfolder. An empty marker of the same name, created last, makes
-the commit count. A job that stops halfway thus changes nothing, and a result never parts from the state
-behind it. Nothing is overwritten or removed; ``Store.expired`` lists what a retention policy may drop.
+Spark writes a commit's rows into a new subfolder. A numbered manifest, created last, makes the commit count and
+names the parts of every table. A job that stops halfway thus changes nothing, and a result never parts from the
+state behind it. Only the newest manifest is read, and no commit lists those before it. Nothing is overwritten or
+removed; ``Store.expired`` lists what a retention policy may drop.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.concurrency import side_by_side
 from wordtide.errors import StorageError
-from wordtide.storage.filesystem import SharedPath, escape_glob, is_hidden
+from wordtide.storage.filesystem import SharedPath, escape_glob
 
-MARKERS = "_committed"
+MANIFESTS = "_manifests"
+COMMIT_PREFIX = "commit-"
+SECTION = "section"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that each commit replaces as a whole."""
+    """A table that each commit replaces as a whole.
+
+    If it is ``sectioned_by`` a whole-number column, each value's rows lie in a folder that can be read alone.
+    """
 
     name: str
     schema: str
-
-    def live_commits(self, version: int) -> range:
-        """Return the numbers of the commits that make up the table once there are ``version`` of them."""
-        return range(max(version - 1, 0), version)
+    sectioned_by: str | None = field(default=None, kw_only=True)
 
 
 @dataclass(frozen=True)
 class AppendedTable(Table):
-    """A table to which each commit adds rows."""
+    """A table to which each commit adds rows.
 
-    def live_commits(self, version: int) -> range:
-        return range(version)
+    Whenever ``fan_in`` parts of one tier have gathered, they are compacted into one part of the next tier. Both the
+    number of parts and the times that a row is rewritten thus grow with the logarithm of the number of commits.
+    """
+
+    fan_in: int = field(default=16, kw_only=True)
 
 
 @dataclass(frozen=True)
-class MergedTable(Table):
-    """A table too large to replace for every small batch.
+class MergedTable(AppendedTable):
+    """A table too large to replace for every small batch: a commit appends its changes, one row per key.
 
-    A commit writes only its changes, and readers combine them with ``merge``. Every ``rewrite_every``-th
-    commit writes the merged table, which bounds what readers have to combine.
+    ``merge`` combines the rows of several commits by key. Readers get the result through ``view``, if there is one.
     """
 
     merge: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 64
+    view: Callable[[DataFrame], DataFrame] | None = None
+
+
+class Part(NamedTuple):
+    """The folder that one commit wrote for a table."""
 
-    def live_commits(self, version: int) -> range:
-        return range(max(version - 1, 0) // self.rewrite_every * self.rewrite_every, version)
+    commit: str
+    tier: int
+    sections: list[int]
 
 
 class Store:
@@ -61,43 +75,88 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers = SharedPath(spark, f"{self.root}/{MARKERS}")
-        self._commits = sorted(name for name in self._markers.children() if not is_hidden(name))
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return len(self._commits)
-
-    def read(self, table: Table) -> DataFrame:
-        """Return the rows of a table; none before the first commit."""
-        folders = [escape_glob(folder) for folder in self.folders(table)]
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        rows = self.spark.read.schema(table.schema).parquet(*folders)
-        return table.merge(rows) if isinstance(table, MergedTable) else rows
+        # The number of commits so far.
+        self.version = self._count_commits()
+        manifest = json.loads(self._manifest(self.version - 1).read_text()) if self.version else {}
+        self._parts = {name: [Part(*part) for part in parts] for name, parts in manifest.items()}
+
+    def read(self, table: Table, sections: Collection[int] | None = None) -> DataFrame:
+        """Return the rows of a table, or of some of its sections; none before the first commit."""
+        parts = self._parts.get(table.name, [])
+        rows = self._scan(table, parts, sections)
+        if not isinstance(table, MergedTable):
+            return rows
+        merged = table.merge(rows) if len(parts) > 1 else rows
+        return table.view(merged) if table.view else merged
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Write the given rows for every table of the store, and then make them visible together."""
-        name = f"commit-{self.version:09d}-{uuid.uuid4().hex[:8]}"
-        side_by_side(self.spark, (partial(self._write, name, *change) for change in changes.items()))
-        if self._markers.child_count() != self.version:
+        """Write the given rows for some tables of the store, and then make them visible together."""
+        name = f"{COMMIT_PREFIX}{self.version:09d}-{uuid.uuid4().hex[:8]}"
+        written = side_by_side(self.spark, (partial(self._write, name, *change) for change in changes.items()))
+        parts = self._parts | {table.name: own for table, own in zip(changes, written, strict=True)}
+        manifest = self._manifest(self.version)
+        if manifest.exists():
             raise StorageError(f"Another run wrote to {self.root} in the meantime.")
-        (self._markers / name).touch()
-        self._commits.append(name)
+        manifest.create(json.dumps(parts))
+        self._parts, self.version = parts, self.version + 1
 
-    def folders(self, table: Table) -> list[str]:
+    def folders(self, table: Table, sections: Collection[int] | None = None) -> list[str]:
         """List the Parquet folders that make up a table now."""
-        commits = (self._commits[number] for number in table.live_commits(self.version))
-        return [f"{self.root}/{commit}/{table.name}" for commit in commits]
+        return self._folders(table, self._parts.get(table.name, []), sections)
 
     def expired(self, table: Table) -> list[str]:
-        """List the folders of a table's replaced versions, which nothing reads any more."""
-        replaced = self._commits[: table.live_commits(self.version).start]
-        return [f"{self.root}/{commit}/{table.name}" for commit in replaced]
-
-    def _write(self, commit: str, table: Table, rows: DataFrame) -> None:
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if isinstance(table, MergedTable) and self.version and self.version % table.rewrite_every == 0:
-            rows = table.merge(rows.unionByName(self.read(table)))
-        rows.write.parquet(f"{self.root}/{commit}/{table.name}")
+        """List the folders of a table that were replaced, compacted or never committed, which nothing reads."""
+        live = {part.commit for part in self._parts.get(table.name, [])}
+        names = sorted(SharedPath(self.spark, self.root).children().keys() - live)
+        past = (name for name in names if COMMIT_PREFIX < name < f"{COMMIT_PREFIX}{self.version:09d}")
+        folders = (f"{self.root}/{name}/{table.name}" for name in past)
+        return [folder for folder in folders if SharedPath(self.spark, folder).exists()]
+
+    def _manifest(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{MANIFESTS}/{number:09d}.json")
+
+    def _count_commits(self) -> int:
+        """Find the first number without a manifest, by doubling and then by bisection."""
+        bound = 1
+        while self._manifest(bound - 1).exists():
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda number: not self._manifest(number).exists())
+
+    def _folders(self, table: Table, parts: list[Part], sections: Collection[int] | None) -> list[str]:
+        if not table.sectioned_by:
+            return [f"{self.root}/{part.commit}/{table.name}" for part in parts]
+        return [
+            f"{self.root}/{part.commit}/{table.name}/{SECTION}={section}"
+            for part in parts
+            for section in part.sections
+            if sections is None or section in sections
+        ]
+
+    def _scan(self, table: Table, parts: list[Part], sections: Collection[int] | None = None) -> DataFrame:
+        if folders := self._folders(table, parts, sections):
+            return self.spark.read.schema(table.schema).parquet(*map(escape_glob, folders))
+        return self.spark.createDataFrame([], table.schema).limit(0)
+
+    def _write(self, commit: str, table: Table, rows: DataFrame) -> list[Part]:
+        """Write a table's new part, together with those due for compaction, and return all its parts."""
+        kept, compacted, tier = _plan_compaction(table, self._parts.get(table.name, []))
+        rows, folder = rows.to(StructType.fromDDL(table.schema)), f"{self.root}/{commit}/{table.name}"
+        if compacted:
+            rows = rows.unionByName(self._scan(table, compacted))
+            rows = table.merge(rows) if isinstance(table, MergedTable) else rows
+        if not table.sectioned_by:
+            rows.write.parquet(folder)
+            return [*kept, Part(commit, tier, [])]
+        rows.withColumn(SECTION, F.col(table.sectioned_by)).write.partitionBy(SECTION).parquet(folder)
+        names = (name for name in SharedPath(self.spark, folder).children() if name.startswith(SECTION))
+        return [*kept, Part(commit, tier, sorted(int(name.partition("=")[2]) for name in names))]
+
+
+def _plan_compaction(table: Table, parts: list[Part]) -> tuple[list[Part], list[Part], int]:
+    """Return the parts that a commit leaves as they are, those that its new part takes in, and that part's tier."""
+    if not isinstance(table, AppendedTable):
+        return [], [], 0
+    kept, tier = len(parts), 0
+    while sum(part.tier == tier for part in parts[:kept]) >= table.fan_in - 1:
+        kept, tier = sum(part.tier > tier for part in parts), tier + 1
+    return parts[:kept], parts[kept:], tier

@@ -1,44 +1,30 @@
-"""Counting each post of a live feed once, with state that does not grow with the feed's age."""
+"""Counting each post of a live feed once, whichever batches repeat it and however late it comes."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.times import interval, micros_between, microseconds
+from wordtide.functions.times import micros_between, microseconds
+from wordtide.incremental.arrivals import SEEN_POSTS, sightings, unseen
+from wordtide.storage.store import Store, Table
+from wordtide.streaming.job import BatchStep
 
-# How far out of ``received_at`` order the collector may deliver a post. Ids are remembered for this long,
-# and an older row is taken for a copy of one that was counted.
-MAX_DISORDER = timedelta(hours=1)
 
+def once_per_post(step: BatchStep) -> BatchStep:
+    """Let a step see only the new posts of each batch, as a stored table, and commit their ids with its results.
 
-def once_per_post(rows: DataFrame, memory: timedelta, clock: str = "received_at") -> DataFrame:
-    """Drop repeated posts, and set a watermark that trails the ``clock`` column by ``memory``.
-
-    Neighbouring copies are dropped before the shuffle, so a flood of them does not land on one task.
+    The stream needs ``post_id`` and ``received_at``.
     """
-    thinned = rows.mapInArrow(_drop_neighbouring_copies, rows.schema)
-    return thinned.withWatermark(clock, interval(memory)).dropDuplicates(["post_id", clock])
+
+    def on_new_posts(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
+        posts = unseen(store, batch)
+        return {**step(store, posts), SEEN_POSTS: sightings(posts)}
+
+    return on_new_posts
 
 
 def is_timely(tolerance: timedelta) -> Column:
     """Tell whether a post has a posting time that lies within ``tolerance`` of its arrival."""
     gap = F.abs(micros_between("posted_at", "received_at"))
     return F.coalesce(gap <= microseconds(tolerance), F.lit(False))
-
-
-def posting_time_disorder(tolerance: timedelta, disorder: timedelta) -> timedelta:
-    """Return how far a timely post's ``posted_at`` can trail that of an earlier one.
-
-    The earlier post's clock may be fast by ``tolerance``, and this one may be late by as much.
-    """
-    return 2 * tolerance + disorder
-
-
-def _drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["post_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)

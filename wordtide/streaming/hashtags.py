@@ -1,35 +1,38 @@
 """A live board of each day's most posted hashtags."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import has_hashtags, hashtags
+from wordtide.operators.prefilter import prefilter
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.tokens import highest_counts
+from wordtide.operators.tokens import add_up_counts, highest_counts
 from wordtide.plans.posts import dated
-from wordtide.storage.store import Store, Table
-from wordtide.streaming.feed import MAX_DISORDER, once_per_post
+from wordtide.storage.store import MergedTable, Store, Table
+from wordtide.streaming.feed import once_per_post
 from wordtide.streaming.job import StreamJob
 
 BOARD = Table("board", "post_date DATE, tag_rank BIGINT, hashtag STRING, posts BIGINT")
+TAG_COUNTS = MergedTable("tag_counts", "day INT, hashtag STRING, cnt BIGINT", add_up_counts, sectioned_by="day")
 
 
-def rank_hashtags_live(posts: DataFrame, output: str, size: int = 10, disorder: timedelta = MAX_DISORDER) -> StreamJob:
+def rank_hashtags_live(posts: DataFrame, output: str, size: int = 10) -> StreamJob:
     """Keep the ``BOARD`` of the ``size`` hashtags in most posts of each UTC date, however late posts come.
 
     Counts only grow, so a hashtag can enter the board only in a batch that changes its count. Each batch
-    therefore ranks just the old board and the changed counts.
+    therefore reads the counts of its own dates alone, and ranks just the old board and the changed counts.
     """
     tagged = dated(posts.where(has_hashtags("post_text"))).select(
         "post_id", "received_at", "post_date", F.array_distinct(hashtags("post_text")).alias("hashtags")
     )
-    uses = once_per_post(tagged, disorder).select("post_date", F.explode("hashtags").alias("hashtag"))
-    counts = uses.groupBy("post_date", "hashtag").agg(F.count("*").alias("posts"))
 
-    def refresh(store: Store, changed: DataFrame) -> dict[Table, DataFrame]:
+    def refresh(store: Store, new_posts: DataFrame) -> dict[Table, DataFrame]:
+        uses = new_posts.select(F.unix_date("post_date").alias("day"), F.explode("hashtags").alias("hashtag"))
+        added = add_up_counts(uses.withColumn("cnt", F.lit(1)))
+        days = {row.day for row in uses.select("day").distinct().collect()}
+        totals = add_up_counts(prefilter(store.read(TAG_COUNTS, days), uses, "hashtag").unionByName(added))
+        changed = totals.selectExpr("date_from_unix_date(day) AS post_date", "hashtag", "cnt AS posts")
         contenders = highest_counts(changed.unionByName(store.read(BOARD).drop("tag_rank")), count="posts")
-        return {BOARD: top_per_group(contenders, ["post_date"], "posts", "hashtag", size, "tag_rank")}
+        return {BOARD: top_per_group(contenders, ["post_date"], "posts", "hashtag", size, "tag_rank"), TAG_COUNTS: added}
 
-    return StreamJob(posts.sparkSession, output).into_store(counts, refresh, mode="update")
+    return StreamJob(tagged, output, once_per_post(refresh))

@@ -1,112 +1,55 @@
-"""Starting streaming jobs, and the two kinds of sink that they write to exactly once."""
+"""Running a stream into a ``Store``, exactly once.
+
+Results and state are tables of the store, and each batch is one commit. Spark itself keeps no state and no
+watermark, so nothing depends on a clock and no row is ever too late.
+"""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from threading import Lock
-from typing import Self
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.errors import StorageError
-from wordtide.settings import SHUFFLE_PARTITIONS, is_single_machine, listing_in_one_wave, overridden, parallelism
-from wordtide.storage.filesystem import SharedPath, escape_glob
+from wordtide.storage.filesystem import SharedPath
 from wordtide.storage.scratch import short_lived_scratch
 from wordtide.storage.store import Store, Table
 
-SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-STREAM_SETTINGS = {
-    # State such as a vocabulary outgrows the heap, so it is kept on disk and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": f"{SPARK_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output waits for the watermark, so a batch without input would only add an empty commit.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-# In a mounted folder a plain rename is atomic, and Spark's default starts shell commands for each one.
-MOUNTED_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
-# A query copies the session's settings as it starts, so jobs take turns at changing them.
-_STARTING = Lock()
-
 # Given the store as of the last batch and a new batch, return the rows to commit for each table.
 BatchStep = Callable[[Store, DataFrame], Mapping[Table, DataFrame]]
 
 
 class StreamJob:
-    """Streaming queries that start and stop together, with their tables and checkpoints under ``output``."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._output = str(SharedPath(spark, output))
-        self._writers: list[DataStreamWriter] = []
-
-    def into_store(self, rows: DataFrame, step: BatchStep, mode: str = "append") -> Self:
-        """Make batch *n* of a stream commit *n* of the output's ``Store``, so that a replay adds nothing."""
-        store = Store(self._spark, self._output)
+    """A stream whose batch *n* becomes commit *n* of the store at ``output``, so that a replay adds nothing."""
 
-        def commit(batch: DataFrame, batch_id: int) -> None:
-            if batch_id < store.version:
-                # Spark saves its own state for a batch only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-            elif batch_id == store.version:
-                with short_lived_scratch():
-                    store.commit(step(store, batch))
-            else:
-                raise StorageError(f"{store.root} lacks batches that its checkpoint counts as done.")
-
-        return self._add("store", rows.writeStream.outputMode(mode).foreachBatch(commit))
-
-    def updates_into(self, rows: DataFrame, table: Table) -> Self:
-        """Commit to ``table`` the rows of a streaming aggregate that each batch changes."""
-        return self.into_store(rows, lambda _, changed: {table: changed}, mode="update")
-
-    def into_parquet(self, rows: DataFrame, name: str) -> Self:
-        """Append a stream to the Parquet table ``<output>/<name>`` through Spark's file sink."""
-        return self._add(name, rows.writeStream.format("parquet").option("path", f"{self._output}/{name}"))
+    def __init__(self, rows: DataFrame, output: str, step: BatchStep):
+        self._rows = rows
+        self._step = step
+        self._store = Store(rows.sparkSession, str(SharedPath(rows.sparkSession, output)))
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        with self.running(availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+        with self.running(availableNow=True) as query:
+            query.awaitTermination()
 
     def follow(self, interval: str = "10 seconds") -> None:
-        """Process what has arrived at every ``interval``, until a query is stopped or fails."""
-        with self.running(processingTime=interval) as queries:
-            while not any(query.awaitTermination(timeout=1) for query in queries):
-                continue
+        """Process what has arrived at every ``interval``, until the query is stopped or fails."""
+        with self.running(processingTime=interval) as query:
+            query.awaitTermination()
 
     @contextmanager
-    def running(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
-        """Start the queries with the given Spark trigger, and stop them when the block ends."""
-        queries = []
-        with overridden(self._spark, listing_in_one_wave(self._spark)), ExitStack() as stops:
-            with _STARTING, overridden(self._spark, self._settings()):
-                for writer in self._writers:
-                    queries.append(writer.trigger(**trigger).start())
-                    stops.callback(queries[-1].stop)
-            yield queries
-
-    def _add(self, name: str, writer: DataStreamWriter) -> Self:
-        self._writers.append(writer.option("checkpointLocation", f"{self._output}/_checkpoints/{name}"))
-        return self
-
-    def _settings(self) -> dict[str, object]:
-        settings = dict(STREAM_SETTINGS)
-        if self._output.startswith("file:"):
-            settings |= MOUNTED_FOLDER_SETTINGS
-        if is_single_machine(self._spark):
-            # Every partition has a state store to open and commit, and Spark cannot merge small ones.
-            settings[SHUFFLE_PARTITIONS] = parallelism(self._spark)
-        return settings
-
-
-def read_parquet_sink(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
-    """Return the rows that ``StreamJob.into_parquet`` has committed."""
-    return spark.read.schema(schema).parquet(escape_glob(f"{output}/{name}"))
+    def running(self, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        """Start the query with the given Spark trigger, and stop it when the block ends."""
+        writer = self._rows.writeStream.foreachBatch(self._commit).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{self._store.root}/_checkpoint")
+        try:
+            yield query
+        finally:
+            query.stop()
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self._store.version:
+            raise StorageError(f"{self._store.root} lacks batches that its checkpoint counts as done.")
+        if batch_id == self._store.version:
+            with short_lived_scratch():
+                self._store.commit(self._step(self._store, batch))

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import interval
-from wordtide.operators.histograms import FREQ, histogram, median
+from wordtide.operators.histograms import FREQ, add_up, histogram, median
+from wordtide.operators.prefilter import prefilter
 from wordtide.plans.posts import measured_rows
 from wordtide.storage.store import MergedTable, Store, Table
-from wordtide.streaming.feed import MAX_DISORDER, is_timely, once_per_post, posting_time_disorder
+from wordtide.streaming.feed import is_timely, once_per_post
 from wordtide.streaming.job import StreamJob
 
 
@@ -20,16 +21,17 @@ def _fullest_per_window(updates: DataFrame) -> DataFrame:
 
 
 MEDIANS = Table("medians", "grain STRING, lang STRING, posts BIGINT, median_unique_words DOUBLE")
+LANG_HISTOGRAMS = Table("histograms", "lang STRING, unique_words BIGINT, freq BIGINT")
+
 WINDOWS = MergedTable(
     "windows", "window_start TIMESTAMP, posts BIGINT, median_unique_words DOUBLE", _fullest_per_window
 )
+WINDOW_HISTOGRAMS = MergedTable("histograms", "window_start TIMESTAMP, unique_words BIGINT, freq BIGINT", add_up)
 
 
-def publish_medians_live(posts: DataFrame, output: str, disorder: timedelta = MAX_DISORDER) -> StreamJob:
+def publish_medians_live(posts: DataFrame, output: str) -> StreamJob:
     """Keep ``MEDIANS`` over all posts so far, per language and overall. The state is one histogram each."""
-    lengths = once_per_post(measured_rows(posts, "received_at", "lang"), disorder)
-    histograms = histogram(lengths, "unique_words", within=["lang"])
-    return StreamJob(posts.sparkSession, output).into_store(histograms, _publish_medians, mode="complete")
+    return StreamJob(measured_rows(posts, "received_at", "lang"), output, once_per_post(_publish_medians))
 
 
 def track_sliding_medians(
@@ -38,27 +40,28 @@ def track_sliding_medians(
     length: timedelta = timedelta(hours=1),
     step: timedelta = timedelta(minutes=15),
     tolerance: timedelta = timedelta(hours=24),
-    disorder: timedelta = MAX_DISORDER,
 ) -> StreamJob:
     """Keep the medians of ``WINDOWS`` of posting time that start at every ``step``, open ones included.
 
-    Posts whose posting time lies more than ``tolerance`` from their arrival are ignored, which lets Spark
-    forget old windows. Spark holds a window's values as a histogram, so a busy window is no larger.
+    Posts whose posting time lies more than ``tolerance`` from their arrival are ignored. A window's values are
+    kept as a histogram, so a busy window is no larger, and a batch writes only the windows that it touches.
     """
-    lengths = measured_rows(posts.where(is_timely(tolerance)), "posted_at")
-    windows = (
-        once_per_post(lengths, posting_time_disorder(tolerance, disorder), clock="posted_at")
-        .groupBy(F.window("posted_at", interval(length), interval(step)))
-        .agg(F.count("*").alias("posts"), F.median("unique_words").alias("median_unique_words"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return StreamJob(posts.sparkSession, output).updates_into(windows, WINDOWS)
 
+    def update(store: Store, lengths: DataFrame) -> dict[Table, DataFrame]:
+        start = F.window("posted_at", interval(length), interval(step))["start"]
+        added = histogram(lengths.withColumn("window_start", start), "unique_words", within=["window_start"])
+        touched = prefilter(store.read(WINDOW_HISTOGRAMS), added, "window_start").unionByName(added)
+        return {WINDOWS: touched.groupBy("window_start").agg(*_summary()), WINDOW_HISTOGRAMS: added}
 
-def _publish_medians(_: Store, histograms: DataFrame) -> dict[Table, DataFrame]:
-    medians = histograms.rollup("lang").agg(
-        F.when(F.grouping("lang") == 1, "all").otherwise("lang").alias("grain"),
-        F.sum(FREQ).alias("posts"),
-        median("unique_words").alias("median_unique_words"),
-    )
-    return {MEDIANS: medians}
+    timely = measured_rows(posts.where(is_timely(tolerance)), "received_at", "posted_at")
+    return StreamJob(timely, output, once_per_post(update))
+
+
+def _publish_medians(store: Store, lengths: DataFrame) -> dict[Table, DataFrame]:
+    histograms = add_up(store.read(LANG_HISTOGRAMS).unionByName(histogram(lengths, "unique_words", within=["lang"])))
+    grain = F.when(F.grouping("lang") == 1, "all").otherwise("lang").alias("grain")
+    return {MEDIANS: histograms.rollup("lang").agg(grain, *_summary()), LANG_HISTOGRAMS: histograms}
+
+
+def _summary() -> list[Column]:
+    return [F.sum(FREQ).alias("posts"), median("unique_words").alias("median_unique_words")]

@@ -65,7 +65,7 @@ def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route posts to a clean table or a quarantine, and return every post's status as stored."""
-    return validation.routed_posts(spark, _replay_posts(spark, data_dir, validation.route_posts).root)
+    return validation.routed_posts(_replay_posts(spark, data_dir, validation.route_posts))
 
 
 def _replay_posts(spark: SparkSession, data_dir: str, job: JobFactory) -> Store:

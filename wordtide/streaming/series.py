@@ -4,14 +4,14 @@ Each batch goes through the same block-wise operator as a stored table, seeded w
 batches before it committed. Unlike per-key streaming state, that spreads a very busy key over many tasks.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import unique_word_total
+from wordtide.incremental.arrivals import ARRIVAL, arrival
 from wordtide.operators.block_quantiles import VALUE_COUNT
-from wordtide.operators.histograms import add_up, histogram
+from wordtide.operators.histograms import FREQ, add_up, histogram
+from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.prefilter import prefilter
 from wordtide.operators.running_medians import running_median
@@ -20,14 +20,22 @@ from wordtide.sources.tables import POST_ARRIVAL
 from wordtide.sources.text_files import number_by_arrival, with_position
 from wordtide.storage.scratch import materialize
 from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
-from wordtide.streaming.feed import MAX_DISORDER, once_per_post
+from wordtide.streaming.feed import once_per_post
 from wordtide.streaming.job import StreamJob
 
+
+def _merge_histories(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "unique_words").agg(F.sum(FREQ).alias(FREQ), F.max("latest").alias("latest"))
+
+
 LINE_SERIES = AppendedTable("series", "file_path STRING, line_no BIGINT, running_median DOUBLE")
 LINE_HISTOGRAM = Table("histogram", "unique_words BIGINT, freq BIGINT")
 
 USER_SERIES = AppendedTable("series", "post_id BIGINT, user_id BIGINT, seq_no BIGINT, running_median DOUBLE")
-USER_HISTOGRAMS = MergedTable("histograms", "user_id BIGINT, unique_words BIGINT, freq BIGINT", add_up)
+USER_HISTOGRAMS = MergedTable(
+    "histograms", f"user_id BIGINT, unique_words BIGINT, freq BIGINT, latest {ARRIVAL}", _merge_histories
+)
+OUT_OF_ORDER = AppendedTable("out_of_order", "post_id BIGINT, user_id BIGINT, received_at TIMESTAMP, unique_words BIGINT")
 
 
 def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame | None = None) -> StreamJob:
@@ -46,21 +54,28 @@ def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame |
             LINE_HISTOGRAM: add_up(history.unionByName(histogram(posts, "unique_words"))),
         }
 
-    return StreamJob(lines.sparkSession, output).into_store(lines, extend)
+    return StreamJob(lines, output, extend)
+
 
+def emit_running_medians_by_user(posts: DataFrame, output: str) -> StreamJob:
+    """Append to ``USER_SERIES`` each author's running median, in arrival order. Histories never expire.
 
-def emit_running_medians_by_user(posts: DataFrame, output: str, disorder: timedelta = MAX_DISORDER) -> StreamJob:
-    """Append to ``USER_SERIES`` each author's running median, in arrival order. Histories never expire."""
+    Rows are never revised, so a new post that belongs before the end of its author's series goes to ``OUT_OF_ORDER``.
+    """
     lengths = measured_rows(posts.where(F.col("user_id").isNotNull()), "user_id", "received_at")
-    return StreamJob(posts.sparkSession, output).into_store(once_per_post(lengths, disorder), _extend_by_user)
+    return StreamJob(lengths, output, once_per_post(_extend_by_user))
 
 
-def _extend_by_user(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-    lengths = materialize(batch)
-    history = prefilter(store.read(USER_HISTOGRAMS), lengths, "user_id")
-    ordering = Ordering.of(lengths, by=POST_ARRIVAL, within=["user_id"])
-    series = running_median(lengths, "unique_words", ordering, history)
+def _extend_by_user(store: Store, new_posts: DataFrame) -> dict[Table, DataFrame]:
+    history = materialize(prefilter(store.read(USER_HISTOGRAMS), new_posts, "user_id"))
+    ends = history.groupBy("user_id").agg(F.max("latest").alias("latest"))
+    placed = lookup(new_posts, ends, ["user_id"], spread_by=["post_id"], how="left")
+    is_behind = F.coalesce(arrival() < F.col("latest"), F.lit(False))
+    lengths = placed.where(~is_behind).drop("latest")
+    ordering = Ordering.of(new_posts, by=POST_ARRIVAL, within=["user_id"])
+    series = running_median(lengths, "unique_words", ordering, history.drop("latest"))
     return {
         USER_SERIES: series.withColumnRenamed(VALUE_COUNT, "seq_no"),
-        USER_HISTOGRAMS: histogram(lengths, "unique_words", within=["user_id"]),
+        USER_HISTOGRAMS: _merge_histories(lengths.withColumns({FREQ: F.lit(1), "latest": arrival()})),
+        OUT_OF_ORDER: placed.where(is_behind),
     }

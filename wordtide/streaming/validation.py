@@ -1,39 +1,31 @@
 """Applying the strict input rules to a live feed."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions import rules
 from wordtide.functions.text import unique_word_total
 from wordtide.sources.tables import SCHEMAS
-from wordtide.streaming.feed import MAX_DISORDER, once_per_post
-from wordtide.streaming.job import StreamJob, read_parquet_sink
-
-CLEAN = "clean"
-QUARANTINE = "quarantine"
-
-
-def route_posts(
-    posts: DataFrame,
-    output: str,
-    max_unique_words: int = rules.MAX_UNIQUE_WORDS,
-    disorder: timedelta = MAX_DISORDER,
-) -> StreamJob:
-    """Append each post once: unchanged to the Parquet table ``CLEAN``, or with its status to ``QUARANTINE``."""
-    checked = posts.withColumn("status", rules.status("post_text", max_unique_words))
-    is_ok = F.col("status") == rules.OK
-    return (
-        StreamJob(posts.sparkSession, output)
-        .into_parquet(once_per_post(checked.where(is_ok).drop("status"), disorder), CLEAN)
-        .into_parquet(once_per_post(checked.where(~is_ok), disorder), QUARANTINE)
-    )
-
-
-def routed_posts(spark: SparkSession, output: str) -> DataFrame:
+from wordtide.storage.store import AppendedTable, Store, Table
+from wordtide.streaming.feed import once_per_post
+from wordtide.streaming.job import StreamJob
+
+CLEAN = AppendedTable("clean", SCHEMAS["posts"])
+QUARANTINE = AppendedTable("quarantine", f"{SCHEMAS['posts']}, status STRING")
+
+
+def route_posts(posts: DataFrame, output: str, max_unique_words: int = rules.MAX_UNIQUE_WORDS) -> StreamJob:
+    """Append each post once: unchanged to ``CLEAN``, or with its status to ``QUARANTINE``. Both advance together."""
+
+    def route(_: Store, checked: DataFrame) -> dict[Table, DataFrame]:
+        is_ok = F.col("status") == rules.OK
+        return {CLEAN: checked.where(is_ok), QUARANTINE: checked.where(~is_ok)}
+
+    status = rules.status("post_text", max_unique_words)
+    return StreamJob(posts.withColumn("status", status), output, once_per_post(route))
+
+
+def routed_posts(store: Store) -> DataFrame:
     """Return the ``status`` and ``unique_words`` of every post in either table."""
-    clean = read_parquet_sink(spark, output, CLEAN, SCHEMAS["posts"]).withColumn("status", F.lit(rules.OK))
-    quarantined = read_parquet_sink(spark, output, QUARANTINE, f"{SCHEMAS['posts']}, status STRING")
-    both = clean.unionByName(quarantined)
+    both = store.read(CLEAN).withColumn("status", F.lit(rules.OK)).unionByName(store.read(QUARANTINE))
     return both.select("post_id", "status", unique_word_total("post_text").alias("unique_words"))

@@ -1,7 +1,7 @@
 """Word counts and new words on live input.
 
-Spark keeps the totals as streaming state and emits only the rows that a batch changed, so a batch costs
-what it brings, not what the vocabulary has grown to.
+A batch commits only its own counts, and readers add them up. So a batch costs what it brings, not what the
+vocabulary has grown to.
 """
 
 from datetime import timedelta
@@ -9,49 +9,52 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.tokens import count_words, highest_counts, tokenize
-from wordtide.storage.store import AppendedTable, MergedTable
-from wordtide.streaming.feed import MAX_DISORDER, is_timely, once_per_post, posting_time_disorder
+from wordtide.functions.times import utc_floor
+from wordtide.incremental.arrivals import arrival
+from wordtide.operators.prefilter import prefilter
+from wordtide.operators.tokens import add_up_counts, count_words, tokenize
+from wordtide.sources.tables import POST_ARRIVAL, SCHEMAS
+from wordtide.storage.scratch import materialize
+from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
+from wordtide.streaming.feed import is_timely, once_per_post
 from wordtide.streaming.job import StreamJob
 
-WORD_COUNTS = MergedTable("word_counts", "word STRING, cnt BIGINT", highest_counts)
-# A past hour gets no more updates, so rewriting this table gains little and is done seldom.
-HOURLY_COUNTS = MergedTable(
-    "hourly_counts", "hour_start TIMESTAMP, word STRING, cnt BIGINT", highest_counts, rewrite_every=4096
-)
+WORD_COUNTS = MergedTable("word_counts", "word STRING, cnt BIGINT", add_up_counts)
+HOURLY_COUNTS = MergedTable("hourly_counts", "hour_start TIMESTAMP, word STRING, cnt BIGINT", add_up_counts)
+SET_ASIDE = AppendedTable("set_aside", SCHEMAS["posts"])
 NEW_WORDS = AppendedTable("new_words", "word STRING, post_id BIGINT, received_at TIMESTAMP")
-SET_ASIDE = "set_aside"
 
 
 def count_words_live(lines: DataFrame, output: str) -> StreamJob:
     """Keep ``WORD_COUNTS`` current with a stream of text lines."""
-    return StreamJob(lines.sparkSession, output).updates_into(count_words(tokenize(lines, "line")), WORD_COUNTS)
+    return StreamJob(lines.select("line"), output, lambda _, batch: {WORD_COUNTS: count_words(tokenize(batch, "line"))})
 
 
-def count_words_hourly(
-    posts: DataFrame, output: str, tolerance: timedelta = timedelta(hours=1), disorder: timedelta = MAX_DISORDER
-) -> StreamJob:
+def count_words_hourly(posts: DataFrame, output: str, tolerance: timedelta = timedelta(hours=1)) -> StreamJob:
     """Keep ``HOURLY_COUNTS`` of words by UTC hour of posting, the hours still open included.
 
     A post without a posting time, or with one more than ``tolerance`` away from its arrival, is not counted
-    but appended to the Parquet table ``SET_ASIDE``. That rule lets Spark forget the state of old hours.
+    but appended to ``SET_ASIDE`` in the same commit.
     """
-    timely = posts.where(is_timely(tolerance)).select("post_id", "posted_at", "post_text")
-    timely = once_per_post(timely, posting_time_disorder(tolerance, disorder), clock="posted_at")
-    tokens = tokenize(timely.withColumn("hour", F.window("posted_at", "1 hour")), "post_text", keep=["hour"])
-    counts = count_words(tokens, within=["hour"]).withColumn("hour_start", F.col("hour.start"))
-    untimely = once_per_post(posts.where(~is_timely(tolerance)), disorder)
-    return StreamJob(posts.sparkSession, output).updates_into(counts, HOURLY_COUNTS).into_parquet(untimely, SET_ASIDE)
+
+    def count(_: Store, new_posts: DataFrame) -> dict[Table, DataFrame]:
+        hour = utc_floor("posted_at", timedelta(hours=1))
+        timely = new_posts.where(is_timely(tolerance)).withColumn("hour_start", hour)
+        counts = count_words(tokenize(timely, "post_text", keep=["hour_start"]), within=["hour_start"])
+        return {HOURLY_COUNTS: counts, SET_ASIDE: new_posts.where(~is_timely(tolerance))}
+
+    return StreamJob(posts, output, once_per_post(count))
 
 
 def announce_new_words(posts: DataFrame, output: str) -> StreamJob:
-    """Append each word to ``NEW_WORDS`` once, with the first post in arrival order that holds it.
+    """Append each word to ``NEW_WORDS`` once, with the first post in arrival order of the batch that brings it.
 
-    The state also records the batch that brought a word, by the batch's timestamp, which a replay keeps.
-    A word is announced only by that batch. Copies of a post cannot change a first use, so they stay in.
+    A word is new if the table lacks it. Copies of a post cannot change a first use, so they stay in.
     """
-    this_batch = F.current_timestamp()
-    tokens = tokenize(posts, "post_text", keep=[this_batch.alias("batch"), "received_at", "post_id"])
-    touched = tokens.groupBy("word").agg(F.min(F.struct("batch", "received_at", "post_id")).alias("first_use"))
-    new = touched.where(F.col("first_use.batch") == this_batch).select("word", "first_use.*")
-    return StreamJob(posts.sparkSession, output).updates_into(new, NEW_WORDS)
+    return StreamJob(posts.select(*POST_ARRIVAL, "post_text"), output, _announce)
+
+
+def _announce(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
+    uses = tokenize(batch, "post_text", keep=POST_ARRIVAL).groupBy("word").agg(F.min(arrival()).alias("first_use"))
+    first_uses = materialize(uses.select("word", "first_use.*"))
+    return {NEW_WORDS: first_uses.join(prefilter(store.read(NEW_WORDS), first_uses, "word"), "word", "anti")}
