@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 from tests import plain
 from tests.comparing import assert_rows, tuples, written_lines
 from tests.samples import ODD_FILES, ODD_TEXTS, distinct_words, write_files
-from wordtide.errors import InputError, RuleViolation
+from wordtide.errors import InputError, RuleViolation, StorageError
 from wordtide.reports import per_folder
 from wordtide.reports.job import load_token_table, write_reports, write_reports_from_tokens
 from wordtide.reports.merge import merge_word_count_reports
 from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.quarantine import write_reports_with_quarantine
+from wordtide.reports.strictness import find_non_ascii_words
 from wordtide.sources.text_files import list_files
 
 # Four posts, made up for the tests, with 4, 1, 3 and 2 distinct words.
@@ -69,15 +70,23 @@ class TestMainJob:
         with pytest.raises(ValueError, match="Name an output"):
             write_reports(spark, "anything")
 
+    @pytest.mark.parametrize("other", ["out/", "./out", "out/inside"])
+    def test_it_refuses_two_outputs_in_one_place(self, spark, other):
+        with pytest.raises(StorageError, match="different outputs"):
+            write_reports(spark, "anything", "out", other)
+
     def test_an_empty_input_writes_nothing(self, spark, tmp_path, outputs):
         with pytest.raises(InputError, match="has no lines"):
             write_reports(spark, write_files(tmp_path / "in", {"posts.txt": b""}), *map(str, outputs))
         assert not any(output.exists() for output in outputs)
 
     def test_a_strict_run_fails_on_non_ascii_text(self, spark, tmp_path, outputs):
-        source = write_files(tmp_path / "in", {"fine.txt": EXAMPLE, "accent.txt": "caf\xe9".encode()})
-        with pytest.raises(RuleViolation, match="accent.txt"):
+        source = write_files(tmp_path / "in", {"fine.txt": EXAMPLE, "accent.txt": "\xe9\n\na caf\xe9\ncaf\xe9".encode()})
+        complaint = "accent.txt, line 3: .* word = cafe, count = 2$"
+        with pytest.raises(RuleViolation, match=complaint):
             write_reports(spark, source, *map(str, outputs), strict=True)
+        with pytest.raises(RuleViolation, match=complaint):
+            find_non_ascii_words(spark, source, min_partitions=9, strict=True)
         assert not any(output.exists() for output in outputs)
 
     def test_a_strict_run_fails_only_the_median_report_on_a_long_post(self, spark, tmp_path, outputs):
@@ -135,8 +144,8 @@ def test_a_stopped_backfill_keeps_finished_folders_and_redoes_the_rest(spark, tm
         per_folder.backfill_reports(spark, archive, str(output), folders_at_once=2)
     assert {path.name for path in output.glob("[!.]*")} == {"_top_level", "a"}
 
-    redone = per_folder.backfill_reports(spark, archive, str(output))
-    assert {row.folder for row in redone.collect()} == {"b%1="}
+    write_files(tmp_path / "in", {"a/x": b"changed since"})
+    returned = per_folder.backfill_reports(spark, archive, str(output))
     written = {str(path.relative_to(output)): written_lines(path) for path in output.glob("[!.]*/*")}
     assert written == {
         "_top_level/word_count": ["t      1"],
@@ -148,6 +157,8 @@ def test_a_stopped_backfill_keeps_finished_folders_and_redoes_the_rest(spark, tm
         "c/word_count": [],
         "c/running_median": [],
     }
+    names = {path: path.removeprefix("_top_level").split("/") for path in written}
+    assert_rows(returned, [(*names[path], *line) for path in written for line in enumerate(written[path], start=1)])
 
 
 def test_merged_reports_equal_one_report_of_all_posts(spark, tmp_path):
@@ -161,6 +172,21 @@ def test_merged_reports_equal_one_report_of_all_posts(spark, tmp_path):
     assert_rows(merged.select("word", "reports"), listings.items())
 
 
+@pytest.mark.parametrize(
+    "runs",
+    [
+        {"mon/part-00000": "\ufeffhi", "tue/part-00000": "hi x"},
+        {"mon/part-00000": "\ufeff \U0001f600"},
+        {"part-mon.txt": "a", "part-tue.txt": "a bb"},
+    ],
+)
+def test_merging_neither_loses_nor_invents_a_leading_zero_width_space(spark, tmp_path, runs):
+    reports = {path: "".join(f"{line}\n" for line in plain.word_count_report([text])) for path, text in runs.items()}
+    source = write_files(tmp_path / "in", {path: report.encode() for path, report in reports.items()})
+    merge_word_count_reports(spark, source, str(tmp_path / "out"))
+    assert written_lines(tmp_path / "out") == plain.word_count_report(runs.values())
+
+
 def test_merging_names_a_file_that_is_no_report(spark, tmp_path):
     source = write_files(tmp_path / "in", {"notes.txt": b"just some words"})
     with pytest.raises(PySparkException, match="notes.txt is not a word count report"):

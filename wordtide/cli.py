@@ -19,6 +19,7 @@ from wordtide.reports.merge import merge_word_count_reports
 from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.per_folder import backfill_reports
 from wordtide.reports.quarantine import write_reports_with_quarantine
+from wordtide.reports.strictness import find_non_ascii_words
 from wordtide.session import open_session
 from wordtide.sources.live import watch_lines, watch_posts
 from wordtide.sources.tables import read_as
@@ -90,6 +91,9 @@ def _parser() -> ArgumentParser:
     report.add_argument("-m", "--medians", metavar="FOLDER", help="where to write the running medians")
     report.add_argument("--strict", action="store_true", help="fail on non-ASCII text and overlong posts")
     report.add_argument("--fold-to-ascii", action="store_true", help="print words in their ASCII spelling")
+    words = command("non-ascii", _non_ascii, source=TEXT_SOURCE, output="a folder for the result")
+    for reading in (report, words):
+        reading.add_argument("--min-partitions", type=int, metavar="N", help="read with at least so many tasks")
     quarantine = command("quarantine", _quarantine, source=TEXT_SOURCE, output="a folder for all three outputs")
     per_file = command("per-file", _per_file, folder="a folder of text files", output="a folder for the tables")
     for checking in (report, quarantine, per_file):
@@ -134,9 +138,15 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         fold_to_ascii=args.fold_to_ascii,
         max_unique_words=args.max_unique_words,
+        min_partitions=args.min_partitions,
     )
 
 
+def _non_ascii(spark: SparkSession, args: Namespace) -> None:
+    """List the words at which a strict run would fail, and store them as Parquet."""
+    _publish_table(find_non_ascii_words(spark, args.source, min_partitions=args.min_partitions), args.output)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Write both reports, setting aside the lines that break the strict rules."""
     write_reports_with_quarantine(spark, args.source, args.output, args.max_unique_words)

@@ -8,6 +8,8 @@ from wordtide.functions.text import has_words, is_ascii, unique_word_total
 # The most distinct words that a strict run accepts in one post, and the complaint about a longer one.
 MAX_UNIQUE_WORDS = 840
 OUT_OF_RANGE_MESSAGE = "Value %d is out of range [0, %d]."
+# The complaint about a word that is not ASCII, given its ASCII spelling and its count.
+NON_ASCII_MESSAGE = "word = %s, count = %d"
 
 OK = "ok"
 BLANK = "blank"

@@ -4,18 +4,19 @@ Each output is a folder of text part files. A run replaces it only once the new
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.concurrency import side_by_side
-from wordtide.errors import RuleViolation
-from wordtide.functions.rules import MAX_UNIQUE_WORDS, OUT_OF_RANGE_MESSAGE
-from wordtide.functions.text import is_ascii, unique_word_total
+from wordtide.errors import StorageError
+from wordtide.functions.rules import MAX_UNIQUE_WORDS
+from wordtide.functions.text import unique_word_total
 from wordtide.operators.tokens import count_unique_words, count_words, tokenize
 from wordtide.reports.layout import RUNNING_MEDIAN, WORD_COUNT, running_median_report, word_count_report, write_report
+from wordtide.reports.strictness import non_ascii_line, require_ascii, require_range
 from wordtide.sources.text_files import LINE_ORDER, number_lines, read_lines
+from wordtide.storage.filesystem import SharedPath
 from wordtide.storage.publishing import publishing
 from wordtide.storage.scratch import materialize
 
@@ -32,27 +33,33 @@ def write_reports(
     strict: bool = False,
     fold_to_ascii: bool = False,
     max_unique_words: int = MAX_UNIQUE_WORDS,
+    min_partitions: int | None = None,
 ) -> dict[str, DataFrame]:
     """Write the reports whose outputs are named, and return their rows by report name.
 
     ``source`` is a file, a folder, a glob pattern or a comma-separated list of these. A ``strict`` run
     fails on non-ASCII text, and its median report fails on a line with over ``max_unique_words`` distinct
     words. ``fold_to_ascii`` prints each word without its accents and other non-ASCII characters.
+    ``min_partitions`` asks for at least so many tasks to read the files.
     """
-    outputs = _named_outputs(word_count_output, median_output)
-    lines = read_lines(spark, source)
-    if strict:
-        _require_ascii(lines)
+    outputs = _named_outputs(spark, word_count_output, median_output)
+    lines = read_lines(spark, source, min_partitions=min_partitions)
+
+    @cache
+    def lengths() -> DataFrame:
+        evidence = [non_ascii_line()] if strict else []
+        return number_lines(lines.select(*LINE_ORDER, unique_word_total("line").alias("unique_words"), *evidence))
 
     def word_counts() -> DataFrame:
         return word_count_report(count_words(tokenize(lines, "line")), fold_to_ascii=fold_to_ascii)
 
     def medians() -> DataFrame:
-        lengths = number_lines(lines.select(*LINE_ORDER, unique_word_total("line").alias("unique_words")))
         if strict:
-            _require_range(lengths, max_unique_words)
-        return running_median_report(lengths.select("id", "unique_words"))
+            require_range(lengths(), max_unique_words)
+        return running_median_report(lengths().select("id", "unique_words"))
 
+    if strict:
+        require_ascii(lengths())
     return _publish(spark, outputs, {WORD_COUNT: word_counts, RUNNING_MEDIAN: medians})
 
 
@@ -74,14 +81,17 @@ def write_reports_from_tokens(
         WORD_COUNT: lambda: word_count_report(count_words(tokens)),
         RUNNING_MEDIAN: lambda: running_median_report(materialize(count_unique_words(tokens))),
     }
-    return _publish(tokens.sparkSession, _named_outputs(word_count_output, median_output), builders)
+    spark = tokens.sparkSession
+    return _publish(spark, _named_outputs(spark, word_count_output, median_output), builders)
 
 
-def _named_outputs(word_count_output: str | None, median_output: str | None) -> dict[str, str]:
+def _named_outputs(spark: SparkSession, word_count_output: str | None, median_output: str | None) -> dict[str, str]:
     if not word_count_output and not median_output:
         raise ValueError("Name an output for the word counts, for the running medians, or for both.")
-    if word_count_output == median_output:
-        raise ValueError("The two reports need different outputs.")
+    if word_count_output and median_output:
+        outer, inner = sorted(f"{SharedPath(spark, output)}/" for output in (word_count_output, median_output))
+        if inner.startswith(outer):
+            raise StorageError("The two reports need different outputs, neither inside the other.")
     outputs = {WORD_COUNT: word_count_output, RUNNING_MEDIAN: median_output}
     return {name: output for name, output in outputs.items() if output}
 
@@ -95,14 +105,3 @@ def _publish(
 
     reports = side_by_side(spark, (partial(build_and_publish, name) for name in outputs))
     return dict(zip(outputs, reports, strict=True))
-
-
-def _require_ascii(lines: DataFrame) -> None:
-    if offender := lines.where(~is_ascii("line")).agg(F.min("file_path")).first()[0]:
-        raise RuleViolation(f"{offender} holds text that is not ASCII.")
-
-
-def _require_range(lengths: DataFrame, limit: int) -> None:
-    if offender := lengths.where(F.col("unique_words") > limit).orderBy("id").first():
-        complaint = OUT_OF_RANGE_MESSAGE % (offender.unique_words, limit)
-        raise RuleViolation(f"{offender.file_path}, line {offender.line_no}: {complaint}")

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.lookup import lookup
 from wordtide.reports.layout import word_count_report, write_report
-from wordtide.sources.text_files import scan_lines, split_source
+from wordtide.reports.reading import scan_report_lines
+from wordtide.sources.text_files import split_source
 from wordtide.storage.publishing import publishing
-from wordtide.storage.scratch import materialize
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 REPORT_LINE = r"\A\S++ ++[0-9]++\z"
 
 
 def read_word_count_reports(spark: SparkSession, source: str) -> DataFrame:
-    """Return ``report``, ``word`` and ``cnt`` for each line of the reports under ``source``, of any widths.
+    """Return ``word`` and ``cnt`` for each line of the reports under ``source``, of any widths.
 
     A report is a single file or a folder of ``part-*`` files. A malformed line fails the job and names its
     file.
@@ -23,21 +21,8 @@ def read_word_count_reports(spark: SparkSession, source: str) -> DataFrame:
     count = F.when(line.rlike(REPORT_LINE), F.substring_index(line, " ", -1).cast("long")).otherwise(
         F.raise_error(F.concat(path, F.lit(" is not a word count report.")))
     )
-    entries = materialize(
-        scan_lines(spark, split_source(source)).select(
-            F.regexp_replace(path, r"/part-[^/]*$", "").alias("report"),
-            F.substring_index(line, " ", 1).alias("word"),
-            count.alias("cnt"),
-            F.length(line).alias("width"),
-        )
-    )
-    # The text reader takes a word's leading U+FEFF for a byte order mark if it opens a part file. That
-    # line then falls one short of its report's usual width.
-    widths = entries.groupBy("report").agg(F.ceil(F.median("width")).alias("report_width"))
-    word = F.when(F.col("width") == F.col("report_width") - 1, F.concat(F.lit(BYTE_ORDER_MARK), "word"))
-    return lookup(entries, widths, ["report"], spread_by=["word"]).select(
-        "report", F.coalesce(word, "word").alias("word"), "cnt"
-    )
+    lines = scan_report_lines(spark, split_source(source))
+    return lines.select(F.substring_index(line, " ", 1).alias("word"), count.alias("cnt"))
 
 
 def merge_word_count_reports(spark: SparkSession, source: str, output: str) -> DataFrame:

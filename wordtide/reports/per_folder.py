@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wordtide.concurrency import side_by_side
 from wordtide.errors import InputError
 from wordtide.functions.text import unique_word_total
+from wordtide.operators.ordering import Ordering
+from wordtide.operators.running_totals import with_row_number
 from wordtide.operators.tokens import count_words, tokenize
 from wordtide.reports.layout import (
     LINE_END,
@@ -19,6 +21,7 @@ from wordtide.reports.layout import (
     stacked,
     word_count_report,
 )
+from wordtide.reports.reading import scan_report_lines
 from wordtide.sources.text_files import LINE_ORDER, number_lines, scan_lines
 from wordtide.storage.filesystem import SharedPath, TemporaryFolder, escape_glob, is_hidden
 
@@ -29,7 +32,7 @@ WRITTEN_LINES = "folder STRING, report STRING, line_no BIGINT, line STRING"
 
 
 def backfill_reports(spark: SparkSession, archive: str, output: str, folders_at_once: int = 100) -> DataFrame:
-    """Write the reports of the top folders that ``output`` still lacks, and return the lines written.
+    """Write the reports of the top folders that ``output`` still lacks, and return the lines of all folders.
 
     Each folder gets ``<output>/<folder>/word_count`` and ``<output>/<folder>/running_median`` in one step,
     with its own widths and medians. Many folders are computed together, so that small ones share tasks and
@@ -38,7 +41,7 @@ def backfill_reports(spark: SparkSession, archive: str, output: str, folders_at_
     inputs = _inputs_by_folder(spark, archive)
     finished = SharedPath(spark, output).children()
     pending = [folder for folder in sorted(inputs) if (folder or TOP_LEVEL) not in finished]
-    written = [spark.createDataFrame([], WRITTEN_LINES).limit(0)]
+    written = [_read_back(spark, output, sorted(inputs.keys() - pending))]
     for folders in batched(pending, folders_at_once):
         paths = [path for folder in folders for path in inputs[folder]]
         reports = _reports_by_folder(scan_lines(spark, paths, relative_to=archive))
@@ -58,6 +61,17 @@ def _inputs_by_folder(spark: SparkSession, archive: str) -> dict[str, list[str]]
     return inputs
 
 
+def _read_back(spark: SparkSession, output: str, folders: Sequence[str]) -> DataFrame:
+    """Return the lines that an earlier run wrote for some folders."""
+    if not folders:
+        return spark.createDataFrame([], WRITTEN_LINES).limit(0)
+    lines = scan_report_lines(spark, [escape_glob(f"{output}/{folder or TOP_LEVEL}") + "/*" for folder in folders])
+    folder, report = (F.split_part("file_path", F.lit("/"), F.lit(place)) for place in (-3, -2))
+    named = lines.withColumns({"folder": F.when(folder != TOP_LEVEL, folder).otherwise(""), "report": report})
+    numbered = with_row_number(named, Ordering.of(named, LINE_ORDER, within=["folder", "report"]), "line_no")
+    return numbered.select("folder", "report", "line_no", "line")
+
+
 def _reports_by_folder(lines: DataFrame) -> dict[str, DataFrame]:
     lines = lines.withColumn("folder", F.left("file_path", F.instr("file_path", "/") - 1))
 

@@ -12,6 +12,7 @@ from wordtide.reports.layout import RUNNING_MEDIAN, WORD_COUNT, stacked
 from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.per_folder import backfill_reports
 from wordtide.reports.quarantine import write_reports_with_quarantine
+from wordtide.reports.strictness import find_non_ascii_words
 from wordtide.sources import text_files
 from wordtide.sources.landing import unpack_files
 from wordtide.sources.tables import read_table
@@ -67,6 +68,12 @@ def strict_run_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_strictly_per_file(listing, _restored_files(spark, data_dir), _new_output(spark))
 
 
+def strict_failure_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the non-ASCII words of the post files, each with its count and the place where it first stands."""
+    folder = _restored_files(spark, data_dir)
+    return find_non_ascii_words(spark, folder, relative_to=folder)
+
+
 def reports_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both reports for the lines that keep the strict rules, and set the others aside."""
     return write_reports_with_quarantine(spark, _restored_files(spark, data_dir), _new_output(spark))
