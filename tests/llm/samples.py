@@ -29,8 +29,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def assert_extra_columns_kept(result: pa.Table) -> None:
-    assert all(set(result[name].to_pylist()) == {"extra"} for name in CLASHING_NAMES)
+def assert_extra_columns_kept(result: pa.Table, replaced: str | None = None) -> None:
+    assert all(set(result[name].to_pylist()) == {"extra"} for name in CLASHING_NAMES if name != replaced)
 
 
 def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:

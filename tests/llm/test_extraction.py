@@ -17,11 +17,13 @@ from wordtide.llm.extraction import extract_main_text
 from wordtide.llm.wrappers import Slot, Wrapper, matching_nodes
 
 # Nothing in this markup says which part is the article.
-UNMARKED = """<html><body><div class=a1>The Daily Tide</div><div class=b2><a href=/>{other}</a> <a href=/x>News</a></div>
+UNMARKED = """
+<html><body><div class=a1>The Daily Tide</div><div class=b2><a href=/>{other}</a> <a href=/x>News</a></div>
 <div class=c3><div class=d4><h1>{title}</h1>{paragraphs}<p>Subscribe for more stories.</p></div>
 <div class=e5><p>{other}</p></div></div>{extra}<div class=f6>Printed on recycled pixels.</div></body></html>"""
 
-MARKED = """<header><h1>{other}</h1></header><div id=cookieBar>{other}</div><div class="page has-sidebar"><main><article>
+MARKED = """
+<header><h1>{other}</h1></header><div id=cookieBar>{other}</div><div class="page has-sidebar"><main><article>
 <header><h1>{title}</h1></header>{paragraphs}<div class=ad-slot>{other}</div><footer>{other}</footer></article>
 <section id=comments><article><p>{other} {other}</p></article></section></main><aside>{other}</aside></div>{extra}
 <form><label>{other}</label><button>Send</button></form>"""
@@ -58,7 +60,7 @@ def pages_frame(spark, rows):
         ("<p>same</p><p>same</p><p>see <a href=x>a link</a> here</p>", "same\nsame\nsee a link here"),
         ("<form><h1>title</h1><p>a page inside a form</p></form>", "title\na page inside a form"),
         ("<nav>menu</nav><article></article><div>elsewhere</div>", ""),
-        ("<![odd]><p>a &#" + "9" * 5000 + ";</i></div>", "a �"),
+        ("<![odd]><p>a &#" + "9" * 5000 + ";</i></div>", "a \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
@@ -96,7 +98,7 @@ def test_tree_matching_keeps_order_and_levels():
     assert matching_nodes(tree, layout("other", layout("b"))) == 0
 
 
-MARKUP = ["<div>", "</div>", "<p>", "</p>", "<li>", "<td>", "<table>", "<h1>", "</h2>", "<article>", "<main>", "<a href>"]
+MARKUP = "<div>|</div>|<p>|</p>|<li>|<td>|<table>|<h1>|</h2>|<article>|<main>|<a href>".split("|")
 
 
 @settings(deadline=None)

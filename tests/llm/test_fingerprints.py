@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 from tests.llm.samples import assert_extra_columns_kept, documents
 from wordtide.llm.fingerprints import SCHEME, compare_texts, fingerprint, likeness, shared_passages
 from wordtide.llm.hashing import SubstringHasher, code_points
@@ -77,8 +77,8 @@ def test_likeness_is_the_shared_part_of_odd_texts(spark):
     result = compared.withColumns({"alone": fingerprint("text"), "stored": likeness("fingerprint", "twin_fingerprint")})
     table = result.toArrow()
     assert table["near_twin"].to_pylist() == pytest.approx(table["share"].to_pylist(), abs=0.01)
-    assert_rows(table.select(["fingerprint", "near_twin"]), zip(table["alone"].to_pylist(), table["stored"].to_pylist()))
-    assert_extra_columns_kept(table.drop_columns("fingerprint").append_column("fingerprint", table["row"]))
+    assert_rows(table.select(["fingerprint", "near_twin"]), tuples(table.select(["alone", "stored"])))
+    assert_extra_columns_kept(table, replaced="fingerprint")
 
 
 def test_an_empty_table_gives_no_rows(spark):

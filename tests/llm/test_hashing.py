@@ -17,7 +17,8 @@ def test_exact_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_loose_words_ignore_case_and_punctuation_and_split_han_text():
-    split = LooseWords()(pa.array(["“\xc9t\xe9,\xa0R2D2!”中文", "\xe9t\xe9 r2d2 中 文", "?!", None]))
+    texts = ["\u201c\xc9t\xe9,\xa0R2D2!\u201d\u4e2d\u6587", "\xe9t\xe9 r2d2 \u4e2d \u6587", "?!", None]
+    split = LooseWords()(pa.array(texts))
     assert split.bounds.tolist() == [0, 4, 8, 8, 8]
     assert split.of_text(0).tolist() == split.of_text(1).tolist()
 
@@ -31,4 +32,4 @@ def test_slices_cover_a_batch_in_order():
 
 def test_bytes_that_are_not_utf8_are_replaced():
     # Deliberately corrupted text, made up for this test.
-    assert decoded(pa.array([b"a\xff", None]).view(pa.string())) == ["a�", ""]
+    assert decoded(pa.array([b"a\xff", None]).view(pa.string())) == ["a\ufffd", ""]

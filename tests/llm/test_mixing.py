@@ -70,7 +70,8 @@ def test_the_sample_is_the_start_of_the_pareto_order(spark, monkeypatch, rank_bi
         for name, own in members.items()
         for doc_id, copies in copies_by_sorting(own, uniforms, targets[name]).items()
     ]
-    assert_rows(plan_mix(docs, weights_frame(spark, weights.items()), seed=7).select("doc_id", "target", "copies"), expected)
+    planned = plan_mix(docs, weights_frame(spark, weights.items()), seed=7)
+    assert_rows(planned.select("doc_id", "target", "copies"), expected)
     left, drawn = ([sizes[row[0]] for row in expected if sources[row[0]] == "hot" and row[2] == n] for n in (0, 1))
     assert np.mean(drawn) > 2 * np.mean(left)
 
@@ -89,7 +90,7 @@ def test_odd_rows_and_weights(spark, as_if_large):
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    names = ["B", "a", "￿", "\U0001f600", None]
+    names = ["B", "a", "\uffff", "\U0001f600", None]
     docs = documents(spark, [(1, "", name) for name in names * 2], source="string")
     assert_rows(cyclic_weights(docs, [5, 2, 1]), zip(names, cycle([5.0, 2.0, 1.0])))
 

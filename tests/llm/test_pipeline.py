@@ -31,7 +31,8 @@ def test_every_stage_removes_its_own_kind_of_document(spark, tmp_path):
     toxic = set(range(100, 140))
     texts |= {doc_id: f"{texts[doc_id]} grumbleweed" for doc_id in toxic}
     own_line = prose(rng, 30)
-    texts |= {200: texts[0], 201: f"{texts[1]}\n{own_line}", 202: texts[2].upper(), 203: f"{prose(rng, 50)} {item}", 204: None}
+    texts |= {200: texts[0], 201: f"{texts[1]}\n{own_line}", 202: texts[2].upper()}
+    texts |= {203: f"{prose(rng, 50)} {item}", 204: None}
     data_dir = write_corpus(spark, tmp_path, texts, toxic, [item])
 
     docs = original = read_corpus_table(spark, data_dir)

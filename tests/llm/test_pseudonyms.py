@@ -52,9 +52,13 @@ def passes_luhn(value):
     return sum(sum(divmod(number, 10)) for number in weighed) % 10 == 0
 
 
+def passes_modulo_97(value):
+    return int("".join(str(int(symbol, 36)) for symbol in (value[4:] + value[:4]).replace(" ", ""))) % 97 == 1
+
+
 IS_VALID = {
     "card": passes_luhn,
-    "iban": lambda value: int("".join(str(int(symbol, 36)) for symbol in (value[4:] + value[:4]).replace(" ", ""))) % 97 == 1,
+    "iban": passes_modulo_97,
     "ssn": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch,
     "phone": lambda value: not value.startswith("+") or value.startswith(("+1 ", "+44 ")),
     "ip": ipaddress.IPv4Address,

@@ -24,8 +24,8 @@ PLAIN_RULES = {
 ALL_PLAIN_RULES = PLAIN_RULES | {rule.kind: (rule.pattern, 0, 1) for rule in FORMAT_RULES}
 
 PIECES = [
-    *("token", "PassWD", "api_key", "ApiKey", "ſecret", "toKen", "=", " : ", '"', "'", " ", "\n"),
-    *("\U0001f600", "İ", "abc", "short", "longer-value", "AKIA", "EXAMPLE0", "0123456789ab"),
+    *("token", "PassWD", "api_key", "ApiKey", "\u017fecret", "to\u212aen", "=", " : ", '"', "'", " ", "\n"),
+    *("\U0001f600", "\u0130", "abc", "short", "longer-value", "AKIA", "EXAMPLE0", "0123456789ab"),
 ]
 FORMATTED = [
     "-----BEGIN TEST PRIVATE KEY-----",
@@ -75,9 +75,10 @@ def test_a_pattern_demands_its_trigrams(pattern, query):
     assert trigram_query(pattern) == query
 
 
+COMBINATIONS = st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}{}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "ab", "aBa", "bab", "[ab]", "[^a]", ".", "\xe9", r"\b", "(?!bb)"]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}{}"]), inner, inner),
+    lambda inner: st.builds(str.format, COMBINATIONS, inner, inner),
     max_leaves=6,
 )
 

@@ -25,7 +25,8 @@ def fingerprint_of(text):
 
 
 def close_components(values, distance):
-    return plain.components(pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance)
+    pairs = combinations(values, 2)
+    return plain.components((one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= distance)
 
 
 def by_all_pairs(rows):

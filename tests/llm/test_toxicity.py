@@ -81,8 +81,9 @@ def test_the_sample_is_bounded_in_rows_and_bytes_and_independent_of_partitioning
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     levels = {"low": (0.1, 0.305), None: (0.705, 1.0), "wide": (0.0, 0.9)}
-    rows = [(lang, toxic, scores[toxic]) for lang, scores in levels.items() for toxic in (0, 1)] * 20 + [("rare", 1, 0.2)]
-    scored = frame(spark, [(n, *row) for n, row in enumerate(rows)], doc_id="int64", lang="string", toxic="int32", score="double")
+    rows = [(lang, toxic, scores[toxic]) for lang, scores in levels.items() for toxic in (0, 1)] * 20
+    numbered = [(doc_id, *row) for doc_id, row in enumerate([*rows, ("rare", 1, 0.2)])]
+    scored = frame(spark, numbered, doc_id="int64", lang="string", toxic="int32", score="double")
     assert_rows(calibrate_thresholds(scored, scored), [("low", 0.3), (None, 0.71), ("wide", 0.5)])
 
 

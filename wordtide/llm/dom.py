@@ -59,7 +59,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 def outline(html: str) -> tuple[Layout, list[Block]]:
     """Return a page's layout, and its text blocks in page order, decoded and with single spaces."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     layout = _layout(builder.root, builder.root.characters)
     return layout, [(element.path(), text, linked) for element, text, linked in builder.blocks]

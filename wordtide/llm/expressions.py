@@ -22,7 +22,10 @@ def running_sums(numbers: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen))
+    def steps(start: Column) -> Column:
+        return F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1)))
+
+    return let(numbers, lambda start: F.aggregate(steps(start), start, widen))
 
 
 def gaps_and_matches(text: Column, pattern: str) -> tuple[Column, Column]:

@@ -25,7 +25,7 @@ class Feistel:
 
     def permute(self, digits: Column, radices: Column, tweak: str) -> Column:
         """Map an array of digits to another. Each ``tweak`` selects an unrelated permutation."""
-        rounds = sorted(range(ROUNDS), reverse=self.inverse)
+        rounds = F.lit(sorted(range(ROUNDS), reverse=self.inverse))
 
         def run_round(state: Column, number: Column, bases: Column) -> Column:
             def moves(place: Column) -> Column:
@@ -42,4 +42,4 @@ class Feistel:
             return let(message, lambda text: F.transform(state, lambda digit, place: shifted(digit, place, text)))
 
         start = digits.cast("array<int>")
-        return let(radices, lambda bases: F.aggregate(F.lit(rounds), start, lambda state, n: run_round(state, n, bases)))
+        return let(radices, lambda bases: F.aggregate(rounds, start, lambda state, n: run_round(state, n, bases)))

@@ -65,14 +65,16 @@ SENTENCES = {
     "bsd-endorsement": r"be used to endorse or promote products derived from this software",
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": r"this permission notice shall be included in all copies or substantial portions",
-    "isc-permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc-permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with",
     "isc-notice": r"copyright notice and this permission notice appear in all copies",
     "zlib-permission": r"permission is granted to anyone to use this software for any purpose",
     "zlib-origin": r"the origin of this software must not be misrepresented",
     "zlib-alterations": r"altered source versions must be plainly marked as such",
     "unlicense-dedication": r"free and unencumbered software released into the public domain",
     "later-version": r"(?:or (?:at your option )?any later version|(?<=\d )or later)",
-    "rights-reserved": r"(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)",
+    "rights-reserved": (
+        r"(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)"
+    ),
 }
 
 # Every known sentence holds one of these stems, so sentences without any are passed over at once.

@@ -97,7 +97,9 @@ def first_occurrences(postings: np.ndarray) -> np.ndarray:
     return postings[order[np.sort(np.unique(identities, return_index=True)[1])]]
 
 
-def first_partners(postings: np.ndarray, threshold: Threshold, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def first_partners(
+    postings: np.ndarray, threshold: Threshold, wanted: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Find for each posting up to ``wanted`` earlier ones with its token that pass all filters.
 
     ``postings`` are in the order of the corpus. Returns the numbers of both postings of each pair, and for every
@@ -107,7 +109,7 @@ def first_partners(postings: np.ndarray, threshold: Threshold, wanted: int) -> t
     age = np.argsort(keys, kind="stable")
     keys = keys[age]
     size, reach = (postings[name][age].astype(np.int64) for name in ("size", "reach"))
-    low_bits, high_bits = (postings[name][age].view(np.uint64) for name in ("low_bits", "high_bits"))
+    bitmaps = [postings[name][age].view(np.uint64) for name in ("low_bits", "high_bits")]
 
     own = np.arange(len(keys))
     other = np.searchsorted(keys, keys - size + threshold.smallest_partner(size))
@@ -121,7 +123,7 @@ def first_partners(postings: np.ndarray, threshold: Threshold, wanted: int) -> t
 
         fits = (age[other] < age[own]) & (size[own] <= reach[other])
         later, earlier = own[fits], other[fits]
-        differing = sum(np.bitwise_count(bits[later] ^ bits[earlier]).astype(np.int64) for bits in (low_bits, high_bits))
+        differing = sum(np.bitwise_count(bits[later] ^ bits[earlier]).astype(np.int64) for bits in bitmaps)
         passes = threshold.allows(differing, size[later] + size[earlier])
         found[later[passes]] += 1
         pairs.append(age[np.stack([later[passes], earlier[passes]])])

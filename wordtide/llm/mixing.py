@@ -38,7 +38,7 @@ def plan_mix(
     length_preference: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """Add to each row its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+    """Add to each row its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     The sources share ``volume`` times all words by ``weights``, a table of ``source`` and ``weight``. No target exceeds
     ``max_copies`` times its source, and what one cannot take is shared by the others. Inclusion probabilities follow
@@ -99,7 +99,7 @@ def _targets(classes: DataFrame, weights: DataFrame, volume: float, max_copies:
 
 
 def _with_inclusion_scale(targets: DataFrame, classes: DataFrame, preference: Column) -> LookupTable:
-    """Add the ``scale`` at which the probabilities ``min(scale * preference, 1)`` are expected to give the remainder."""
+    """Add the ``scale`` at which the probabilities ``min(scale * preference, 1)`` yield the remainder on average."""
     sources, words = LookupTable.of(targets), F.col("words")
     weighed = sources.attach(classes.where("size > 0"), ["source"], spread_by=["size"])
     filled = _with_fill_level(weighed, words * preference, words, F.col("remainder"), within=["source"])

@@ -117,7 +117,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
         return F.coalesce(*(F.when(value.rlike(shape), choice(layout)) for shape, layout in _DATE_FORMATS.items()))
 
     def in_iso_order(layout: str) -> Column:
-        return F.concat_ws("-", *(F.substring(value, layout.index(unit) + 1, len(unit)) for unit in ("yyyy", "MM", "dd")))
+        fields = (F.substring(value, layout.index(unit) + 1, len(unit)) for unit in ("yyyy", "MM", "dd"))
+        return F.concat_ws("-", *fields)
 
     def permuted(day: Column) -> Column:
         digits = cipher.permute(F.array(F.floor(day / low_radix), day % low_radix), F.lit(_DAY_RADICES), "date")
@@ -178,18 +179,15 @@ def restore(docs: DataFrame, key: str, formats: Sequence[ValueFormat] = FORMATS)
 
 
 def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[ValueFormat]) -> DataFrame:
-    text = F.col("text")
-    gaps, matches = gaps_and_matches(text, f"{_VALUE_START}(?:{'|'.join(each.pattern for each in formats)}){_VALUE_END}")
+    text, any_format = F.col("text"), "|".join(each.pattern for each in formats)
+    gaps, matches = gaps_and_matches(text, f"{_VALUE_START}(?:{any_format}){_VALUE_END}")
+
+    def read_as(value: Column, form: ValueFormat) -> Column:
+        fields = F.lit(form.kind).alias("kind"), value.alias("old"), form.pseudonym(value, cipher).alias("new")
+        return F.when(value.rlike(f"^(?:{form.pattern})$"), F.struct(*fields))
 
     def examine(value: Column) -> Column:
-        readings = (
-            F.when(
-                value.rlike(f"^(?:{each.pattern})$"),
-                F.struct(F.lit(each.kind).alias("kind"), value.alias("old"), each.pseudonym(value, cipher).alias("new")),
-            )
-            for each in formats
-        )
-        return F.coalesce(*readings)
+        return F.coalesce(*(read_as(value, form) for form in formats))
 
     def span(value: Column, end: Column) -> Column:
         fields = value["kind"].alias("kind"), (end - F.length(value["old"])).alias("start"), end.alias("end")

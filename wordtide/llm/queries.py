@@ -138,4 +138,5 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spelled(spans: Column) -> Column:
     """Write spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")

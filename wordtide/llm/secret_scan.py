@@ -87,9 +87,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings:
         F.when(is_candidate.get(rule, F.lit(True)), _verify(text_or_empty(), rule, rank)).otherwise(F.array())
         for rank, rule in enumerate(rules)
     )
-    secrets = F.transform(
-        F.sort_array(F.concat(*found)), lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    secrets = F.transform(F.sort_array(F.concat(*found)), lambda ranked: ranked["secret"])
     return docs.select("doc_id", secrets.alias("secrets"))
 
 
@@ -127,19 +125,21 @@ def _intersect(postings: DataFrame, trigrams: list[str], queries: list[Query]) -
 
 
 def _verify(text: Column, rule: SecretRule, rank: int) -> Column:
-    """Locate a rule's matches: each ends where the lengths of all gaps and matches up to it add up to."""
+    """Return a rule's matches as ``(start, rank, secret)``. The lengths of gaps and matches add up to their ends."""
     gaps, matches = gaps_and_matches(text, rule.pattern)
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
 
-    def span(match: Column, end: Column) -> Column:
-        start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+    def ranked(match: Column, end: Column) -> Column:
+        start = (end - F.length(match)).alias("start")
+        secret = F.struct(F.lit(rule.kind).alias("kind"), start, end.alias("end"))
+        return F.struct(start, F.lit(rank).alias("rank"), secret.alias("secret"))
+
+    def if_long_enough(secret: Column, value: Column) -> Column:
+        return F.when(F.length(value) >= rule.min_length, secret)
 
     def locate(found: Column) -> Column:
         ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(
-            F.zip_with(found, ends, span), values, lambda place, value: F.when(F.length(value) >= rule.min_length, place)
-        )
-        return F.when(F.size(found) > 0, F.filter(spans, lambda place: place.isNotNull())).otherwise(F.array())
+        secrets = F.zip_with(F.zip_with(found, ends, ranked), values, if_long_enough)
+        return F.when(F.size(found) > 0, F.filter(secrets, lambda secret: secret.isNotNull())).otherwise(F.array())
 
     return let(matches, locate)

@@ -31,7 +31,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        packed = (_fingerprint(text.as_buffer().to_pybytes() if text.is_valid else b"", shingle_words) for text in texts)
+        packed = (_fingerprint(text.as_py() or b"", shingle_words) for text in texts.cast(pa.large_binary()))
         return pa.array(np.frombuffer(b"".join(packed), "<i8"))
 
     return fingerprints(text)
@@ -54,7 +54,8 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select(doc_key(), simhash("text", shingle_words).alias("fingerprint")))
     seniority = F.struct(F.col(DOC_KEY)["doc_id"].isNull().alias("lacks_id"), F.col(DOC_KEY))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("rows")))
+    summary = F.min(seniority).alias("first"), F.count("*").alias("rows")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*summary))
 
     roots = connected_components(hamming_links(distinct, max_distance, subtree_keys)).renamed(node="fingerprint")
     rooted = roots.attach(distinct, ["fingerprint"], spread_by=["fingerprint"], how="left")
