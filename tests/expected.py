@@ -153,7 +153,7 @@ def _descriptions(texts, window):
     total, described = sum(smoothed.values()), {}
     for word, near in seen.items():
         scale = total / max(near.total(), 1)
-        weights = {other: math.log(count * scale / smoothed[other]) * math.log1p(count) for other, count in near.items()}
+        weights = {other: math.log(n * scale / smoothed[other]) * math.log1p(n) for other, n in near.items()}
         positive = {other: weight for other, weight in weights.items() if weight > 0}
         length = math.hypot(*positive.values())
         described[word] = {other: weight / length for other, weight in positive.items()}

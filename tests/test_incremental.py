@@ -88,8 +88,8 @@ def test_a_new_post_from_before_the_end_of_the_series_fails_its_load(spark, stor
 
 def test_daily_medians_take_loads_in_any_order_and_read_the_ids_of_their_own_days(spark, store):
     recent, old = post(9, "a", received_at=START + 9 * DAY), post(1, "a b c")
-    added = [medians.upsert_daily_medians(store(), posts_frame(spark, *load)) for load in ([recent], [old], [old, recent])]
-    assert added == [1, 1, 0]
+    loads = [recent], [old], [old, recent]
+    assert [medians.upsert_daily_medians(store(), posts_frame(spark, *load)) for load in loads] == [1, 1, 0]
     assert_rows(store().read(medians.DAILY_MEDIANS), [(date(2024, 2, 27), 2, 2.0, 2.0)])
     with patch.object(Store, "read", autospec=True, side_effect=Store.read) as read:
         arrivals.unseen(store(), posts_frame(spark, old))

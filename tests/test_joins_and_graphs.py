@@ -34,7 +34,8 @@ def test_a_prefilter_keeps_every_match_and_little_else(spark):
 
 def test_a_crowded_prefilter_still_keeps_every_match(spark, monkeypatch):
     monkeypatch.setattr("wordtide.operators.prefilter.SLOTS", 4)
-    assert {row.id for row in prefilter(spark.range(500), spark.range(450, 550), "id").collect()} >= set(range(450, 500))
+    passed = prefilter(spark.range(500), spark.range(450, 550), "id")
+    assert {row.id for row in passed.collect()} >= set(range(450, 500))
 
 
 def test_nested_columns_are_measured(spark):

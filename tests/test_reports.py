@@ -81,7 +81,8 @@ class TestMainJob:
         assert not any(output.exists() for output in outputs)
 
     def test_a_strict_run_fails_on_non_ascii_text(self, spark, tmp_path, outputs):
-        source = write_files(tmp_path / "in", {"fine.txt": EXAMPLE, "accent.txt": "\xe9\n\na caf\xe9\ncaf\xe9".encode()})
+        files = {"fine.txt": EXAMPLE, "accent.txt": "\xe9\n\na caf\xe9\ncaf\xe9".encode()}
+        source = write_files(tmp_path / "in", files)
         complaint = "accent.txt, line 3: .* word = cafe, count = 2$"
         with pytest.raises(RuleViolation, match=complaint):
             write_reports(spark, source, *map(str, outputs), strict=True)

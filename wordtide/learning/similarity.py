@@ -47,13 +47,15 @@ def describe_words(posts: DataFrame, window: int) -> DataFrame:
     seen = LookupTable.of(meetings.groupBy("word").agg(F.sum("count").alias("sightings")))
     smoothed_total = seen.table.agg(F.sum(F.pow("sightings", CONTEXT_SMOOTHING))).first()[0]
     as_contexts = seen.renamed(word="context", sightings="context_sightings")
-    counted = as_contexts.attach(seen.attach(meetings, ["word"], spread_by=["context"]), ["context"], spread_by=["word"])
+    counted = seen.attach(meetings, ["word"], spread_by=["context"])
+    counted = as_contexts.attach(counted, ["context"], spread_by=["word"])
 
     context_share = F.pow("context_sightings", CONTEXT_SMOOTHING) / F.lit(smoothed_total)
     weight = F.log(F.col("count") / F.col("sightings") / context_share) * F.log1p("count")
     weights = materialize(counted.select("word", "context", weight.alias("weight")).where("weight > 0"))
     lengths = weights.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return lookup(weights, lengths, ["word"], spread_by=["context"]).selectExpr("word", "context", "weight / length AS weight")
+    measured = lookup(weights, lengths, ["word"], spread_by=["context"])
+    return measured.selectExpr("word", "context", "weight / length AS weight")
 
 
 def _neighbours(posts: DataFrame, window: int) -> DataFrame:

@@ -81,6 +81,7 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum(_value_bytes(value[field.name], field.dataType) for field in kind) + 2 * FIELD_BYTES
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _value_bytes(item, kind.elementType))
+        nothing = F.lit(0).cast("long")
+        items = F.aggregate(value, nothing, lambda size, item: size + _value_bytes(item, kind.elementType))
         return F.zeroifnull(items) + 2 * FIELD_BYTES
     raise TypeError(f"The size of a column of type {kind.simpleString()} cannot be measured.")

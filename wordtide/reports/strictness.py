@@ -20,7 +20,7 @@ def find_non_ascii_words(
     min_partitions: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """List each non-ASCII ``word`` of text files with its ``cnt``, and the ``file_path`` and ``line_no`` of its first use.
+    """List each non-ASCII ``word`` of text files with its ``cnt``, and its first ``file_path`` and ``line_no``.
 
     ``message`` is the complaint about it, itself in ASCII. ``stops_run`` marks the first of these words in byte
     order, at which a strict report run fails; with ``strict``, this call fails there too. For the source and

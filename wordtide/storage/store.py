@@ -120,7 +120,8 @@ class Store:
         bound = 1
         while self._manifest(bound - 1).exists():
             bound *= 2
-        return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda number: not self._manifest(number).exists())
+        numbers = range(bound - 1)
+        return bisect_left(numbers, True, lo=bound // 2, key=lambda number: not self._manifest(number).exists())
 
     def _folders(self, table: Table, parts: list[Part], sections: Collection[int] | None) -> list[str]:
         if not table.sectioned_by:

@@ -33,6 +33,7 @@ def rank_hashtags_live(posts: DataFrame, output: str, size: int = 10) -> StreamJ
         totals = add_up_counts(prefilter(store.read(TAG_COUNTS, days), uses, "hashtag").unionByName(added))
         changed = totals.selectExpr("date_from_unix_date(day) AS post_date", "hashtag", "cnt AS posts")
         contenders = highest_counts(changed.unionByName(store.read(BOARD).drop("tag_rank")), count="posts")
-        return {BOARD: top_per_group(contenders, ["post_date"], "posts", "hashtag", size, "tag_rank"), TAG_COUNTS: added}
+        board = top_per_group(contenders, ["post_date"], "posts", "hashtag", size, "tag_rank")
+        return {BOARD: board, TAG_COUNTS: added}
 
     return StreamJob(tagged, output, once_per_post(refresh))

@@ -35,7 +35,9 @@ USER_SERIES = AppendedTable("series", "post_id BIGINT, user_id BIGINT, seq_no BI
 USER_HISTOGRAMS = MergedTable(
     "histograms", f"user_id BIGINT, unique_words BIGINT, freq BIGINT, latest {ARRIVAL}", _merge_histories
 )
-OUT_OF_ORDER = AppendedTable("out_of_order", "post_id BIGINT, user_id BIGINT, received_at TIMESTAMP, unique_words BIGINT")
+OUT_OF_ORDER = AppendedTable(
+    "out_of_order", "post_id BIGINT, user_id BIGINT, received_at TIMESTAMP, unique_words BIGINT"
+)
 
 
 def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame | None = None) -> StreamJob:
