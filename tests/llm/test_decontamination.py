@@ -10,7 +10,7 @@ from tests.comparing import assert_rows
 from tests.llm.samples import assert_extra_columns_kept, documents, edited, frame, prose
 from tests.samples import read_rows
 from wordtide.llm import queries
-from wordtide.llm.decontamination import decontaminate, find_contamination
+from wordtide.llm.decontamination import decontaminate, find_contamination, with_lines_as_items
 from wordtide.llm.edit_search import best_match
 
 # A test item, made up for the tests.
@@ -66,6 +66,13 @@ def test_only_quoting_rows_are_dropped(spark, as_if_large):
     assert_rows(kept.select(["doc_id", "text"]), clean)
 
 
+def test_a_long_line_of_an_item_can_count_alone(spark):
+    items = benchmark(spark, [(7, f"{QUESTION}\nThe red one.\nThe blue one.")])
+    docs = documents(spark, [(1, QUESTION), (2, "The red one.")])
+    assert find_contamination(docs, items).collect() == []
+    assert_rows(find_contamination(docs, with_lines_as_items(items)).select("doc_id", "item_id"), [(1, 7)])
+
+
 def test_empty_tables_give_no_matches(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)])).collect() == []
     assert find_contamination(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).collect() == []

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import word_total
 from wordtide.llm.corpus import DOC_KEY, doc_key, without
 from wordtide.llm.edit_search import PieceIndex
 from wordtide.llm.hashing import LooseWords, slices
@@ -20,6 +21,7 @@ from wordtide.operators.lookup import byte_size
 from wordtide.storage.scratch import materialize
 
 ERROR_RATE = 0.2
+MIN_LINE_WORDS = 8
 BLOCK_BYTES = 8 * 2**20
 
 
@@ -50,6 +52,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     return without(docs, find_contamination(docs, benchmark, error_rate))
 
 
+def with_lines_as_items(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """Add each line of at least ``min_words`` words as an item of its own, under its item's id.
+
+    This finds quotes of which an earlier step, such as line dedup, has left only some lines.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return benchmark.select("item_id", "text").union(lines.where(word_total("text") >= min_words))
+
+
 def _search(texts: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
     """Search all texts for one block of items now, so that only one block is broadcast at a time."""
     block, split = items.toArrow(), LooseWords()
