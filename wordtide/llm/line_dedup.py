@@ -103,8 +103,8 @@ def _lines_with_earlier_match(lines: DataFrame, threshold: Threshold, cell_size:
     return matched.unionByName(_verified(_all_candidates(undecided, searched, threshold), lines, threshold))
 
 
-def _rarity(lines: DataFrame) -> tuple[np.ndarray, int]:
-    """Count all words. Return the level of each slot, a table of fixed size, and the number of words."""
+def _rarity(lines: DataFrame) -> tuple[np.ndarray, float]:
+    """Count all words. Return the level of each slot, a table of fixed size, and about how many words there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**SLOT_BITS, np.uint32)
@@ -115,15 +115,23 @@ def _rarity(lines: DataFrame) -> tuple[np.ndarray, int]:
         yield pa.record_batch({"slot": used.astype(np.int32), "words": counts[used].astype(np.int64)})
 
     partial = lines.select("line").mapInArrow(count, "slot INT, words BIGINT")
-    totals = partial.groupBy("slot").agg(F.sum("words").alias("words")).where("words > 1").toArrow()
-    levels, counts = np.zeros(2**SLOT_BITS, np.int8), totals["words"].to_numpy()
-    levels[totals["slot"].to_numpy()] = np.ceil(LEVELS_PER_DOUBLING * np.log2(counts))
-    return levels, int(counts.sum())
+    totals = partial.groupBy("slot").agg(F.sum("words").alias("words")).where("words > 1")
+    level = F.ceil(LEVELS_PER_DOUBLING * F.log2("words")).cast("tinyint")
+    levels, word_count = np.zeros(2**SLOT_BITS, np.int8), 0.0
+    for batch in totals.select("slot", level.alias("level")).toArrow().to_batches():
+        levels[batch["slot"].to_numpy()] = batch["level"].to_numpy()
+        word_count += _occurrences(batch["level"].to_numpy()).sum()
+    return levels, word_count
+
+
+def _occurrences(levels: np.ndarray) -> np.ndarray:
+    """Give the most occurrences that each level stands for."""
+    return np.exp2(levels / LEVELS_PER_DOUBLING)
 
 
 def _cells(postings: np.ndarray, cell_size: int) -> np.ndarray:
     """Give the number of cells that each posting's word is split into."""
-    return np.ceil(np.exp2(postings["level"] / LEVELS_PER_DOUBLING) / cell_size).astype(np.int64)
+    return np.ceil(_occurrences(postings["level"]) / cell_size).astype(np.int64)
 
 
 def _packed_postings(lines: DataFrame, threshold: Threshold, cell_size: int) -> DataFrame:
@@ -200,10 +208,12 @@ def _verified(candidates: DataFrame, lines: DataFrame, threshold: Threshold) ->
         return pairs.select("line_hash")
     wanted = pairs.select(F.explode(F.array("line_hash", "partner")).alias("line_hash")).distinct()
     fetched = lookup(lines, wanted, ["line_hash"], spread_by=_PLACE, how="semi").select("line_hash", "line").distinct()
-    sets = LookupTable.of(fetched.select("line_hash", F.array_join(F.array_distinct(words("line")), " ").alias("own")))
+    sets = materialize(fetched.select("line_hash", F.array_join(F.array_distinct(words("line")), " ").alias("own")))
 
-    both = sets.attach(pairs.repartition(parallelism(lines.sparkSession)), ["line_hash"], spread_by=["partner"])
-    both = sets.renamed(line_hash="partner", own="other").attach(both, ["partner"], spread_by=["line_hash"])
+    # These texts grow with the corpus, so they are never broadcast.
+    salted = LookupTable(sets, is_small=False)
+    with_own = salted.attach(pairs, ["line_hash"], spread_by=["partner"])
+    both = salted.renamed(line_hash="partner", own="other").attach(with_own, ["partner"], spread_by=["line_hash"])
 
     def are_similar(own: Column, other: Column) -> Column:
         sizes = F.size(own).cast("long") + F.size(other)
