@@ -98,9 +98,11 @@ def _lines_with_earlier_match(lines: DataFrame, threshold: Threshold, cell_size:
     """Return the ``line_hash`` of the distinct lines that are similar to a different, earlier one."""
     buckets = _packed_postings(lines, threshold, cell_size)
     searched = materialize(_search(buckets, threshold, cell_size))
-    matched = _verified(searched.select("line_hash", F.explode("partners").alias("partner")), lines, threshold)
-    undecided = searched.where("unfinished").join(matched, "line_hash", "anti")
-    return matched.unionByName(_verified(_all_candidates(undecided, searched, threshold), lines, threshold))
+    matched, postings = _verify_partners(searched, lines, threshold), searched.drop("partners")
+    undecided = materialize(postings.where("unfinished").join(matched, "line_hash", "anti"))
+    if undecided.isEmpty():
+        return matched
+    return matched.union(_finish_searches(undecided, postings, lines, threshold, cell_size))
 
 
 def _rarity(lines: DataFrame) -> tuple[np.ndarray, float]:
@@ -175,7 +177,8 @@ def _search(buckets: DataFrame, threshold: Threshold, cell_size: int) -> DataFra
         later, earlier, stopped = first_partners(postings, threshold, FIRST_CANDIDATES)
         unfinished = stopped | (_cells(postings, cell_size) > 1)
         counts = np.bincount(later, minlength=len(postings))
-        partners = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), postings["line_hash"][earlier[later.argsort()]])
+        partner_hashes = postings["line_hash"][earlier[later.argsort()]]
+        partners = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), partner_hashes)
         columns = {name: np.ascontiguousarray(postings[name]) for name in POSTING.names}
         needed = (counts > 0) | np.isin(postings["token"], postings["token"][unfinished])
         return pa.table({**columns, "partners": partners, "unfinished": unfinished}).filter(needed)
@@ -183,41 +186,59 @@ def _search(buckets: DataFrame, threshold: Threshold, cell_size: int) -> DataFra
     return buckets.groupBy("bucket").applyInArrow(search, _SEARCHED_SCHEMA)
 
 
-def _all_candidates(undecided: DataFrame, searched: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pair the undecided postings with all earlier ones of their words that pass the filters."""
+def _verify_partners(searched: DataFrame, lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """Return the lines that truly match one of their first candidates."""
+    pairs = materialize(searched.select("line_hash", F.explode("partners").alias("partner")).distinct())
+    sets = _word_sets(lines, pairs.select(F.explode(F.array("line_hash", "partner")).alias("line_hash")))
+    with_own = sets.renamed(words="own").attach(pairs, ["line_hash"], spread_by=["partner"])
+    both = sets.renamed(line_hash="partner", words="other").attach(with_own, ["partner"], spread_by=["line_hash"])
+    return materialize(both.where(_are_similar("own", "other", threshold)).select("line_hash").distinct())
 
-    def packed(postings: DataFrame, name: str) -> DataFrame:
-        fields = (*_PLACE, "line_hash", F.col("size").cast("long").alias("size"), "reach", "low_bits", "high_bits")
-        return postings.select("token", F.struct(*fields).alias(name))
 
-    own, other = F.col("own"), F.col("other")
-    differing = sum(F.bit_count(own[bits].bitwiseXOR(other[bits])) for bits in ("low_bits", "high_bits"))
-    return (
-        lookup(packed(searched, "other"), packed(undecided, "own"), ["token"], spread_by=["other"])
-        .where((own["size"] <= other["reach"]) & (other["size"] <= own["reach"]))
-        .where(threshold.allows(differing, own["size"] + other["size"]))
-        .where((other < own) & (other["line_hash"] != own["line_hash"]))
-        .select(own["line_hash"].alias("line_hash"), other["line_hash"].alias("partner"))
-    )
-
-
-def _verified(candidates: DataFrame, lines: DataFrame, threshold: Threshold) -> DataFrame:
-    """Fetch the words of ``(line_hash, partner)`` candidates, and return the lines that have a true match."""
-    pairs = materialize(candidates.distinct())
-    if pairs.isEmpty():
-        return pairs.select("line_hash")
-    wanted = pairs.select(F.explode(F.array("line_hash", "partner")).alias("line_hash")).distinct()
-    fetched = lookup(lines, wanted, ["line_hash"], spread_by=_PLACE, how="semi").select("line_hash", "line").distinct()
-    sets = materialize(fetched.select("line_hash", F.array_join(F.array_distinct(words("line")), " ").alias("own")))
+def _finish_searches(
+    undecided: DataFrame, searched: DataFrame, lines: DataFrame, threshold: Threshold, cell_size: int
+) -> DataFrame:
+    """Return the undecided lines that match any earlier line posted under one of their words.
 
-    # These texts grow with the corpus, so they are never broadcast.
-    salted = LookupTable(sets, is_small=False)
-    with_own = salted.attach(pairs, ["line_hash"], spread_by=["partner"])
-    both = salted.renamed(line_hash="partner", own="other").attach(with_own, ["partner"], spread_by=["line_hash"])
-
-    def are_similar(own: Column, other: Column) -> Column:
-        sizes = F.size(own).cast("long") + F.size(other)
-        return threshold.allows(sizes - 2 * F.size(F.array_intersect(own, other)), sizes)
-
-    is_match = F.zip_with(F.array(F.split("own", " ")), F.array(F.split("other", " ")), are_similar)[0]
-    return materialize(both.where(is_match).select("line_hash").distinct())
+    Each visits all cells of its words. Semi joins stop at the first match and emit no pairs, even in a crowd.
+    """
+    cells = F.ceil(F.pow(2, F.col("level") / LEVELS_PER_DOUBLING) / cell_size)
+    visitors = undecided.withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
+    residents = searched.withColumn("cell", F.pmod("line_hash", cells))
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"own.{name}"), F.col(f"other.{name}")
+
+    own_place, other_place = (F.struct(*side) for side in zip(*map(both, (*_PLACE, "line_hash")), strict=True))
+    (own_size, other_size), (own_reach, other_reach) = both("size"), both("reach")
+    differing = sum(F.bit_count(own.bitwiseXOR(other)) for own, other in map(both, ("low_bits", "high_bits")))
+    is_candidate = [
+        *(own == other for own, other in map(both, ("token", "cell"))),
+        (own_size <= other_reach) & (other_size <= own_reach),
+        threshold.allows(differing, own_size.cast("long") + other_size),
+        (other_place < own_place) & (F.col("own.line_hash") != F.col("other.line_hash")),
+    ]
+
+    candidates = materialize(residents.alias("other").join(visitors.alias("own"), is_candidate, "semi"))
+    sets = _word_sets(lines, candidates.select("line_hash").union(undecided.select("line_hash")))
+    own, other = (sets.attach(side, ["line_hash"], spread_by=["cell"]) for side in (visitors, candidates))
+    is_match = [*is_candidate, _are_similar("own.words", "other.words", threshold)]
+    return own.alias("own").join(other.alias("other"), is_match, "semi").select("line_hash")
+
+
+def _word_sets(lines: DataFrame, wanted: DataFrame) -> LookupTable:
+    """Fetch the distinct ``words`` of the wanted lines. They grow with the corpus, so they are never broadcast."""
+    fetched = lookup(lines, wanted.distinct(), ["line_hash"], spread_by=_PLACE, how="semi").select("line_hash", "line")
+
+    def packed(distinct: Column) -> Column:
+        return F.struct(F.size(distinct).cast("long").alias("count"), F.array_join(distinct, " ").alias("joined"))
+
+    sets = fetched.distinct().select("line_hash", let(F.array_distinct(words("line")), packed).alias("words"))
+    return LookupTable(materialize(sets), is_small=False)
+
+
+def _are_similar(one: str, other: str, threshold: Threshold) -> Column:
+    """Tell from two columns of ``_word_sets`` whether their exact Jaccard similarity reaches the threshold."""
+    shared = F.size(F.array_intersect(F.split(f"{one}.joined", " "), F.split(f"{other}.joined", " ")))
+    sizes = F.col(f"{one}.count") + F.col(f"{other}.count")
+    return threshold.allows(sizes - 2 * shared, sizes)
