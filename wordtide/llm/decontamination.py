@@ -7,6 +7,7 @@ benchmark travels to them, in blocks of bounded size.
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 from functools import reduce
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from wordtide.functions.text import word_total
 from wordtide.llm.corpus import DOC_KEY, doc_key, without
 from wordtide.llm.edit_search import PieceIndex
 from wordtide.llm.hashing import LooseWords, slices
+from wordtide.llm.shipping import Shipment
 from wordtide.operators.lookup import byte_size
 from wordtide.storage.scratch import materialize
 
@@ -65,10 +67,10 @@ def _search(texts: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
     """Search all texts for one block of items now, so that only one block is broadcast at a time."""
     block, split = items.toArrow(), LooseWords()
     item_ids, item_texts = (block[name].combine_chunks() for name in ("item_id", "text"))
-    shared = texts.sparkSession.sparkContext.broadcast((split, item_ids, PieceIndex(split(item_texts), error_rate)))
+    shared = Shipment(texts.sparkSession, split, item_ids, PieceIndex(split(item_texts), error_rate))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids, index = shared.value
+        words, ids, index = shared.unpack()
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             if matches := list(index.search(words(rows["text"]))):
                 text, item, distance, end = map(pa.array, zip(*matches, strict=True))
@@ -77,7 +79,5 @@ def _search(texts: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
 
     key_type, id_type = texts.schema[DOC_KEY].dataType, items.schema["item_id"].dataType
     schema = f"{DOC_KEY} {key_type.simpleString()}, item_id {id_type.simpleString()}, distance BIGINT, end_word BIGINT"
-    try:
+    with closing(shared):
         return materialize(texts.mapInArrow(search, schema))
-    finally:
-        shared.destroy()

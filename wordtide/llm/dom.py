@@ -8,13 +8,13 @@ from html.parser import HTMLParser
 PLAIN, ARTICLE, MAIN, FURNITURE = "", "article", "main", "furniture"
 
 # A node is known by its tag, the name of its first class or its id, and its purpose.
-type Label = tuple[str, str, str]
+Label = tuple[str, str, str]
 # A tree of labels in which repeated siblings, such as the paragraphs of an article, stand once.
-type Layout = tuple[Label, tuple[Layout, ...]]
+Layout = tuple[Label, tuple["Layout", ...]]
 # The child numbers that lead from the root of a layout to a node.
-type Path = tuple[int, ...]
+Path = tuple[int, ...]
 # A run of text: the node that holds it, the text, and how many of its characters are in links.
-type Block = tuple[Path, str, int]
+Block = tuple[Path, str, int]
 
 # HTML's elements, by how they bear on the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.convnet import ConvNet, buckets_of
 from wordtide.llm.corpus import DOC_KEY, ROW, doc_key, join_decisions, text_or_empty, without
 from wordtide.llm.hashing import LooseWords, slices
+from wordtide.llm.shipping import Shipment
 from wordtide.operators.lookup import lookup
 from wordtide.storage.scratch import materialize
 
@@ -89,11 +90,11 @@ def fit_toxicity(
 
 def toxicity_score(spark: SparkSession, model: ConvNet, text: Column | str) -> Column:
     """Score a whole text from 0 to 1. The model is broadcast; the training sample bounds its size."""
-    shared = spark.sparkContext.broadcast((model, LooseWords()))
+    shared = Shipment(spark, model, LooseWords())
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        network, split = shared.value
+        network, split = shared.unpack()
         found = np.empty(len(texts))
         for part in slices(texts):
             words = split(texts[part])
