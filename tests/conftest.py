@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Far from UTC and off the full hour, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # Workers cannot import from the current folder, to show that executors need no copy of the package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # The tests' jobs are too small for large memory pages or the optimizing compiler to pay off.
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
