@@ -28,6 +28,11 @@ MARKED = """
 <section id=comments><article><p>{other} {other}</p></article></section></main><aside>{other}</aside></div>{extra}
 <form><label>{other}</label><button>Send</button></form>"""
 
+# A table lays this page out, and the unmarked remarks below the article are longer than it.
+GRID = """
+<table><tr><td colspan=2>The Daily Tide<tr><td><a href=/>Home</a><td><h1>{title}</h1>{paragraphs}<td>{other}
+<tr><td>{extra}<div class=k9><p>{remarks}</div></table>"""
+
 
 def site(layout, pages, seed=0):
     """Return the HTML and the article of each page."""
@@ -35,7 +40,8 @@ def site(layout, pages, seed=0):
     for _ in range(pages):
         title, *body = (prose(rng, 30) for _ in range(rng.randrange(2, 7)))
         parts = {"paragraphs": "".join(f"<p>{text}</p>" for text in body), "extra": rng.choice(["", "<hr><div></div>"])}
-        made.append((layout.format(title=title, other=prose(rng, 8), **parts), "\n".join([title, *body])))
+        source = layout.format(title=title, other=prose(rng, 8), remarks=prose(rng, 110), **parts)
+        made.append((source, "\n".join([title, *body])))
     return made
 
 
@@ -69,7 +75,9 @@ def test_a_single_page(source, text):
     assert extracted(source) == [text]
 
 
-@pytest.mark.parametrize(("layout", "pages"), [(MARKED, 1), (MARKED, 9), (UNMARKED, 4), (UNMARKED, 30)], ids=range(4))
+@pytest.mark.parametrize(
+    ("layout", "pages"), [(MARKED, 1), (MARKED, 9), (UNMARKED, 4), (UNMARKED, 30), (GRID, 30)], ids=range(5)
+)
 def test_a_site_gives_its_articles(layout, pages):
     sources, articles = zip(*site(layout, pages), strict=True)
     assert extracted(*sources) == list(articles)

@@ -18,11 +18,11 @@ Block = tuple[Path, str, int]
 
 # HTML's elements, by how they bear on the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd figure figcaption summary caption thead tbody tfoot tr th td".split()
-)
+_TABLE_TAGS = frozenset("table caption thead tbody tfoot tr th td".split())
+_TEXT_TAGS = frozenset("p pre blockquote address ul ol li dl dt dd figure figcaption summary".split())
+PROSE_TAGS = HEADINGS | _TABLE_TAGS | _TEXT_TAGS
 _FURNITURE_TAGS = frozenset("nav aside footer menu dialog search".split())
-_CONTAINER_TAGS = frozenset("div section article main header hgroup form fieldset legend details center table".split())
+_CONTAINER_TAGS = frozenset("div section article main header hgroup form fieldset legend details center".split())
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT_TAGS = frozenset(
@@ -61,7 +61,7 @@ def outline(html: str) -> tuple[Layout, list[Block]]:
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
-    layout = _layout(builder.root, builder.root.characters)
+    layout = _layout(builder.root, builder.root.characters, in_page_grid=False)
     return layout, [(element.path(), text, linked) for element, text, linked in builder.blocks]
 
 
@@ -200,17 +200,22 @@ def _purpose(tag: str, attributes: dict[str, str], names: list[str], around: set
     return PLAIN, False
 
 
-def _layout(element: _Element, page_characters: int) -> Layout:
-    """Fold repeated siblings, prose wherever it stands and containers when adjacent, and note each one's place."""
+def _layout(element: _Element, page_characters: int, in_page_grid: bool) -> Layout:
+    """Fold repeated siblings, prose wherever it stands and containers when adjacent, and note each one's place.
+
+    A table that holds the title lays out the page, so its parts count as plain containers.
+    """
+    in_page_grid = element.has_title if element.tag == "table" else in_page_grid
     children, prose_places = [], {}
     for child in element.children:
-        layout = _layout(child, page_characters)
-        if child.tag in PROSE_TAGS:
+        (child_tag, _, _), _ = layout = _layout(child, page_characters, in_page_grid)
+        if child_tag in PROSE_TAGS:
             child.place = prose_places.setdefault(layout, len(children))
         else:
             child.place = len(children) - (children[-1:] == [layout])
         if child.place == len(children):
             children.append(layout)
+    tag = "div" if in_page_grid and element.tag in _TABLE_TAGS else element.tag
     wraps_main_part = element.has_main or (element.has_title and 2 * element.characters > page_characters)
     purpose = PLAIN if element.is_guess and wraps_main_part else element.purpose
-    return (element.tag, element.name, purpose), tuple(children)
+    return (tag, element.name, purpose), tuple(children)

@@ -17,8 +17,9 @@ CONSTANT_SHARE = 0.8
 MIN_PAGES, MIN_PAGES_AMONG_CONTENT = 2, 4
 # A slot with this share of its characters in links is a menu.
 MENU_LINK_SHARE = 0.7
-# The main region narrows to a container with this share of its varying text; an untitled article needs far less.
-DOMINANT_SHARE, ARTICLE_SHARE = 0.6, 0.2
+# The main region narrows to a container with this share of its varying text. Less will do for the container of the
+# title, and for one that is marked up as an article.
+DOMINANT_SHARE, TITLED_SHARE, ARTICLE_SHARE = 0.6, 0.3, 0.2
 
 
 @dataclass(eq=False)
@@ -149,7 +150,7 @@ def _content_slots(slots: dict[Path, Slot]) -> dict[Path, Slot]:
         weights.update(dict.fromkeys((path[:depth] for depth in range(len(path) + 1)), slot.varying_characters()))
     titles = [path for path, slot in candidates.items() if slot.tag == "h1" and weights[path]]
     region = _marked_region(slots, weights, titles)
-    while slots[region].purpose != ARTICLE and (inner := _dominant_container(region, slots, weights)):
+    while slots[region].purpose != ARTICLE and (inner := _dominant_container(region, slots, weights, titles)):
         region = inner
     has_title = any(_is_within(title, region) for title in titles)
     parts = [region] if has_title else [region, *[title for title in titles if title < region][-1:]]
@@ -168,16 +169,23 @@ def _marked_region(slots: dict[Path, Slot], weights: Counter, titles: list[Path]
     return region
 
 
-def _dominant_container(region: Path, slots: dict[Path, Slot], weights: Counter) -> Path | None:
-    """Return the child with most of a region's varying text, unless prose or more parts of its kind stand beside it."""
+def _dominant_container(region: Path, slots: dict[Path, Slot], weights: Counter, titles: list[Path]) -> Path | None:
+    """Return the child with a region's main text, unless prose or more parts of its own kind stand beside it."""
     children = [path for path in weights if path and path[:-1] == region and weights[path] and slots[path].tag != "h1"]
-    if not children or slots[region].varying_characters():
+    if slots[region].varying_characters() or any(slots[path].tag in PROSE_TAGS for path in children):
         return None
-    best = max(children, key=weights.get)
-    has_prose = any(slots[path].tag in PROSE_TAGS for path in children)
-    is_anonymous = slots[best].label[:2] == ("div", "")
-    has_twin = not is_anonymous and sum(slots[path].label == slots[best].label for path in children) > 1
-    return None if has_prose or has_twin or weights[best] < DOMINANT_SHARE * weights[region] else best
+
+    def body_beside_title(path: Path) -> float:
+        own_titles = sum(weights[title] for title in titles if _is_within(title, path))
+        return weights[path] - own_titles if own_titles else 0
+
+    def has_twin(path: Path) -> bool:
+        label = slots[path].label
+        return label[:2] != ("div", "") and sum(slots[other].label == label for other in children) > 1
+
+    titled = [path for path in children if body_beside_title(path) >= TITLED_SHARE * weights[region]]
+    fullest = [path for path in children if weights[path] >= DOMINANT_SHARE * weights[region]]
+    return next((path for path in titled or fullest if not has_twin(path)), None)
 
 
 def _is_within(path: Path, *regions: Path) -> bool:
