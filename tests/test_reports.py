@@ -15,7 +15,7 @@ from wordtide.reports.merge import merge_word_count_reports
 from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.quarantine import write_reports_with_quarantine
 from wordtide.reports.strictness import find_non_ascii_words
-from wordtide.sources.text_files import list_files
+from wordtide.sources.listing import list_files
 
 # Four posts, made up for the tests, with 4, 1, 3 and 2 distinct words.
 EXAMPLE = b"""\

@@ -16,7 +16,8 @@ from wordtide.errors import InputError
 from wordtide.settings import SPREAD_FILE_BYTES
 from wordtide.sources.file_names import neutral_name
 from wordtide.sources.landing import unpack_files
-from wordtide.sources.text_files import LINE_ORDER, list_files, number_lines, read_lines
+from wordtide.sources.listing import list_files
+from wordtide.sources.text_files import LINE_ORDER, number_lines, read_lines
 
 FILES = "file_path STRING, file_bytes BINARY"
 

@@ -21,9 +21,9 @@ from wordtide.reports.per_folder import backfill_reports
 from wordtide.reports.quarantine import write_reports_with_quarantine
 from wordtide.reports.strictness import find_non_ascii_words
 from wordtide.session import open_session
+from wordtide.sources.listing import list_files
 from wordtide.sources.live import watch_lines, watch_posts
 from wordtide.sources.tables import read_as
-from wordtide.sources.text_files import list_files
 from wordtide.storage.publishing import publishing
 from wordtide.storage.store import Store
 from wordtide.streaming import hashtags, medians, series, validation, word_counts

@@ -12,7 +12,7 @@ def microseconds(duration: timedelta) -> int:
 
 
 def interval(duration: timedelta) -> str:
-    """Spell a duration the way Spark's windows and watermarks take it."""
+    """Spell a duration the way Spark's windows take it."""
     return f"{microseconds(duration)} microseconds"
 
 

@@ -7,7 +7,6 @@ of their files' paths, then their position, whichever way Spark splits and packs
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,8 +18,8 @@ from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import Ordering
 from wordtide.operators.running_totals import running_totals
 from wordtide.settings import SPREAD_FILE_BYTES, parallelism, session_with
-from wordtide.sources.file_names import PLAIN_SUFFIX, original_name
-from wordtide.storage.filesystem import SharedPath, escape_glob
+from wordtide.sources.file_names import original_name
+from wordtide.storage.filesystem import SharedPath
 from wordtide.storage.scratch import materialize, store_summary
 
 # A split is the piece of a file that one task reads. Within it, position rises by one from line to line.
@@ -77,14 +76,6 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], relative_to: str | Non
     return small.unionByName(large.repartition(parallelism(spark), "position"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the relative ``file_path`` of each file that a scan of ``folder`` finds, empty ones included."""
-    uris = spark.read.text(escape_glob(folder), recursiveFileLookup=True).inputFiles()
-    prefix = _prefix(spark, folder)
-    paths = [unquote(uri).replace(":///", ":/", 1).removeprefix(prefix).removesuffix(PLAIN_SUFFIX) for uri in uris]
-    return spark.createDataFrame(paths, "string").toDF("file_path")
-
-
 def as_lines(scan: DataFrame, relative_to: str | None) -> DataFrame:
     """Shape a batch or streaming text scan, giving paths relative to a folder if one is named."""
     uri = F.col("_metadata.file_path")
@@ -122,21 +113,22 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Only one row per split is sorted. The lines learn their split's offset through a join.
     """
     lines = materialize(lines)
-    return _number_overall(lines, _split_sizes(lines), order=SPLIT)
+    splits = store_summary(_split_sizes(lines))
+    splits = running_totals(splits, Ordering.of(splits, SPLIT), {"_lines_overall": F.col("_lines")})
+    return _number(lines, splits, id="_lines_overall", line_no="_lines_in_file")
 
 
-def number_by_arrival(lines: DataFrame, landing_log: DataFrame | None = None) -> DataFrame:
-    """Do as ``number_lines``, but take the files by landing time first and by path second.
+def number_with_landing_time(lines: DataFrame, landing_log: DataFrame | None = None) -> DataFrame:
+    """Do as ``number_within_files``, and add the ``landed_at`` of each line's file.
 
     A file landed when it was last modified, unless ``landing_log`` has its ``file_path`` and ``landed_at``.
     """
     lines = materialize(lines)
-    splits = _split_sizes(lines, "modified_at")
+    splits = _split_sizes(lines, "modified_at").withColumnRenamed("modified_at", "landed_at")
     if landing_log is not None:
-        logged = landing_log.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-        splits = splits.join(logged, "file_path", "left")
-        splits = splits.withColumn("modified_at", F.coalesce("landed_at", "modified_at"))
-    return _number_overall(lines, splits, order=("modified_at", *SPLIT))
+        logged = landing_log.groupBy("file_path").agg(F.min("landed_at").alias("logged_at"))
+        splits = splits.join(logged, "file_path", "left").withColumn("landed_at", F.coalesce("logged_at", "landed_at"))
+    return _number(lines, splits, "landed_at", line_no="_lines_in_file")
 
 
 def _prefix(spark: SparkSession, folder: str) -> str:
@@ -149,22 +141,17 @@ def _split_sizes(lines: DataFrame, *keep: str) -> DataFrame:
     return splits.withColumn("_lines_in_file", F.sum("_lines").over(in_file))
 
 
-def _number_overall(lines: DataFrame, splits: DataFrame, order: Sequence[str]) -> DataFrame:
-    splits = store_summary(splits)
-    splits = running_totals(splits, Ordering.of(splits, order), {"_lines_overall": F.col("_lines")})
-    return _number(lines, splits, id="_lines_overall", line_no="_lines_in_file")
-
-
-def _number(lines: DataFrame, splits: DataFrame, **last_numbers: str) -> DataFrame:
+def _number(lines: DataFrame, splits: DataFrame, *keep: str, **last_numbers: str) -> DataFrame:
     """Number lines backwards from the named columns, which hold the numbers of each split's last line.
 
     A line finds its split by position among the few that its task read. Without their paths, a million
-    splits are still small enough to broadcast.
+    splits are still small enough to broadcast. The splits' ``keep`` columns are passed on to their lines.
     """
     offsets = splits.select(
         F.shiftright("_last", POSITION_BITS_IN_TASK).alias("_task"),
         (F.col("_last") - F.col("_lines") + 1).alias("_first"),
         "_last",
+        *keep,
         *((F.col(last) - F.col("_last")).alias(name) for name, last in last_numbers.items()),
     )
     lines = lines.withColumn("_task", F.shiftright("position", POSITION_BITS_IN_TASK))

@@ -16,8 +16,8 @@ from wordtide.operators.ordering import Ordering
 from wordtide.operators.prefilter import prefilter
 from wordtide.operators.running_medians import running_median
 from wordtide.plans.posts import measured_rows
-from wordtide.sources.tables import POST_ARRIVAL
-from wordtide.sources.text_files import number_by_arrival, with_position
+from wordtide.sources.tables import FILE_ARRIVAL, POST_ARRIVAL
+from wordtide.sources.text_files import number_with_landing_time, with_position
 from wordtide.storage.scratch import materialize
 from wordtide.storage.store import AppendedTable, MergedTable, Store, Table
 from wordtide.streaming.feed import once_per_post
@@ -28,6 +28,7 @@ def _merge_histories(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "unique_words").agg(F.sum(FREQ).alias(FREQ), F.max("latest").alias("latest"))
 
 
+LINE_ARRIVAL = (*FILE_ARRIVAL, "line_no")
 LINE_SERIES = AppendedTable("series", "file_path STRING, line_no BIGINT, running_median DOUBLE")
 LINE_HISTOGRAM = Table("histogram", "unique_words BIGINT, freq BIGINT")
 
@@ -49,10 +50,10 @@ def emit_running_medians(lines: DataFrame, output: str, landing_log: DataFrame |
 
     def extend(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
         lengths = with_position(batch).withColumn("unique_words", unique_word_total("line")).drop("line")
-        numbered = number_by_arrival(lengths, landing_log).select("id", "file_path", "line_no", "unique_words")
+        numbered = number_with_landing_time(lengths, landing_log).select(*LINE_ARRIVAL, "unique_words")
         posts, history = numbered.where("unique_words > 0"), store.read(LINE_HISTOGRAM)
         return {
-            LINE_SERIES: running_median(posts, "unique_words", Ordering.of(posts, by=["id"]), history),
+            LINE_SERIES: running_median(posts, "unique_words", Ordering.of(posts, LINE_ARRIVAL), history),
             LINE_HISTOGRAM: add_up(history.unionByName(histogram(posts, "unique_words"))),
         }
 
