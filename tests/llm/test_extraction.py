@@ -65,6 +65,7 @@ def pages_frame(spark, rows):
         ("<p>seen<span hidden>no<b>no</b></span> too</p><div style='display: none'><div>no</div>no</div>", "seen too"),
         ("<p>same</p><p>same</p><p>see <a href=x>a link</a> here</p>", "same\nsame\nsee a link here"),
         ("<form><h1>title</h1><p>a page inside a form</p></form>", "title\na page inside a form"),
+        ("<div class='body has-comments'>one<br>line<br> <br>next</div>", "one line\nnext"),
         ("<nav>menu</nav><article></article><div>elsewhere</div>", ""),
         ("<![odd]><p>a &#" + "9" * 5000 + ";</i></div>", "a \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),

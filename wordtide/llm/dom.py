@@ -52,6 +52,8 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAX_DEPTH = 120
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" or "tag-ads" does not say what its element is.
+_MODIFIER = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -95,6 +97,7 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
         self._link_depth = 0
+        self._after_line_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
@@ -121,6 +124,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_silent:
             self._pieces.append(data)
+            self._after_line_break &= data.isspace()
             self._linked += len(data.strip()) if self._link_depth else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -133,15 +137,19 @@ class _TreeBuilder(HTMLParser):
         self._end_block()
 
     def _break_at(self, tag: str) -> None:
-        if tag == "br":
-            self.handle_data(" ")
-        elif tag == "hr" and not self._open[-1].is_silent:
+        """One line break is white space. A second in a row ends the block, as a rule does."""
+        if self._open[-1].is_silent:
+            return
+        if tag == "hr" or (tag == "br" and self._after_line_break):
             self._end_block()
+        elif tag == "br":
+            self._pieces.append(" ")
+            self._after_line_break = True
 
     def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
         self._end_block()
         if len(self._open) < _MAX_DEPTH:
-            names = attributes.get("class", "").split()
+            names = [name for name in attributes.get("class", "").split() if not _MODIFIER.match(name)]
             # The id of a heading or paragraph tells its subject, not its purpose.
             names += [] if tag in PROSE_TAGS else attributes.get("id", "").split()
             around = {element.purpose for element in self._open}
