@@ -52,9 +52,9 @@ def weights_frame(spark, weights):
     return frame(spark, weights, source="string", weight="double")
 
 
-@pytest.mark.parametrize("rank_bins", [4, 2**16])
-def test_the_sample_is_the_start_of_the_pareto_order(spark, monkeypatch, rank_bins):
-    monkeypatch.setattr(mixing, "RANK_BINS", rank_bins)
+@pytest.mark.parametrize("bits_per_pass", [3, 7])
+def test_the_sample_is_the_start_of_the_pareto_order(spark, monkeypatch, bits_per_pass):
+    monkeypatch.setattr(mixing, "RANK_BITS_PER_PASS", bits_per_pass)
     rng = random.Random(5)
     sources = {doc_id: rng.choice(["hot", "hot", "hot", "b", "c", None]) for doc_id in range(900)}
     sizes = {doc_id: int(3000 ** rng.random()) for doc_id in sources}

@@ -4,8 +4,8 @@ Each source gets a target in words. As many whole copies of the source as fit ar
 document has an inclusion probability, and is ranked by the odds of a random number over its inclusion odds. The sample
 is the best-ranked documents, and its size is fixed in words: it ends where it comes nearest to the remainder.
 
-No source is ever sorted. A histogram of the ranks shows the narrow bin in which a source's sample ends, only that bin
-is ordered, and each document then compares its own rank with the source's cut.
+No source is ever sorted. Ever finer histograms of the ranks close in on the few documents among which a source's
+sample ends. Only these are ordered, and each document then compares its own rank with the source's cut.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,8 @@ from wordtide.llm.corpus import ROW
 from wordtide.operators.lookup import LookupTable, lookup
 from wordtide.storage.scratch import materialize
 
-RANK_BINS = 2**16
+# Each pass over the ranks settles so many of their bits.
+RANK_BITS_PER_PASS = 7
 
 _RANDOM_BITS = 52
 
@@ -128,29 +129,43 @@ def _pareto_rank(random: Column, inclusion: Column) -> Column:
 
 def _cuts(ranked: DataFrame) -> DataFrame:
     """Give each source that has a remainder the ``cut`` below which the ranks are taken."""
-
-    def words_before(order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy("source").orderBy(order)) - F.col("words")
-
-    binned = ranked.where("size > 0 AND remainder > 0").withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
-    last_bins = (
-        binned.groupBy("source", "remainder", "bin")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("lacking", F.col("remainder") - words_before("bin"))
-        .where("lacking > 0 AND lacking <= words")
-        .select("source", "bin", "lacking")
-    )
+    contenders = ranked.where("size > 0 AND remainder > 0").withColumnRenamed("remainder", "lacking")
+    for bits in range(RANK_BITS_PER_PASS, _RANDOM_BITS, RANK_BITS_PER_PASS):
+        contenders, is_crowded = _last_bins(contenders, 2**bits)
+        if not is_crowded:
+            break
     first_left_out = F.min(F.when(F.col("overshoots"), F.col("rank")))
     return (
-        lookup(binned, last_bins, ["source", "bin"], spread_by=["random"])
-        .groupBy("source", "bin", "lacking", "rank")
+        contenders.groupBy("source", "bin", "lacking", "rank")
         .agg(F.sum("size").alias("words"))
-        .withColumn("overshoots", words_before("rank") + F.col("words") / 2 > F.col("lacking"))
+        .withColumn("overshoots", _words_before("rank") + F.col("words") / 2 > F.col("lacking"))
         .groupBy("source")
-        .agg(F.least(first_left_out, (F.max("bin") + 1) / RANK_BINS, F.lit(1.0)).alias("cut"))
+        .agg(F.least(first_left_out, (F.max("bin") + 1) / 2**bits, F.lit(1.0)).alias("cut"))
     )
 
 
+def _last_bins(contenders: DataFrame, bins: int) -> tuple[DataFrame, bool]:
+    """Keep of each source the bin of ranks in which its ``lacking`` words are reached, and what is lacking there.
+
+    Also tell whether one of these bins has too many different ranks to be sorted.
+    """
+    binned = contenders.withColumn("bin", F.floor(F.col("rank") * bins))
+    is_crowded = (F.count("*") > 2**RANK_BITS_PER_PASS) & (F.min("rank") < F.max("rank"))
+    last = LookupTable.of(
+        binned.groupBy("source", "lacking", "bin")
+        .agg(F.sum("size").alias("words"), is_crowded.alias("is_crowded"))
+        .withColumn("lacking", F.col("lacking") - _words_before("bin"))
+        .where("lacking > 0 AND lacking <= words")
+    )
+    kept = last.attach(binned.drop("lacking"), ["source", "bin"], spread_by=["random"])
+    stored = materialize(kept.select("source", "size", "random", "rank", "bin", "lacking"))
+    return stored, not last.table.where("is_crowded").isEmpty()
+
+
+def _words_before(order: str) -> Column:
+    return F.sum("words").over(Window.partitionBy("source").orderBy(order)) - F.col("words")
+
+
 def _join_by_source(sources: DataFrame, facts: DataFrame) -> DataFrame:
     """Left join two tables with one row per source, in which null matches null."""
     theirs = facts.withColumnRenamed("source", "their_source").hint("merge")
