@@ -100,6 +100,6 @@ def test_held_out_stored_documents_are_judged_well(spark, large_tables):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     held_out = [row for row in rows if row.held_out and row.doc_id in truth]
     assert len(held_out) == pytest.approx(len(truth) / 5, rel=0.2)
-    for verdict in ("predicted", "rejected"):
-        caught = sum(row[verdict] and truth[row.doc_id] for row in held_out)
-        assert 2 * caught / sum(row[verdict] + truth[row.doc_id] for row in held_out) > 0.88
+    for flag in ("predicted", "rejected"):
+        caught = sum(row[flag] and truth[row.doc_id] for row in held_out)
+        assert 2 * caught / sum(row[flag] + truth[row.doc_id] for row in held_out) > 0.88
