@@ -77,7 +77,7 @@ def test_a_crowd_gives_few_candidates_per_line():
     common = " ".join(f"c{number}" for number in range(30))
     words = exact_words(pa.array([f"{common} own{number}" for number in range(400)]))
     postings, lines = prefix_postings(words, np.ones(2**SLOT_BITS, np.int8), Threshold.of(0.8))
-    later, earlier, stopped = first_partners(postings, Threshold.of(0.8), wanted=2)
+    later, earlier, stopped, _ = first_partners(postings, Threshold.of(0.8), wanted=2)
     assert len(later) <= 2 * len(postings)
     assert (earlier < later).all()
     assert set(lines[later]) == set(range(1, 400))

@@ -170,17 +170,17 @@ def _packed_postings(lines: DataFrame, threshold: Threshold, cell_size: int) ->
 
 
 def _search(buckets: DataFrame, threshold: Threshold, cell_size: int) -> DataFrame:
-    """Return the postings that found ``partners``, and all postings of the words with an ``unfinished`` search."""
+    """Return the postings that found ``partners``, those whose search is ``unfinished``, and all that it left out."""
 
     def search(bucket: pa.Table) -> pa.Table:
         postings = first_occurrences(np.frombuffer(b"".join(bucket["postings"].to_pylist()), POSTING))
-        later, earlier, stopped = first_partners(postings, threshold, FIRST_CANDIDATES)
+        later, earlier, stopped, left_out = first_partners(postings, threshold, FIRST_CANDIDATES)
         unfinished = stopped | (_cells(postings, cell_size) > 1)
         counts = np.bincount(later, minlength=len(postings))
         partner_hashes = postings["line_hash"][earlier[later.argsort()]]
         partners = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), partner_hashes)
         columns = {name: np.ascontiguousarray(postings[name]) for name in POSTING.names}
-        needed = (counts > 0) | np.isin(postings["token"], postings["token"][unfinished])
+        needed = (counts > 0) | unfinished | left_out
         return pa.table({**columns, "partners": partners, "unfinished": unfinished}).filter(needed)
 
     return buckets.groupBy("bucket").applyInArrow(search, _SEARCHED_SCHEMA)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
@@ -57,6 +58,15 @@ class Threshold:
         return differing * (self.united + self.shared) <= both_sizes * (self.united - self.shared)
 
 
+class Search(NamedTuple):
+    """Candidate pairs as numbers of postings, and flags for the postings whose search stopped and that it left out."""
+
+    later: np.ndarray
+    earlier: np.ndarray
+    stopped: np.ndarray
+    left_out: np.ndarray
+
+
 def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - SLOT_BITS)).view(np.int64)
 
@@ -97,13 +107,11 @@ def first_occurrences(postings: np.ndarray) -> np.ndarray:
     return postings[order[np.sort(np.unique(identities, return_index=True)[1])]]
 
 
-def first_partners(
-    postings: np.ndarray, threshold: Threshold, wanted: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def first_partners(postings: np.ndarray, threshold: Threshold, wanted: int) -> Search:
     """Find for each posting up to ``wanted`` earlier ones with its token that pass all filters.
 
-    ``postings`` are in the order of the corpus. Returns the numbers of both postings of each pair, and for every
-    posting whether its search stopped before the end. Stopping early keeps a crowd of near copies linear.
+    ``postings`` are in the order of the corpus. They are sorted by token and size, so that each steps through just
+    those of the sizes that it can reach. Stopping early keeps a crowd of near copies linear.
     """
     keys = postings["token"].astype(np.int64) << 32 | postings["size"]
     age = np.argsort(keys, kind="stable")
@@ -114,12 +122,13 @@ def first_partners(
     own = np.arange(len(keys))
     other = np.searchsorted(keys, keys - size + threshold.smallest_partner(size))
     ends = np.searchsorted(keys, keys - size + reach, side="right")
-    found, stopped = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    found, stops = np.zeros(len(keys), np.int64), ends.copy()
     pairs = [np.empty((2, 0), np.int64)]
     while len(own):
-        goes_on, has_enough = other < ends[own], found[own] >= wanted
-        stopped[age[own[goes_on & has_enough]]] = True
-        own, other = own[goes_on & ~has_enough], other[goes_on & ~has_enough]
+        has_enough = found[own] >= wanted
+        stops[own[has_enough]] = other[has_enough]
+        goes_on = other < stops[own]
+        own, other = own[goes_on], other[goes_on]
 
         fits = (age[other] < age[own]) & (size[own] <= reach[other])
         later, earlier = own[fits], other[fits]
@@ -128,4 +137,9 @@ def first_partners(
         found[later[passes]] += 1
         pairs.append(age[np.stack([later[passes], earlier[passes]])])
         other = other + 1
-    return *np.concatenate(pairs, axis=1), stopped
+
+    early = stops < ends
+    opened, closed = (np.bincount(bounds[early], minlength=len(keys) + 1) for bounds in (stops, ends))
+    in_corpus_order = np.argsort(age)
+    left_out = np.cumsum(opened - closed)[in_corpus_order] > 0
+    return Search(*np.concatenate(pairs, axis=1), early[in_corpus_order], left_out)
