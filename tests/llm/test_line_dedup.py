@@ -14,7 +14,8 @@ from tests.samples import read_rows
 from wordtide.llm import queries
 from wordtide.llm.hashing import exact_words
 from wordtide.llm.line_dedup import dedup_lines
-from wordtide.llm.line_postings import SLOT_BITS, Threshold, first_partners, prefix_postings
+from wordtide.llm.line_postings import Threshold, first_partners, prefix_postings
+from wordtide.llm.rarity import SLOT_BITS
 
 
 def are_similar(one, other, bar):
@@ -77,11 +78,12 @@ def test_a_crowd_gives_few_candidates_per_line():
     common = " ".join(f"c{number}" for number in range(30))
     words = exact_words(pa.array([f"{common} own{number}" for number in range(400)]))
     postings, lines = prefix_postings(words, np.ones(2**SLOT_BITS, np.int8), Threshold.of(0.8))
+    postings["doc_order"] = lines
     later, earlier, stopped, _ = first_partners(postings, Threshold.of(0.8), wanted=2)
     assert len(later) <= 2 * len(postings)
-    assert (earlier < later).all()
+    assert (lines[earlier] < lines[later]).all()
     assert set(lines[later]) == set(range(1, 400))
-    assert set(lines[stopped]) >= set(range(10, 399))
+    assert set(lines[stopped]) >= set(range(10, 400))
 
 
 def test_an_empty_table_gives_no_rows(spark):

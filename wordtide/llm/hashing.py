@@ -20,6 +20,9 @@ _CLASSIFIED_POINTS = 0x20000
 # Kana and Han characters, which are written without spaces.
 _UNSPACED_FIRST, _UNSPACED_LAST = 0x3040, 0x9FFF
 
+# The powers of each base that an ordinary slice needs, computed when they are first asked for.
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
+
 
 @dataclass(frozen=True)
 class Words:
@@ -81,10 +84,16 @@ class SubstringHasher:
 
 
 def exact_words(texts: pa.Array) -> Words:
-    """Hash the runs of characters between ASCII white space, as they are written."""
-    points, text_starts = _joined(texts)
-    in_word = (points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r")))
-    return _hash_words(points + 1, in_word, in_word[:-1] & in_word[1:], text_starts)
+    """Hash the runs of bytes between ASCII white space, straight from Arrow's buffers."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    text_starts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    symbols = np.frombuffer(content, np.uint8)[text_starts[0] : text_starts[-1]]
+    text_starts = text_starts - text_starts[0]
+    in_word = (symbols != ord(" ")) & ((symbols < ord("\t")) | (symbols > ord("\r")))
+    joins_next = in_word[:-1] & in_word[1:]
+    joins_next[text_starts[(text_starts > 0) & (text_starts < len(symbols))] - 1] = False
+    return _hash_words(symbols + 1, in_word, joins_next, text_starts)
 
 
 class LooseWords:
@@ -96,7 +105,8 @@ class LooseWords:
         self._lowered = np.array(lowered, np.uint32)
 
     def __call__(self, texts: pa.Array) -> Words:
-        points, text_starts = _joined(texts)
+        strings = decoded(texts)
+        points, text_starts = code_points(" ".join(strings)), np.cumsum([0, *(len(text) + 1 for text in strings)])
         symbols = np.where(points < _CLASSIFIED_POINTS, self._lowered.take(points, mode="clip"), points)
         in_word = symbols != 0
         joins = in_word & ((symbols < _UNSPACED_FIRST) | (symbols > _UNSPACED_LAST))
@@ -104,13 +114,11 @@ class LooseWords:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
-
-
-def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the code points of the texts with a space between them, and where each text starts."""
-    strings = decoded(texts)
-    return code_points(" ".join(strings)), np.cumsum([0, *(len(text) + 1 for text in strings)])
+    if count > 2 * SLICE_BYTES:
+        return np.cumprod(np.full(count, base, np.uint64))
+    if base not in _KNOWN_POWERS:
+        _KNOWN_POWERS[base] = _powers(base, 2 * SLICE_BYTES + 1)
+    return _KNOWN_POWERS[base][:count]
 
 
 def _hash_words(symbols: np.ndarray, in_word: np.ndarray, joins_next: np.ndarray, text_starts: np.ndarray) -> Words:

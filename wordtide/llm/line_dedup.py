@@ -23,27 +23,19 @@ from wordtide.functions.text import has_words, words
 from wordtide.llm.corpus import DOC_KEY, ROW, doc_key, join_decisions
 from wordtide.llm.expressions import let
 from wordtide.llm.hashing import exact_words, run_starts, slices
-from wordtide.llm.line_postings import (
-    LEVELS_PER_DOUBLING,
-    POSTING,
-    SLOT_BITS,
-    Threshold,
-    first_occurrences,
-    first_partners,
-    prefix_postings,
-    slots,
-)
+from wordtide.llm.line_postings import PLACE, POSTING, Threshold, first_occurrences, first_partners, prefix_postings
+from wordtide.llm.rarity import occurrences, word_levels
 from wordtide.operators.lookup import LookupTable, lookup
 from wordtide.settings import parallelism
 from wordtide.storage.scratch import materialize
 
 POSTINGS_PER_BUCKET = 2**15
-POSTINGS_PER_FLUSH = 2**18
+FLUSH_BYTES = 16 * 2**20
+REMEMBERED_LINES = 2**18
 CELL_SIZE = 2**14
 FIRST_CANDIDATES = 2
 
 _LAST = 2**63 - 1
-_PLACE = ("doc_order", "line_number")
 _SEARCHED_SCHEMA = (
     "token INT, level TINYINT, line_hash BIGINT, doc_order BIGINT, line_number INT, size INT, reach INT, "
     "low_bits BIGINT, high_bits BIGINT, partners ARRAY<BIGINT>, unfinished BOOLEAN"
@@ -61,8 +53,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, cell_size: int = CELL_
     Lines without words stay, and so do null and empty texts. Rows that repeat an id and a text are one document,
     and each gets its result. Lines and words are identified by 64-bit hashes until they are verified.
     """
-    lines = _lines(docs)
-    matched = _lines_with_earlier_match(lines, Threshold.of(similarity), cell_size)
+    lines, threshold = _lines(docs), Threshold.of(similarity)
+    buckets = _packed_postings(lines, word_levels(docs), threshold, cell_size)
+    matched = _lines_with_earlier_match(buckets, lines, threshold, cell_size)
     removals = _removals(materialize(lines.drop("line")), matched)
     joined = join_decisions(docs, removals, "left")
 
@@ -78,25 +71,26 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, cell_size: int = CELL_
 
 def _lines(docs: DataFrame) -> DataFrame:
     doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_order")
-    lines = docs.select(doc_key(), doc_order, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    return lines.where(has_words("line")).withColumn("line_hash", F.xxhash64("line"))
+    keyed = docs.select(doc_key(), doc_order, "text")
+    lines = keyed.select(DOC_KEY, "doc_order", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    # Most lines open with a word, which spares them the regular expression.
+    return lines.where((F.ascii("line") > ord(" ")) | has_words("line")).withColumn("line_hash", F.xxhash64("line"))
 
 
 def _removals(places: DataFrame, matched: DataFrame) -> DataFrame:
     """List per document the lines that have a similar predecessor, or that repeat an earlier line exactly."""
-    firsts = places.groupBy("line_hash").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
+    firsts = places.groupBy("line_hash").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
     flagged = firsts.join(matched.distinct().withColumn("matched", F.lit(True)), "line_hash", "left")
     return (
-        lookup(places, flagged.where("copies > 1 OR matched"), ["line_hash"], spread_by=_PLACE)
-        .where(F.col("matched") | (F.struct(*_PLACE) > F.col("first")))
+        lookup(places, flagged.where("copies > 1 OR matched"), ["line_hash"], spread_by=PLACE)
+        .where(F.col("matched") | (F.struct(*PLACE) > F.col("first")))
         .groupBy(DOC_KEY)
         .agg(F.sort_array(F.collect_set("line_number")).alias("removed"))
     )
 
 
-def _lines_with_earlier_match(lines: DataFrame, threshold: Threshold, cell_size: int) -> DataFrame:
+def _lines_with_earlier_match(buckets: DataFrame, lines: DataFrame, threshold: Threshold, cell_size: int) -> DataFrame:
     """Return the ``line_hash`` of the distinct lines that are similar to a different, earlier one."""
-    buckets = _packed_postings(lines, threshold, cell_size)
     searched = materialize(_search(buckets, threshold, cell_size))
     matched, postings = _verify_partners(searched, lines, threshold), searched.drop("partners")
     undecided = materialize(postings.where("unfinished").join(matched, "line_hash", "anti"))
@@ -105,70 +99,57 @@ def _lines_with_earlier_match(lines: DataFrame, threshold: Threshold, cell_size:
     return matched.union(_finish_searches(undecided, postings, lines, threshold, cell_size))
 
 
-def _rarity(lines: DataFrame) -> tuple[np.ndarray, float]:
-    """Count all words. Return the level of each slot, a table of fixed size, and about how many words there are."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**SLOT_BITS, np.uint32)
-        for batch in batches:
-            for part in slices(batch["line"]):
-                np.add.at(counts, slots(exact_words(batch["line"][part]).hashes), np.uint32(1))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used.astype(np.int32), "words": counts[used].astype(np.int64)})
-
-    partial = lines.select("line").mapInArrow(count, "slot INT, words BIGINT")
-    totals = partial.groupBy("slot").agg(F.sum("words").alias("words")).where("words > 1")
-    level = F.ceil(LEVELS_PER_DOUBLING * F.log2("words")).cast("tinyint")
-    levels, word_count = np.zeros(2**SLOT_BITS, np.int8), 0.0
-    for batch in totals.select("slot", level.alias("level")).toArrow().to_batches():
-        levels[batch["slot"].to_numpy()] = batch["level"].to_numpy()
-        word_count += _occurrences(batch["level"].to_numpy()).sum()
-    return levels, word_count
-
-
-def _occurrences(levels: np.ndarray) -> np.ndarray:
-    """Give the most occurrences that each level stands for."""
-    return np.exp2(levels / LEVELS_PER_DOUBLING)
-
-
 def _cells(postings: np.ndarray, cell_size: int) -> np.ndarray:
     """Give the number of cells that each posting's word is split into."""
-    return np.ceil(_occurrences(postings["level"]) / cell_size).astype(np.int64)
+    return np.ceil(occurrences(np.arange(np.iinfo(np.int8).max)) / cell_size).astype(np.int64)[postings["level"]]
 
 
-def _packed_postings(lines: DataFrame, threshold: Threshold, cell_size: int) -> DataFrame:
-    """Deal the postings out to buckets of even size, many to a row; a task posts equal lines once per flush."""
+def _packed_postings(lines: DataFrame, levels: np.ndarray, threshold: Threshold, cell_size: int) -> DataFrame:
+    """Deal the postings out to buckets of even size, many to a row."""
     spark = lines.sparkSession
-    word_levels, word_count = _rarity(lines)
-    levels = spark.sparkContext.broadcast(word_levels)
+    shared_levels = spark.sparkContext.broadcast(levels)
     prefix_share = max(1 - threshold.shared / threshold.united, 0.1)
-    bucket_count = max(math.ceil(word_count * prefix_share / POSTINGS_PER_BUCKET), parallelism(spark))
+    expected_postings = occurrences(levels[levels > 0]).sum() * prefix_share
+    bucket_count = max(math.ceil(expected_postings / POSTINGS_PER_BUCKET), parallelism(spark))
 
-    def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
-        postings = first_occurrences(np.concatenate(parts))
+    def pack(held: bytearray) -> pa.RecordBatch:
+        postings = np.frombuffer(held, POSTING)
         buckets = (postings["token"] + postings["line_hash"] % _cells(postings, cell_size)) % bucket_count
         order = np.argsort(buckets)
         starts = run_starts(buckets[order])
-        packed = [part.tobytes() for part in np.split(postings[order], starts[1:])]
+        packed = [part.tobytes() for part in np.split(postings.take(order), starts[1:])]
         return pa.record_batch({"bucket": buckets[order[starts]], "postings": pa.array(packed, pa.binary())})
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_count = [], 0
-        for rows in (batch[part] for batch in batches for part in slices(batch["line"])):
-            postings, owners = prefix_postings(exact_words(rows["line"]), levels.value, threshold)
-            for name in ("line_hash", *_PLACE):
+        held = bytearray()
+        for rows in (batch[part] for batch in _without_later_copies(batches) for part in slices(batch["line"])):
+            postings, owners = prefix_postings(exact_words(rows["line"]), shared_levels.value, threshold)
+            for name in ("line_hash", *PLACE):
                 postings[name] = rows[name].to_numpy()[owners]
-            held.append(postings)
-            held_count += len(postings)
-            if held_count >= POSTINGS_PER_FLUSH:
+            held += postings.tobytes()
+            if len(held) >= FLUSH_BYTES:
                 yield pack(held)
-                held, held_count = [], 0
-        if held_count:
+                held = bytearray()
+        if held:
             yield pack(held)
 
     return lines.drop(DOC_KEY).mapInArrow(post, "bucket BIGINT, postings BINARY")
 
 
+def _without_later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Skip the lines that a task has already met at an earlier place, so that a common line floods no bucket."""
+    earliest = {}
+    for batch in batches:
+        is_first = np.zeros(len(batch), bool)
+        hashes, *place_columns = (batch[name].to_numpy().tolist() for name in ("line_hash", *PLACE))
+        for row, (line_hash, place) in enumerate(zip(hashes, zip(*place_columns, strict=True), strict=True)):
+            if line_hash not in earliest or place < earliest[line_hash]:
+                earliest[line_hash], is_first[row] = place, True
+        yield batch.filter(is_first)
+        if len(earliest) > REMEMBERED_LINES:
+            earliest.clear()
+
+
 def _search(buckets: DataFrame, threshold: Threshold, cell_size: int) -> DataFrame:
     """Return the postings that found ``partners``, those whose search is ``unfinished``, and all that it left out."""
 
@@ -202,14 +183,14 @@ def _finish_searches(
 
     Each visits all cells of its words. Semi joins stop at the first match and emit no pairs, even in a crowd.
     """
-    cells = F.ceil(F.pow(2, F.col("level") / LEVELS_PER_DOUBLING) / cell_size)
+    cells = F.ceil(occurrences(F.col("level")) / cell_size)
     visitors = undecided.withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
     residents = searched.withColumn("cell", F.pmod("line_hash", cells))
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"own.{name}"), F.col(f"other.{name}")
 
-    own_place, other_place = (F.struct(*side) for side in zip(*map(both, (*_PLACE, "line_hash")), strict=True))
+    own_place, other_place = (F.struct(*side) for side in zip(*map(both, (*PLACE, "line_hash")), strict=True))
     (own_size, other_size), (own_reach, other_reach) = both("size"), both("reach")
     differing = sum(F.bit_count(own.bitwiseXOR(other)) for own, other in map(both, ("low_bits", "high_bits")))
     is_candidate = [
@@ -228,7 +209,7 @@ def _finish_searches(
 
 def _word_sets(lines: DataFrame, wanted: DataFrame) -> LookupTable:
     """Fetch the distinct ``words`` of the wanted lines. They grow with the corpus, so they are never broadcast."""
-    fetched = lookup(lines, wanted.distinct(), ["line_hash"], spread_by=_PLACE, how="semi").select("line_hash", "line")
+    fetched = lookup(lines, wanted.distinct(), ["line_hash"], spread_by=PLACE, how="semi").select("line_hash", "line")
 
     def packed(distinct: Column) -> Column:
         return F.struct(F.size(distinct).cast("long").alias("count"), F.array_join(distinct, " ").alias("joined"))

@@ -7,11 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from wordtide.llm.hashing import Words, ranges, run_starts
-
-# Words are counted in this many slots, by hash. Words that share a slot only seem a little commoner than they are.
-SLOT_BITS = 23
-# A slot's count is kept as a level: 0 for one occurrence, and so many more for each doubling.
-LEVELS_PER_DOUBLING = 2
+from wordtide.llm.rarity import slots
 
 # A posting: one word of a line's prefix, with all that the filters need to know about the line.
 POSTING = np.dtype(
@@ -28,6 +24,9 @@ POSTING = np.dtype(
     ]
 )
 
+# The columns that order lines in the corpus.
+PLACE = ("doc_order", "line_number")
+
 # One sort of 64-bit numbers orders a slice's words by line, level and hash; these are the widths of the last two.
 _LEVEL_BITS, _HASH_BITS = 7, 41
 
@@ -67,10 +66,6 @@ class Search(NamedTuple):
     left_out: np.ndarray
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - SLOT_BITS)).view(np.int64)
-
-
 def prefix_postings(words: Words, levels: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
     """Return the postings of lines that each have a word, without their identity, and the number of each one's line.
 
@@ -101,23 +96,28 @@ def prefix_postings(words: Words, levels: np.ndarray, threshold: Threshold) -> t
 
 
 def first_occurrences(postings: np.ndarray) -> np.ndarray:
-    """Keep, of the postings of equal lines, those of the earliest; they come back in the order of the corpus."""
-    order = np.lexsort((postings["line_hash"], postings["line_number"], postings["doc_order"]))
-    identities = postings["line_hash"][order] ^ postings["token"][order]
-    return postings[order[np.sort(np.unique(identities, return_index=True)[1])]]
+    """Keep, of the postings of equal lines, those of the earliest."""
+    identities = postings["line_hash"] ^ postings["token"]
+    order = np.argsort(identities)
+    starts = run_starts(identities[order])
+    copies = np.diff(starts, append=len(order))
+    tied = ranges(starts[copies > 1], copies[copies > 1])
+    rivals = order[tied]
+    order[tied] = rivals[np.lexsort([postings[name][rivals] for name in reversed(PLACE)] + [identities[rivals]])]
+    return postings.take(order[starts])
 
 
 def first_partners(postings: np.ndarray, threshold: Threshold, wanted: int) -> Search:
     """Find for each posting up to ``wanted`` earlier ones with its token that pass all filters.
 
-    ``postings`` are in the order of the corpus. They are sorted by token and size, so that each steps through just
-    those of the sizes that it can reach. Stopping early keeps a crowd of near copies linear.
+    The postings are sorted by token and size, so that each steps through just those of the sizes that it can reach.
+    Stopping early keeps a crowd of near copies linear.
     """
     keys = postings["token"].astype(np.int64) << 32 | postings["size"]
-    age = np.argsort(keys, kind="stable")
-    keys = keys[age]
-    size, reach = (postings[name][age].astype(np.int64) for name in ("size", "reach"))
-    bitmaps = [postings[name][age].view(np.uint64) for name in ("low_bits", "high_bits")]
+    order = np.argsort(keys)
+    keys = keys[order]
+    size, reach = (postings[name][order].astype(np.int64) for name in ("size", "reach"))
+    bitmaps = [postings[name][order].view(np.uint64) for name in ("low_bits", "high_bits")]
 
     own = np.arange(len(keys))
     other = np.searchsorted(keys, keys - size + threshold.smallest_partner(size))
@@ -130,16 +130,26 @@ def first_partners(postings: np.ndarray, threshold: Threshold, wanted: int) -> S
         goes_on = other < stops[own]
         own, other = own[goes_on], other[goes_on]
 
-        fits = (age[other] < age[own]) & (size[own] <= reach[other])
+        fits = (own != other) & (size[own] <= reach[other])
         later, earlier = own[fits], other[fits]
         differing = sum(np.bitwise_count(bits[later] ^ bits[earlier]).astype(np.int64) for bits in bitmaps)
-        passes = threshold.allows(differing, size[later] + size[earlier])
-        found[later[passes]] += 1
-        pairs.append(age[np.stack([later[passes], earlier[passes]])])
+        if (passes := threshold.allows(differing, size[later] + size[earlier])).any():
+            passes[passes] = _precedes(postings, order[earlier[passes]], order[later[passes]])
+            found[later[passes]] += 1
+            pairs.append(order[np.stack([later[passes], earlier[passes]])])
         other = other + 1
 
     early = stops < ends
     opened, closed = (np.bincount(bounds[early], minlength=len(keys) + 1) for bounds in (stops, ends))
-    in_corpus_order = np.argsort(age)
-    left_out = np.cumsum(opened - closed)[in_corpus_order] > 0
-    return Search(*np.concatenate(pairs, axis=1), early[in_corpus_order], left_out)
+    as_given = np.argsort(order)
+    left_out = np.cumsum(opened - closed)[as_given] > 0
+    return Search(*np.concatenate(pairs, axis=1), early[as_given], left_out)
+
+
+def _precedes(postings: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Compare postings by their lines' places, and by hash where two texts share an id."""
+    result = np.zeros(len(one), bool)
+    for name in reversed((*PLACE, "line_hash")):
+        ours, theirs = postings[name][one], postings[name][other]
+        result = (ours < theirs) | ((ours == theirs) & result)
+    return result
