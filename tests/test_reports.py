@@ -15,6 +15,7 @@ from wordtide.reports.merge import merge_word_count_reports
 from wordtide.reports.per_file import run_strictly_per_file
 from wordtide.reports.quarantine import write_reports_with_quarantine
 from wordtide.reports.strictness import find_non_ascii_words
+from wordtide.sources.file_names import neutral_name
 from wordtide.sources.listing import list_files
 
 # Four posts, made up for the tests, with 4, 1, 3 and 2 distinct words.
@@ -27,6 +28,11 @@ ask again
 """
 
 
+def restored(folder, files):
+    """Lay out the files of a table, in which only those named .gz are compressed."""
+    return write_files(folder, {neutral_name(path): content for path, content in files.items()})
+
+
 @pytest.fixture
 def outputs(tmp_path):
     return tmp_path / "counts", tmp_path / "medians"
@@ -50,7 +56,7 @@ class TestMainJob:
     @pytest.mark.usefixtures("as_if_large")
     def test_part_files_in_name_order_are_the_reports(self, spark, tmp_path, outputs, odd_tables):
         files = plain.stored_files(odd_tables)
-        write_reports(spark, write_files(tmp_path / "in", files), *map(str, outputs))
+        write_reports(spark, restored(tmp_path / "in", files), *map(str, outputs))
         assert all(len(list(output.glob("part-*"))) > 3 for output in outputs)
         assert written_lines(outputs[0]) == plain.word_count_report(plain.texts(plain.lines_of(files)))
         assert written_lines(outputs[1]) == plain.median_report(plain.texts(plain.lines_of(files)))
@@ -106,7 +112,7 @@ class TestMainJob:
 
 
 def test_rejected_lines_go_to_the_quarantine_and_not_into_the_reports(spark, tmp_path):
-    source, output = write_files(tmp_path / "in", ODD_FILES), tmp_path / "out"
+    source, output = restored(tmp_path / "in", ODD_FILES), tmp_path / "out"
     write_reports_with_quarantine(spark, source, str(output))
     lines = plain.lines_of(ODD_FILES)
     accepted = [line for line in lines if plain.status(line.text) == "ok"]
