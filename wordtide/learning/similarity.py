@@ -12,12 +12,14 @@ from wordtide.functions.text import words
 from wordtide.operators.lookup import LookupTable, lookup
 from wordtide.operators.ranking import top_per_group
 from wordtide.plans.posts import texts
+from wordtide.settings import parallelism
 from wordtide.storage.scratch import materialize
 
 # Raising context counts to this power keeps rare contexts from dominating a description.
 CONTEXT_SMOOTHING = 0.75
 # Cosines are cut to this many decimals, so that ties do not depend on the order of additions.
 DECIMALS = 10
+TASKS_PER_CORE = 8
 
 
 def similar_words(posts: DataFrame, terms: DataFrame, size: int = 10, window: int = 2) -> DataFrame:
@@ -30,7 +32,9 @@ def similar_words(posts: DataFrame, terms: DataFrame, size: int = 10, window: in
     of_terms, of_others = (tracked.attach(described, ["word"], ["context"], how) for how in ("semi", "anti"))
     targets = of_terms.withColumnsRenamed({"word": "term", "weight": "term_weight"})
     cosine = F.rint(F.sum(F.col("weight") * F.col("term_weight")) * 10**DECIMALS) / 10**DECIMALS
-    shared = lookup(of_others, targets, ["context"], spread_by=["word"])
+    # A word's contexts lie together, unless they are very many, so its products are summed before any shuffle.
+    by_word = of_others.repartitionByRange(TASKS_PER_CORE * parallelism(posts.sparkSession), "word", "context")
+    shared = lookup(by_word.sortWithinPartitions("word"), targets, ["context"], spread_by=["word"])
     cosines = shared.groupBy("term", "word").agg(cosine.alias("similarity"))
     ranked = top_per_group(cosines, ["term"], "similarity", "word", size, "word_rank")
     return terms.join(ranked, "term").select("term_id", "term", "word_rank", "word", "similarity")
