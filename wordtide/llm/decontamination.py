@@ -18,7 +18,7 @@ from wordtide.functions.text import word_total
 from wordtide.llm.corpus import DOC_KEY, doc_key, without
 from wordtide.llm.edit_search import PieceIndex
 from wordtide.llm.hashing import LooseWords, slices
-from wordtide.llm.shipping import Shipment
+from wordtide.llm.shipping import Shipment, small_batches
 from wordtide.operators.lookup import byte_size
 from wordtide.storage.scratch import materialize
 
@@ -79,5 +79,5 @@ def _search(texts: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
 
     key_type, id_type = texts.schema[DOC_KEY].dataType, items.schema["item_id"].dataType
     schema = f"{DOC_KEY} {key_type.simpleString()}, item_id {id_type.simpleString()}, distance BIGINT, end_word BIGINT"
-    with closing(shared):
+    with closing(shared), small_batches(texts.sparkSession):
         return materialize(texts.mapInArrow(search, schema))

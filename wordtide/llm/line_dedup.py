@@ -29,9 +29,10 @@ from wordtide.operators.lookup import LookupTable, lookup
 from wordtide.settings import parallelism
 from wordtide.storage.scratch import materialize
 
+# These steer how the work is split and how much a task holds at once. None of them affects the result.
 POSTINGS_PER_BUCKET = 2**15
-FLUSH_BYTES = 16 * 2**20
-REMEMBERED_LINES = 2**18
+FLUSH_BYTES = 8 * 2**20
+REMEMBERED_LINES = 2**16
 CELL_SIZE = 2**14
 FIRST_CANDIDATES = 2
 

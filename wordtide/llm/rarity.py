@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordtide.llm.hashing import exact_words, slices
 
@@ -19,9 +20,11 @@ _SHARDS = 256
 def word_levels(docs: DataFrame) -> np.ndarray:
     """Count all words of the ``text`` column, and return the level of each slot.
 
-    Each task counts its own words first, and sends each shard of the slots its counts as one row.
+    Each task counts its own words first, line by line to keep its batches small, and sends each shard of the slots
+    its counts as one row.
     """
-    partial = docs.select("text").mapInArrow(_count, "shard BIGINT, counts BINARY")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    partial = lines.mapInArrow(_count, "shard BIGINT, counts BINARY")
     levels = np.zeros(2**SLOT_BITS, np.int8)
     for row in partial.repartition("shard").mapInArrow(_add_up, "shard BIGINT, levels BINARY").collect():
         levels.reshape(_SHARDS, -1)[row.shard] = np.frombuffer(row.levels, np.int8)
@@ -40,8 +43,8 @@ def occurrences[Levels](levels: Levels) -> Levels:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2**SLOT_BITS, np.uint32)
     for batch in batches:
-        for part in slices(batch["text"]):
-            np.add.at(counts, slots(exact_words(batch["text"][part]).hashes), np.uint32(1))
+        for part in slices(batch["line"]):
+            np.add.at(counts, slots(exact_words(batch["line"][part]).hashes), np.uint32(1))
     packed = []
     for shard in counts.reshape(_SHARDS, -1):
         used = np.flatnonzero(shard > 0)

@@ -1,8 +1,14 @@
-"""Sending models and indexes of bounded size to the executors."""
+"""Sending models, indexes and texts to Python workers in bounded amounts."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 * 2**20
+
 
 class Shipment:
     """A broadcast value that carries the code of its classes, so that executors need no copy of this package."""
@@ -15,3 +21,20 @@ class Shipment:
 
     def close(self) -> None:
         self._packed.destroy()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Pass whole texts to Python in small Arrow batches within a block, unless the session names a size of its own.
+
+    Spark's default is 64 MiB, of which each task holds several copies outside the heap. It offers no limit for a
+    single operation, so the setting is made for the length of the block. It affects no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)

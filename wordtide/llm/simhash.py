@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.corpus import DOC_KEY, ROW, doc_key, join_decisions, without
+from wordtide.llm.shipping import small_batches
 from wordtide.llm.trie_join import SUBTREE_KEYS, hamming_links
 from wordtide.operators.forests import connected_components
 from wordtide.operators.lookup import lookup
@@ -52,7 +53,8 @@ def near_duplicate_groups(
     All texts without words, null included, share a group. Repeated rows each get their document's result, and other
     columns are ignored. ``subtree_keys`` bounds the fingerprints per side of a task, and does not affect the result.
     """
-    prints = materialize(docs.select(doc_key(), simhash("text", shingle_words).alias("fingerprint")))
+    with small_batches(docs.sparkSession):
+        prints = materialize(docs.select(doc_key(), simhash("text", shingle_words).alias("fingerprint")))
     seniority = F.struct(F.col(DOC_KEY)["doc_id"].isNull().alias("lacks_id"), F.col(DOC_KEY))
     summary = F.min(seniority).alias("first"), F.count("*").alias("rows")
     distinct = materialize(prints.groupBy("fingerprint").agg(*summary))

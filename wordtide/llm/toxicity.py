@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.convnet import ConvNet, buckets_of
 from wordtide.llm.corpus import DOC_KEY, ROW, doc_key, join_decisions, text_or_empty, without
 from wordtide.llm.hashing import LooseWords, slices
-from wordtide.llm.shipping import Shipment
+from wordtide.llm.shipping import Shipment, small_batches
 from wordtide.operators.lookup import lookup
 from wordtide.storage.scratch import materialize
 
@@ -39,7 +39,8 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, model: ConvNet | None
     """
     model = model or fit_toxicity(docs, labels)
     score = toxicity_score(docs.sparkSession, model, "text")
-    scored = materialize(docs.select("doc_id", doc_key(), "lang", score.alias("score")))
+    with small_batches(docs.sparkSession):
+        scored = materialize(docs.select("doc_id", doc_key(), "lang", score.alias("score")))
     judged = lookup(scored, calibrate_thresholds(scored, labels), ["lang"], spread_by=[DOC_KEY], how="left")
     return judged.fillna(DEFAULT_THRESHOLD, ["threshold"]).withColumn("rejected", F.col("score") >= F.col("threshold"))
 
@@ -84,7 +85,8 @@ def fit_toxicity(
         network = ConvNet.fit([text for text, _ in ordered], np.array([label for _, label in ordered]), seed)
         yield pa.record_batch({"weights": [network.to_bytes()]})
 
-    trained = texts.distinct().repartition(1).mapInArrow(train, "weights BINARY").first()
+    with small_batches(docs.sparkSession):
+        trained = texts.distinct().repartition(1).mapInArrow(train, "weights BINARY").first()
     return ConvNet.from_bytes(trained.weights) if trained else ConvNet.fit([], np.empty(0), seed)
 
 
