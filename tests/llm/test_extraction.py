@@ -141,3 +141,22 @@ def test_the_stored_pages_give_their_articles(spark, request, tables_fixture):
 
     data_dir = request.getfixturevalue(tables_fixture)
     assert_rows(queries.html_extraction(spark, data_dir), map(article, read_rows(data_dir, "pages")))
+
+
+def test_long_pages_of_alternating_containers_have_narrow_trees_and_keep_all_their_text():
+    def interview(page):
+        return [(kind, f"{kind} {page} {turn}") for turn in range(3000 + page) for kind in ("question", "answer")]
+
+    def markup(blocks):
+        return "<article>" + "".join(f"<div class={kind}>{text}</div>" for kind, text in blocks)
+
+    pages = [outline(markup(interview(page))) for page in range(3)]
+    assert all(len(children) < 20 for (_, ((_, children),)), _ in pages)
+    wrapper = Wrapper(pages)
+    for number, page in enumerate(pages):
+        assert wrapper.main_text(*page).split("\n") == [text for _, text in interview(number)]
+
+
+def test_a_long_series_of_equal_articles_is_kept_whole():
+    page = outline("".join(f"<article><p>Update {n}</p></article><div class=ad>Buy {n}</div>" for n in range(30)))
+    assert Wrapper([page]).main_text(*page).split("\n") == [f"Update {n}" for n in range(30)]

@@ -1,6 +1,7 @@
 """Reducing a web page to the tree of its block elements and the text blocks in them."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -50,6 +51,9 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # Like a browser, the parser flattens what is nested deeper than this; no text is lost.
 _MAX_DEPTH = 120
+# Equal containers that stand apart get at most so many nodes, and the rest share the last; no text is lost. Matching
+# two trees costs the product of their widths, which a long run of alternating containers would blow up.
+_NODES_PER_CONTAINER = 8
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as "has-sidebar" or "tag-ads" does not say what its element is.
@@ -209,20 +213,25 @@ def _purpose(tag: str, attributes: dict[str, str], names: list[str], around: set
 
 
 def _layout(element: _Element, page_characters: int, in_page_grid: bool) -> Layout:
-    """Fold repeated siblings, prose wherever it stands and containers when adjacent, and note each one's place.
+    """Fold repeated siblings, and note each one's place.
 
-    A table that holds the title lays out the page, so its parts count as plain containers.
+    Prose is folded wherever it stands, and containers when they are adjacent or keep recurring. A table that holds the
+    title lays out the page, so its parts count as plain containers.
     """
     in_page_grid = element.has_title if element.tag == "table" else in_page_grid
-    children, prose_places = [], {}
-    for child in element.children:
-        (child_tag, _, _), _ = layout = _layout(child, page_characters, in_page_grid)
-        if child_tag in PROSE_TAGS:
-            child.place = prose_places.setdefault(layout, len(children))
-        else:
-            child.place = len(children) - (children[-1:] == [layout])
-        if child.place == len(children):
+    layouts = [_layout(child, page_characters, in_page_grid) for child in element.children]
+    repeats = Counter(layouts) if len(layouts) > _NODES_PER_CONTAINER else {}
+    children, places = [], {}
+    for child, layout in zip(element.children, layouts, strict=True):
+        (child_tag, _, child_purpose), _ = layout
+        # Only one node is taken for the article, so a long series of equal articles must not be parted.
+        is_series = child_purpose == ARTICLE and repeats.get(layout, 0) > _NODES_PER_CONTAINER
+        allowed = 1 if child_tag in PROSE_TAGS or is_series else _NODES_PER_CONTAINER
+        taken = places.setdefault(layout, [])
+        if len(taken) < allowed and len(children) - 1 not in taken:
+            taken.append(len(children))
             children.append(layout)
+        child.place = taken[-1]
     tag = "div" if in_page_grid and element.tag in _TABLE_TAGS else element.tag
     wraps_main_part = element.has_main or (element.has_title and 2 * element.characters > page_characters)
     purpose = PLAIN if element.is_guess and wraps_main_part else element.purpose
