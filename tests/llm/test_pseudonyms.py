@@ -31,6 +31,8 @@ VALUES = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "1984/02/29": "date",
+    "29-02-1984": "date",
     "Some.One+7@mail.example.org": "email",
 }
 LOOK_ALIKES = (
@@ -92,6 +94,13 @@ def test_a_value_stays_linked_across_documents_and_notations(replaced):
     assert digits(new["+1 (555) 555-0134"]) == "1" + digits(new["555-555-0134"])
     day = date.fromisoformat(new["1984-02-29"])
     assert (new["29.02.1984"], new["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    assert (new["1984/02/29"], new["29-02-1984"]) == (f"{day:%Y/%m/%d}", f"{day:%d-%m-%Y}")
+
+
+def test_the_date_of_a_timestamp_is_replaced_and_its_time_kept(spark, replaced):
+    rows = [(1, "born 1984-02-29T06:15:00Z"), (2, "part 1984-02-29TX")]
+    expected = [(1, f"born {replaced['1984-02-29'].text[3:-2]}T06:15:00Z"), rows[1]]
+    assert_rows(pseudonymize(documents(spark, rows), KEY).select("doc_id", "text"), expected)
 
 
 def test_another_key_gives_other_pseudonyms(spark, replaced):

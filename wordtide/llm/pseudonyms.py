@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from wordtide.llm.expressions import gaps_and_matches, interleave, let, running_sums, total
 from wordtide.llm.feistel import Feistel
 
-# A value starts and ends at the edge of a word, and is no part of a longer dotted number.
+# A value starts and ends at the edge of a word or the T of a timestamp, and is no part of a longer dotted number.
 _VALUE_START = r"(?<![\p{L}\p{N}])(?<!\d\.(?=\d))"
-_VALUE_END = r"(?![\p{L}\p{N}]|\.\d)"
+_VALUE_END = r"(?:(?![\p{L}\p{N}]|\.\d)|(?<=-\d\d-\d\d)(?=T\d\d:\d\d))"
 
 # E.164 country codes: those of one digit, those of two, and all others.
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -25,8 +25,14 @@ _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = [17, 4297]
-# Slashes follow the American order, and dots the European one.
-_DATE_FORMATS = {r"\d{4}-\d\d-\d\d": "yyyy-MM-dd", r"\d\d/\d\d/\d{4}": "MM/dd/yyyy", r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy"}
+# Where the year comes last, slashes follow the American order, and dots and hyphens the European one.
+_DATE_FORMATS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
+    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d\d-\d\d-\d{4}": "dd-MM-yyyy",
+}
 
 
 @dataclass(frozen=True)
