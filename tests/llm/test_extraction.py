@@ -128,6 +128,29 @@ def test_hosts_large_and_small_and_odd_rows(spark, as_if_large):
     assert_rows(result, [(page_id, url, text) for page_id, url, _, text in pages])
 
 
+@pytest.mark.parametrize("group_pages", [1, 7, 1000])
+def test_a_rare_layout_gives_the_same_text_for_any_group_size(spark, group_pages):
+    rare = "<article><h1>{title}</h1>{paragraphs}<div class=box><p>Prices may change.</p></div></article>{extra}"
+    made = site(UNMARKED, 240) + site(rare, 3, seed=1)
+    pages = [(number, "https://example.org", *page) for number, page in enumerate(made)]
+    result = extract_main_text(pages_frame(spark, [page[:3] for page in pages]), group_pages)
+    assert_rows(result, [(page_id, url, text) for page_id, url, _, text in pages])
+
+
+def test_summed_counts_decide_like_one_wrapper_of_the_whole_host(spark):
+    hosts = [[source for source, _ in site(layout, 12)] for layout in (MARKED, UNMARKED, GRID)]
+    hosts += [[f"<p>shared</p><p>{n}</p>" for n in range(size)] for size in (3, 4)]
+    hosts += [[f"<p>{'often' if n < often else -n}</p><p>{n}</p>" for n in range(10)] for often in (7, 8)]
+    hosts.append([f"<div>advert {n}</div><article><p>the story</p></article>" for n in range(9)] * 2)
+    pages = [
+        (None, f"//host{number}.example.org", *page)
+        for number, sources in enumerate(hosts)
+        for page in zip(sources, extracted(*sources), strict=True)
+    ]
+    result = extract_main_text(pages_frame(spark, [page[:3] for page in pages]), group_pages=2)
+    assert_rows(result, [(page_id, url, text) for page_id, url, _, text in pages])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(pages_frame(spark, [])).collect() == []
 

@@ -1,61 +1,208 @@
-"""Extracting the main text of web pages with wrappers induced from pages of the same host.
+"""Extracting the main text of web pages with wrappers induced from all pages of the same host.
 
-Pages are parsed where they lie, and only their compressed outlines are shuffled. A host's pages are dealt evenly into
-groups of bounded size, and each group induces a wrapper from all its pages; a huge host simply has many groups.
+Pages are parsed once, where they lie, and their compressed outlines are stored. A host's distinct layouts, which hold
+no text, are aligned into one tree. Groups of pages count what stands in its slots, Spark sums the counts over the whole
+host, and the resulting rule of each layout is joined back to its pages.
 """
 
+import json
 import pickle
 import zlib
+from collections import Counter
+from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.dom import outline
+from wordtide.llm.dom import Block, Layout, outline
 from wordtide.llm.hashing import decoded, slices
-from wordtide.llm.wrappers import Wrapper
-from wordtide.operators.lookup import lookup
+from wordtide.llm.wrappers import (
+    CONSTANT_SHARE,
+    MIN_PAGES,
+    MIN_PAGES_AMONG_CONTENT,
+    MergedTree,
+    Wrapper,
+    apply_rule,
+    content_rule,
+    marked_text,
+    text_hash,
+)
+from wordtide.operators.lookup import LookupTable, lookup
+from wordtide.storage.scratch import materialize
 
 GROUP_PAGES = 200
-GROUP_BYTES = 16 * 2**20
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_LAYOUT, _SLOT, _CONTAINER = ("host", "layout_hash"), ("host", "slot"), ("host", "container")
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
     """Return ``page_id``, ``url`` and the main ``text`` of every row of ``(page_id, url, html)``.
 
     The text is the article without the site's template, menus, adverts, forms and comments: its blocks in page order,
-    one per line, with character references decoded and white space reduced to single spaces. A host is split into
-    groups of about ``group_pages`` pages, or of ``GROUP_BYTES`` if its pages are large.
+    one per line, with character references decoded and white space reduced to single spaces. The counts of up to
+    ``group_pages`` pages are summed before they leave Python, which affects no result.
 
     Null or empty HTML gives an empty text, and broken markup is repaired as far as possible. A page that is alone on
     its host, or whose URL is null or names none, has no template and is judged by its own markup. Copies of a page do
     not turn their article into template, and each gets its row. Other columns are ignored.
     """
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    load = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / GROUP_BYTES)
-    hosts = hosted.groupBy("host").agg(F.ceil(load).alias("groups"))
+    if group_pages < 1:
+        raise ValueError(f"A group must have at least one page, not {group_pages}.")
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host")
+    draw = F.struct(F.xxhash64("page_id", "url", "html").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    parsed = pages.select("page_id", "url", host, draw.alias("draw"), _outline())
+    outlined = materialize(parsed.select("page_id", "url", "host", "draw", "outline.*"))
 
-    outlined = hosted.select("page_id", "url", "host", F.xxhash64("page_id", "url", "html").alias("draw"), _outline())
-    grouped = lookup(outlined, hosts, ["host"], spread_by=["draw"]).withColumn("group", F.pmod("draw", "groups"))
-    schema = f"page_id {hosted.schema['page_id'].dataType.simpleString()}, url STRING, text STRING"
-    return grouped.groupBy("host", "group").applyInArrow(_extract_group, schema)
+    hosted = outlined.where(F.col("host") != "")
+    layouts = materialize(_align_layouts(hosted))
+    counts = materialize(_count_texts(_distinct_articles(hosted), layouts, group_pages))
+    ruled = lookup(outlined, _layout_rules(layouts, _judge_slots(counts)), _LAYOUT, spread_by=["draw"], how="left")
+    schema = f"page_id {outlined.schema['page_id'].dataType.simpleString()}, url STRING, text STRING"
+    return ruled.select("page_id", "url", "layout", "blocks", "rule").mapInArrow(_extract, schema)
 
 
 def _outline() -> Column:
-    @F.arrow_udf("binary")
+    @F.arrow_udf("layout string, layout_hash long, article_hash long, blocks binary")
     def outlines(pages: pa.Array) -> pa.Array:
-        parsed = (outline(html) for part in slices(pages) for html in decoded(pages[part]))
-        return pa.array([zlib.compress(pickle.dumps(page), level=1) for page in parsed], pa.binary())
+        fields = {"layout": pa.string(), "layout_hash": pa.int64(), "article_hash": pa.int64(), "blocks": pa.binary()}
+        rows = [row for part in slices(pages) for row in _outline_rows(decoded(pages[part]))]
+        return pa.array(rows, pa.struct(fields))
 
     return outlines("html").alias("outline")
 
 
-def _extract_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by("draw")
-    pages = [pickle.loads(zlib.decompress(packed)) for packed in group["outline"].to_pylist()]
-    shared = Wrapper(pages) if group["host"][0].as_py() else None
-    texts = [(shared or Wrapper([page])).main_text(*page) for page in pages]
-    return pa.table({"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())})
+def _outline_rows(pages: list[str]) -> Iterator[tuple[str, int, int, bytes]]:
+    described = cache(lambda layout: (json.dumps(layout), MergedTree().align(layout)))
+    for layout, blocks in map(outline, pages):
+        stored, slots = described(layout)
+        article = "\n".join(marked_text(slots, blocks))
+        yield stored, text_hash(stored), text_hash(article), zlib.compress(pickle.dumps(blocks), level=1)
+
+
+def _align_layouts(pages: DataFrame) -> DataFrame:
+    """Give each distinct layout of a host the numbers of its nodes' ``slots`` in the host's merged tree."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for rows in (batch[part] for batch in batches for part in slices(batch["layout"])):
+            aligned = []
+            for row in rows.to_pylist():
+                if row["host"] != current:
+                    current, tree, numbers = row["host"], MergedTree(), {}
+                slots = tree.align(_read_layout(row["layout"]))
+                aligned.append([numbers.setdefault(slot, len(numbers)) for slot in slots.values()])
+            yield rows.append_column("slots", pa.array(aligned, pa.list_(pa.int64())))
+
+    layouts = pages.select(*_LAYOUT, "layout").distinct().repartition("host").sortWithinPartitions(*_LAYOUT)
+    return layouts.mapInArrow(align, "host STRING, layout_hash BIGINT, layout STRING, slots ARRAY<BIGINT>")
+
+
+def _distinct_articles(pages: DataFrame) -> DataFrame:
+    """Keep one page of an article that a host serves several times, so that it is evidence only once."""
+    article = ["host", "article_hash"]
+    served = pages.groupBy(*article).agg(F.min("draw").alias("first"), F.count("*").alias("copies"))
+    marked = lookup(pages, served.where("copies > 1"), article, spread_by=["draw"], how="left")
+    return marked.where(F.col("first").isNull() | (F.col("draw") == F.col("first"))).select(*pages.columns)
+
+
+def _count_texts(pages: DataFrame, layouts: DataFrame, group_pages: int) -> DataFrame:
+    """Sum ``pages``, ``characters`` and ``linked`` by host, slot and ``text_hash``; a null hash counts the slot."""
+    keys, sums = ["host", "slot", "container", "text_hash"], ["pages", "characters", "linked"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = pa.struct(dict.fromkeys(keys + sums, pa.int64()) | {"host": pa.string()})
+        for batch in batches:
+            for start in range(0, len(batch), group_pages):
+                yield pa.RecordBatch.from_struct_array(pa.array(_tally_group(batch.slice(start, group_pages)), row))
+
+    aligned = LookupTable.of_stored(layouts.drop("layout")).attach(pages, _LAYOUT, spread_by=["draw"])
+    schema = ", ".join(["host STRING", *(f"{name} BIGINT" for name in keys[1:] + sums)])
+    tallies = aligned.select("host", "layout", "slots", "blocks").mapInArrow(tally, schema)
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _tally_group(group: pa.RecordBatch) -> list[tuple]:
+    known, pages, characters, links = {}, Counter(), Counter(), Counter()
+    for row in group.to_pylist():
+        host, layout = row["host"], row["layout"]
+        if (host, layout) not in known:
+            slots = MergedTree().align(_read_layout(layout))
+            numbers = dict(zip(slots.values(), row["slots"], strict=True))
+            known[host, layout] = {path: (host, numbers[slot], numbers[slot.container]) for path, slot in slots.items()}
+        places = known[host, layout]
+        pages.update((*place, None) for place in places.values())
+        for path, text, linked in set(_read_blocks(row["blocks"])):
+            key = (*places[path], text_hash(text))
+            pages[key] += 1
+            characters[key] += len(text)
+            links[key] += linked
+    return [(*key, count, characters[key], links[key]) for key, count in pages.items()]
+
+
+def _judge_slots(counts: DataFrame) -> DataFrame:
+    """Give each slot its totals and its ``template``, as a ``Wrapper`` of all the host's pages would."""
+    is_slot, pages = F.col("text_hash").isNull(), F.col("pages")
+    containers = counts.where(is_slot & (F.col("slot") == F.col("container")))
+    sized = lookup(counts, containers.select(*_CONTAINER, pages.alias("container_pages")), _CONTAINER, ["text_hash"])
+    is_constant = ~is_slot & (pages >= MIN_PAGES) & (pages >= CONSTANT_SHARE * F.col("container_pages"))
+    slots = materialize(
+        sized.groupBy(*_SLOT, "container").agg(
+            F.sum(F.when(is_slot, pages)).alias("pages"),
+            F.sum("characters").alias("characters"),
+            F.sum("linked").alias("linked"),
+            F.collect_list(F.when(is_constant, F.struct("text_hash", "pages", "characters"))).alias("constants"),
+            F.bool_or(~is_slot & ~is_constant).alias("varies"),
+        )
+    )
+    needed = F.when(F.bool_or("varies"), MIN_PAGES_AMONG_CONTENT).otherwise(MIN_PAGES).alias("needed")
+    judged = lookup(slots, slots.groupBy(*_CONTAINER).agg(needed), _CONTAINER, spread_by=["slot"])
+    template = F.filter("constants", lambda text: text["pages"] >= F.col("needed"))
+    return judged.select(*_SLOT, "pages", "characters", "linked", template.alias("template"))
+
+
+def _layout_rules(layouts: DataFrame, judged: DataFrame) -> DataFrame:
+    """Choose the content of each layout from the totals of its slots, and give it as a pickled ``rule``."""
+
+    def rule(layout: pa.Scalar, nodes: pa.Scalar) -> bytes:
+        slots = MergedTree().align(_read_layout(layout.as_py()))
+        for slot, node in zip(slots.values(), nodes.as_py(), strict=True):
+            slot.pages, slot.characters, slot.linked = node["pages"], node["characters"], node["linked"]
+            slot.template = {text["text_hash"] for text in node["template"]}
+            slot.template_characters = sum(text["characters"] for text in node["template"])
+        return pickle.dumps(content_rule(slots))
+
+    @F.arrow_udf("binary")
+    def rules(stored: pa.Array, nodes: pa.Array) -> pa.Array:
+        return pa.array(map(rule, stored, nodes), pa.binary())
+
+    places = layouts.select(*_LAYOUT, F.posexplode("slots").alias("place", "slot"))
+    nodes = F.sort_array(F.collect_list(F.struct("place", "pages", "characters", "linked", "template")))
+    gathered = lookup(places, judged, _SLOT, spread_by=["layout_hash"]).groupBy(*_LAYOUT).agg(nodes.alias("nodes"))
+    return gathered.join(layouts.hint("merge"), list(_LAYOUT)).select(*_LAYOUT, rules("layout", "nodes").alias("rule"))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["blocks"])):
+        texts = [_main_text(**row) for row in rows.select(["layout", "blocks", "rule"]).to_pylist()]
+        yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _main_text(layout: str, blocks: bytes, rule: bytes | None) -> str:
+    if rule is not None:
+        return apply_rule(pickle.loads(rule), _read_blocks(blocks))
+    page = _read_layout(layout), _read_blocks(blocks)
+    return Wrapper([page]).main_text(*page)
+
+
+def _read_layout(stored: str) -> Layout:
+    def node(label: list, children: list) -> Layout:
+        return tuple(label), tuple(node(*child) for child in children)
+
+    return node(*json.loads(stored))
+
+
+def _read_blocks(packed: bytes) -> list[Block]:
+    return pickle.loads(zlib.decompress(packed))

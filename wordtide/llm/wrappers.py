@@ -1,4 +1,4 @@
-"""Inducing a site's wrapper from a group of its pages; this is what one extraction task does.
+"""Inducing a site's wrapper from its pages: at once, or in steps between which Spark sums the evidence.
 
 Each page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and nodes without a partner are
 grafted on (Zhai and Liu, 2005). Text that the pages repeat in the same slot is template. The slots whose text varies
@@ -9,6 +9,8 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+import xxhash
+
 from wordtide.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, PROSE_TAGS, Block, Label, Layout, Path
 
 # Text is constant if it stands in this share of the pages that have its container.
@@ -21,6 +23,9 @@ MENU_LINK_SHARE = 0.7
 # title, and for one that is marked up as an article.
 DOMINANT_SHARE, TITLED_SHARE, ARTICLE_SHARE = 0.6, 0.3, 0.2
 
+# The nodes of a layout that hold content, each with the hashes of the texts that are template there.
+Rule = dict[Path, set[int]]
+
 
 @dataclass(eq=False)
 class Slot:
@@ -33,7 +38,8 @@ class Slot:
     texts: Counter = field(default_factory=Counter)
     characters: int = 0
     linked: int = 0
-    template: set[str] = field(default_factory=set)
+    template: set[int] = field(default_factory=set)
+    template_characters: int = 0
 
     def __post_init__(self):
         self.tag, self.name, self.purpose = self.label
@@ -46,43 +52,64 @@ class Slot:
 
     def varying_characters(self) -> float:
         """Return how much text that is not template a page has here, on average."""
-        varying = sum(len(text) * pages for text, pages in self.texts.items() if text not in self.template)
-        return varying / max(self.pages, 1)
+        return (self.characters - self.template_characters) / max(self.pages, 1)
 
     def constants(self, min_pages: int) -> set[str]:
         needed = max(min_pages, CONSTANT_SHARE * self.container.pages)
         return {text for text, pages in self.texts.items() if pages >= needed}
 
 
+class MergedTree:
+    """The union of the layouts that were aligned with it so far."""
+
+    def __init__(self):
+        self._root: Slot | None = None
+
+    def align(self, layout: Layout) -> dict[Path, Slot]:
+        """Give each node of a layout its slot, in page order."""
+        self._root, slots = self._root or Slot(layout[0]), {}
+        _graft(self._root, layout, (), slots)
+        return slots
+
+
 class Wrapper:
     """The merged tree of some pages of a site. It extracts the main text of those pages."""
 
     def __init__(self, pages: Iterable[tuple[Layout, list[Block]]]):
-        self._root: Slot | None = None
+        self._tree = MergedTree()
         self._slots: dict[Layout, dict[Path, Slot]] = {}
         articles = set()
         for layout, blocks in pages:
             slots = self._align(layout)
             # An article that is served under several addresses is evidence only once.
-            if (article := _marked_text(slots, blocks)) not in articles:
+            if (article := marked_text(slots, blocks)) not in articles:
                 articles.add(article)
                 _tally(slots, blocks)
         _mark_template({slot for slots in self._slots.values() for slot in slots.values()})
-        self._content = {layout: _content_slots(slots) for layout, slots in self._slots.items()}
+        self._rules = {layout: content_rule(slots) for layout, slots in self._slots.items()}
 
     def main_text(self, layout: Layout, blocks: list[Block]) -> str:
-        content = self._content[layout]
-        return "\n".join(text for path, text, _ in blocks if path in content and text not in content[path].template)
+        return apply_rule(self._rules[layout], blocks)
 
     def _align(self, layout: Layout) -> dict[Path, Slot]:
         """Give each node of a layout its slot; pages with equal layouts share the work."""
         if layout not in self._slots:
-            self._root = self._root or Slot(layout[0])
-            self._slots[layout] = {}
-            _graft(self._root, layout, (), self._slots[layout])
+            self._slots[layout] = self._tree.align(layout)
         return self._slots[layout]
 
 
+def text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def content_rule(slots: dict[Path, Slot]) -> Rule:
+    return {path: slot.template for path, slot in _content_slots(slots).items()}
+
+
+def apply_rule(rule: Rule, blocks: list[Block]) -> str:
+    return "\n".join(text for path, text, _ in blocks if path in rule and text_hash(text) not in rule[path])
+
+
 def matching_nodes(slot: Slot, layout: Layout) -> int:
     """Count the node pairs of the largest matching of two trees that keeps labels, parents and the siblings' order."""
     return 1 + _matching_table(slot.children, layout[1])[0][0] if slot.label == layout[0] else 0
@@ -90,8 +117,13 @@ def matching_nodes(slot: Slot, layout: Layout) -> int:
 
 def _matching_table(slots: list[Slot], layouts: tuple[Layout, ...]) -> list[list[int]]:
     """Return the size of the largest matching of ``slots[i:]`` with ``layouts[j:]``, for all i and j."""
-    table = [[0] * (len(layouts) + 1) for _ in range(len(slots) + 1)]
+    table, labels = [[0] * (len(layouts) + 1)] * (len(slots) + 1), {label for label, _ in layouts}
     for i in reversed(range(len(slots))):
+        # Most slots of a large site's tree come from other layouts, and add nothing to the matching.
+        if slots[i].label not in labels:
+            table[i] = table[i + 1]
+            continue
+        table[i] = [0] * (len(layouts) + 1)
         for j in reversed(range(len(layouts))):
             paired = table[i + 1][j + 1] + matching_nodes(slots[i], layouts[j])
             table[i][j] = max(paired, table[i + 1][j], table[i][j + 1])
@@ -119,7 +151,7 @@ def _graft(slot: Slot, layout: Layout, path: Path, aligned: dict[Path, Slot]) ->
     slot.children = merged + known[i:]
 
 
-def _marked_text(slots: dict[Path, Slot], blocks: list[Block]) -> tuple[str, ...]:
+def marked_text(slots: dict[Path, Slot], blocks: list[Block]) -> tuple[str, ...]:
     """Return the blocks that could be the article, going by one page's markup alone."""
     articles = [path for path, slot in slots.items() if slot.purpose == ARTICLE and not slot.is_furniture] or [()]
     inside = {path for path, slot in slots.items() if not slot.is_furniture and _is_within(path, *articles)}
@@ -139,7 +171,9 @@ def _tally(slots: dict[Path, Slot], blocks: list[Block]) -> None:
 def _mark_template(slots: set[Slot]) -> None:
     varying = {slot.container for slot in slots if len(slot.constants(MIN_PAGES)) < len(slot.texts)}
     for slot in slots:
-        slot.template = slot.constants(MIN_PAGES_AMONG_CONTENT if slot.container in varying else MIN_PAGES)
+        template = slot.constants(MIN_PAGES_AMONG_CONTENT if slot.container in varying else MIN_PAGES)
+        slot.template = set(map(text_hash, template))
+        slot.template_characters = sum(len(text) * slot.texts[text] for text in template)
 
 
 def _content_slots(slots: dict[Path, Slot]) -> dict[Path, Slot]:
