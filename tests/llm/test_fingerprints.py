@@ -44,6 +44,22 @@ def test_anchors_need_no_context_leave_no_long_gap_and_survive_storing():
     assert len(whole.places) / len(text) == pytest.approx(2 / (SCHEME.k - SCHEME.s + 1), rel=0.05)
 
 
+def test_short_texts_are_like_their_edits_also_after_storing():
+    for length in range(4, 130):
+        text, kept = letters(length, length), length - length // 4
+        for edit in (text[: max(kept, 4)], text[:kept].ljust(length, "#"), text[-kept:].rjust(length, "#")):
+            one, other = (Anchors.decode(SCHEME.anchors(each).encode()) for each in (text, edit))
+            assert SCHEME.likeness(one, other) > 0.4
+            assert any(start == other_start for start, other_start, _ in SCHEME.passages(one, other))
+        assert SCHEME.likeness(one, SCHEME.anchors(letters(1000 + length, length))) == 0
+
+
+def test_a_text_shares_an_anchor_with_its_half_at_every_length():
+    for length in range(7, 240):
+        text = letters(length, length)
+        assert SCHEME.likeness(SCHEME.anchors(text), SCHEME.anchors(text[length // 2 :])) > 0
+
+
 def test_impossible_lengths_are_refused():
     with pytest.raises(ValueError, match="k must exceed"):
         ClosedSyncmers(k=8, s=8)

@@ -41,7 +41,7 @@ def likeness(one: Column | str, other: Column | str, scheme: ClosedSyncmers = SC
 def shared_passages(one: Column | str, other: Column | str, scheme: ClosedSyncmers = SCHEME) -> Column:
     """Return the passages common to two fingerprinted texts, as ``(start, other_start, length)`` in code points.
 
-    A passage runs from its first anchor to the end of its last. Equal texts shorter than ``k`` are given that length.
+    A passage runs from its first anchor to the end of its last. Equal texts of 1 to 3 code points get length ``k``.
     """
 
     @F.arrow_udf("array<struct<start: long, other_start: long, length: long>>")

@@ -11,27 +11,35 @@ from wordtide.llm.hashing import SubstringHasher, code_points, run_starts
 _STORED_BYTES, _HASH_BITS = 6, 40
 # A long text is searched in stretches of so many k-mers. Syncmers need no context, so the seams do not show.
 _KMERS_PER_STRETCH = 2**14
+# The k and s of the scales that ever shorter texts get in addition. The last one chooses every k-mer.
+_FINER_SCALES = ((12, 4), (6, 3), (3, 2))
+_SCALE_SEPARATOR = "."
+# A text that is no longer than the finest k has no parts to compare, and matches only its copies.
+_FINEST_K = _FINER_SCALES[-1][0]
 
 
 @dataclass(frozen=True)
 class Anchors:
-    """The chosen k-mers of a text, by ascending place."""
+    """The chosen k-mers of a text, by ascending place; a short text also has those of a ``finer`` scale."""
 
     places: np.ndarray
     hashes: np.ndarray
+    finer: "Anchors | None" = None
 
     @classmethod
     def decode(cls, fingerprint: str | None) -> "Anchors":
-        stored = np.frombuffer(base64.b64decode(fingerprint or ""), np.uint8).reshape(-1, _STORED_BYTES)
+        own, _, finer = (fingerprint or "").partition(_SCALE_SEPARATOR)
+        stored = np.frombuffer(base64.b64decode(own), np.uint8).reshape(-1, _STORED_BYTES)
         padded = np.zeros((len(stored), 8), np.uint8)
         padded[:, :_STORED_BYTES] = stored
         values = padded.view("<i8").ravel()
-        return cls(np.cumsum(values >> _HASH_BITS), values & (2**_HASH_BITS - 1))
+        return cls(np.cumsum(values >> _HASH_BITS), values & (2**_HASH_BITS - 1), cls.decode(finer) if finer else None)
 
     def encode(self) -> str:
-        """Write the anchors as text, eight characters for each."""
+        """Write the anchors as text, eight characters for each, and any finer ones after a separator."""
         values = (np.diff(self.places, prepend=0) << _HASH_BITS | self.hashes).astype("<i8")
-        return base64.b64encode(values.view(np.uint8).reshape(-1, 8)[:, :_STORED_BYTES].tobytes()).decode()
+        own = base64.b64encode(values.view(np.uint8).reshape(-1, 8)[:, :_STORED_BYTES].tobytes()).decode()
+        return own + _SCALE_SEPARATOR + self.finer.encode() if self.finer else own
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,10 @@ class ClosedSyncmers:
     The choice depends on the k-mer alone, so an edit disturbs no anchor but those that it touches. About 2 in
     ``k - s + 1`` places are chosen, and never more than ``k - s`` apart: texts that share ``2k - s - 1`` code points
     in a row share an anchor.
+
+    A text of less than twice that length is anchored at a finer scale too, and so on down to ``k = 3``. Two texts are
+    compared at the finest scale that both have, so they share an anchor if they share half of the longer one in a row,
+    and at least three code points. A text of up to three code points matches only its copies.
     """
 
     k: int = 32
@@ -63,10 +75,14 @@ class ClosedSyncmers:
             hashes.append(hasher(chosen, chosen + self.k))
         if len(points) and not any(map(len, places)):
             places, hashes = [np.zeros(1, np.int64)], [SubstringHasher(points)(slice(1), slice(-1, None))]
-        return Anchors(np.concatenate(places), (np.concatenate(hashes) >> (64 - _HASH_BITS)).view(np.int64))
+        is_short = _FINEST_K < len(points) < 2 * (2 * self.k - self.s - 1)
+        finer = scheme.anchors(text) if is_short and (scheme := self._finer()) else None
+        return Anchors(np.concatenate(places), (np.concatenate(hashes) >> (64 - _HASH_BITS)).view(np.int64), finer)
 
     def likeness(self, one: Anchors, other: Anchors) -> float:
         """Return the share of the code points under both texts' anchors that lie under matched anchors."""
+        if one.finer and other.finer:
+            return self._finer().likeness(one.finer, other.finer)
         if not len(one.places) and not len(other.places):
             return 1.0
         matched = sum(self._covered(np.sort(places)) for places in _matched_places(one, other))
@@ -74,6 +90,8 @@ class ClosedSyncmers:
 
     def passages(self, one: Anchors, other: Anchors) -> list[tuple[int, int, int]]:
         """Chain matched anchors that touch and are displaced alike into ``(start, other_start, length)``."""
+        if one.finer and other.finer:
+            return self._finer().passages(one.finer, other.finer)
         own, theirs = _matched_places(one, other)
         if not len(own):
             return []
@@ -83,6 +101,9 @@ class ClosedSyncmers:
         lengths = np.maximum.reduceat(own, starts) - own[starts] + self.k
         return sorted(zip(own[starts].tolist(), theirs[starts].tolist(), lengths.tolist(), strict=True))
 
+    def _finer(self) -> "ClosedSyncmers | None":
+        return next((ClosedSyncmers(k, s) for k, s in _FINER_SCALES if k < self.k), None)
+
     def _covered(self, places: np.ndarray) -> int:
         return int(np.minimum(places[1:] - places[:-1], self.k).sum()) + self.k if len(places) else 0
 
