@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import has_words
-from wordtide.llm.decontamination import decontaminate, with_lines_as_items
+from wordtide.llm.decontamination import MIN_LINE_WORDS, decontaminate
 from wordtide.llm.line_dedup import dedup_lines
 from wordtide.llm.mixing import repeat_documents
 from wordtide.llm.queries import plan_standard_mix, read_corpus_table, training_labels
@@ -40,8 +40,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a test item, or a long line of one, since line dedup may have cut the quote."""
-    return decontaminate(docs, with_lines_as_items(read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that quote a test item, or enough lines of one, since line dedup may have cut the quote."""
+    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"), min_line_words=MIN_LINE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,6 +48,19 @@ def test_every_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert len(mixed) == pytest.approx(1.5 * len(remaining), rel=0.03)
 
 
+def test_short_lines_of_one_item_add_up_to_a_quote(spark, tmp_path):
+    question = prose(random.Random(7), 20)
+    four, six, three, other = "The red ferry leaves.", "A blue barge waits till noon.", "Nobody sails today.", "Ask us"
+    items = [f"{four}\n{question}\n{six}\n{three}\n{four.upper()}\nFog", f"{other}\n{prose(random.Random(8), 20)}"]
+    items += ["tiny\nriddle", "x = ( y + z ) / 2\nSolve this for both unknowns.", None, ""]
+    quotes = [f"{four}\n{six}", f"{four}\n{three}\nfog", f"{three}\n{six.replace('blue', 'grey')}", question]
+    quotes += ["a tiny riddle", "so x = ( y + z ) / 2"]
+    harmless = [six, f"{four}\n{three}", f"{four}\n{four}", f"{six}\n{other}", f"{four}\nA blue barge", "tiny", None]
+    data_dir = write_corpus(spark, tmp_path, dict(enumerate(harmless + quotes)), set(), items)
+    kept = corpus_pipeline.remove_benchmark_quotes(spark, read_corpus_table(spark, data_dir), data_dir)
+    assert [row.text for row in kept.sort("doc_id").collect()] == harmless
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, set(), []))
     assert (mixed.columns, mixed.collect()) == ([*COLUMNS, "copy"], [])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import word_total
 from wordtide.llm.corpus import DOC_KEY, doc_key, without
-from wordtide.llm.edit_search import PieceIndex
+from wordtide.llm.edit_search import LineIndex, PieceIndex
 from wordtide.llm.hashing import LooseWords, slices
 from wordtide.llm.shipping import Shipment, small_batches
 from wordtide.operators.lookup import byte_size
@@ -28,7 +28,11 @@ BLOCK_BYTES = 8 * 2**20
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_bytes: int = BLOCK_BYTES,
+    min_line_words: int | None = None,
 ) -> DataFrame:
     """Return ``doc_id``, ``doc_key``, ``item_id``, ``distance`` and ``end_word`` for each item that a document quotes.
 
@@ -37,6 +41,10 @@ def find_contamination(
     replace, at most ``error_rate`` times the item's words. ``end_word`` counts the document's words up to the end of
     the first such quote. The corpus is read once for every ``block_bytes`` of benchmark.
 
+    ``min_line_words`` also finds quotes of which an earlier step has left only some lines. Every line of an item is
+    searched like an item, and the distinct lines found in a document must have so many words together. ``distance``
+    and ``end_word`` are then those of the closest match of a line or of the whole.
+
     Texts and items that are null or have no words match nothing. Repeated rows of either table are reported once,
     null ids are passed on, and other columns are ignored.
     """
@@ -45,13 +53,16 @@ def find_contamination(
     texts, items = docs.select(doc_key(), "text"), benchmark.select("item_id", "text").distinct()
     block_count = max(math.ceil(byte_size(items) / block_bytes), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
-    matches = (_search(texts, items.where(block == number), error_rate) for number in range(block_count))
+    blocks = (items.where(block == number) for number in range(block_count))
+    matches = (_search(texts, some_items, error_rate, min_line_words) for some_items in blocks)
     return reduce(DataFrame.unionByName, matches).distinct().select(f"{DOC_KEY}.doc_id", "*")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_line_words: int | None = None
+) -> DataFrame:
     """Drop the documents in which ``find_contamination`` finds an item, and keep all other rows as they are."""
-    return without(docs, find_contamination(docs, benchmark, error_rate))
+    return without(docs, find_contamination(docs, benchmark, error_rate, min_line_words=min_line_words))
 
 
 def with_lines_as_items(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) -> DataFrame:
@@ -63,11 +74,15 @@ def with_lines_as_items(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) -
     return benchmark.select("item_id", "text").union(lines.where(word_total("text") >= min_words))
 
 
-def _search(texts: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
+def _search(texts: DataFrame, items: DataFrame, error_rate: float, min_line_words: int | None) -> DataFrame:
     """Search all texts for one block of items now, so that only one block is broadcast at a time."""
     block, split = items.toArrow(), LooseWords()
     item_ids, item_texts = (block[name].combine_chunks() for name in ("item_id", "text"))
-    shared = Shipment(texts.sparkSession, split, item_ids, PieceIndex(split(item_texts), error_rate))
+    if min_line_words is None:
+        indexed = PieceIndex(split(item_texts), error_rate)
+    else:
+        indexed = LineIndex(item_texts, split, error_rate, min_line_words)
+    shared = Shipment(texts.sparkSession, split, item_ids, indexed)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ids, index = shared.unpack()

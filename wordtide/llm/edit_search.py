@@ -6,8 +6,9 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from wordtide.llm.hashing import SubstringHasher, Words, ranges
+from wordtide.llm.hashing import LooseWords, SubstringHasher, Words, decoded, exact_words, ranges
 
 # Nearly all places of a text are ruled out by one look at a table of so many bits of the pieces' hashes.
 _FILTER_BITS = 22
@@ -77,8 +78,15 @@ class PieceIndex:
                 yield Match(text, item, distance, end)
 
     def _windows(self, texts: Words) -> dict[tuple[int, int], list[tuple[int, int]]]:
-        """Find exact pieces, and give by text and item the stretches in which the whole item would have to lie."""
-        windows, hasher = defaultdict(list), SubstringHasher(texts.hashes)
+        """Give by text and item the stretches in which the whole item would have to lie."""
+        windows = defaultdict(list)
+        for text, item, low, high in self._candidates(texts).tolist():
+            windows[text, item].append((low, high))
+        return windows
+
+    def _candidates(self, texts: Words) -> np.ndarray:
+        """Find exact pieces, and give for each a row of its text, its item and the bounds of its stretch."""
+        found, hasher = [np.empty((0, 4), np.int64)], SubstringHasher(texts.hashes)
         for length in self._lengths:
             hashes = hasher(slice(None, -length), slice(length, None))
             places = np.flatnonzero(self._filter[_filter_places(hashes)])
@@ -88,9 +96,46 @@ class PieceIndex:
             starts = places - texts.bounds[owners] - self._offsets[pieces]
             lows = np.maximum(starts - self._budgets[items], 0)
             highs = starts + self._items.bounds[items + 1] - self._items.bounds[items] + self._budgets[items]
-            for text, item, low, high in np.column_stack([owners, items, lows, highs]).tolist():
-                windows[text, item].append((low, high))
-        return windows
+            found.append(np.column_stack([owners, items, lows, highs]))
+        return np.concatenate(found)
+
+
+class LineIndex(PieceIndex):
+    """Finds an item if a text holds it whole, or holds lines of it that have ``min_words`` words together."""
+
+    def __init__(self, items: pa.Array, split: LooseWords, error_rate: float, min_words: int):
+        # An item's parts are its whole text and its lines. Those with the same words count once.
+        parts = {}
+        for item, text in enumerate(decoded(items)):
+            texts = pa.array([text, *text.split("\n")])
+            words, is_enough = split(texts), np.diff(exact_words(texts).bounds) >= min_words
+            is_enough[0] = True
+            for number, enough in enumerate(is_enough):
+                hashes = words.of_text(number)
+                key = item, hashes.tobytes()
+                parts[key] = max(parts.get(key, 0), min_words if enough else len(hashes))
+        hashes = np.frombuffer(b"".join(packed for _, packed in parts), np.uint64)
+        bounds = np.cumsum([0, *(len(packed) // hashes.itemsize for _, packed in parts)])
+        super().__init__(Words(hashes, bounds), error_rate)
+        self._sources = np.array([item for item, _ in parts], np.int64)
+        self._weights, self._min_words = np.array(list(parts.values()), np.int64), min_words
+
+    def search(self, texts: Words) -> Iterator[Match]:
+        """Give, for each text and each item found in it, the closest match among the item's parts."""
+        found = defaultdict(list)
+        for match in super().search(texts):
+            found[match.text, int(self._sources[match.item])].append(match)
+        for (text, item), matches in found.items():
+            if sum(self._weights[match.item] for match in matches) >= self._min_words:
+                yield Match(text, item, *min((match.distance, match.end) for match in matches))
+
+    def _candidates(self, texts: Words) -> np.ndarray:
+        """Short lines occur everywhere, so leave out those that cannot add up even if all of them match."""
+        found, size = super()._candidates(texts), len(self._sources)
+        pairs, pair_of = np.unique(found[:, 0] * size + found[:, 1], return_inverse=True)
+        owners, parts = np.divmod(pairs, size)
+        _, quote_of = np.unique(owners * size + self._sources[parts], return_inverse=True)
+        return found[np.bincount(quote_of, self._weights[parts])[quote_of[pair_of]] >= self._min_words]
 
 
 def _filter_places(hashes: np.ndarray) -> np.ndarray:
