@@ -2,22 +2,24 @@
 
 A post is too short to mix topics, so the model is a mixture of multinomials (Nigam et al., 2000): each post
 draws all its words from one topic. It is fitted by expectation maximization over all posts and all words. The
-model is a table with a row per word and a column per topic, which is joined to the posts; only its totals are
-gathered.
+model is a table with a row per word and a column per topic. Each block of posts is sent the rows of its own words,
+once each; only the model's totals are gathered.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import content_form, words
-from wordtide.operators.lookup import LookupTable
+from wordtide.operators.key_matrix import ADDRESS, Block, KeyMatrix
 from wordtide.operators.ranking import top_per_group
 from wordtide.plans.posts import texts
-from wordtide.storage.scratch import materialize
+from wordtide.storage.scratch import WorkingTable, short_lived_shuffles
 
 # A word counts half if it occurs this seldom, or this often per post. The rarest words would tie a post to the topic
 # that it started in, and the commonest tell nothing about topics.
@@ -32,48 +34,40 @@ ASSIGNMENTS = "post_id BIGINT, topic BIGINT, probability DOUBLE, leading_words S
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Each ``word`` with its ``weight`` and its expected occurrences per topic, and each topic's weighted total."""
+    """Each word's address, ``weight`` and expected occurrences per topic, and each topic's weighted total."""
 
-    counts: LookupTable
+    counts: DataFrame
     totals: dict[str, float]
 
     @classmethod
-    def of(cls, posts: DataFrame, weight: Column, counts: Mapping[str, str]) -> "TopicModel":
-        """Aggregate the occurrences of each word of the posts to its weight, and by SQL to its count per topic."""
-        by_word = posts.withColumn("word", F.explode("words")).groupBy("word")
-        columns = (F.expr(f"{count} AS {topic}") for topic, count in counts.items())
-        stored = materialize(by_word.agg(weight.alias("weight"), *columns))
-        totals = stored.selectExpr(*(f"sum(weight * {topic}) AS {topic}" for topic in counts)).first()
-        return cls(LookupTable.of_stored(stored), totals.asDict())
-
-    def probabilities(self, posts: DataFrame) -> DataFrame:
-        """Return ``post_id`` and the ``chances`` of all topics to be the topic of the post's ``words``."""
-        uses = self.counts.attach(posts.select("post_id", F.explode("words").alias("word")), ["word"], ["post_id"])
-        evidence = ", ".join(f"sum(weight * ln({topic}))" for topic in self.totals)
-        log_totals = F.lit([math.log(total) for total in self.totals.values()])
-        scores = F.zip_with("evidence", log_totals, lambda own, log_total: own - F.col("weight") * log_total)
-        return (
-            uses.groupBy("post_id")
-            .agg(F.expr(f"array({evidence}) AS evidence"), F.sum("weight").alias("weight"))
-            .select("post_id", scores.alias("scores"))
-            .selectExpr("post_id", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
-            .selectExpr("*", "array_repeat(aggregate(odds, 0D, (sum, own) -> sum + own), size(odds)) AS sums")
-            .selectExpr("post_id", "zip_with(odds, sums, (own, sum) -> own / sum) AS chances")
-        )
-
-    def refitted(self, posts: DataFrame, weight: Column) -> "TopicModel":
+    def of(cls, stored: DataFrame, topics: Sequence[str]) -> "TopicModel":
+        """Total a stored table of weights and counts."""
+        totals = stored.selectExpr(*(f"sum(weight * {topic}) AS {topic}" for topic in topics)).first()
+        return cls(stored, totals.asDict())
+
+    def likeliest(self, posts: KeyMatrix) -> DataFrame:
+        """Return ``post_id``, the post's likeliest ``topic``, counted from 1, and its ``probability``."""
+        choose = partial(_choose, totals=list(self.totals.values()))
+        return posts.map_blocks(self._evidence(), choose, "post_id BIGINT, topic BIGINT, probability DOUBLE")
+
+    def credits(self, posts: KeyMatrix) -> DataFrame:
         """Credit the words of each post to the topics, in the shares that this model gives the post."""
-        shared_out = posts.join(self.probabilities(posts).hint("shuffle_hash"), "post_id")
-        credits = {topic: f"sum(chances[{place}]) + {SMOOTHING}D" for place, topic in enumerate(self.totals)}
-        return TopicModel.of(shared_out, weight, credits)
+        share_out = partial(_share_out, totals=list(self.totals.values()))
+        sums = posts.sum_by_key(self._evidence(), share_out, list(self.totals))
+        return sums.selectExpr(*ADDRESS, "uses", *(f"{topic} + {SMOOTHING}D AS {topic}" for topic in self.totals))
 
-    def leading_words(self, size: int) -> list[str]:
+    def leading_words(self, posts: KeyMatrix, size: int) -> list[str]:
         """Give each topic's ``size`` weightiest words, joined by spaces."""
-        masses = F.array(*(F.col("weight") * F.col(topic) for topic in self.totals))
-        by_topic = self.counts.table.select("word", F.posexplode(masses).alias("topic", "mass"))
-        leaders = top_per_group(by_topic, ["topic"], "mass", "word", size, "place").collect()
-        leaders.sort(key=lambda row: row.place)
-        return [" ".join(row.word for row in leaders if row.topic == topic) for topic in range(len(self.totals))]
+        masses = self.counts.selectExpr(*ADDRESS, *(f"weight * {topic} AS {topic}" for topic in self.totals))
+        by_shard = masses.repartitionById(posts.shard_count, "shard").groupBy("shard")
+        schema = "shard INT, place INT, topic BIGINT, mass DOUBLE"
+        contenders = by_shard.applyInArrow(lambda shard: _weightiest(shard, size), schema).join(posts.keys, ADDRESS)
+        leaders = top_per_group(contenders, ["topic"], "mass", "key", size, "rank").collect()
+        leaders.sort(key=lambda row: row.rank)
+        return [" ".join(row.key for row in leaders if row.topic == topic) for topic in range(len(self.totals))]
+
+    def _evidence(self) -> DataFrame:
+        return self.counts.selectExpr(*ADDRESS, "weight", *(f"weight * ln({name}) AS {name}" for name in self.totals))
 
 
 def post_topics(
@@ -85,20 +79,54 @@ def post_topics(
     do those that occur more than ``common_share`` times per post.
     """
     content = F.transform(words("post_text"), lambda word: F.coalesce(F.nullif(content_form(word), F.lit("")), word))
-    split = materialize(texts(posts).select("post_id", content.alias("words")))
-    if not (post_count := split.count()):
-        return posts.sparkSession.createDataFrame([], ASSIGNMENTS)
-
-    uses, many_uses = F.count("*"), max(post_count * common_share, FEW_USES)
-    weight = uses / (uses + FEW_USES) / (1 + (uses / many_uses) ** 2)
-    # Topics start as the overall word counts, each disturbed a little differently.
-    guesses = {f"topic_{n}": f"count(*) / {topics} * (1 + xxhash64(word, {n}) / pow(2, 64))" for n in range(topics)}
-    model = TopicModel.of(split, weight, guesses)
-    for _ in range(iterations):
-        model = model.refitted(split, weight)
-
-    topic = F.array_position("chances", F.array_max("chances"))
-    label = F.get(F.lit(model.leading_words(leading)), topic.cast("int") - 1)
-    return model.probabilities(split).select(
-        "post_id", topic.alias("topic"), F.array_max("chances").alias("probability"), label.alias("leading_words")
-    )
+    with short_lived_shuffles(posts.sparkSession):
+        split = KeyMatrix.of(texts(posts).select("post_id", content.alias("words")), "words", row_id="post_id")
+        if not split.row_count:
+            return posts.sparkSession.createDataFrame([], ASSIGNMENTS)
+
+        uses, many_uses = F.col("uses"), max(split.row_count * common_share, FEW_USES)
+        weight = (uses / (uses + FEW_USES) / (1 + (uses / many_uses) ** 2)).alias("weight")
+        # Topics start as the overall word counts, each disturbed a little differently.
+        guesses = {f"topic_{n}": uses / topics * (1 + F.xxhash64("key", F.lit(n)) / 2.0**64) for n in range(topics)}
+        names, latest = list(guesses), WorkingTable()
+
+        def model_of(counts: DataFrame) -> TopicModel:
+            return TopicModel.of(latest.replace(counts.select(*ADDRESS, weight, *names)), names)
+
+        model = model_of(split.keys.withColumns(guesses))
+        for _ in range(iterations):
+            model = model_of(model.credits(split))
+        labels = F.lit(model.leading_words(split, leading))
+    return model.likeliest(split).withColumn("leading_words", F.get(labels, F.col("topic").cast("int") - 1))
+
+
+def _chances(posts: Block, totals: Sequence[float]) -> np.ndarray:
+    """Give the chance of each topic, by row, to be the topic of each post, by column."""
+    starts = np.cumsum(posts.lengths) - posts.lengths
+    sums = np.empty((len(posts.values), len(starts)))
+    for own, by_code in zip(sums, posts.values, strict=True):
+        np.add.reduceat(by_code[posts.codes], starts, out=own)
+    weights, scores = sums[0], sums[1:]
+    scores -= np.outer(np.log(totals), weights)
+    scores -= scores.max(axis=0)
+    odds = np.exp(scores, out=scores)
+    return np.divide(odds, odds.sum(axis=0), out=odds)
+
+
+def _share_out(posts: Block, totals: Sequence[float]) -> list[np.ndarray]:
+    return [np.bincount(posts.codes, np.repeat(chances, posts.lengths)) for chances in _chances(posts, totals)]
+
+
+def _choose(posts: Block, totals: Sequence[float]) -> pa.Table:
+    chances = _chances(posts, totals)
+    return pa.table({"post_id": posts.row_ids, "topic": chances.argmax(axis=0) + 1, "probability": chances.max(axis=0)})
+
+
+def _weightiest(shard: pa.Table, size: int) -> pa.Table:
+    """Keep each topic's ``size`` weightiest words of a shard, ties in word order."""
+    addresses, leaders = shard.select(ADDRESS), []
+    for topic, masses in enumerate(shard.drop_columns(ADDRESS).columns):
+        best = np.lexsort([shard["place"].to_numpy(), -masses.to_numpy()])[:size]
+        numbered = addresses.take(best).append_column("topic", pa.repeat(topic, len(best)))
+        leaders.append(numbered.append_column("mass", masses.take(best)))
+    return pa.concat_tables(leaders)

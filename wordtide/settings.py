@@ -1,5 +1,6 @@
 """Tuning knobs, read from the Spark session. They steer how work is split and never change a result."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ class Setting:
 # Rows that one task of an ordered computation should hold at most.
 ROWS_PER_BLOCK = Setting("spark.wordtide.rowsPerBlock", 4_000_000)
 
+# Occurrences of words, or edges of a graph, that one task of a learned model or of PageRank should hold.
+KEYS_PER_BLOCK = Setting("spark.wordtide.keysPerBlock", 2_000_000)
+
 # Measured size up to which a lookup table is broadcast; a larger one is joined by a salted shuffle.
 BROADCAST_BYTES = Setting("spark.wordtide.broadcastBytes", 64 * MIB)
 
@@ -34,6 +38,12 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def whole_waves(spark: SparkSession, tasks: int) -> int:
+    """Round a number of tasks up, so that they occupy all cores once or several times."""
+    cores = parallelism(spark)
+    return max(math.ceil(tasks / cores), 1) * cores
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -12,6 +12,7 @@ from wordtide.settings import is_single_machine
 from wordtide.storage.filesystem import SharedPath, TemporaryFolder, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
@@ -34,10 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty folder in the shared folder; it lasts until the Spark application exits, at most."""
+    return str(_new_folder(spark, purpose))
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(SharedPath(spark, f"{shared_folder(spark)}/wordtide"), purpose)
     if removals := _REMOVALS.get():
         removals.callback(folder.remove)
-    return str(folder)
+    return folder
 
 
 @contextmanager
@@ -51,6 +56,47 @@ def short_lived_scratch() -> Iterator[None]:
             _REMOVALS.reset(token)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let Spark drop each action's shuffle files as it ends, unless the session says otherwise.
+
+    They would else pile up until the driver happens to collect its garbage. This affects no result.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
+class WorkingTable:
+    """A stored table of which only the latest version takes space. As a context manager, it drops that one too."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def __enter__(self) -> "WorkingTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._drop()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store and return ``rows``. They may be made from the version before, which is gone afterwards."""
+        folder = _new_folder(rows.sparkSession, "table")
+        stored = write_table(rows, f"{folder}/rows")
+        self._drop()
+        self._folder = folder
+        return stored
+
+    def _drop(self) -> None:
+        if self._folder:
+            self._folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
 
