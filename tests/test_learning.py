@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.comparing import assert_rows, tuples
+from tests.disk import lasting_shuffle_files, scratch_tables, shuffle_files
 from tests.samples import arrow_table, distinct_words, post, read_rows
-from wordtide.learning import hashtag_suggestions, queries, similarity
+from wordtide.learning import descriptions, hashtag_suggestions, queries, similarity
 from wordtide.learning.automation import score_authors
 from wordtide.learning.topics import post_topics
+from wordtide.settings import KEYS_PER_BLOCK
 from wordtide.sources.tables import read_posts, read_table
 
 THEMES = ("sea", "oven", "piano")
@@ -124,6 +126,22 @@ def test_words_seen_once_are_alike_through_contexts_rarer_than_thousands_of_othe
     assert_rows(similarity.similar_words(posts, terms, size=1), [(1, "skiff", 1, "dinghy", 1.0)])
 
 
+def test_pairs_of_words_are_stored_packed_and_compared_in_pieces(spark, configure, monkeypatch):
+    # Made-up posts, in which 60 words form about 3,000 pairs.
+    rng, vocabulary = random.Random(4), distinct_words(60).split()
+    rows = [post(number, " ".join(rng.choices(vocabulary, k=10))) for number in range(200)]
+    posts = spark.createDataFrame(arrow_table("posts", rows))
+    terms = spark.createDataFrame(list(enumerate(vocabulary[:20])), "term_id BIGINT, term STRING")
+    tables, shuffles = scratch_tables(spark), shuffle_files(spark)
+    whole = similarity.similar_words(posts, terms, size=3)
+    assert not lasting_shuffle_files(spark, shuffles)
+    assert max(spark.read.parquet(str(table)).count() for table in scratch_tables(spark) - tables) < 300
+    configure(KEYS_PER_BLOCK.key, 250)
+    monkeypatch.setattr(descriptions, "PAIRS_PER_MERGE", 20)
+    monkeypatch.setattr(descriptions, "PRODUCTS_PER_STEP", 50)
+    assert_rows(similarity.similar_words(posts, terms, size=3), tuples(whole))
+
+
 @pytest.mark.parametrize("query", [queries.suggest_hashtags, queries.automated_author_score, queries.post_topics])
 def test_nothing_is_learned_from_nothing(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []

@@ -5,21 +5,20 @@ Dagan, 2015). Two words are alike as far as the cosine of their descriptions is
 so a term meets only the words with which it shares a context.
 """
 
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
-from wordtide.operators.lookup import LookupTable, lookup
+from wordtide.learning import descriptions
+from wordtide.operators.key_matrix import ADDRESS, KeyMatrix
+from wordtide.operators.lookup import lookup
 from wordtide.operators.ranking import top_per_group
 from wordtide.plans.posts import texts
-from wordtide.settings import parallelism
-from wordtide.storage.scratch import materialize
-
-# Raising context counts to this power keeps rare contexts from dominating a description.
-CONTEXT_SMOOTHING = 0.75
-# Cosines are cut to this many decimals, so that ties do not depend on the order of additions.
-DECIMALS = 10
-TASKS_PER_CORE = 8
+from wordtide.settings import KEYS_PER_BLOCK
+from wordtide.storage.scratch import materialize, short_lived_shuffles
 
 
 def similar_words(posts: DataFrame, terms: DataFrame, size: int = 10, window: int = 2) -> DataFrame:
@@ -27,44 +26,48 @@ def similar_words(posts: DataFrame, terms: DataFrame, size: int = 10, window: in
 
     No word and no context is passed over. Only a term that shares no context with any such word gets no rows.
     """
-    described = describe_words(posts, window)
-    tracked = LookupTable.of(terms.select(F.col("term").alias("word")).distinct())
-    of_terms, of_others = (tracked.attach(described, ["word"], ["context"], how) for how in ("semi", "anti"))
-    targets = of_terms.withColumnsRenamed({"word": "term", "weight": "term_weight"})
-    cosine = F.rint(F.sum(F.col("weight") * F.col("term_weight")) * 10**DECIMALS) / 10**DECIMALS
-    # A word's contexts lie together, unless they are very many, so its products are summed before any shuffle.
-    by_word = of_others.repartitionByRange(TASKS_PER_CORE * parallelism(posts.sparkSession), "word", "context")
-    shared = lookup(by_word.sortWithinPartitions("word"), targets, ["context"], spread_by=["word"])
-    cosines = shared.groupBy("term", "word").agg(cosine.alias("similarity"))
-    ranked = top_per_group(cosines, ["term"], "similarity", "word", size, "word_rank")
-    return terms.join(ranked, "term").select("term_id", "term", "word_rank", "word", "similarity")
+    with short_lived_shuffles(posts.sparkSession):
+        split = KeyMatrix.of(texts(posts).withColumn("words", words("post_text")), "words", row_id="post_id")
+        vocabulary = split.keys.select(*ADDRESS, _number(split).alias("number"), F.col("key").alias("word"))
+        tracked = materialize(vocabulary.join(terms.select(F.col("term").alias("word")), "word", "semi"))
+        places = tracked.groupBy("shard").agg(F.collect_list("place").alias("tracked"))
+        described = lookup(describe_words(split, window), places, ["shard"], spread_by=["shard"], how="left")
+        # Both sides are stored and have a few large rows. Tasks read them from there, so no copy is shuffled.
+        compared = described.crossJoin(_term_indexes(described, split.shard_count).hint("shuffle_replicate_nl"))
+        search = partial(descriptions.closest_words, size=size, shard_count=split.shard_count)
+        closest = materialize(compared.mapInArrow(search, "term_number BIGINT, number BIGINT, similarity DOUBLE"))
+    ranked = top_per_group(closest.join(vocabulary, "number"), ["term_number"], "similarity", "word", size, "word_rank")
+    named = ranked.join(tracked.selectExpr("number AS term_number", "word AS term"), "term_number")
+    return terms.join(named, "term").select("term_id", "term", "word_rank", "word", "similarity")
 
 
-def describe_words(posts: DataFrame, window: int) -> DataFrame:
-    """Return ``(word, context, weight)`` rows that give each word a vector of length 1.
+def describe_words(posts: KeyMatrix, window: int) -> DataFrame:
+    """Return, as a stored table, each ``shard`` with the packed ``vectors`` of its words, which have length 1.
 
     A context is a word at most ``window`` places away. Its mutual information counts the more, the more often the
     two were seen together, since a single meeting says little.
     """
-    meetings = materialize(_neighbours(posts, window).groupBy("word", "context").count())
-    # Being neighbours is mutual, so a word is seen as often as it is a context.
-    seen = LookupTable.of(meetings.groupBy("word").agg(F.sum("count").alias("sightings")))
-    smoothed_total = seen.table.agg(F.sum(F.pow("sightings", CONTEXT_SMOOTHING))).first()[0]
-    as_contexts = seen.renamed(word="context", sightings="context_sightings")
-    counted = seen.attach(meetings, ["word"], spread_by=["context"])
-    counted = as_contexts.attach(counted, ["context"], spread_by=["word"])
+    sight = partial(descriptions.count_sightings, window=window)
+    seen = materialize(posts.sum_by_key(posts.keys.select(ADDRESS), sight, ["sightings"]).drop("uses"))
+    smoothed = F.pow("sightings", descriptions.CONTEXT_SMOOTHING)
+    smoothed_total, span = seen.agg(F.sum(smoothed), F.max(_number(posts)) + 1).first()
+
+    meet = partial(descriptions.count_meetings, window=window, shard_count=posts.shard_count)
+    meetings = posts.map_blocks(seen, meet, "shard INT, meetings BINARY").repartitionById(posts.shard_count, "shard")
+    describe = partial(descriptions.describe_shard, span=span, smoothed_total=smoothed_total)
+    return materialize(meetings.mapInArrow(describe, "shard INT, vectors BINARY"))
+
 
-    context_share = F.pow("context_sightings", CONTEXT_SMOOTHING) / F.lit(smoothed_total)
-    weight = F.log(F.col("count") / F.col("sightings") / context_share) * F.log1p("count")
-    weights = materialize(counted.select("word", "context", weight.alias("weight")).where("weight > 0"))
-    lengths = weights.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    measured = lookup(weights, lengths, ["word"], spread_by=["context"])
-    return measured.selectExpr("word", "context", "weight / length AS weight")
+def _term_indexes(described: DataFrame, shard_count: int) -> DataFrame:
+    """Index the vectors of the tracked terms by context, in groups of terms that each fit a task."""
+    pick = partial(descriptions.tracked_vectors, shard_count=shard_count)
+    schema = "term_number BIGINT, size BIGINT, vector BINARY"
+    vectors = materialize(described.where("tracked IS NOT NULL").mapInArrow(pick, schema))
+    entries = vectors.agg(F.sum("size")).first()[0] or 1
+    groups = math.ceil(entries / KEYS_PER_BLOCK.get(described.sparkSession))
+    grouped = vectors.withColumn("part", F.pmod(F.hash("term_number"), F.lit(groups))).repartitionById(groups, "part")
+    return materialize(grouped.groupBy("part").applyInArrow(descriptions.index_by_context, "index BINARY"))
 
 
-def _neighbours(posts: DataFrame, window: int) -> DataFrame:
-    """Pair each occurrence of a word with the at most ``window`` words on either side of it."""
-    split = texts(posts).select(words("post_text").alias("words"))
-    placed = split.select("words", F.posexplode_outer("words").alias("place", "word"))
-    nearby = (F.get("words", F.col("place") + offset) for offset in range(-window, window + 1) if offset)
-    return placed.select("word", F.explode(F.array(*nearby)).alias("context")).dropna()
+def _number(posts: KeyMatrix) -> Column:
+    return F.col("place").cast("long") * posts.shard_count + F.col("shard")
