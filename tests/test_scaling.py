@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import final_plan
+from tests.comparing import assert_rows, final_plan
 from wordtide.operators.histograms import add_up
 from wordtide.operators.prefilter import prefilter
 from wordtide.plans import delivery, queries, series, threads, word_counts
-from wordtide.settings import ROWS_PER_BLOCK
+from wordtide.settings import ROWS_PER_BLOCK, WIDE_ROWS_PER_BLOCK
 from wordtide.sources.replay import in_loads
 from wordtide.sources.tables import POST_ARRIVAL, read_posts
 from wordtide.storage.scratch import materialize
@@ -54,6 +54,16 @@ def test_a_hot_key_is_spread_over_many_tasks(lopsided_posts, configure, plan):
     assert max(result["task"].value_counts().field("counts").to_pylist()) < 2000
 
 
+@pytest.mark.parametrize("plan", [delivery.running_median_of_delay, delivery.estimated_running_median_of_delay])
+def test_values_that_never_repeat_are_scanned_in_small_blocks(spark, configure, plan):
+    configure(WIDE_ROWS_PER_BLOCK.key, 500)
+    times = ("timestamp_micros(id) AS posted_at", "timestamp_micros(2 * id) AS received_at")
+    result = plan(spark.range(6000).selectExpr("id AS post_id", *times)).withColumn("task", F.spark_partition_id())
+    rows = result.toArrow()
+    assert_rows(rows.drop_columns("task"), [(number, number, number / 2) for number in range(6000)])
+    assert max(rows["task"].value_counts().field("counts").to_pylist()) < 700
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -42,7 +42,12 @@ class Ordering:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, by: Sequence[str], within: Sequence[str] = (), blocks: int | None = None
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        within: Sequence[str] = (),
+        blocks: int | None = None,
+        rows_per_block: int | None = None,
     ) -> "Ordering":
         """Choose cuts from a bounded sample of the keys of ``rows``.
 
@@ -51,7 +56,7 @@ class Ordering:
         """
         keys = rows.select(*within, *by)
         row_count = keys.count()
-        blocks = min(blocks or _block_count(rows, row_count), row_count, MAX_BLOCKS)
+        blocks = min(blocks or _block_count(rows, row_count, rows_per_block), row_count, MAX_BLOCKS)
         cuts = _sample_cuts(keys, row_count, blocks) if blocks > 1 else ()
         return cls(tuple(by), tuple(within), keys.schema, cuts, row_count)
 
@@ -136,10 +141,10 @@ class Ordering:
         return [final_blocks[group] for group in groups]
 
 
-def _block_count(rows: DataFrame, row_count: int) -> int:
+def _block_count(rows: DataFrame, row_count: int, rows_per_block: int | None) -> int:
     """Use whole waves of tasks, but do not spread a small table thinly."""
     cores = parallelism(rows.sparkSession)
-    needed = math.ceil(row_count / ROWS_PER_BLOCK.get(rows.sparkSession))
+    needed = math.ceil(row_count / (rows_per_block or ROWS_PER_BLOCK.get(rows.sparkSession)))
     return max(needed, min(math.ceil(needed / cores) * cores, row_count // MIN_BLOCK_ROWS))
 
 

@@ -5,6 +5,7 @@ operator hands over only the values that can still become the median; the approx
 Both read ``rows`` several times, so it should be stored, and need unique, non-null order keys.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,7 @@ from wordtide.operators.block_quantiles import VALUE, WEIGHT
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ordering import BLOCK, Ordering
 from wordtide.operators.running_medians import RUNNING_MEDIAN, additions, scan_events
+from wordtide.settings import ROWS_PER_BLOCK, WIDE_ROWS_PER_BLOCK
 from wordtide.storage.scratch import checkpoint
 
 BUCKETS_PER_BLOCK = 8
@@ -26,7 +28,7 @@ SEEDS_PER_BLOCK = 2**17
 
 def exact_running_median(rows: DataFrame, value: str, order_by: Sequence[str]) -> DataFrame:
     """Add the exact ``running_median`` of ``value``, moving O(rows) seeds in all."""
-    return scan_events(additions(rows, value), Ordering.of(rows, order_by), RUNNING_MEDIAN, _middle_seeds)
+    return scan_events(additions(rows, value), _small_blocks(rows, order_by), RUNNING_MEDIAN, _middle_seeds)
 
 
 def approx_running_median(
@@ -38,7 +40,17 @@ def approx_running_median(
     A past shorter than ``seeds_per_block`` is handed over whole, so the earliest rows are exact.
     """
     seeder = partial(_sampled_seeds, size=seeds_per_block)
-    return scan_events(additions(rows, value), Ordering.of(rows, order_by), RUNNING_MEDIAN, seeder)
+    return scan_events(additions(rows, value), _small_blocks(rows, order_by), RUNNING_MEDIAN, seeder)
+
+
+def _small_blocks(rows: DataFrame, order_by: Sequence[str]) -> Ordering:
+    """Cut smaller blocks than usual, since a task keeps all distinct values of its block and seeds in memory.
+
+    Only with billions of rows do they grow, so that the counts per block and bucket never outnumber the rows.
+    """
+    spark = rows.sparkSession
+    size = max(WIDE_ROWS_PER_BLOCK.get(spark), math.isqrt(rows.count() * BUCKETS_PER_BLOCK))
+    return Ordering.of(rows, order_by, rows_per_block=min(size, ROWS_PER_BLOCK.get(spark)))
 
 
 def _middle_seeds(blocked: DataFrame, ordering: Ordering) -> DataFrame:
