@@ -7,12 +7,13 @@ import pytest
 
 from tests import plain
 from tests.comparing import assert_rows, final_plan, tuples
+from tests.disk import lasting_shuffle_files, shuffle_files
 from wordtide.operators.centrality import page_rank
 from wordtide.operators.cooccurrence import repeat_links
 from wordtide.operators.forests import connected_components, find_roots
 from wordtide.operators.lookup import byte_size, lookup
 from wordtide.operators.prefilter import prefilter
-from wordtide.settings import BROADCAST_BYTES
+from wordtide.settings import BROADCAST_BYTES, KEYS_PER_BLOCK
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -82,3 +83,12 @@ def test_page_rank_with_a_hub_that_touches_most_edges(spark):
     edges = [(0, node) for node in range(1, 300)] + list(pairwise(range(290, 320)))
     scores = page_rank(spark.createDataFrame(edges, "low BIGINT, high BIGINT"), iterations=6, damping=0.85)
     assert_rows(scores, plain.page_rank(edges, iterations=6))
+
+
+def test_page_rank_over_many_blocks_joins_no_edge_and_keeps_no_shuffle(spark, configure, monkeypatch):
+    configure(KEYS_PER_BLOCK.key, 50)
+    monkeypatch.delattr("wordtide.operators.lookup.LookupTable.attach")
+    edges, shuffles = [(0, node) for node in range(1, 200)] + list(pairwise(range(1, 200))), shuffle_files(spark)
+    scores = page_rank(spark.createDataFrame(edges, "low BIGINT, high BIGINT"), iterations=2, damping=0.85)
+    assert not lasting_shuffle_files(spark, shuffles)
+    assert_rows(scores, plain.page_rank(edges, iterations=2))

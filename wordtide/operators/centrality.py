@@ -1,22 +1,19 @@
 """PageRank on an undirected graph whose hubs may touch a large share of all edges.
 
-The edges are shuffled once, into cached lists of neighbours. An iteration moves only scores, which each task
-sums beforehand. A hub's list is cut into 2 ** *n* shards that lie in different tasks. Nodes are known by
-integer ids that end in their *n*, so a score finds its way to all shards without a lookup.
+The edges are dealt evenly into the blocks of a ``KeyMatrix``, so a hub's edges lie in all tasks. In an iteration, a
+block gets one share for each of its nodes, passes it along its edges and returns one sum for each node.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.lookup import LookupTable
-from wordtide.settings import ROWS_PER_BLOCK, parallelism
-from wordtide.storage.scratch import checkpoint, materialize
+from wordtide.operators.key_matrix import ADDRESS, Block, KeyMatrix
+from wordtide.settings import KEYS_PER_BLOCK
+from wordtide.storage.scratch import WorkingTable, short_lived_shuffles
 
-ITERATIONS_PER_CHECKPOINT = 4
-MAX_LIST_LENGTH = 250_000
-SHARD = ["id", "shard"]
-SHARD_EXPONENTS = 32
-SHARD_COUNT = f"shiftleft(1L, int(id % {SHARD_EXPONENTS}))"
+# A node has a single value, so one task can serve several blocks' worth of them.
+BLOCKS_PER_SHARD = 4
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -24,55 +21,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Scores start at 1 and keep adding up to the number of nodes.
     """
-    spark, edges = edges.sparkSession, materialize(edges)
-    edge_count = edges.count()
-    tasks = max(parallelism(spark), edge_count // ROWS_PER_BLOCK.get(spark))
-    list_length = min(edge_count // tasks + 1, MAX_LIST_LENGTH)
-    nodes = LookupTable.of(_nodes(edges, list_length))
-    scores = _iterate(nodes.table, _neighbour_lists(edges, nodes, tasks), tasks, iterations, damping)
-    return nodes.table.join(scores.hint("shuffle_hash"), "id").drop("id")
-
-
-def _iterate(nodes: DataFrame, lists: DataFrame, tasks: int, iterations: int, damping: float) -> DataFrame:
-    scores = nodes.select("id", F.lit(1.0).alias("score"))
-    lists.persist()
-    try:
-        for iteration in range(1, iterations + 1):
-            scores = _pass_on(scores, lists, tasks, damping)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = checkpoint(scores)
-    finally:
-        lists.unpersist()
-    return scores
-
-
-def _nodes(edges: DataFrame, list_length: int) -> DataFrame:
-    ends = edges.select(F.explode(F.array("low", "high")).alias("node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
-    exponent = F.ceil(F.log2(F.ceil(F.col("degree") / list_length)))
-    return degrees.withColumn("id", F.monotonically_increasing_id() * SHARD_EXPONENTS + exponent)
-
-
-def _neighbour_lists(edges: DataFrame, nodes: LookupTable, tasks: int) -> DataFrame:
-    for end in ("low", "high"):
-        numbered = nodes.renamed(node=end, id=f"{end}_id", degree=f"{end}_degree")
-        edges = numbered.attach(edges, [end], spread_by=["low", "high"])
-    both_ways = F.stack(F.lit(2), "low_id", "low_degree", "high_id", "high_id", "high_degree", "low_id")
-    return (
-        edges.select(both_ways.alias("id", "degree", "neighbour"))
-        .withColumn("shard", F.pmod(F.xxhash64("neighbour"), F.expr(SHARD_COUNT)))
-        .repartition(tasks, *SHARD)
-        .groupBy("id", "shard", "degree")
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
-
-
-def _pass_on(scores: DataFrame, lists: DataFrame, tasks: int, damping: float) -> DataFrame:
-    """Deal the scores out exactly as the lists lie, so that the lists stay where they are."""
-    sharded = scores.selectExpr("*", f"explode(sequence(0, {SHARD_COUNT} - 1)) AS shard").repartition(tasks, *SHARD)
-    return (
-        lists.join(sharded.hint("shuffle_hash"), SHARD)
-        .selectExpr("explode(neighbours) AS id", "score / degree AS share")
-        .groupBy("id")
-        .agg((1 - damping + damping * F.sum("share")).alias("score"))
-    )
+    with short_lived_shuffles(edges.sparkSession):
+        ends = edges.select(F.array("low", "high").alias("ends"))
+        block_size = 2 * KEYS_PER_BLOCK.get(edges.sparkSession)
+        graph = KeyMatrix.of(ends, "ends", keys_per_block=block_size, blocks_per_shard=BLOCKS_PER_SHARD)
+        scores, latest = graph.keys.select(*ADDRESS, "uses", F.lit(1.0).alias("score")), WorkingTable()
+        for _ in range(iterations):
+            received = graph.sum_by_key(scores.selectExpr(*ADDRESS, "score / uses AS share"), _pass_on, ["score"])
+            scores = latest.replace(received.withColumn("score", 1 - damping + damping * F.col("score")))
+    nodes = graph.keys.selectExpr(*ADDRESS, "key AS node", "uses AS degree")
+    return nodes.join(scores.hint("shuffle_hash"), ADDRESS).select("node", "degree", "score")
+
+
+def _pass_on(edges: Block) -> list[np.ndarray]:
+    (shares,), low, high = edges.values, edges.codes[::2], edges.codes[1::2]
+    return [np.bincount(low, shares[high], len(shares)) + np.bincount(high, shares[low], len(shares))]
