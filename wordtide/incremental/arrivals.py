@@ -25,6 +25,23 @@ def arrival() -> Column:
     return F.struct(*POST_ARRIVAL)
 
 
+def first_uses(posts: DataFrame, items: Column, name: str) -> DataFrame:
+    """Return each distinct element of the posts' ``items``, with the arrival of the first post that holds it.
+
+    To find the least of a struct, Spark would sort all occurrences. Packed into one decimal, an arrival is updated in
+    place, and a task keeps only one for each distinct element. As in a struct, null comes before any time or id.
+    """
+    ids, no_id, no_time = f"{2**64 + 1}BD", f"({-(2**63) - 1}BD)", -(2**62)
+    place = F.expr(f"ifnull(unix_micros(received_at), {no_time}) * {ids} + ifnull(post_id - {no_id}, 0)")
+    uses = posts.withColumn("place", place).select(F.explode(items).alias(name), "place")
+    firsts = uses.groupBy(name).agg(F.min("place").alias("place"))
+    return firsts.select(
+        name,
+        F.expr(f"timestamp_micros(nullif((place - pmod(place, {ids})) DIV {ids}, {no_time})) AS received_at"),
+        F.expr(f"bigint(nullif(pmod(place, {ids}), 0) + {no_id}) AS post_id"),
+    )
+
+
 def unseen(store: Store, rows: DataFrame) -> DataFrame:
     """Read ``rows`` once, and return as a stored table one row for each post that no commit has counted."""
     posts = materialize(rows.distinct())

@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import words
 from wordtide.functions.times import utc_floor
-from wordtide.incremental.arrivals import arrival
+from wordtide.incremental.arrivals import first_uses
 from wordtide.operators.prefilter import prefilter
 from wordtide.operators.tokens import add_up_counts, count_words, tokenize
 from wordtide.sources.tables import POST_ARRIVAL, SCHEMAS
@@ -55,6 +56,5 @@ def announce_new_words(posts: DataFrame, output: str) -> StreamJob:
 
 
 def _announce(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-    uses = tokenize(batch, "post_text", keep=POST_ARRIVAL).groupBy("word").agg(F.min(arrival()).alias("first_use"))
-    first_uses = materialize(uses.select("word", "first_use.*"))
-    return {NEW_WORDS: first_uses.join(prefilter(store.read(NEW_WORDS), first_uses, "word"), "word", "anti")}
+    debuts = materialize(first_uses(batch, words("post_text"), "word"))
+    return {NEW_WORDS: debuts.join(prefilter(store.read(NEW_WORDS), debuts, "word"), "word", "anti")}
