@@ -4,12 +4,17 @@ The collector may store a post more than once, but an analysis counts each ``pos
 dropped within each task before the shuffle, and texts are shuffled only if their words are needed later.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import has_words, unique_word_total, words
 from wordtide.functions.times import utc_date
 from wordtide.operators.tokens import tally, tokenize
+from wordtide.settings import TEXT_BYTES_PER_TASK, whole_waves
+
+PORTION = "_portion"
 
 
 def dated(posts: DataFrame) -> DataFrame:
@@ -41,3 +46,18 @@ def tokens(posts: DataFrame, *keep: str) -> DataFrame:
 def word_uses(posts: DataFrame, *keep: str) -> DataFrame:
     """Return one row per post and distinct ``word``, with ``cnt`` its occurrences there."""
     return tally(texts(posts, *keep), words("post_text"), "word", keep=["post_id", *keep])
+
+
+def portion_count(posts: DataFrame) -> int:
+    """Measure how many tasks it takes to give each a bounded amount of the posts' text."""
+    spark, text_bytes = posts.sparkSession, posts.agg(F.sum(F.octet_length("post_text"))).first()[0] or 0
+    return whole_waves(spark, math.ceil(text_bytes / TEXT_BYTES_PER_TASK.get(spark)))
+
+
+def in_portions(posts: DataFrame, portions: int) -> DataFrame:
+    """Return each post once, dealt evenly to tasks. Grouping within their ``PORTION`` takes no further shuffle.
+
+    Spark sizes tasks by their compressed texts, whose words take many times that much memory to group.
+    """
+    dealt = posts.withColumn(PORTION, F.pmod(F.hash("post_id"), F.lit(portions)))
+    return dealt.repartitionById(portions, PORTION).dropDuplicates([PORTION, "post_id"])

@@ -10,7 +10,7 @@ from wordtide.operators.ordering import Ordering
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.running_totals import running_totals
 from wordtide.operators.tokens import add_up_counts, count_words, tally, tokenize
-from wordtide.plans.posts import dated, texts, tokens, word_uses
+from wordtide.plans.posts import PORTION, dated, in_portions, portion_count, texts, tokens, word_uses
 from wordtide.storage.scratch import checkpoint, materialize
 
 
@@ -73,17 +73,24 @@ def word_collocations(posts: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def word_reach(posts: DataFrame) -> DataFrame:
-    """Tell widespread words from merely repeated ones: occurrences, posts, authors, first and last use."""
+    """Tell widespread words from merely repeated ones: occurrences, posts, authors, first and last use.
+
+    Pairs of word and author are nearly as many as occurrences, so the tasks that group them follow the size of the
+    text. They are summed within each portion first, so a busy author's favourite word burdens no task.
+    """
+    portions = portion_count(posts)
+    uses = tally(in_portions(posts, portions), words("post_text"), "word", keep=[PORTION, "user_id", "posted_at"])
+    sums = [F.sum(name).alias(name) for name in ("cnt", "posts")]
+    times = [F.min("first_posted_at").alias("first_posted_at"), F.max("last_posted_at").alias("last_posted_at")]
     return (
-        word_uses(posts, "user_id", "posted_at")
+        uses.selectExpr("*", "1 AS posts", "posted_at AS first_posted_at", "posted_at AS last_posted_at")
+        .groupBy(PORTION, "word", "user_id")
+        .agg(*sums, *times)
+        .repartition(portions, "word", "user_id")
+        .groupBy("word", "user_id")
+        .agg(*sums, *times)
         .groupBy("word")
-        .agg(
-            F.sum("cnt").alias("cnt"),
-            F.count("*").alias("posts"),
-            F.count_distinct("user_id").alias("authors"),
-            F.min("posted_at").alias("first_posted_at"),
-            F.max("posted_at").alias("last_posted_at"),
-        )
+        .agg(*sums, F.count("user_id").alias("authors"), *times)
     )
 
 

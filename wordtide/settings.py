@@ -26,6 +26,9 @@ ROWS_PER_BLOCK = Setting("spark.wordtide.rowsPerBlock", 4_000_000)
 # The same for running medians of values that hardly repeat, of which a task keeps each in memory.
 WIDE_ROWS_PER_BLOCK = Setting("spark.wordtide.wideRowsPerBlock", 125_000)
 
+# Bytes of text whose words one task should group by author.
+TEXT_BYTES_PER_TASK = Setting("spark.wordtide.textBytesPerTask", 8 * MIB)
+
 # Occurrences of words, or edges of a graph, that one task of a learned model or of PageRank should hold.
 KEYS_PER_BLOCK = Setting("spark.wordtide.keysPerBlock", 2_000_000)
 
