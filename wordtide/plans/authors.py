@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
-from wordtide.operators.histograms import FREQ, histogram, median
+from wordtide.operators.histograms import FREQ, add_up, histogram, median
+from wordtide.operators.lookup import lookup
+from wordtide.plans.posts import PORTION, in_portions, portion_count
+from wordtide.settings import TEXT_BYTES_PER_TASK
+
+# A busy author's words are cut into pieces of which this many fill a task.
+PIECES_PER_TASK = 8
 
 
 def author_word_profile(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """Profile every author known to either table: totals, vocabulary, median and most used word."""
     freq, is_word = F.col(FREQ), F.col("word").isNotNull()
     profiles = (
-        histogram(_words_and_lengths(posts), "unique_words", within=["user_id", "word"])
+        _histograms(posts.where(F.col("user_id").isNotNull()))
         .groupBy("user_id")
         .agg(
             F.sum(F.when(F.col("unique_words") > 0, freq)).alias("posts"),
@@ -25,11 +31,21 @@ def author_word_profile(posts: DataFrame, authors: DataFrame) -> DataFrame:
     return everyone.fillna(0, ["posts", "words", "vocabulary"])
 
 
+def _histograms(posts: DataFrame) -> DataFrame:
+    """Count each author's words and post lengths in tasks of bounded size; only a busy author spans several."""
+    portions, piece_bytes = portion_count(posts), TEXT_BYTES_PER_TASK.get(posts.sparkSession) / PIECES_PER_TASK
+    entries = _words_and_lengths(in_portions(posts, portions))
+    counts = histogram(entries, "unique_words", within=[PORTION, "user_id", "word"]).drop(PORTION)
+    sizes = posts.groupBy("user_id").agg(F.ceil(F.sum(F.octet_length("post_text")) / piece_bytes).alias("pieces"))
+    sized = lookup(counts, sizes.where("pieces > 1"), ["user_id"], spread_by=["word"], how="left")
+    cut = sized.withColumn("piece", F.zeroifnull(F.pmod(F.xxhash64("word"), "pieces"))).drop("pieces")
+    return add_up(cut.repartition(portions, "user_id", "piece"))
+
+
 def _words_and_lengths(posts: DataFrame) -> DataFrame:
     """Return a row for each ``word`` of a post, and one without a word that gives its ``unique_words``."""
-    signed = posts.where(F.col("user_id").isNotNull()).dropDuplicates(["post_id"])
-    split = signed.select("user_id", words("post_text").alias("words"))
+    split = posts.select(PORTION, "user_id", words("post_text").alias("words"))
     entries = split.withColumn("length", F.array_size(F.array_distinct("words"))).select(
-        "user_id", "length", F.explode_outer(F.array_append("words", None)).alias("word")
+        PORTION, "user_id", "length", F.explode_outer(F.array_append("words", None)).alias("word")
     )
-    return entries.select("user_id", "word", F.when(F.isnull("word"), F.col("length")).alias("unique_words"))
+    return entries.select(PORTION, "user_id", "word", F.when(F.isnull("word"), F.col("length")).alias("unique_words"))
