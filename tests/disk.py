@@ -2,17 +2,42 @@
 
 import os
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.storage.scratch import shared_folder
+from wordtide.storage.scratch import shared_folder, write_table
 
 
 def scratch_tables(spark: SparkSession) -> set[Path]:
     return set(Path(shared_folder(spark)).glob("wordtide/table-*/rows"))
 
 
+@contextmanager
+def scratch_reads(spark: SparkSession) -> Iterator[list[Accumulator]]:
+    """List, for each scratch table in the order written, how many rows are read back from it."""
+    counters = []
+
+    def write_counted(rows: DataFrame, location: str) -> DataFrame:
+        counter = spark.sparkContext.accumulator(0)
+        counters.append(counter)
+
+        def count(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        stored = write_table(rows, location)
+        return stored.mapInArrow(count, stored.schema)
+
+    with patch("wordtide.storage.scratch.write_table", write_counted):
+        yield counters
+
+
 def shuffle_files(spark: SparkSession) -> set[str]:
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     names = (name for folder in folders for _, _, own in os.walk(folder) for name in own)

@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ MAX_BLOCKS = 100_000
 SAMPLED_KEYS_PER_BLOCK = 400
 MAX_SAMPLED_KEYS = 2_000_000
 
+# Given a fraction, a sampler returns about that share of a table's rows, each as likely as any other.
+Sampler = Callable[[float], DataFrame]
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -48,16 +52,20 @@ class Ordering:
         within: Sequence[str] = (),
         blocks: int | None = None,
         rows_per_block: int | None = None,
+        row_count: int | None = None,
+        sampler: Sampler | None = None,
     ) -> "Ordering":
         """Choose cuts from a bounded sample of the keys of ``rows``.
 
         This counts and samples ``rows`` at once. Pass the cheapest table that holds the keys: a raw table
-        serves for any filtered, deduplicated or enriched version of itself.
+        serves for any filtered, deduplicated or enriched version of itself. A known ``row_count`` saves the
+        first of the two scans, and a ``sampler`` replaces the second.
         """
         keys = rows.select(*within, *by)
-        row_count = keys.count()
+        row_count = keys.count() if row_count is None else row_count
+        sampler = sampler or partial(keys.sample, seed=0)
         blocks = min(blocks or _block_count(rows, row_count, rows_per_block), row_count, MAX_BLOCKS)
-        cuts = _sample_cuts(keys, row_count, blocks) if blocks > 1 else ()
+        cuts = _sample_cuts(sampler, keys.columns, row_count, blocks) if blocks > 1 else ()
         return cls(tuple(by), tuple(within), keys.schema, cuts, row_count)
 
     def renumbered(self, row_number: str) -> "Ordering":
@@ -148,13 +156,13 @@ def _block_count(rows: DataFrame, row_count: int, rows_per_block: int | None) ->
     return max(needed, min(math.ceil(needed / cores) * cores, row_count // MIN_BLOCK_ROWS))
 
 
-def _sample_cuts(keys: DataFrame, row_count: int, blocks: int) -> tuple[dict, ...]:
+def _sample_cuts(sampler: Sampler, keys: list[str], row_count: int, blocks: int) -> tuple[dict, ...]:
     wanted = min(blocks * SAMPLED_KEYS_PER_BLOCK, MAX_SAMPLED_KEYS)
-    sample = keys.sample(min(1.0, wanted / row_count), seed=0).toArrow()
-    distinct = sample.group_by(keys.columns).aggregate([])
+    sample = sampler(min(1.0, wanted / row_count)).select(*keys).toArrow()
+    distinct = sample.group_by(keys).aggregate([])
     if not distinct.num_rows:
         return ()
-    ordered = distinct.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
+    ordered = distinct.sort_by([(name, "ascending") for name in keys], null_placement="at_start")
     starts = sorted({ordered.num_rows * block // blocks for block in range(blocks)})
     return tuple(ordered.take(starts).to_pylist()[1:])
 

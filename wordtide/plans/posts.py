@@ -48,6 +48,17 @@ def word_uses(posts: DataFrame, *keep: str) -> DataFrame:
     return tally(texts(posts, *keep), words("post_text"), "word", keep=["post_id", *keep])
 
 
+def sample_word_uses(posts: DataFrame, fraction: float) -> DataFrame:
+    """Return about a ``fraction`` of the rows of ``word_uses``, splitting only a few of the texts.
+
+    Posts are picked by id, so copies raise no post's chance. Their words are then thinned as much again, so that a
+    long post does not fill the sample.
+    """
+    one_in = int(math.sqrt(1 / fraction))
+    picked = posts.where(F.xxhash64("post_id") % one_in == 0)
+    return word_uses(picked).sample(fraction=fraction * one_in, seed=0)
+
+
 def portion_count(posts: DataFrame) -> int:
     """Measure how many tasks it takes to give each a bounded amount of the posts' text."""
     spark, text_bytes = posts.sparkSession, posts.agg(F.sum(F.octet_length("post_text"))).first()[0] or 0

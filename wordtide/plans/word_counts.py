@@ -1,5 +1,7 @@
 """How often words are posted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from wordtide.operators.ordering import Ordering
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.running_totals import running_totals
 from wordtide.operators.tokens import add_up_counts, count_words, tally, tokenize
-from wordtide.plans.posts import PORTION, dated, in_portions, portion_count, texts, tokens, word_uses
-from wordtide.storage.scratch import checkpoint, materialize
+from wordtide.plans.posts import PORTION, dated, in_portions, portion_count, sample_word_uses, texts, tokens, word_uses
+from wordtide.storage.scratch import checkpoint, materialize, materialize_and_aggregate
 
 
 def word_count(posts: DataFrame) -> DataFrame:
@@ -96,8 +98,9 @@ def word_reach(posts: DataFrame) -> DataFrame:
 
 def running_word_count(posts: DataFrame) -> DataFrame:
     """Return each word's ``cnt`` in each post that uses it, and its ``running_cnt`` in ``post_id`` order."""
-    uses = materialize(word_uses(posts))
-    ordering = Ordering.of(uses, by=["post_id"], within=["word"])
+    uses, written = materialize_and_aggregate(word_uses(posts), row_count=F.count("*"))
+    sampler = partial(sample_word_uses, posts)
+    ordering = Ordering.of(uses, by=["post_id"], within=["word"], row_count=written.row_count, sampler=sampler)
     return running_totals(uses, ordering, {"running_cnt": F.col("cnt")})
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from wordtide.errors import StorageError
 from wordtide.settings import is_single_machine
@@ -105,6 +105,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
 
 
+def materialize_and_aggregate(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Store ``rows``, and take the named aggregates as they are written. Their results must be small."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, Row(**observation.get)
+
+
 def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder, and return them as stored there."""
     rows.write.parquet(location)
