@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_rows
+from tests.disk import scratch_reads
 from tests.samples import DAY, HOUR, MICROSECOND, START, arrow_table, post, write_files
 from wordtide.sources.live import watch_lines, watch_posts
 from wordtide.storage.store import Store
@@ -146,6 +147,33 @@ def test_timely_posts_are_counted_by_the_hour_and_untimely_ones_are_set_aside(sp
     assert_rows(feed.read(word_counts.SET_ASIDE).select("post_id"), [(2,), (5,)])
 
 
+def test_a_batch_that_overlaps_no_other_is_stored_once_and_read_once_per_output(spark, tmp_path):
+    # Made-up posts of one day.
+    first, second = ({"posted_at": moment, "received_at": moment} for moment in (START, START + MICROSECOND))
+    feed = Feed(spark, tmp_path, word_counts.count_words_hourly)
+    feed.deliver(post(1, "a", **first))
+    with scratch_reads(spark) as reads:
+        feed.deliver(post(2, "a b", **second), post(3, "b", **second))
+    assert_rows(feed.read(word_counts.HOURLY_COUNTS), [(START, "a", 2), (START, "b", 2)])
+    # The outputs are the counts, the posts set aside and the ids seen.
+    assert [rows.value for rows in reads] == [3 * 2]
+
+
+def test_hourly_counts_cope_with_nulls_empty_batches_and_copies_at_either_end_of_a_batch(spark, tmp_path):
+    # Made-up posts that arrive around midnight.
+    def arriving(number, text, hours):
+        return post(number, text, user_id=None, posted_at=START + 2 * HOUR, received_at=START + hours * HOUR)
+
+    feed = Feed(spark, tmp_path, word_counts.count_words_hourly)
+    untimed = arriving(4, "a", 3) | {"posted_at": None}
+    feed.deliver(arriving(1, "a a", 2), arriving(1, "a a", 2), arriving(2, None, 2))
+    feed.deliver()
+    feed.deliver(arriving(1, "a a", 2), arriving(3, " ", 3), untimed, untimed)
+    feed.deliver(arriving(5, "a b", 1), arriving(1, "a a", 2))
+    assert_rows(feed.read(word_counts.HOURLY_COUNTS), [(START + 2 * HOUR, "a", 3), (START + 2 * HOUR, "b", 1)])
+    assert feed.read(word_counts.SET_ASIDE).toArrow().to_pylist() == [untimed]
+
+
 @pytest.mark.parametrize(
     ("connect", "table", "posts_counted"),
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import utc_date
 from wordtide.sources.tables import POST_ARRIVAL
-from wordtide.storage.scratch import materialize
+from wordtide.storage.scratch import materialize, materialize_and_aggregate
 from wordtide.storage.store import AppendedTable, Store
 
 SEEN_POSTS = AppendedTable(
@@ -43,17 +43,26 @@ def first_uses(posts: DataFrame, items: Column, name: str) -> DataFrame:
 
 
 def unseen(store: Store, rows: DataFrame) -> DataFrame:
-    """Read ``rows`` once, and return as a stored table one row for each post that no commit has counted."""
-    posts = materialize(rows.distinct())
-    spans = sightings(posts).groupBy("received_day").agg(F.min("received_micros"), F.max("received_micros")).collect()
-    days = {day for day, _, _ in spans}
+    """Read ``rows`` once, and return as a stored table one row for each post that no commit has counted.
+
+    The table is written a second time only if a counted post arrived within the time that the load spans.
+    """
+    micros = F.unix_micros("received_at")
+    posts, load = materialize_and_aggregate(
+        rows.distinct(), days=F.collect_set(_received_day()), start=F.min(micros), end=F.max(micros)
+    )
+    days = set(load.days)
     if not store.folders(SEEN_POSTS, days):
         return posts
-    during_load = F.col("received_micros").between(min(span[1] for span in spans), max(span[2] for span in spans))
-    return materialize(posts.join(store.read(SEEN_POSTS, days).where(during_load), "post_id", "anti"))
+    seen = store.read(SEEN_POSTS, days).where(F.col("received_micros").between(load.start, load.end))
+    return posts if seen.isEmpty() else materialize(posts.join(seen, "post_id", "anti"))
 
 
 def sightings(posts: DataFrame) -> DataFrame:
     """Return the rows to commit to ``SEEN_POSTS`` along with what was made of ``posts``."""
-    day = F.unix_date(utc_date("received_at"))
+    day = _received_day()
     return posts.select("post_id", F.unix_micros("received_at").alias("received_micros"), day.alias("received_day"))
+
+
+def _received_day() -> Column:
+    return F.unix_date(utc_date("received_at"))
