@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import UTC, date, datetime
+from functools import partial
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -95,6 +96,35 @@ def test_a_post_from_before_the_end_of_its_authors_series_is_set_aside(spark, tm
     assert_rows(feed.read(series.OUT_OF_ORDER).select("post_id"), [(1,)])
 
 
+def test_a_batch_in_order_is_neither_counted_nor_searched_for_posts_behind(spark, tmp_path):
+    # Made-up posts of one author.
+    feed = Feed(spark, tmp_path, series.emit_running_medians_by_user)
+    feed.deliver(post(1, "a"))
+    with scratch_reads(spark) as reads:
+        feed.deliver(post(2, "a b"))
+    assert_rows(feed.read(series.USER_SERIES), [(1, 1, 1, 1.0), (2, 1, 2, 1.5)])
+    *batch, _, ends = (rows.value for rows in reads)
+    # The batch is read for its authors, the series, the histograms and the ids seen.
+    assert (sum(batch), ends) == (4, 0)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_an_authors_series_copes_with_ties_at_its_end_nulls_and_batches_without_news(
+    spark, tmp_path, request, is_large
+):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    # Made-up posts that all arrive at one instant.
+    tied = partial(post, received_at=START)
+    feed = Feed(spark, tmp_path, series.emit_running_medians_by_user)
+    feed.deliver(tied(1, None), tied(2, " "), tied(3, "a", user_id=None))
+    feed.deliver(tied(6, "a"), tied(6, "a"))
+    feed.deliver(tied(6, "a"))
+    feed.deliver(tied(4, "a b c", user_id=2), tied(5, "a b c"), tied(6, "a"), tied(7, "a b"))
+    assert_rows(feed.read(series.USER_SERIES), [(6, 1, 1, 1.0), (7, 1, 2, 1.5), (4, 2, 1, 3.0)])
+    assert_rows(feed.read(series.OUT_OF_ORDER), [(5, 1, START, 3)])
+
+
 def test_medians_are_published_after_every_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, medians.publish_medians_live)
     feed.deliver(post(1, "a"))

stream_running_median_by_user: reuse each batch's size and start

Symptom: For 1.0M posts the query read 16.6M rows in 59 scans, most of them from its own stored batches and histories.
Evidence: Each batch was scanned once to be counted and once to look for posts out of order. The series end of every returning author was shuffled, stored and broadcast three times, even if it lay before the batch.
Fix: Take the batch's size and earliest arrival while it is written; unseen now returns such aggregates beside the posts. Only series that reach that arrival are looked up, and Spark skips the search for posts out of order if there are none. All stored tables keep their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 788 -> 642 s, shuffle 1.00 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3142 -> 1904 s, shuffle 13.28 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 23.84 -> 20.28 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 758 -> 590 s, shuffle 0.92 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import utc_date
 from wordtide.sources.tables import POST_ARRIVAL
-from wordtide.storage.scratch import materialize, materialize_and_aggregate
+from wordtide.storage.scratch import materialize_and_aggregate
 from wordtide.storage.store import AppendedTable, Store
 
 SEEN_POSTS = AppendedTable(
@@ -42,20 +42,21 @@ def first_uses(posts: DataFrame, items: Column, name: str) -> DataFrame:
     )
 
 
-def unseen(store: Store, rows: DataFrame) -> DataFrame:
+def unseen(store: Store, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, object]]:
     """Read ``rows`` once, and return as a stored table one row for each post that no commit has counted.
 
-    The table is written a second time only if a counted post arrived within the time that the load spans.
+    The table is written a second time only if a counted post arrived within the time that the load spans. It comes
+    with the values of the named ``aggregates`` over its rows, which cost no scan.
     """
     micros = F.unix_micros("received_at")
-    posts, load = materialize_and_aggregate(
-        rows.distinct(), days=F.collect_set(_received_day()), start=F.min(micros), end=F.max(micros)
-    )
-    days = set(load.days)
-    if not store.folders(SEEN_POSTS, days):
-        return posts
-    seen = store.read(SEEN_POSTS, days).where(F.col("received_micros").between(load.start, load.end))
-    return posts if seen.isEmpty() else materialize(posts.join(seen, "post_id", "anti"))
+    span = {"_days": F.collect_set(_received_day()), "_start": F.min(micros), "_end": F.max(micros)}
+    posts, load = materialize_and_aggregate(rows.distinct(), **span, **aggregates)
+    days = set(load["_days"])
+    if store.folders(SEEN_POSTS, days):
+        seen = store.read(SEEN_POSTS, days).where(F.col("received_micros").between(load["_start"], load["_end"]))
+        if not seen.isEmpty():
+            posts, load = materialize_and_aggregate(posts.join(seen, "post_id", "anti"), **span, **aggregates)
+    return posts, {name: load[name] for name in aggregates}
 
 
 def sightings(posts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def append_running_medians(store: Store, load: DataFrame) -> int:
 
     Earlier rows are never revised. If a new post belongs before them, this raises ``OutOfOrder`` and adds nothing.
     """
-    lengths = unseen(store, measured(load, "received_at"))
+    lengths, _ = unseen(store, measured(load, "received_at"))
     if store.version and (straggler := lengths.where(arrival() < store.read(SERIES_END).scalar()).first()):
         raise OutOfOrder(f"Post {straggler.post_id} is new, but arrived before the end of the series in {store.root}.")
     ordering = Ordering.of(lengths, POST_ARRIVAL)
@@ -50,7 +50,7 @@ def upsert_daily_medians(store: Store, load: DataFrame) -> int:
 
     Loads may come in any order. A late post corrects its own date's median, and the median to date from that date on.
     """
-    lengths = unseen(store, measured(dated(load), "received_at", "post_date"))
+    lengths, _ = unseen(store, measured(dated(load), "received_at", "post_date"))
     if new_posts := lengths.count():
         added = histogram(lengths, "unique_words", within=["post_date"])
         histograms = checkpoint(add_up(store.read(DAILY_HISTOGRAMS).unionByName(added)))

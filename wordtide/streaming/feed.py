@@ -1,5 +1,6 @@
 """Counting each post of a live feed once, whichever batches repeat it and however late it comes."""
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +12,16 @@ from wordtide.storage.store import Store, Table
 from wordtide.streaming.job import BatchStep
 
 
-def once_per_post(step: BatchStep) -> BatchStep:
+def once_per_post(step: Callable[..., Mapping[Table, DataFrame]], **aggregates: Column) -> BatchStep:
     """Let a step see only the new posts of each batch, as a stored table, and commit their ids with its results.
 
-    The stream needs ``post_id`` and ``received_at``.
+    The stream needs ``post_id`` and ``received_at``. After the store and the posts, the step is passed the value of
+    each of the ``aggregates`` over those posts, by its name.
     """
 
     def on_new_posts(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-        posts = unseen(store, batch)
-        return {**step(store, posts), SEEN_POSTS: sightings(posts)}
+        posts, values = unseen(store, batch, **aggregates)
+        return {**step(store, posts, **values), SEEN_POSTS: sightings(posts)}
 
     return on_new_posts
 

@@ -66,16 +66,22 @@ def emit_running_medians_by_user(posts: DataFrame, output: str) -> StreamJob:
     Rows are never revised, so a new post that belongs before the end of its author's series goes to ``OUT_OF_ORDER``.
     """
     lengths = measured_rows(posts.where(F.col("user_id").isNotNull()), "user_id", "received_at")
-    return StreamJob(lengths, output, once_per_post(_extend_by_user))
+    step = once_per_post(_extend_by_user, row_count=F.count("*"), start_micros=F.min(F.unix_micros("received_at")))
+    return StreamJob(lengths, output, step)
 
 
-def _extend_by_user(store: Store, new_posts: DataFrame) -> dict[Table, DataFrame]:
+def _extend_by_user(
+    store: Store, new_posts: DataFrame, row_count: int, start_micros: int | None
+) -> dict[Table, DataFrame]:
     history = materialize(prefilter(store.read(USER_HISTOGRAMS), new_posts, "user_id"))
-    ends = history.groupBy("user_id").agg(F.max("latest").alias("latest"))
+    # No new post can lie behind a series that ends before the batch starts.
+    overlapping = history.where(F.unix_micros("latest.received_at") >= start_micros)
+    ends = overlapping.groupBy("user_id").agg(F.max("latest").alias("latest"))
     placed = lookup(new_posts, ends, ["user_id"], spread_by=["post_id"], how="left")
-    is_behind = F.coalesce(arrival() < F.col("latest"), F.lit(False))
-    lengths = placed.where(~is_behind).drop("latest")
-    ordering = Ordering.of(new_posts, by=POST_ARRIVAL, within=["user_id"])
+    # This is null without an end, so Spark finds the posts behind by an inner join, and skips it if there are no ends.
+    is_behind = arrival() < F.col("latest")
+    lengths = placed.where(F.col("latest").isNull() | ~is_behind).drop("latest")
+    ordering = Ordering.of(new_posts, by=POST_ARRIVAL, within=["user_id"], row_count=row_count)
     series = running_median(lengths, "unique_words", ordering, history.drop("latest"))
     return {
         USER_SERIES: series.withColumnRenamed(VALUE_COUNT, "seq_no"),
